@@ -1,0 +1,36 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep one sketch per edition and year in memory instead of sorting the rows that feed them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The revision streams remember every key they have seen, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. ``settings`` and the cluster's own configuration take precedence."""
+    spark = SparkSession.builder.appName("tradeflow").config(map=dict(settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _SQL_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where a step does far more work than its input size suggests."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)

@@ -1,0 +1,77 @@
+"""The few file operations that Spark's readers and writers lack.
+
+They go through the Hadoop file system of the session, so every path that Spark can read works
+here too, with the same credentials.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, target = _open(spark, path)
+    return system.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder or a pattern."""
+    system, target = _open(spark, path)
+    return system.isFile(target)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside a folder; none if the folder does not exist."""
+    system, target = _open(spark, folder)
+    if not system.exists(target):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(target)]
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is rewritten, gains files or loses them."""
+    system, target = _open(spark, path)
+    content = system.getContentSummary(target)
+    modified = system.getFileStatus(target).getModificationTime()
+    return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, target = _open(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears either complete or not at all."""
+    system, target = _open(spark, path)
+    draft = target.suffix(".draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, target):
+        raise OSError(f"could not create {path}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
+    folder = f"{parent.rstrip('/')}/tradeflow-{uuid4().hex}"
+    system, target = _open(spark, folder)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return folder
+
+
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,0 +1,138 @@
+"""The columns that the jobs need from each table, and the check that a table has them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TEXT, _INT, _LONG, _DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+
+
+class SchemaError(ValueError):
+    """A table lacks a required column or stores it under an unusable type."""
+
+
+def _fields(**types: DataType) -> list[StructField]:
+    return [StructField(name, data_type) for name, data_type in types.items()]
+
+
+FLOWS = StructType(
+    _fields(
+        year=_INT,
+        hs_version=_TEXT,
+        end_use=_TEXT,
+        source_country_iso3c=_TEXT,
+        exporter_iso3c=_TEXT,
+        consumer_iso3c=_TEXT,
+        consumption_source=_TEXT,
+        sciname=_TEXT,
+        sciname_hs_modified=_TEXT,
+        consumption_live_t=_DOUBLE,
+        consumption_percap_live_kg=_DOUBLE,
+    )
+)
+FLOW_REVISIONS = StructType(
+    _fields(
+        revision_id=_LONG,
+        revised_at=TimestampType(),
+        received_at=TimestampType(),
+        change_type=_TEXT,
+    )
+    + FLOWS.fields
+)
+FLOW_CSV_LINES = StructType(_fields(line_id=_LONG, file_name=_TEXT, line_no=_INT, line_text=_TEXT))
+LANDINGS = StructType(_fields(country=_TEXT, species=_TEXT, landings=_DOUBLE))
+PRODUCTION = StructType(
+    _fields(
+        country_iso3c=_TEXT,
+        sciname=_TEXT,
+        year=_INT,
+        habitat=_TEXT,
+        prod_method=_TEXT,
+        live_weight_t=_DOUBLE,
+    )
+)
+TAXA = StructType(
+    _fields(sciname=_TEXT, common_name=_TEXT, genus=_TEXT, taxon_order=_TEXT, superclass=_TEXT)
+)
+TAXONOMY = StructType(
+    _fields(
+        species_binomial=_TEXT,
+        genus=_TEXT,
+        family=_TEXT,
+        taxon_order=_TEXT,
+        superorder=_TEXT,
+        taxon_class=_TEXT,
+    )
+)
+RISK_STATUS = StructType(_fields(x=_LONG, species=_TEXT, status=_TEXT))
+COUNTRIES = StructType(_fields(iso3c=_TEXT, country_name=_TEXT))
+RESOLVED = StructType(
+    _fields(
+        source_country_iso3c=_TEXT,
+        exporter_iso3c=_TEXT,
+        consumer_iso3c=_TEXT,
+        consumption_source=_TEXT,
+        sciname=_TEXT,
+        consumption_live_t=_DOUBLE,
+        data_source=_TEXT,
+    )
+)
+
+INPUT_TABLES = {
+    "flows": FLOWS,
+    "flow_revisions": FLOW_REVISIONS,
+    "flow_csv_lines": FLOW_CSV_LINES,
+    "landings": LANDINGS,
+    "production": PRODUCTION,
+    "taxa": TAXA,
+    "taxonomy": TAXONOMY,
+    "risk_status": RISK_STATUS,
+    "countries": COUNTRIES,
+}
+
+
+def require_columns(found: StructType, required: StructType, table: str) -> None:
+    """Raise a :class:`SchemaError` that names every missing or mistyped column of ``table``."""
+    stored = {field.name: field.dataType for field in found}
+    faults = []
+    for field in required:
+        if field.name not in stored:
+            faults.append(f"column {field.name} is missing")
+        elif not _readable_as(stored[field.name], field.dataType):
+            faults.append(
+                f"column {field.name} is {stored[field.name].simpleString()}, "
+                f"not {field.dataType.simpleString()}"
+            )
+    if faults:
+        raise SchemaError(f"{table}: {'; '.join(faults)}")
+
+
+def conform(table: DataFrame, schema: StructType) -> DataFrame:
+    """Keep the declared columns, in their declared order and types, and read NaN as null."""
+    columns = []
+    for field in schema:
+        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+        if field.dataType == _DOUBLE:
+            value = f"nanvl({value}, NULL)"
+        columns.append(f"{value} AS {field.name}")
+    return table.selectExpr(*columns)
+
+
+def _readable_as(stored: DataType, required: DataType) -> bool:
+    if isinstance(required, IntegralType):
+        return isinstance(stored, IntegralType)
+    if isinstance(required, DoubleType):
+        return isinstance(stored, NumericType)
+    return stored == required

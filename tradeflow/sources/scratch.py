@@ -1,0 +1,42 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradeflow.sources import files
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path that every executor can reach and that lasts as long as the application."""
+    return f"{_application_folder(spark, _shared_root(spark))}/{purpose}-{uuid4().hex}"
+
+
+def materialize(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``table`` once into scratch space and return it as read from there.
+
+    The result survives the loss of any executor and carries no lineage. Unlike a checkpoint, it
+    also tells Spark its true size, on which later joins are planned.
+    """
+    path = scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+@cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    return files.make_temporary_folder(spark, root)
