@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,6 +59,28 @@ def write_release(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, with its lists of pushed filters and columns in full."""
+    with (
+        session_settings(table.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}),
+        redirect_stdout(io.StringIO()) as text,
+    ):
+        table.explain()
+    return text.getvalue()
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of a release."""
     connection = duckdb.connect()
@@ -65,7 +90,10 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(table: DataFrame | Iterable[Sequence]) -> list[tuple]:
-    return [tuple(row) for row in (table.collect() if isinstance(table, DataFrame) else table)]
+    """Plain tuples. Spark's timestamps, which arrive in local time, are given in UTC."""
+    if not isinstance(table, DataFrame):
+        return [tuple(row) for row in table]
+    return [tuple(map(_in_utc, row)) for row in table.collect()]
 
 
 def assert_same_rows(
@@ -91,6 +119,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def _in_utc(value: object) -> object:
+    if isinstance(value, datetime.datetime):
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return value
+
+
 def _sort_key(row: tuple) -> tuple:
     labels = [repr(value) for value in row if not isinstance(value, float | int)]
     return labels, [float(f"{value:.7g}") for value in row if isinstance(value, float | int)]

@@ -37,3 +37,8 @@ def is_traded() -> Column:
 def collapsed_channel() -> Column:
     """The channel with all foreign steps merged; other values, null too, stay as they are."""
     return F.when(is_foreign(), FOREIGN).otherwise(F.col(CHANNEL))
+
+
+def fate() -> Column:
+    """Whether the producer ``retained`` or ``exported`` the lot; null if its channel does not say."""
+    return F.when(is_domestic(), "retained").when(is_foreign(), "exported")

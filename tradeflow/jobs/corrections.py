@@ -26,13 +26,14 @@ def merge_revisions(flows: DataFrame, revisions: DataFrame, out: Workspace) -> D
     batches may come in any order and more than once.
     """
     table = out.keyed_table("merged_flows", LABELS)
-    batch, keys = revisions.select(*LABELS, *VERDICT), revisions.select(*LABELS)
+    batch = revisions.select(*LABELS, *VERDICT)
     if table.current() is None:
-        untouched = join_lookup(flows, keys, LABELS, "left_anti")
+        untouched = join_lookup(flows, batch, LABELS, "left_anti")
         table.write(untouched.unionByName(latest_revisions(batch), allowMissingColumns=True))
     else:
         merged = table.read().where(F.isnotnull("revision_id")).select(*batch.columns)
-        table.upsert(latest_revisions(batch.union(join_lookup(merged, keys, LABELS, "left_semi"))))
+        rivals = join_lookup(merged, batch, LABELS, "left_semi")
+        table.upsert(latest_revisions(batch.union(rivals)))
     return table.read().where(~is_delete()).select(*LABELS, *QUANTITIES)
 
 

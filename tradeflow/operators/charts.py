@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.columns import YEAR
 from tradeflow.functions.aggregates import total
-from tradeflow.operators.joins import join_lookup, measured
+from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.sizing import measured
 from tradeflow.operators.views import View, stack_views
 from tradeflow.sources.scratch import materialize
 

@@ -20,9 +20,11 @@ from tradeflow.sources.schemas import FLOWS
 ACCEPTED, REJECTED, SKIPPED = OUTCOMES = ("accepted", "rejected", "skipped")
 
 # Possessive quantifiers keep the matching linear and shallow on lines of any length.
-_FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
+_FIELD = r"""(?x) \G ("?) (
+      (?<=") (?: [^"]++ | "" )*+            # the inside of a quoted field
+    | (?<!") (?: [^,"]++ | "[^"]*+" )*+     # a bare field, in which any quotes are closed
+) \1 ,"""
 _CLOSED_QUOTES = r'\A(?:[^"]++|"[^"]*+")*+\z'
-_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 _EMPTY_OR_HEADER = rf'\A(?:\z|(?:{YEAR}|"{YEAR}")(?:,|\z))'
 _YEAR = r"\A[0-9]{1,4}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -35,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unclosed quotes, for its ``year`` or for a ``quantity``. Empty and ``NA`` fields are null.
     """
     text = F.col("line_text")
-    cut = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    cut = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 2)
     values = (_value(F.get("_fields", place)).alias(name) for place, name in enumerate(FLOWS.names))
     fields = lines.withColumn("_fields", evaluated_once(cut))
     fields = fields.select("*", F.inline(F.array(F.struct(*values))))
@@ -80,6 +82,4 @@ def receipts(parsed: DataFrame) -> DataFrame:
 
 
 def _value(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    missing = field.isin("", "NA", '""', '"NA"')
-    return F.when(missing, None).when(field.rlike(_QUOTED), inner).otherwise(field)
+    return F.when(~field.isin("", "NA"), F.replace(field, F.lit('""'), F.lit('"')))

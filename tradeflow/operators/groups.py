@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import tradeflow
-from tradeflow.operators.joins import join_lookup, measured
-from tradeflow.session import task_count
+from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.sizing import measured, spread
 
 # The helpers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tradeflow)
@@ -28,8 +28,7 @@ def map_groups(
         return solve(group.drop(columns=keys)).assign(**dict(zip(keys, key, strict=True)))
 
     result = StructType([table.schema[key] for key in keys] + StructType.fromDDL(schema).fields)
-    spread = table.repartition(task_count(table.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInPandas(solve_with_key, result)
+    return spread(table, *keys).groupBy(*keys).applyInPandas(solve_with_key, result)
 
 
 def by_group_size(

@@ -1,20 +1,17 @@
 """Joins of a large table to a smaller one, in which a null key matches a null key.
 
-This is the only module that asks for a broadcast, and it does so only after checking the size.
+Each broadcasts the smaller side only after checking its size, and has a way beyond that size
+which stands a hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.session import task_count
-from tradeflow.sources.scratch import materialize
-
-# The largest table that is sent to every executor, in bytes of the files it is read from.
-BROADCAST_LIMIT = 16 * 1024 * 1024
+from tradeflow.operators.sizing import broadcast_if_small, is_small, spread
 
 # Into how many parts each key is cut when a fan-out has to shuffle.
 FAN_OUT_SALTS = 32
@@ -26,30 +23,39 @@ def join_lookup(
     """Join on the columns ``keys``; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup too large to broadcast is joined by a shuffle, in which adaptive execution splits the
-    partitions of hot keys.
+    partitions of keys that are hot in ``rows``.
     """
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys)
+        # Adaptive execution cannot split a key that is hot on the filtering side.
+        lookup = lookup if is_small(lookup) else lookup.distinct()
     return _join(rows, broadcast_if_small(lookup), keys, how)
 
 
 def fan_out(
-    rows: DataFrame, parts: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    parts: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join each row to the many ``parts`` of its key, with the output spread evenly over tasks.
 
     Adaptive execution sees only the bytes that enter a join, not the multiple that leaves it. So
-    the rows of one key are dealt out beforehand by their ``spread`` columns.
+    the rows of one key are dealt out beforehand by their ``spread_by`` columns.
     """
     if is_small(parts):
-        dealt = rows.repartition(task_count(rows.sparkSession), *keys, *spread)
-        return _join(dealt, F.broadcast(parts), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *spread), F.lit(FAN_OUT_SALTS)))
+        return join_lookup(spread(rows, *keys, *spread_by), parts, keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *spread_by), F.lit(FAN_OUT_SALTS)))
     copies = parts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
     return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def is_listed(column: str, values: DataFrame) -> Column:
-    """Whether the column's value occurs in a one-column table. Null never does."""
-    return F.coalesce(F.col(column).isin(broadcast_if_small(values)), F.lit(False))
+def flag_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``column`` occurs in the one-column table ``values``. Null never does."""
+    listed = broadcast_if_small(values.toDF("_listed").distinct())
+    matched = rows.join(listed, F.col(column) == F.col("_listed"), "left")
+    return matched.withColumn(flag, F.isnotnull("_listed")).drop("_listed")
 
 
 def totals_side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,25 +67,6 @@ def totals_side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in both.columns if c not in keys))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is within the limit."""
-    return F.broadcast(table) if is_small(table) else table
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the input files, is within the limit."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """The same table, written to scratch space first unless its estimate is already small.
-
-    Estimates ignore what filters and groupings remove. This lets a summary of a huge table be
-    judged by its true size.
-    """
-    return table if is_small(table) else materialize(table, "lookup")
-
-
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.columns import NAME, RANK, REPORTED_NAME, ROUTE, SOURCE, TONNES
+from tradeflow.columns import NAME, RANK, ROUTE, SOURCE, TONNES
 from tradeflow.functions.aggregates import strict_sum, total
 from tradeflow.functions.years import in_period
 from tradeflow.operators.joins import join_lookup, totals_side_by_side

@@ -22,15 +22,17 @@ from tradeflow.columns import (
 )
 from tradeflow.functions.aggregates import percent, total
 from tradeflow.functions.channels import DIRECT, DOMESTIC, INDIRECT, is_foreign
-from tradeflow.functions.expressions import evaluated_once
 from tradeflow.functions.years import in_period
-from tradeflow.operators.joins import is_listed, totals_side_by_side
+from tradeflow.operators.joins import flag_listed, totals_side_by_side
 from tradeflow.operators.taxonomy import LINEAGE
 from tradeflow.study import STUDY_PERIOD, UNKNOWN_COUNTRY, Period
 
 REPEAT = "repeat"
 RULES = ("missing_label", "year_range", "channel", "exporter", "country", "taxon", "tonnes", REPEAT)
 
+_REQUIRED_LABELS = (YEAR, EDITION, END_USE, SOURCE, CONSUMER, NAME)
+_PARTIES = (SOURCE, EXPORTER, CONSUMER)
+
 
 def profile_table(table: DataFrame) -> DataFrame:
     """One row per column: its place and type, the table's row count and its count of nulls."""
@@ -55,31 +57,24 @@ def offending_flows(
 
     Copies are counted rather than listed, so that a row repeated very often stays one row.
     """
-    codes = countries.select("iso3c")
-    required = (YEAR, EDITION, END_USE, SOURCE, CONSUMER, NAME)
-
-    def strange_country(column: str) -> Column:
-        return (F.col(column) != UNKNOWN_COUNTRY) & ~is_listed(column, codes)
-
+    rows = flows.groupBy(*flows.columns).agg(F.count("*").alias("n_copies"))
+    rows = flag_listed(rows, NAME, taxa.select(NAME), "known_taxon")
+    for party in _PARTIES:
+        rows = flag_listed(rows, party, countries.select("iso3c"), f"known_{party}")
+    strangers = ((F.col(party) != UNKNOWN_COUNTRY) & ~F.col(f"known_{party}") for party in _PARTIES)
     breaks = {
-        "missing_label": reduce(operator.or_, map(F.isnull, required)),
+        "missing_label": reduce(operator.or_, map(F.isnull, _REQUIRED_LABELS)),
         "year_range": ~in_period(period),
         "channel": F.isnull(CHANNEL) | ~F.col(CHANNEL).isin(DOMESTIC, DIRECT, INDIRECT),
         "exporter": is_foreign() & F.isnull(EXPORTER),
-        "country": reduce(operator.or_, map(strange_country, (SOURCE, EXPORTER, CONSUMER))),
-        "taxon": F.isnotnull(NAME) & ~is_listed(NAME, taxa.select(NAME)),
+        "country": reduce(operator.or_, strangers),
+        "taxon": F.isnotnull(NAME) & ~F.col("known_taxon"),
         "tonnes": F.isnull(TONNES) | (F.col(TONNES) < 0),
         REPEAT: F.col("n_copies") > 1,
     }
-    flags = {f"_breaks_{rule}": breaks[rule] for rule in RULES}
-    broken = F.array(*(F.when(F.col(f"_breaks_{rule}"), rule) for rule in RULES))
-    return (
-        flows.groupBy(*flows.columns)
-        .agg(F.count("*").alias("n_copies"))
-        .withColumns(flags)
-        .select(*flows.columns, "n_copies", evaluated_once(broken).alias("broken_rules"))
-        .where(F.isnotnull(F.array_max("broken_rules")))
-        .withColumn("broken_rules", F.array_compact("broken_rules"))
+    broken = F.array_compact(F.array(*(F.when(breaks[rule], rule) for rule in RULES)))
+    return rows.where(reduce(operator.or_, breaks.values())).select(
+        *flows.columns, "n_copies", broken.alias("broken_rules")
     )
 
 

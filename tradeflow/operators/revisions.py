@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.columns import LABELS, QUANTITIES, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.operators.joins import join_lookup
+from tradeflow.sources.scratch import materialize
 
 DELETE = "delete"
 
@@ -35,22 +36,20 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def apply_revisions(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The flows as they stand after the revisions."""
-    untouched = join_lookup(flows, revisions.select(*LABELS), LABELS, "left_anti")
+    untouched = join_lookup(flows, revisions, LABELS, "left_anti")
     restated = latest_revisions(revisions).where(~is_delete())
     return untouched.unionByName(restated.select(*LABELS, *QUANTITIES))
 
 
 def revision_effects(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per year and source: flows added, restated and removed, and their tonnes before and after."""
-    revised = join_lookup(flows, revisions.select(*LABELS), LABELS, "left_semi")
-    before = revised.select(*LABELS, F.coalesce(TONNES, F.lit(0.0)).alias("old_t"))
-    after = revisions.select(*LABELS, F.struct(*VERDICT).alias("verdict"))
+    winners = latest_revisions(revisions).select(*LABELS, "change_type", TONNES)
+    winners = materialize(winners, "latest-revisions")
+    before = join_lookup(flows, winners, LABELS, "left_semi")
+    before = before.groupBy(*LABELS).agg(total(TONNES).alias("old_t"))
     existed, removed = F.isnotnull("old_t"), is_delete()
     return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy(*LABELS)
-        .agg(F.sum("old_t").alias("old_t"), F.max("verdict").alias("winner"))
-        .select(YEAR, SOURCE, "old_t", "winner.*")
+        join_lookup(winners, before, LABELS, "left")
         .groupBy(YEAR, SOURCE)
         .agg(
             F.count_if(~existed & ~removed).alias("n_added"),

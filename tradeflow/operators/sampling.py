@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.expressions import content_hash
-from tradeflow.operators.joins import join_lookup, measured
+from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.sizing import measured
 
 PROBABILITY = "inclusion_prob"
 

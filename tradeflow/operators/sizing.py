@@ -1,0 +1,47 @@
+"""Decisions that depend on how large a table is: whether to broadcast it, and into how many tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradeflow.sources.scratch import materialize
+
+# The largest table that is sent to every executor, in bytes of the files it is read from.
+BROADCAST_LIMIT = 16 * 1024 * 1024
+
+_BYTES_PER_HEAVY_TASK = 1024 * 1024
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's size estimate, which starts from the input files, is within the limit."""
+    return _estimated_bytes(table) <= BROADCAST_LIMIT
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is within the limit. No other code asks for a broadcast."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """The same table, written to scratch space first unless its estimate is already small.
+
+    Estimates ignore what filters and groupings remove. This lets a summary of a huge table be
+    judged by its true size.
+    """
+    return table if is_small(table) else materialize(table, "lookup")
+
+
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a step that does far more work than its input size suggests.
+
+    Adaptive execution would pack such an input into a few tasks. This gives every core one at least.
+    """
+    spark = table.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(most, _estimated_bytes(table) // _BYTES_PER_HEAVY_TASK)
+    return table.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

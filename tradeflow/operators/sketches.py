@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tradeflow.columns import CHANNEL, CONSUMER, EDITION, EXPORTER, NAME, SOURCE, TONNES, YEAR
 from tradeflow.functions.channels import is_foreign
 from tradeflow.functions.expressions import content_hash
-from tradeflow.operators.joins import join_lookup, measured
+from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.sizing import measured
 from tradeflow.sources.scratch import materialize
 
 # Sketches keep 2**13 hashes: exact up to that count, with a standard error of 1.1% beyond it.

@@ -23,8 +23,9 @@ from tradeflow.columns import (
 )
 from tradeflow.functions.aggregates import total
 from tradeflow.functions.channels import DOMESTIC
-from tradeflow.operators.joins import fan_out, join_lookup, measured
+from tradeflow.operators.joins import fan_out, join_lookup
 from tradeflow.operators.ledger import Ledger, average_flows, landing_lines
+from tradeflow.operators.sizing import measured
 from tradeflow.operators.taxonomy import SPECIES, split_by_rank
 from tradeflow.sources.scratch import materialize
 from tradeflow.study import DEFAULT_SPLIT, Period, SplitSettings
@@ -64,7 +65,7 @@ class SpeciesSplit:
         flows = self.mean_flows.withColumnRenamed(NAME, REPORTED_NAME)
         if set(route) != set(ROUTE):
             flows = flows.groupBy(*route, REPORTED_NAME).agg(F.sum(TONNES).alias(TONNES))
-        pieces = fan_out(flows, self.ledger.proportions(), [SOURCE, REPORTED_NAME], spread=route)
+        pieces = fan_out(flows, self.ledger.proportions(), [SOURCE, REPORTED_NAME], spread_by=route)
         tonnes = (F.col(TONNES) * F.col("prop")).alias(TONNES)
         return pieces.select(*route, REPORTED_NAME, RANK, NAME, "prop", tonnes)
 
@@ -78,12 +79,13 @@ class SpeciesSplit:
         """The allocated and the latent flows, stacked without merging; see :meth:`allocated`."""
         columns = [*route, NAME, TONNES, PROVENANCE]
         allocated = self.allocated(route).withColumn(PROVENANCE, F.lit(DISAGGREGATED))
-        return allocated.select(*columns).union(latent_flows(self.ledger).select(*columns))
+        latent = latent_flows(self.ledger.closing_balances())
+        return allocated.select(*columns).union(latent.select(*columns))
 
 
-def latent_flows(ledger: Ledger) -> DataFrame:
-    """The landings that no flow explains, taken to be eaten in the country that landed them."""
-    return ledger.closing_balances().select(
+def latent_flows(balances: DataFrame) -> DataFrame:
+    """Landings that no flow explains, taken to be eaten in the country that landed them."""
+    return balances.select(
         SOURCE,
         F.lit(None).cast("string").alias(EXPORTER),
         F.col(SOURCE).alias(CONSUMER),
@@ -122,7 +124,7 @@ def resolve_annual_flows(
         annual.withColumn(REPORTED_NAME, F.col(NAME)),
         mix.withColumnRenamed(label, "_piece"),
         key,
-        spread=[YEAR, CONSUMER],
+        spread_by=[YEAR, CONSUMER],
         how="left",
     )
     was_split = F.isnotnull("prop")

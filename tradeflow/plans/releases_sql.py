@@ -76,18 +76,24 @@ SELECT coalesce(p.country, f.country) AS country, coalesce(p.year, f.year) AS ye
 FROM p FULL JOIN f ON p.country IS NOT DISTINCT FROM f.country AND p.year = f.year
 """
 
-PROFILE_FLOWS = """
+
+def profile(table: str) -> str:
+    """One row per column of a table, with its type and counts."""
+    return f"""
 WITH described AS (
     SELECT column_name, CAST(row_number() OVER () AS INTEGER) AS column_no,
         CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
             ELSE lower(column_type) END AS data_type
-    FROM (DESCRIBE flows)),
+    FROM (DESCRIBE {table})),
 filled AS (
-    UNPIVOT (SELECT count(COLUMNS(*)) FROM flows) ON COLUMNS(*) INTO NAME column_name VALUE n_filled)
-SELECT described.*, (SELECT count(*) FROM flows) AS n_rows,
-    (SELECT count(*) FROM flows) - n_filled AS n_null
-FROM described JOIN filled USING (column_name)
-"""
+    UNPIVOT (SELECT count(COLUMNS(*)) FROM {table})
+    ON COLUMNS(*) INTO NAME column_name VALUE n_filled)
+SELECT described.*, (SELECT count(*) FROM {table}) AS n_rows,
+    (SELECT count(*) FROM {table}) - n_filled AS n_null
+FROM described JOIN filled USING (column_name)"""
+
+
+PROFILE_FLOWS = profile("flows")
 
 VALIDATE_FLOWS = f"""
 WITH codes AS (SELECT iso3c FROM countries UNION SELECT 'unknown'),
@@ -129,7 +135,7 @@ WHERE sciname IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 
 TAXA_CSV_ROUND_TRIP = "SELECT nullif(COLUMNS(*), 'NA') FROM taxa"
 
-HEAVY_ROUTES = """
+APPROX_HEAVY_ROUTES = """
 SELECT hs_version, source_country_iso3c, consumer_iso3c, sciname, sum(consumption_live_t) AS tonnes
 FROM flows
 WHERE consumption_live_t > 0 AND hs_version IS NOT NULL AND contains(consumption_source, 'foreign')

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.columns import CHANNEL, CONSUMER, NAME, SOURCE, TONNES
-from tradeflow.jobs import reporting, stages
+from tradeflow.jobs import reporting, stages, workflow
 from tradeflow.operators import clustering, networks, risk, risk_model, species_split
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.plans.split import resolve_flows
@@ -124,3 +124,8 @@ def resolved_report(spark: SparkSession, folder: str, out: str | None = None) ->
     resolved = resolve_flows(spark, folder, workspace.folder)
     extract, taxa = stages.read_extract(workspace), stages.read_taxa(workspace)
     return reporting.write_resolved_report(resolved, extract, taxa, taxonomy, risk_status, workspace)
+
+
+def run_all_stages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run or resume the four stages, and give the rows and tonnes of each output."""
+    return workflow.run_stages(Study(spark, folder), open_workspace(spark, out))

@@ -141,7 +141,7 @@ RESOLVED_REPORT = row_counts(
     risk_flow_paths=RISK_FLOW_PATHS,
 )
 
-STAGE_OUTPUTS = f"""{_RESOLVED}
+RUN_ALL_STAGES = f"""{_RESOLVED}
 SELECT 'extract' AS output_name, 1 AS stage, count(*) AS n_rows,
     coalesce(sum(consumption_live_t), 0) AS tonnes
 FROM ({EXTRACT_FLOWS})

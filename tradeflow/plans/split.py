@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.columns import NAME, RANK, ROUTE, TONNES
-from tradeflow.jobs import corrections, stages, workflow
+from tradeflow.jobs import corrections, stages
 from tradeflow.operators import ledger, leftovers, raking, species_split, spelling, taxonomy
 from tradeflow.operators.revisions import apply_revisions
 from tradeflow.plans.inputs import Study, open_workspace
@@ -69,7 +69,7 @@ def unallocated_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def latent_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The landings that no flow explains, as domestic consumption."""
-    return species_split.latent_flows(Study(spark, folder).ledger())
+    return species_split.latent_flows(Study(spark, folder).ledger().closing_balances())
 
 
 def allocation_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +132,3 @@ def refresh_resolved_flows(spark: SparkSession, folder: str, out: str | None = N
     study, workspace = Study(spark, folder), open_workspace(spark, out)
     corrected = apply_revisions(study["flows"], study["flow_revisions"])
     return corrections.refresh_resolved(study, corrected, study["flow_revisions"], workspace)
-
-
-def run_all_stages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Run or resume the four stages, and give the rows and tonnes of each output."""
-    return workflow.run_stages(Study(spark, folder), open_workspace(spark, out))

@@ -94,6 +94,8 @@ latent AS (
 
 SPLIT = _split()
 
+NORMALIZE_TAXONOMY = CHECKLIST
+
 PREPARE_LANDINGS = f"""{SPLIT}
 SELECT source AS source_country_iso3c, sciname, balance AS landings,
     genus, family, taxon_order, superorder, taxon_class

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.operators.deliveries import receipts
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.streaming import deliveries, flows, revisions
 
@@ -33,8 +32,9 @@ def stream_ledger_drawdown(spark: SparkSession, folder: str, out: str | None = N
 
 def stream_csv_deliveries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load CSV deliveries as they arrive, and give a receipt for each file."""
-    lines = Study(spark, folder).stream("flow_csv_lines")
-    return receipts(deliveries.live_deliveries(lines, open_workspace(spark, out)).catch_up())
+    study, workspace = Study(spark, folder), open_workspace(spark, out)
+    deliveries.live_deliveries(study.stream("flow_csv_lines"), workspace).catch_up()
+    return deliveries.live_receipts(workspace).catch_up()
 
 
 def stream_latest_revisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

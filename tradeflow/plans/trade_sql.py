@@ -8,7 +8,7 @@ SHORT_NAMES = """source_country_iso3c AS source, exporter_iso3c AS exporter,
     contains(consumption_source, 'foreign') AS abroad"""
 FOOD = f"(SELECT *, {SHORT_NAMES} FROM ({EXTRACT_FLOWS}))"
 CASES = f"(SELECT *, {SHORT_NAMES} FROM ({CASE_STUDY_FLOWS}))"
-_FOCAL = "('ECU', 'BRA', 'SYC', 'ESP', 'ARG', 'IDN', 'KOR', 'CHN', 'IND', 'TWN')"
+FOCAL = "('ECU', 'BRA', 'SYC', 'ESP', 'ARG', 'IDN', 'KOR', 'CHN', 'IND', 'TWN')"
 
 
 def _channel_shares(keys: str) -> str:
@@ -38,7 +38,7 @@ SELECT * FROM points JOIN (
 EXPORT_SHARE_TRENDS = f"""
 SELECT 'focal' AS chart, year, source_country_iso3c, NULL AS sciname, consumption_live_t, share
 FROM ({EXPORT_SHARE_BY_COUNTRY})
-WHERE consumption_source = 'foreign' AND source_country_iso3c IN {_FOCAL}
+WHERE consumption_source = 'foreign' AND source_country_iso3c IN {FOCAL}
 UNION ALL SELECT 'tope', year, source_country_iso3c, sciname, consumption_live_t, share
 FROM ({EXPORT_SHARE_BY_TAXON})
 WHERE consumption_source = 'foreign' AND contains(sciname, 'galeorhinus')
@@ -100,15 +100,15 @@ CHANNEL_SERIES = f"""
 SELECT year, label, tonnes FROM ({series(f"SELECT 1, 0.05, year, channel, t FROM {FOOD}")})
 """
 
-_PASSED_ON = f"{FOOD} WHERE channel = 'foreign step 2'"
+PASSED_ON = f"{FOOD} WHERE channel = 'foreign step 2'"
 
 INTERMEDIARY_SERIES = f"""
-SELECT year, label, tonnes FROM ({series(f"SELECT 1, 0.05, year, exporter, t FROM {_PASSED_ON}")})
+SELECT year, label, tonnes FROM ({series(f"SELECT 1, 0.05, year, exporter, t FROM {PASSED_ON}")})
 """
 
 INTERMEDIARY_RANKING = f"""
 SELECT label AS exporter_iso3c, tonnes, position
-FROM ({ranking(f"SELECT 1, exporter, 1, t FROM {_PASSED_ON} AND year = 2023", 10)})
+FROM ({ranking(f"SELECT 1, exporter, 1, t FROM {PASSED_ON} AND year = 2023", 10)})
 """
 
 TOPE_PARTNER_SERIES = series(
@@ -205,5 +205,5 @@ TRADE_REPORT = row_counts(
     case_study_paths=CASE_STUDY_PATHS,
     market_partner_series=MARKET_PARTNER_SERIES,
     per_capita_ranking=PER_CAPITA_RANKING,
-    country_profile=f"FROM ({EXPORT_LANDINGS_PANEL}) WHERE source_country_iso3c IN {_FOCAL}",
+    country_profile=f"FROM ({EXPORT_LANDINGS_PANEL}) WHERE source_country_iso3c IN {FOCAL}",
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.columns import CHANNEL, CUSTOMS_NAME, NAME
 from tradeflow.functions.channels import collapsed_channel
 from tradeflow.operators import cohorts
-from tradeflow.operators.joins import is_listed
+from tradeflow.operators.joins import flag_listed
 from tradeflow.operators.views import View, stack_views
 from tradeflow.study import SILKY_SHARK
 
@@ -34,14 +34,14 @@ def cohort_members(taxa: DataFrame, checklist: DataFrame) -> DataFrame:
 
 def flag_reported(extract: DataFrame, taxa: DataFrame) -> DataFrame:
     """Add a flag per case study. Before the split, skates are known by their customs name."""
-    skates = is_listed(CUSTOMS_NAME, cohorts.skates_by_name(taxa))
-    return _flag_sharks(extract, taxa).withColumn(SKATES, skates)
+    skates = cohorts.skates_by_name(taxa)
+    return flag_listed(_flag_sharks(extract, taxa), CUSTOMS_NAME, skates, SKATES)
 
 
 def flag_resolved(resolved: DataFrame, taxa: DataFrame, checklist: DataFrame) -> DataFrame:
     """Add a flag per case study. After the split, skates are known by their order."""
-    skates = is_listed(NAME, cohorts.skates_by_order(checklist))
-    return _flag_sharks(resolved, taxa).withColumn(SKATES_RESOLVED, skates)
+    skates = cohorts.skates_by_order(checklist)
+    return flag_listed(_flag_sharks(resolved, taxa), NAME, skates, SKATES_RESOLVED)
 
 
 def case_study_flows(extract: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -56,5 +56,5 @@ def case_study_flows(extract: DataFrame, taxa: DataFrame) -> DataFrame:
 
 
 def _flag_sharks(flows: DataFrame, taxa: DataFrame) -> DataFrame:
-    fried = is_listed(NAME, cohorts.fish_and_chips(taxa))
-    return flows.withColumns({FISH_AND_CHIPS: fried, SILKY: F.col(NAME) == SILKY_SHARK})
+    flagged = flag_listed(flows, NAME, cohorts.fish_and_chips(taxa), FISH_AND_CHIPS)
+    return flagged.withColumn(SILKY, F.col(NAME) == SILKY_SHARK)

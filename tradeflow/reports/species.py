@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.columns import CHANNEL, CONSUMER, EXPORTER, NAME, PROVENANCE, SOURCE, TONNES
 from tradeflow.functions.aggregates import total
-from tradeflow.functions.channels import is_domestic, is_foreign, is_traded
+from tradeflow.functions.channels import fate, is_traded
 from tradeflow.functions.labels import look_up
 from tradeflow.operators import charts, cohorts, risk
 from tradeflow.operators.views import View, stack_views
@@ -77,9 +77,12 @@ def case_links(resolved: DataFrame, taxa: DataFrame, checklist: DataFrame) -> Da
 
 def retained_exported(resolved: DataFrame) -> DataFrame:
     """Per species, the tonnes exported, kept at home, and of unknown fate."""
-    fate = F.when(is_foreign(), "exported").when(is_domestic(), "retained").otherwise("unclassified")
-    fates = ("exported", "retained", "unclassified")
-    return resolved.groupBy(NAME).agg(*(total(TONNES, fate == name).alias(name) for name in fates))
+    known = fate()
+    return resolved.groupBy(NAME).agg(
+        total(TONNES, known == "exported").alias("exported"),
+        total(TONNES, known == "retained").alias("retained"),
+        total(TONNES, known.isNull()).alias("unclassified"),
+    )
 
 
 def assessed_fish_and_chips(resolved: DataFrame, taxa: DataFrame, scores: DataFrame) -> DataFrame:

@@ -28,9 +28,3 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where a step does far more work than its input size suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)

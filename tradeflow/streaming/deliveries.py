@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradeflow.operators.deliveries import parse_lines, to_store
+from tradeflow.columns import TONNES
+from tradeflow.operators.deliveries import parse_lines, receipts, to_store
 from tradeflow.sources.published import Workspace
-from tradeflow.streaming.sinks import LiveTable, append_to
+from tradeflow.streaming.sinks import LiveTable, append_to, upsert_into
+
+_DELIVERIES = "live_deliveries"
 
 
 def live_deliveries(lines: DataFrame, out: Workspace) -> LiveTable:
     """Append typed flows to ``outcome=accepted`` and quarantined lines to ``outcome=rejected``.
 
-    One commit covers both, so a line can never be in neither or in both. The table keeps skipped
-    lines too; ``operators.deliveries.receipts`` therefore gives each file's receipt from it.
+    One commit covers both, and the skipped lines too, so every line is stored exactly once.
     """
-    return append_to(out, "live_deliveries", to_store(parse_lines(lines)), partition_by=["outcome"])
+    return append_to(out, _DELIVERIES, to_store(parse_lines(lines)), partition_by=["outcome"])
+
+
+def live_receipts(out: Workspace) -> LiveTable:
+    """A receipt per file, which follows :func:`live_deliveries` and so counts only stored lines."""
+    columns = f"file_name string, {TONNES} double, outcome string"
+    stored = out.spark.readStream.schema(columns).parquet(out.path(_DELIVERIES))
+    return upsert_into(out, "live_receipts", receipts(stored), ["file_name"])
