@@ -66,7 +66,13 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 def _taxa() -> list[tuple]:
     rows = [
-        (name, "a skate" if name.startswith("raj") else "NA", name.split()[0], None, "chondrichthyes")
+        (
+            name,
+            "a skate" if name.startswith("raj") else "NA",
+            name.split()[0],
+            None,
+            "chondrichthyes",
+        )
         for name in NAMES
         if name != "elasmobranchii"
     ]
@@ -93,7 +99,9 @@ def _flow(draw: random.Random) -> tuple:
         draw.choices(channels, [8, 8, 8, 1, 1, 1])[0],
         *draw.choices([*NAMES, "gadus morhua", "Raja clavata", "raja "], k=2),
     )
-    return (*(None if draw.random() < 0.02 else label for label in labels), _amount(draw), _amount(draw))
+    return (
+        *(None if draw.random() < 0.02 else label for label in labels), _amount(draw), _amount(draw)
+    )
 
 
 def _revisions(draw: random.Random, flows: list[tuple]) -> list[tuple]:

@@ -7,7 +7,14 @@ CELLS = "year int, label string, t double"
 
 
 def test_a_label_exactly_at_the_cutoff_stays_and_null_never_merges(spark):
-    rows = [(1, "A", 60.0), (1, "B", 35.0), (1, "C", 3.0), (1, "D", 1.0), (1, None, 1.0), (1, "E", None)]
+    rows = [
+        (1, "A", 60.0),
+        (1, "B", 35.0),
+        (1, "C", 3.0),
+        (1, "D", 1.0),
+        (1, None, 1.0),
+        (1, "E", None),
+    ]
     series = charts.series_by_category(frame(spark, CELLS, rows), "label", "t", cutoff=0.03)
     assert_same_rows(series.drop("year"), [("A", 60), ("B", 35), ("C", 3), ("Other", 1), (None, 1)])
 
@@ -38,9 +45,16 @@ def test_ties_at_the_cut_go_by_label_with_null_last(spark):
 def test_a_node_is_judged_at_each_stage_separately(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("nothing_is_small")
-    rows = [("A", "B", "C", 97.0), ("B", "A", "C", 1.0), ("C", "A", "C", 1.0), (None, "B", "A", 1.0)]
+    rows = [
+        ("A", "B", "C", 97.0),
+        ("B", "A", "C", 1.0),
+        ("C", "A", "C", 1.0),
+        (None, "B", "A", 1.0),
+    ]
     table = frame(spark, "a string, b string, c string, t double", rows)
     paths = charts.flow_paths(table, ["a", "b", "c"], "t")
-    assert_same_rows(paths, [("A", "B", "C", 97), ("Other", "Other", "C", 2), (None, "B", "Other", 1)])
+    assert_same_rows(
+        paths, [("A", "B", "C", 97), ("Other", "Other", "C", 2), (None, "B", "Other", 1)]
+    )
     links = charts.path_links(paths, ["a", "b", "c"], "t")
     assert_same_rows(links.groupBy("link_no").sum("t"), [(1, 100), (2, 100)])

@@ -23,7 +23,9 @@ def staged(spark, odd_release, tmp_path_factory):
     ("command", "sql", "n_tables"),
     [("trade-report", trade_sql, 14), ("resolved-report", species_sql, 7)],
 )
-def test_a_report_holds_the_rows_of_its_queries(staged, odd_release, workspace, command, sql, n_tables):
+def test_a_report_holds_the_rows_of_its_queries(
+    staged, odd_release, workspace, command, sql, n_tables
+):
     main([command, "--release", odd_release, "--staged", staged, "--out", workspace.folder])
     names = {path.name for path in Path(workspace.folder).iterdir()}
     assert len(names) == n_tables

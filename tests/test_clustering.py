@@ -29,7 +29,9 @@ def test_clusters_are_settled_numbered_and_repeatable(spark):
 
     assert result.cluster_no.unique().tolist() == list(range(1, 9))
     np.testing.assert_allclose(result.tonnes, catch.sum(axis=1))
-    np.testing.assert_allclose(result.distance, distances[range(60), result.cluster_no - 1], atol=1e-9)
+    np.testing.assert_allclose(
+        result.distance, distances[range(60), result.cluster_no - 1], atol=1e-9
+    )
     np.testing.assert_allclose(result.distance, distances.min(axis=1), atol=1e-9)
     assert_same_rows(clusters(spark, rows[::-1], partitions=5), found)
 

@@ -30,7 +30,10 @@ VERDICTS = {
     line(year="12345", tonnes="x"): "year",
     line(year="+201"): "year",
     line(year="２０１５"): "year",
-    **{line(tonnes=text): "quantity" for text in (" 1", "1d", "NaN", "Inf", "0x1", ".", "1e", '"1,5"')},
+    **{
+        line(tonnes=text): "quantity"
+        for text in (" 1", "1d", "NaN", "Inf", "0x1", ".", "1e", '"1,5"')
+    },
 }
 
 
@@ -45,11 +48,20 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
 
 
 def test_text_is_kept_exactly(spark):
-    names = {' A b ': ' A b ', '"a, ""séché"""': 'a, "séché"', '""""': '"', 'a"b,c"d': 'a"b,c"d', "\\": "\\"}
+    names = {
+        ' A b ': ' A b ',
+        '"a, ""séché"""': 'a, "séché"',
+        '""""': '"',
+        'a"b,c"d': 'a"b,c"d',
+        "\\": "\\",
+    }
     accepted = deliveries.accepted_rows(parse(spark, [line(name=name) for name in names]))
     assert_same_rows(
         accepted.drop("line_id", "file_name"),
-        [(2015, "HS12", "food", "AAA", None, None, None, name, "x", 1.5, None) for name in names.values()],
+        [
+            (2015, "HS12", "food", "AAA", None, None, None, name, "x", 1.5, None)
+            for name in names.values()
+        ],
     )
 
 

@@ -12,7 +12,9 @@ def test_each_year_comes_from_one_edition(spark):
     kept = [("HS96", 1990), ("HS96", 2003), ("HS02", 2004), ("HS02", 2009), ("HS07", 2010)]
     kept += [("HS07", 2012), ("HS12", 2013), ("HS12", 2020), ("HS17", 2021), ("HS17", 2023)]
     dropped = [("HS96", 2004), ("HS02", 2003), ("HS12", 2012), ("HS17", 2020), ("HS17", 2024)]
-    rows = frame(spark, "hs_version string, year int", [*kept, *dropped, (None, 2000), ("HS96", None)])
+    rows = frame(
+        spark, "hs_version string, year int", [*kept, *dropped, (None, 2000), ("HS96", None)]
+    )
     assert_same_rows(rows.where(in_series()), kept)
 
 

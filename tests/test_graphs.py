@@ -29,7 +29,9 @@ def test_centrality_is_the_fixed_point_of_each_years_legs(spark, odd_release):
             for leg in ((row[SOURCE], row[EXPORTER]), (row[EXPORTER], row[CONSUMER])):
                 if None not in leg and leg[0] != leg[1]:
                     years[row[YEAR]][leg] += row[TONNES]
-    expected = [(year, *score) for year, edges in years.items() for score in fixed_point(edges, 0.85)]
+    expected = [
+        (year, *score) for year, edges in years.items() for score in fixed_point(edges, 0.85)
+    ]
     assert_same_rows(trade_centrality(spark, odd_release), expected)
 
 
@@ -38,10 +40,14 @@ def test_a_graph_too_large_for_a_task_gets_the_same_pagerank(spark):
         "small": {("a", "b"): 1.0},
         None: {("a", "b"): 3.0, ("a", "c"): 1.0, ("b", "a"): 2.0, ("d", "a"): 5.0},
     }
-    rows = [(graph, *ends, weight) for graph, edges in graphs.items() for ends, weight in edges.items()]
+    rows = [
+        (graph, *ends, weight) for graph, edges in graphs.items() for ends, weight in edges.items()
+    ]
     table = frame(spark, "graph string, src string, dst string, weight double", rows)
     scores = pagerank(table, ["graph"], damping=0.2, tolerance=1e-6, max_task_edges=2)
-    expected = [(graph, *score) for graph, edges in graphs.items() for score in fixed_point(edges, 0.2)]
+    expected = [
+        (graph, *score) for graph, edges in graphs.items() for score in fixed_point(edges, 0.2)
+    ]
     assert_same_rows(scores, expected, tolerance=1e-6)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tradeflow.sources.published import CSV, PARQUET, KeyedTable
+from tradeflow.sources.published import CSV, PARQUET, Table
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV])
@@ -29,14 +29,23 @@ def test_files_without_a_commit_are_not_a_table(spark, workspace):
         workspace.table("numbers").read()
 
 
-def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
+def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tradeflow.sources.published.MAX_PATCHES", 3)
     draw, keys = random.Random(2), [None, *"abcde"]
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_patches=3), []
+    table, expected = Table(spark, str(tmp_path)), []
     for step in range(6):
         rows = [(key, step) for key in draw.choices(keys, k=4)]
         cleared = draw.choice(keys)
-        table.upsert(frame(spark, "key string, step int", rows), frame(spark, "key string", [(cleared,)]))
+        table.upsert(
+            frame(spark, "key string, step int", rows),
+            ["key"],
+            frame(spark, "key string", [(cleared,)]),
+        )
         replaced = {cleared, *(key for key, _ in rows)}
         expected = [row for row in expected if row[0] not in replaced] + rows
         assert_same_rows(table.read(), expected)
     assert [Path(path).name for path in table.superseded()] == [f"v00000{n}" for n in (4, 3, 2, 1)]
+    with pytest.raises(ValueError, match="compact it first"):
+        table.location()
+    table.compact()
+    assert_same_rows(spark.read.parquet(table.location()), expected)

@@ -39,7 +39,9 @@ def comparisons(request, spark):
     def compare(name, folder):
         assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["release"]): pool.submit(

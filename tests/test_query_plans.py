@@ -14,7 +14,9 @@ from tradeflow.sources.scratch import materialize
 
 
 def flow_scans(table):
-    return [line for line in plan_of(table).splitlines() if "FileScan" in line and "/flows." in line]
+    return [
+        line for line in plan_of(table).splitlines() if "FileScan" in line and "/flows." in line
+    ]
 
 
 def test_the_extract_filters_in_the_scan_and_does_not_shuffle(spark, small_release):
@@ -49,7 +51,9 @@ def test_many_charts_ranks_or_scenarios_take_one_scan_in_the_jvm(spark, small_re
 
 
 def test_a_ranking_is_cut_before_its_last_shuffle(spark, small_release):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(trade.per_capita_ranking(spark, small_release)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(trade.per_capita_ranking(spark, small_release))
+    )
 
 
 @pytest.mark.usefixtures("nothing_is_small")

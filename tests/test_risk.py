@@ -12,7 +12,14 @@ from tradeflow.sources import schemas
 
 @pytest.fixture(scope="module")
 def assessed(spark):
-    statuses = [(1, "A", "LC"), (2, "B", "LC"), (3, "b", "CR"), (4, "D", "EN"), (5, "E", "VU"), (6, "F", "DD")]
+    statuses = [
+        (1, "A", "LC"),
+        (2, "B", "LC"),
+        (3, "b", "CR"),
+        (4, "D", "EN"),
+        (5, "E", "VU"),
+        (6, "F", "DD"),
+    ]
     rows = [
         ("AAA", "BBB", "a", 30.0),
         ("AAA", "BBB", "b", 10.0),
@@ -21,8 +28,12 @@ def assessed(spark):
         ("CCC", "CCC", "e", 5.0),
         ("CCC", "CCC", "f", 5.0),
     ]
-    resolved = frame(spark, f"{SOURCE} string, {CONSUMER} string, {NAME} string, {TONNES} double", rows)
-    return risk.assessed_flows(resolved, risk.score_status(frame(spark, schemas.RISK_STATUS, statuses)))
+    resolved = frame(
+        spark, f"{SOURCE} string, {CONSUMER} string, {NAME} string, {TONNES} double", rows
+    )
+    return risk.assessed_flows(
+        resolved, risk.score_status(frame(spark, schemas.RISK_STATUS, statuses))
+    )
 
 
 def test_an_unscored_status_hides_the_index_and_an_unlisted_species_does_not(assessed):

@@ -29,7 +29,9 @@ def test_the_sample_estimates_every_producers_total(spark, medium_release):
 @pytest.mark.parametrize(("copies", "size"), [(2, 1), (40, 10), (1000, 200)])
 def test_copies_of_a_row_are_drawn_independently(spark, copies, size):
     n_strata = 1000
-    rows = spark.range(n_strata * copies).selectExpr(f"id % {n_strata} AS stratum", "2.5D AS weight")
+    rows = spark.range(n_strata * copies).selectExpr(
+        f"id % {n_strata} AS stratum", "2.5D AS weight"
+    )
     drawn = weighted_sample(rows, "weight", ["stratum"], size).groupBy("stratum").count()
     counts = drawn.toPandas()["count"].reindex(range(n_strata), fill_value=0)
     variance = size * (1 - size / copies)
@@ -38,7 +40,9 @@ def test_copies_of_a_row_are_drawn_independently(spark, copies, size):
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark):
-    rows = spark.range(3000).selectExpr("nullif(id % 3, 0) AS stratum", "CAST(id % 700 AS double) AS w")
+    rows = spark.range(3000).selectExpr(
+        "nullif(id % 3, 0) AS stratum", "CAST(id % 700 AS double) AS w"
+    )
 
     def sample(table, seed):
         return weighted_sample(table, "w", ["stratum"], 50, seed)

@@ -25,7 +25,11 @@ def test_quantiles_lie_within_their_rank_error(spark, medium_release):
 
 
 def test_a_null_keeps_its_place_in_a_route(spark):
-    rows = [flow("A", None, exporter=None), flow(None, None, exporter="A"), flow(None, None, exporter="A")]
+    rows = [
+        flow("A", None, exporter=None),
+        flow(None, None, exporter="A"),
+        flow(None, None, exporter="A"),
+    ]
     counts = sketches.route_counts(frame(spark, schemas.FLOWS, [*rows, flow(year=None)]))
     assert_same_rows(counts, [("HS12", 2015, 3, 2, 0), ("HS12", None, 1, 1, 1)])
 

@@ -27,7 +27,13 @@ def local_fit(x, y, at):
 
 @pytest.mark.parametrize(
     ("df", "quantile"),
-    [(1, 12.7062047362), (2, 4.3026527297), (5, 2.5705818356), (30, 2.0422724563), (1000, 1.9623390808)],
+    [
+        (1, 12.7062047362),
+        (2, 4.3026527297),
+        (5, 2.5705818356),
+        (30, 2.0422724563),
+        (1000, 1.9623390808),
+    ],
 )
 def test_student_quantiles_match_the_tables(df, quantile):
     assert student_quantile(0.975, df) == pytest.approx(quantile, rel=1e-9)
@@ -57,14 +63,18 @@ def test_profiles_match_one_fit_per_point(spark, medium_release, query):
     assert profile.fitted_share.notna().sum() > 200
     for _, country in profile.dropna(subset="share").groupby(SOURCE, dropna=False):
         x, y = country[CATCH].to_numpy(), country.share.to_numpy()
-        np.testing.assert_allclose(country.fitted_share, [local_fit(x, y, at) for at in x], atol=1e-6)
+        np.testing.assert_allclose(
+            country.fitted_share, [local_fit(x, y, at) for at in x], atol=1e-6
+        )
 
 
 def test_bands_match_the_textbook_formulas(spark, medium_release):
     panel = trade.export_landings_panel(spark, medium_release).dropna(subset="share")
     bands = trade.share_curve_band(spark, medium_release)
     panel, bands = (table.fillna({SOURCE: "none"}).toPandas() for table in (panel, bands))
-    eligible = {source: rows for source, rows in panel.groupby(SOURCE) if rows[CATCH].nunique() >= 10}
+    eligible = {
+        source: rows for source, rows in panel.groupby(SOURCE) if rows[CATCH].nunique() >= 10
+    }
     assert set(bands[SOURCE]) == set(eligible)
     for source, rows in eligible.items():
         x, y, unit = rows[CATCH].to_numpy(), rows.share.to_numpy(), np.eye(len(rows))

@@ -18,10 +18,14 @@ NUMBER = st.none() | st.floats(allow_nan=False)
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, NUMBER, AWKWARD_TEXT), min_size=60, max_size=60))
-@example([("first", None, "last"), (None, None, None), ("", 5e-324, ""), ("NA", -0.0, "x" * 50_000)])
+@example(
+    [("first", None, "last"), (None, None, None), ("", 5e-324, ""), ("NA", -0.0, "x" * 50_000)]
+)
 @example([("a\r\nb", 1.0, "\r"), ("\r", 1.0, "a\r"), ('""', 1.0, '"'), (" ", 1.0, " NA")])
 def test_csv_keeps_every_value_but_the_text_na(spark, rows):
-    table, path = frame(spark, "first string, number double, last string", rows), scratch_path(spark, "csv")
+    table, path = frame(
+        spark, "first string, number double, last string", rows
+    ), scratch_path(spark, "csv")
     write_csv(table, path)
     expected = [tuple(None if value == "NA" else value for value in row) for row in rows]
     assert_same_rows(read_csv(spark, path, table.schema), expected, tolerance=0)
@@ -49,7 +53,9 @@ def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
     frame(spark, schemas.LANDINGS, []).write.parquet(path)
     Release(spark, landings=path).check("landings")
     frame(spark, "country string, landings string", []).write.parquet(path, "overwrite")
-    with pytest.raises(SchemaError, match="species is missing; column landings is string, not double"):
+    with pytest.raises(
+        SchemaError, match="species is missing; column landings is string, not double"
+    ):
         Release(spark, landings=path).check("landings")
 
 

@@ -28,7 +28,9 @@ def test_sources_without_landings_keep_all_their_coarse_tonnes(spark, odd_releas
     expected = ledger.accounts.where(coarse).select(SOURCE, NAME, "flow_t").collect()
     assert len(expected) > 5
     assert_same_rows(pieces.groupBy(SOURCE, REPORTED_NAME).sum("tonnes"), expected)
-    assert pieces.where("NOT (0 <= tonnes_low AND tonnes BETWEEN tonnes_low AND tonnes_high)").isEmpty()
+    assert pieces.where(
+        "NOT (0 <= tonnes_low AND tonnes BETWEEN tonnes_low AND tonnes_high)"
+    ).isEmpty()
 
 
 def test_the_learned_mix_beats_an_even_split_on_unseen_countries(study, ledger):
@@ -43,7 +45,9 @@ def test_the_accuracy_is_that_of_refitting_without_each_country(study, ledger):
     for _, rows in families.fillna({SOURCE: "none"}).toPandas().groupby(REPORTED_NAME):
         mixes = rows.pivot(index=SOURCE, columns=NAME, values="prop").fillna(0)
         if len(mixes) > 1:
-            overlaps += [np.minimum(mix, mixes.drop(source).mean()).sum() for source, mix in mixes.iterrows()]
+            overlaps += [
+                np.minimum(mix, mixes.drop(source).mean()).sum() for source, mix in mixes.iterrows()
+            ]
     accuracy = leftovers.species_mix_accuracy(families, study.checklist()).drop("even_overlap")
     assert_same_rows(accuracy, [("family", len(overlaps), float(np.mean(overlaps)))])
 

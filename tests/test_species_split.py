@@ -100,7 +100,11 @@ def test_control_totals_follow_the_ledger_down(worked_example):
     ledger = zip(STAGES, [212, 167, 127, 87, 47, 39], strict=True)
     assert_same_rows(
         worked_example.ledger.control_totals(),
-        [*((f"ledger_{stage}", t) for stage, t in ledger), ("to_disaggregate", 159), ("unranked", 3)],
+        [
+            *((f"ledger_{stage}", t) for stage, t in ledger),
+            ("to_disaggregate", 159),
+            ("unranked", 3),
+        ],
     )
 
 
@@ -113,7 +117,9 @@ def test_reconciliation_leaves_an_absent_side_null(worked_example):
 
 def test_leftovers_go_to_the_nearest_taxon_with_opening_landings(spark):
     flows = [flow("AAA", "g2", 10), flow("AAA", "f2", 5), flow("BBB", "g1", 2)]
-    split = run_split(spark, flows, [("AAA", "G1 a", 3.0), ("AAA", "G1 b", 1.0), ("AAA", "G5 f", 1.0)])
+    split = run_split(
+        spark, flows, [("AAA", "G1 a", 3.0), ("AAA", "G1 b", 1.0), ("AAA", "G5 f", 1.0)]
+    )
     assert_same_rows(
         reallocate_upward(split.ledger, checklist_of(spark)),
         [
@@ -135,7 +141,9 @@ def test_rounding_dust_attracts_no_flow(spark):
 
 def exact_split(flows, landings, taxonomy):
     """Split one flow at a time, in exact arithmetic."""
-    lineages = [(species, genus, family, order, cls) for species, genus, family, order, _, cls in taxonomy]
+    lineages = [
+        (species, genus, family, order, cls) for species, genus, family, order, _, cls in taxonomy
+    ]
     balance = defaultdict(Fraction)
     for source, species, tonnes in landings:
         balance[source, species] += Fraction(tonnes)
@@ -146,7 +154,9 @@ def exact_split(flows, landings, taxonomy):
             members = [lineage[0] for lineage in lineages if lineage[level] == name]
             weights = {s: balance.get((source, s), 0) if level else 1 for s in members}
             stock = sum(weights.values())
-            pieces += [(source, consumer, s, Fraction(tonnes) * w / stock) for s, w in weights.items() if w]
+            pieces += [
+                (source, consumer, s, Fraction(tonnes) * w / stock) for s, w in weights.items() if w
+            ]
         for source, _, species, tonnes in pieces:
             balance[source, species] = balance.get((source, species), 0) - tonnes
         balance = {key: left for key, left in balance.items() if left > 0}
@@ -160,7 +170,9 @@ def test_many_random_sources_match_an_exact_flow_by_flow_split(spark, request, b
     if not broadcast:
         request.getfixturevalue("nothing_is_small")
     draw = random.Random(broadcast)
-    pools = (["g1", "g2", "s0", "x", None], ["f1", "f2", "x", None], ["o1", None], ["u"], ["c", None])
+    pools = (
+        ["g1", "g2", "s0", "x", None], ["f1", "f2", "x", None], ["o1", None], ["u"], ["c", None]
+    )
     taxonomy = [(f"s{n}", *map(draw.choice, pools)) for n in range(12)]
     names = sorted({name for row in taxonomy for name in row if name})
     sources = [None, *(f"S{n}" for n in range(150))]
@@ -170,8 +182,12 @@ def test_many_random_sources_match_an_exact_flow_by_flow_split(spark, request, b
         for consumer in ("X", None)
         for name in draw.sample(names, 5)
     ]
-    landings = [(draw.choice(sources), draw.choice(names), float(draw.randint(1, 9))) for _ in range(2000)]
-    split = run_split(spark, [flow(s, n, t, consumer=c) for s, c, n, t in flows], landings, taxonomy)
+    landings = [
+        (draw.choice(sources), draw.choice(names), float(draw.randint(1, 9))) for _ in range(2000)
+    ]
+    split = run_split(
+        spark, [flow(s, n, t, consumer=c) for s, c, n, t in flows], landings, taxonomy
+    )
     resolved = split.resolved().select(SOURCE, CONSUMER, NAME, TONNES)
     assert ("Broadcast" in plan_of(resolved)) == broadcast
     assert_same_rows(resolved, exact_split(flows, landings, taxonomy))

@@ -29,17 +29,28 @@ def test_segments_find_what_comparing_all_pairs_finds(spark):
     known = {"".join(draw.choices(letters, k=draw.randrange(14))) for _ in range(80)}
     names = {misspell(word) for word in sorted(known) for _ in range(12)} | {"", "a" * 3000}
     nearest = {name: min((edit_distance(name, word), word) for word in known) for name in names}
-    tables = (frame(spark, f"{NAME} string", [(word,) for word in words]) for words in (names, known))
+    tables = (
+        frame(spark, f"{NAME} string", [(word,) for word in words]) for words in (names, known)
+    )
     expected = [(name, word) for name, (edits, word) in nearest.items() if edits <= 2]
     assert 300 < len(expected) < len(names)
     assert_same_rows(nearest_names(*tables), expected)
 
 
 def test_a_genus_is_unmatched_as_a_landing_but_not_as_a_flow(spark):
-    checklist = normalize_taxonomy(frame(spark, schemas.TAXONOMY, [("Raja alba", "Raja", *[None] * 4)]))
-    rows = [("A", "raja", 1.0), ("A", "raja albo", 2.0), (None, "raja albo", 4.0), ("A", "raja alba", 8.0)]
+    checklist = normalize_taxonomy(
+        frame(spark, schemas.TAXONOMY, [("Raja alba", "Raja", *[None] * 4)])
+    )
+    rows = [
+        ("A", "raja", 1.0),
+        ("A", "raja albo", 2.0),
+        (None, "raja albo", 4.0),
+        ("A", "raja alba", 8.0),
+    ]
     flows = frame(spark, f"{SOURCE} string, {NAME} string, {TONNES} double", rows)
-    lines = frame(spark, f"{SOURCE} string, {NAME} string, landings double", [*rows, ("A", None, 1.0)])
+    lines = frame(
+        spark, f"{SOURCE} string, {NAME} string, landings double", [*rows, ("A", None, 1.0)]
+    )
     assert_same_rows(
         unmatched_names(flows, lines, checklist),
         [

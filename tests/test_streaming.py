@@ -34,7 +34,9 @@ def forget_last_commits(workspace):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_a_stream_survives_a_crash_between_deliveries(spark, odd_release, tmp_path, workspace, name):
+def test_a_stream_survives_a_crash_between_deliveries(
+    spark, odd_release, tmp_path, workspace, name
+):
     table = STREAMED_TABLE[name]
     inbox = tmp_path / "release" / f"{table}.parquet"
     inbox.mkdir(parents=True)

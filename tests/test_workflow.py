@@ -45,7 +45,9 @@ def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(
     assert versions(workspace) == [1, 1, 3, 2, 2]
 
 
-def test_a_faulty_input_of_a_late_stage_stops_the_run_before_it_writes(spark, odd_release, workspace):
+def test_a_faulty_input_of_a_late_stage_stops_the_run_before_it_writes(
+    spark, odd_release, workspace
+):
     release = Release(spark, odd_release, landings=f"{odd_release}/countries.parquet")
     with pytest.raises(SchemaError, match="landings"):
         run_stages(release, workspace)
@@ -57,4 +59,6 @@ def test_a_chosen_stage_needs_the_output_of_the_one_before(spark, odd_release, w
     with pytest.raises(FileNotFoundError, match="extract"):
         run_stages(release, workspace, [2])
     run_stages(release, workspace, [1])
-    assert [row.output_name for row in run_stages(release, workspace, [2]).collect()] == ["export_summary"]
+    assert [
+        row.output_name for row in run_stages(release, workspace, [2]).collect()
+    ] == ["export_summary"]

@@ -143,7 +143,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.name not in queries:
         raise ValueError(f"there is no query {args.name}; the command 'queries' lists them")
     result = queries[args.name](spark, args.folder)
-    return Workspace(spark, args.save).publish(args.name, result, args.format) if args.save else result
+    if args.save:
+        return Workspace(spark, args.save).publish(args.name, result, args.format)
+    return result
 
 
 def _queries(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,6 +159,11 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Table(spark, args.folder).location())
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the upserts of an output table into one folder of Parquet files."""
+    Table(spark, args.folder).compact()
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the version folders that an output table no longer needs."""
     for path in Table(spark, args.folder).superseded():
@@ -192,7 +199,9 @@ def _option(about: str, **settings: object) -> dict[str, object]:
 
 
 def _repeatable(about: str, parse: Callable[[str], object], shape: str) -> dict[str, object]:
-    return _option(f"{about}; may be repeated", type=parse, metavar=shape, action="append", default=[])
+    return _option(
+        f"{about}; may be repeated", type=parse, metavar=shape, action="append", default=[]
+    )
 
 
 _SPLIT = study.DEFAULT_SPLIT
@@ -208,8 +217,12 @@ _OPTIONS = {
     "--files": _option("delivered CSV files, if their lines are not a table of the release"),
     "--format": _option("format of the output tables", choices=[PARQUET, CSV], default=PARQUET),
     "--stage": _option("stages to run", type=int, nargs="+", choices=workflow.ALL_STAGES),
-    "--window": _repeatable("years that an edition supplies", _edition_window, "EDITION=[FIRST]-LAST"),
-    "--years": _option("years to summarise, as FIRST-LAST", type=_period, default=study.EXPORT_PERIOD),
+    "--window": _repeatable(
+        "years that an edition supplies", _edition_window, "EDITION=[FIRST]-LAST"
+    ),
+    "--years": _option(
+        "years to summarise, as FIRST-LAST", type=_period, default=study.EXPORT_PERIOD
+    ),
     "--period": _option("years to average, as FIRST-LAST", type=_period, default=_SPLIT.period),
     "--min-flow-t": _option("least mean flow", type=float, default=_SPLIT.min_flow_t),
     "--min-landings-t": _option("least landings line", type=float, default=_SPLIT.min_landings_t),
@@ -237,6 +250,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "query": (_query, ("name", "folder", "--save", "--format")),
     "queries": (_queries, ()),
     "locate": (_locate, ("folder",)),
+    "compact": (_compact, ("folder",)),
     "superseded": (_superseded, ("folder",)),
 }
 

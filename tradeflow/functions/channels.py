@@ -40,5 +40,5 @@ def collapsed_channel() -> Column:
 
 
 def fate() -> Column:
-    """Whether the producer ``retained`` or ``exported`` the lot; null if its channel does not say."""
+    """Whether the producer ``retained`` or ``exported`` the lot; null for any other channel."""
     return F.when(is_domestic(), "retained").when(is_foreign(), "exported")

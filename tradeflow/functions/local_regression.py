@@ -43,7 +43,7 @@ def band_scale(x: np.ndarray, y: np.ndarray, span: float, level: float) -> float
 
 
 def student_quantile(p: float, df: float) -> float:
-    """The quantile ``p >= 0.5`` of Student's distribution with ``df >= 1``, which may be fractional.
+    """The quantile ``p >= 0.5`` of Student's distribution for any real ``df >= 1``.
 
     With ``t = sqrt(df) * tan(angle)`` the density is proportional to ``cos(angle) ** (df - 1)``.
     Its integral is concave, so Newton's method approaches the quantile steadily from below.

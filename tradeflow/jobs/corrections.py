@@ -25,7 +25,7 @@ def merge_revisions(flows: DataFrame, revisions: DataFrame, out: Workspace) -> D
     their batch names. The table remembers which revision each row came from, deletes included, so
     batches may come in any order and more than once.
     """
-    table = out.keyed_table("merged_flows", LABELS)
+    table = out.table("merged_flows")
     batch = revisions.select(*LABELS, *VERDICT)
     if table.current() is None:
         untouched = join_lookup(flows, batch, LABELS, "left_anti")
@@ -33,7 +33,7 @@ def merge_revisions(flows: DataFrame, revisions: DataFrame, out: Workspace) -> D
     else:
         merged = table.read().where(F.isnotnull("revision_id")).select(*batch.columns)
         rivals = join_lookup(merged, batch, LABELS, "left_semi")
-        table.upsert(latest_revisions(batch.union(rivals)))
+        table.upsert(latest_revisions(batch.union(rivals)), LABELS)
     return table.read().where(~is_delete()).select(*LABELS, *QUANTITIES)
 
 
@@ -56,7 +56,7 @@ def refresh_resolved(
     def resolve(flows: DataFrame, lines: DataFrame) -> DataFrame:
         return SpeciesSplit.run(study_extract(flows, taxa), lines, checklist, settings).resolved()
 
-    table = out.keyed_table("current_resolved", [SOURCE])
+    table = out.table("current_resolved")
     if table.current() is None:
         table.write(resolve(release["flows"], landings))
     relevant = study_extract(revisions, taxa).where(in_period(settings.period))
@@ -65,5 +65,5 @@ def refresh_resolved(
         join_lookup(corrected_flows, touched, [SOURCE], "left_semi"),
         join_lookup(landings, touched.toDF("country"), ["country"], "left_semi"),
     )
-    table.upsert(redone, cleared=touched)
+    table.upsert(redone, [SOURCE], cleared=touched)
     return table.read()

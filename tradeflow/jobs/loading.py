@@ -16,15 +16,15 @@ from tradeflow.study import FOUR_EDITION_WINDOWS, EditionWindow
 def write_spliced_series(
     release: Release, out: Workspace, windows: Sequence[EditionWindow] = FOUR_EDITION_WINDOWS
 ) -> DataFrame:
-    """Publish as ``spliced_series`` all flows that lie in the edition windows; return it reloaded."""
+    """Publish as ``spliced_series`` all flows in the edition windows; return it reloaded."""
     return out.publish("spliced_series", release["flows"].where(in_series(windows)))
 
 
 def load_deliveries(lines: DataFrame, out: Workspace) -> DataFrame:
     """Parse delivered lines once into the table ``deliveries``; return its accepted rows.
 
-    The partition ``outcome=accepted`` holds the typed flows. ``outcome=rejected`` is the quarantine,
-    with file, line number, raw text and reason. Both become visible in the same instant.
+    The partition ``outcome=accepted`` holds the typed flows. ``outcome=rejected`` is the
+    quarantine, with file, line number, raw text and reason. Both become visible at once.
     """
     parsed = deliveries.to_store(deliveries.parse_lines(lines))
     return deliveries.accepted_rows(out.publish("deliveries", parsed, partition_by=["outcome"]))

@@ -102,7 +102,9 @@ def _stages(
         4: _Stage(
             lambda out: stages.write_species_table(stages.read_resolved(out), out, as_of),
             outputs={
-                "retained_exported": _Output("retained_exported", "exported + retained + unclassified"),
+                "retained_exported": _Output(
+                    "retained_exported", "exported + retained + unclassified"
+                ),
                 "resolved_copy": _Output(stages.dated_copy(as_of)),
             },
             from_workspace=("resolved",),

@@ -147,7 +147,8 @@ def _merge_minor(
 ) -> DataFrame:
     cells = cells.withColumn("_least", F.sum(value).over(Window.partitionBy(*by)) * cutoff)
     minor = F.sum(value).over(Window.partitionBy(*by, label)) < F.col("_least")
-    return cells.withColumn(label, F.when(minor & F.isnotnull(label), OTHER).otherwise(F.col(label)))
+    merged = F.when(minor & F.isnotnull(label), OTHER).otherwise(F.col(label))
+    return cells.withColumn(label, merged)
 
 
 def _sum_and_fill(

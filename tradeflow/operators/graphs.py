@@ -133,7 +133,8 @@ def _components_by_joins(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         raised = materialize(raised.distinct(), "links")
         least = least_peer(raised)
         peers = join_lookup(raised, least, key).where("peer != least").select(*by, "peer", "least")
-        previous, links = links, materialize(least.union(peers).toDF(*key, "peer").distinct(), "links")
+        previous = links
+        links = materialize(least.union(peers).toDF(*key, "peer").distinct(), "links")
         if links.exceptAll(previous).union(previous.exceptAll(links)).isEmpty():
             break
     nodes = edges.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()

@@ -48,11 +48,11 @@ def fan_out(
         return join_lookup(spread(rows, *keys, *spread_by), parts, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *spread_by), F.lit(FAN_OUT_SALTS)))
     copies = parts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
-    return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return _join(spread(salted, *keys, "_salt"), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` occurs in the one-column table ``values``. Null never does."""
+    """Add ``flag``: whether ``column`` is in the one-column table ``values``. Null never is."""
     listed = broadcast_if_small(values.toDF("_listed").distinct())
     matched = rows.join(listed, F.col(column) == F.col("_listed"), "left")
     return matched.withColumn(flag, F.isnotnull("_listed")).drop("_listed")

@@ -104,7 +104,9 @@ def repeated_keys(table: DataFrame, key: Column, used: Sequence[Column | str]) -
     )
 
 
-def repeated_lookup_names(taxa: DataFrame, taxonomy: DataFrame, risk_status: DataFrame) -> DataFrame:
+def repeated_lookup_names(
+    taxa: DataFrame, taxonomy: DataFrame, risk_status: DataFrame
+) -> DataFrame:
     """The names that a lookup table lists more than once, as the jobs would match them."""
     repeats = {
         "taxa": repeated_keys(taxa, F.col(NAME), taxa.drop(NAME).columns),

@@ -56,7 +56,7 @@ def predict_scores(
 
 
 def _training_terms(checklist: DataFrame, scores: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per species: its log ``catch``, and its terms in the model's sums, which are 0 if unscored."""
+    """Per species: its log ``catch``, and its terms in the model's sums, 0 if it is unscored."""
     landed = lines.groupBy(NAME).agg(F.log1p(F.sum("landings")).alias("catch"))
     species = join_lookup(checklist, scores.withColumnRenamed("species", NAME), [NAME], "left")
     species = join_lookup(species, landed, [NAME], "left").fillna({"catch": 0.0})

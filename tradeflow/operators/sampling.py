@@ -49,7 +49,9 @@ def _binomial(n: Column, p: Column, uniform: Column, max_mean: int) -> Column:
     Beyond ``reach`` that tail is smaller than the spacing of the uniform numbers.
     """
     reach = max_mean + 10 * math.isqrt(max_mean) + 40
-    start = F.struct((n * F.log1p(-p)).alias("log_mass"), F.lit(1.0).alias("tail"), F.lit(0).alias("k"))
+    start = F.struct(
+        (n * F.log1p(-p)).alias("log_mass"), F.lit(1.0).alias("tail"), F.lit(0).alias("k")
+    )
 
     def step(state: Column, k: Column) -> Column:
         tail = state["tail"] - F.exp(state["log_mass"])

@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is: whether to broadcast it, and into how many tasks."""
+"""Decisions that depend on a table's size: whether to broadcast it, and how far to spread it."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def measured(table: DataFrame) -> DataFrame:
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step that does far more work than its input size suggests.
 
-    Adaptive execution would pack such an input into a few tasks. This gives every core one at least.
+    Adaptive execution would pack such an input into a few tasks. Here every core gets one.
     """
     spark = table.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))

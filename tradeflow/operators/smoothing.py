@@ -51,26 +51,20 @@ def loess_band(
     Groups with fewer than ``min_distinct`` values of ``x`` get no curve.
     """
     _check_span(span)
-    fitted = f"fitted_{y}"
+    columns = ["grid_no", x, f"fitted_{y}", "band_low", "band_high"]
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         xs, ys = group[x].to_numpy(float), group[y].to_numpy(float)
-        enough = len(np.unique(xs)) >= min_distinct
-        grid = np.linspace(xs.min(), xs.max(), grid_size if enough else 0)
+        if len(np.unique(xs)) < min_distinct:
+            return pd.DataFrame(columns=columns)
+        grid = np.linspace(xs.min(), xs.max(), grid_size)
         smoother = smoother_matrix(xs, grid, span)
         curve = smoother @ ys
-        margin = np.linalg.norm(smoother, axis=1) * (band_scale(xs, ys, span, level) if enough else 0)
-        return pd.DataFrame(
-            {
-                "grid_no": np.arange(1, len(grid) + 1),
-                x: grid,
-                fitted: curve,
-                "band_low": curve - margin,
-                "band_high": curve + margin,
-            }
-        )
-
-    schema = f"grid_no int, {x} double, {fitted} double, band_low double, band_high double"
+        margin = np.linalg.norm(smoother, axis=1) * band_scale(xs, ys, span, level)
+        values = (np.arange(1, grid_size + 1), grid, curve, curve - margin, curve + margin)
+        return pd.DataFrame(dict(zip(columns, values, strict=True)))
+
+    schema = ", ".join(["grid_no int", *(f"{column} double" for column in columns[1:])])
     return map_groups(points.select(*by, x, y).dropna(subset=[x, y]), by, fit, schema)
 
 

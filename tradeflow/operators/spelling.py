@@ -45,13 +45,14 @@ def nearest_names(names: DataFrame, known: DataFrame, max_edits: int = 2) -> Dat
         .withColumn("segment", _each(0, max_edits))
         .withColumn("text", _segment("suggestion", n_segments, shift=F.lit(0)))
     )
+    # The edits before a segment cause its shift, and those after it the rest of the length gap.
+    least_edits = F.abs("shift") + F.abs(F.length(NAME) - F.col("length") - F.col("shift"))
     probes = (
         names.select(NAME)
         .withColumn("length", _each(F.length(NAME) - max_edits, F.length(NAME) + max_edits))
         .withColumn("segment", _each(0, max_edits))
         .withColumn("shift", _each(-max_edits, max_edits))
-        # The edits before the segment cause its shift, and those after it the rest of the gap.
-        .where(F.abs("shift") + F.abs(F.length(NAME) - F.col("length") - F.col("shift")) <= max_edits)
+        .where(least_edits <= max_edits)
         .withColumn("text", _segment(NAME, n_segments, shift=F.col("shift")))
     )
     return (

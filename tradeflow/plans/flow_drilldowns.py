@@ -38,7 +38,7 @@ def spliced_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_extract_by_year(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Save the extract as Parquet with a folder per year, for readers of single years; reload it."""
+    """Save the extract as Parquet with a folder per year, for readers of single years."""
     extract = Study(spark, folder).extract()
     saved = open_workspace(spark, out).publish("extract_by_year", extract, partition_by=[YEAR])
     return saved.select(*extract.columns)
@@ -73,7 +73,7 @@ def skate_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def names_in_use(spark: SparkSession, folder: str) -> DataFrame:
-    """The names that a checklist must cover: those in the extract and those the study singles out."""
+    """The names a checklist must cover: those in the extract and those the study singles out."""
     singled_out = cohorts.named_cohort(spark, [settings.STUDY_CLASS, settings.SILKY_SHARK])
     return Study(spark, folder).extract().select(NAME).union(singled_out).distinct()
 
@@ -118,8 +118,8 @@ def folded_name_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def home_and_abroad(spark: SparkSession, folder: str) -> DataFrame:
     """The world's known tonnes per year and channel, with the foreign steps merged."""
-    groups = Study(spark, folder).extract().groupBy(YEAR, channels.collapsed_channel().alias(CHANNEL))
-    return groups.agg(total(TONNES).alias("tonnes"))
+    channel = channels.collapsed_channel().alias(CHANNEL)
+    return Study(spark, folder).extract().groupBy(YEAR, channel).agg(total(TONNES).alias("tonnes"))
 
 
 def catch_by_fate(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,8 @@ def top_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_consumers(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 largest consumers of the extract over all years, split by channel."""
-    ranking = charts.top_n_breakdown(Study(spark, folder).extract(), CONSUMER, TONNES, 15, [CHANNEL])
+    extract = Study(spark, folder).extract()
+    ranking = charts.top_n_breakdown(extract, CONSUMER, TONNES, 15, [CHANNEL])
     return ranking.toDF(CONSUMER, CHANNEL, "tonnes", "total_t", "position")
 
 
@@ -212,7 +213,8 @@ def imported_name_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def producer_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly tonnes by main consumer, in one panel for each of the five largest producers."""
-    panels = charts.series_faceted(Study(spark, folder).extract(), SOURCE, CONSUMER, TONNES, n_facets=5)
+    extract = Study(spark, folder).extract()
+    panels = charts.series_faceted(extract, SOURCE, CONSUMER, TONNES, n_facets=5)
     return panels.toDF(SOURCE, YEAR, "label", "tonnes")
 
 

@@ -43,13 +43,17 @@ def catch_records(spark: SparkSession, folder: str) -> DataFrame:
     """Both accounts of the catch in one table; landings lines have no year, habitat or method."""
     reported = cohort_production(spark, folder).withColumn("origin", F.lit("production"))
     landed = counted_landings(spark, folder).toDF("country_iso3c", NAME, "live_weight_t")
-    return reported.unionByName(landed.withColumn("origin", F.lit("landings")), allowMissingColumns=True)
+    return reported.unionByName(
+        landed.withColumn("origin", F.lit("landings")), allowMissingColumns=True
+    )
 
 
 def landings_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """For each species name, its lines and the number of capitalisations they use."""
     names = Study(spark, folder)["landings"].groupBy(F.lower("species").alias(NAME))
-    return names.agg(F.count("*").alias("n_lines"), F.count_distinct("species").alias("n_spellings"))
+    return names.agg(
+        F.count("*").alias("n_lines"), F.count_distinct("species").alias("n_spellings")
+    )
 
 
 def genus_composition(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ def repeated_reference_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_flow_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The spread of flow sizes per edition and channel, to choose a threshold for negligible ones."""
+    """The spread of flow sizes per edition and channel, to choose what counts as negligible."""
     return sketches.size_quantiles(Study(spark, folder)["flows"])
 
 

@@ -71,7 +71,8 @@ def risk_index_producer(spark: SparkSession, folder: str) -> DataFrame:
     study = Study(spark, folder)
     resolved = study.split().resolved([SOURCE])
     assessed = species.assessed_fish_and_chips(resolved, study["taxa"], study.scores())
-    return risk.risk_index(assessed, [SOURCE]).toDF(SOURCE, "rl_producer_score", "production_live_t")
+    index = risk.risk_index(assessed, [SOURCE])
+    return index.toDF(SOURCE, "rl_producer_score", "production_live_t")
 
 
 def risk_index_consumer(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +124,9 @@ def resolved_report(spark: SparkSession, folder: str, out: str | None = None) ->
     taxonomy, risk_status = study["taxonomy"], study["risk_status"]
     resolved = resolve_flows(spark, folder, workspace.folder)
     extract, taxa = stages.read_extract(workspace), stages.read_taxa(workspace)
-    return reporting.write_resolved_report(resolved, extract, taxa, taxonomy, risk_status, workspace)
+    return reporting.write_resolved_report(
+        resolved, extract, taxa, taxonomy, risk_status, workspace
+    )
 
 
 def run_all_stages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

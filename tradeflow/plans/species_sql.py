@@ -149,7 +149,8 @@ UNION ALL SELECT 'taxa', 1, count(*), NULL FROM taxa
 UNION ALL SELECT 'export_summary', 2, count(*), coalesce(sum(landings_quantity_t), 0)
 FROM ({EXPORT_PERIOD_SUMMARY})
 UNION ALL SELECT 'resolved', 3, count(*), coalesce(sum(t), 0) FROM resolved
-UNION ALL SELECT 'retained_exported', 4, count(*), coalesce(sum(exported + retained + unclassified), 0)
+UNION ALL SELECT 'retained_exported', 4, count(*),
+    coalesce(sum(exported + retained + unclassified), 0)
 FROM ({RETAINED_EXPORTED})
 UNION ALL SELECT 'resolved_copy', 4, count(*), coalesce(sum(t), 0) FROM resolved
 """

@@ -85,7 +85,9 @@ def allocation_balance(spark: SparkSession, folder: str) -> DataFrame:
 def allocation_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How each country's split depends on the least flow and the least landings line kept."""
     study = Study(spark, folder)
-    return species_split.threshold_sensitivity(study.extract(), study["landings"], study.checklist())
+    return species_split.threshold_sensitivity(
+        study.extract(), study["landings"], study.checklist()
+    )
 
 
 def resolve_annual_flows(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,8 +73,6 @@ ledger_opening AS MATERIALIZED (
     LEFT JOIN checklist USING (sciname)),
 {",".join(map(_stage, _RANKS))},
 weights AS ({_stacked("FROM weights_{}", _COARSE_RANKS)}),
-ledgers AS (
-    {_stacked("SELECT '{0}' AS stage, source, sciname, balance FROM ledger_{0}", ["opening", *_RANKS])}),
 allocated AS MATERIALIZED (
     SELECT {ROUTE}, sciname AS reported_name, taxon_rank, species AS sciname, prop,
         consumption_live_t * prop AS consumption_live_t
@@ -122,10 +120,12 @@ WITH merged AS MATERIALIZED ({MERGE_FLOW_REVISIONS})
 FROM (WITH flows AS (FROM merged) FROM ({RESOLVE_FLOWS}))
 """
 
-LEDGER_BY_STAGE = f"""{SPLIT}
-SELECT stage, source AS source_country_iso3c, sciname, balance AS balance_t FROM ledgers
+_BALANCES = """
+SELECT '{0}' AS stage, source AS source_country_iso3c, sciname, balance AS balance_t FROM ledger_{0}
 """
 
+LEDGER_BY_STAGE = SPLIT + _stacked(_BALANCES, ["opening", *_RANKS])
+
 RECONCILE_TOTALS = f"""{SPLIT}
 SELECT coalesce(source_country_iso3c, source) AS source_country_iso3c, flow_total, landings_total,
     abs(flow_total - landings_total) AS diff

@@ -33,7 +33,7 @@ def export_share_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_share_slopes(spark: SparkSession, folder: str) -> DataFrame:
-    """The trend in every country's export share of every taxon, to find fisheries turning abroad."""
+    """The trend in each country's export share per taxon, to find fisheries turning to export."""
     return shares.share_slopes(Study(spark, folder).extract())
 
 

@@ -15,7 +15,8 @@ def _channel_shares(keys: str) -> str:
     return f"""
 SELECT {keys}, channel AS consumption_source, t AS consumption_live_t,
     CASE WHEN count(t) OVER w = count(*) OVER w THEN 100 * t / nullif(sum(t) OVER w, 0) END AS share
-FROM (SELECT {keys}, {COLLAPSED_CHANNEL} AS channel, {strict_sum("t")} AS t FROM {FOOD} GROUP BY ALL)
+FROM (
+    SELECT {keys}, {COLLAPSED_CHANNEL} AS channel, {strict_sum("t")} AS t FROM {FOOD} GROUP BY ALL)
 WINDOW w AS (PARTITION BY {keys})"""
 
 

@@ -45,7 +45,7 @@ def flag_resolved(resolved: DataFrame, taxa: DataFrame, checklist: DataFrame) ->
 
 
 def case_study_flows(extract: DataFrame, taxa: DataFrame) -> DataFrame:
-    """One row per flow and case study that it belongs to. Skates have their foreign steps merged."""
+    """One row per flow and case study it belongs to. Skates have their foreign steps merged."""
     views = {
         SKATES: View(F.col(SKATES), **{CHANNEL: collapsed_channel()}),
         FISH_AND_CHIPS: View(F.col(FISH_AND_CHIPS), **{CHANNEL: CHANNEL}),

@@ -38,8 +38,9 @@ def league_tables(resolved: DataFrame, extract: DataFrame) -> DataFrame:
     }
     unresolved = extract.select(F.lit("producers_unresolved"), SOURCE, CHANNEL, TONNES)
     rows = stack_views(resolved, "board", boards, keep=[TONNES]).union(unresolved)
+    longest = max(BOARD_SIZES.values())
     return (
-        charts.top_n_breakdown(rows, "label", TONNES, max(BOARD_SIZES.values()), ["segment"], ["board"])
+        charts.top_n_breakdown(rows, "label", TONNES, longest, ["segment"], by=["board"])
         .where(F.col("position") <= look_up("board", BOARD_SIZES))
         .withColumnsRenamed({TONNES: "tonnes", "total": "total_t"})
     )

@@ -52,7 +52,9 @@ def yearly_series(flows: DataFrame, series: Mapping[str, Series]) -> DataFrame:
     ).withColumnRenamed(TONNES, "tonnes")
 
 
-def export_share_trends(extract: DataFrame, countries: Sequence[str] = FOCAL_COUNTRIES) -> DataFrame:
+def export_share_trends(
+    extract: DataFrame, countries: Sequence[str] = FOCAL_COUNTRIES
+) -> DataFrame:
     """Yearly export shares of the whole catch of ``countries``, and of tope sharks everywhere."""
     views = {
         "focal": View(F.col(SOURCE).isin(*countries), sciname=F.lit(None).cast("string")),
@@ -84,7 +86,9 @@ def intermediary_series(extract: DataFrame) -> DataFrame:
     return yearly_series(extract, {"intermediaries": Series(is_reexport(), EXPORTER)}).drop("chart")
 
 
-def intermediary_ranking(extract: DataFrame, year: int = STUDY_PERIOD.last, n: int = 10) -> DataFrame:
+def intermediary_ranking(
+    extract: DataFrame, year: int = STUDY_PERIOD.last, n: int = 10
+) -> DataFrame:
     """The ``n`` countries that passed on most in one year."""
     passed_on = extract.where(is_reexport() & (F.col(YEAR) == year))
     ranking = charts.top_n_breakdown(passed_on, EXPORTER, TONNES, n)

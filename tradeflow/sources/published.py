@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -24,23 +24,29 @@ from tradeflow.sources.csv_files import read_csv, write_csv
 
 PARQUET, CSV = "parquet", "csv"
 
+# Every patch slows readers a little, so this many are folded into a new whole version.
+MAX_PATCHES = 16
+
 _VERSION = re.compile(r"v(\d+)")
 _COMMIT_FILE = "_COMMIT.json"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished version. ``stamp`` is the writer's own note of what it was computed from."""
+    """A finished version. ``stamp`` is the writer's own note of what it was computed from.
+
+    A version with a ``patch_key`` replaces only the rows of the keys that it names.
+    """
 
     version: int
     file_format: str
     schema: str
     stamp: str | None = None
-    is_patch: bool = False
+    patch_key: Sequence[str] = ()
 
 
 class Table:
-    """A table that is replaced as a whole."""
+    """A folder of versions, of which the newest finished one is the table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -57,22 +63,62 @@ class Table:
         commit = Commit(self._next_version(), file_format, rows.schema.json(), stamp)
         self._publish(rows, commit, partition_by)
 
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        cleared: DataFrame | None = None,
+        stamp: str | None = None,
+    ) -> None:
+        """Let ``rows`` replace all stored rows of their keys, and of any keys in ``cleared``.
+
+        Only the change is written. A table must always be given the same ``key``.
+        """
+        live = self._live_commits()
+        if not live:
+            self.write(rows, stamp=stamp)
+            return
+        patch = rows.withColumn("_is_row", F.lit(True))
+        if cleared is not None:
+            markers = cleared.select(*key, F.lit(False).alias("_is_row"))
+            patch = patch.unionByName(markers, allowMissingColumns=True)
+        self._publish(patch, Commit(self._next_version(), PARQUET, patch.schema.json(), stamp, key))
+        if len(live) >= MAX_PATCHES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold any patches into one whole version, which every Parquet reader can use."""
+        if (commit := self._require_current()).patch_key:
+            self.write(self.read(), stamp=commit.stamp)
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, under the given schema or else the one they were written with."""
-        return self._read_version(self._require_current(), schema)
+        self._require_current()
+        *patches, whole = self._live_commits()
+        base = self._read_version(whole, schema)
+        if not patches:
+            return base
+        key = patches[0].patch_key
+        layers = (self._read_version(c).withColumn("_version", F.lit(c.version)) for c in patches)
+        patched = reduce(DataFrame.unionByName, layers)
+        newest = patched.groupBy(*key).agg(F.max("_version").alias("_version"))
+        standing = join_lookup(patched, newest, [*key, "_version"], "left_semi").where("_is_row")
+        return join_lookup(base, patched, key, "left_anti").union(standing.select(*base.columns))
 
     def current(self) -> Commit | None:
         """The newest finished version, if there is one."""
-        return next(filter(None, map(self._commit, self._versions())), None)
+        return next(self._commits(), None)
 
     def location(self) -> str:
-        """The folder with the files of the current version, for readers outside this library."""
-        return self._path(self._require_current().version)
+        """The folder whose files are the table, for readers outside this library."""
+        commit = self._require_current()
+        if commit.patch_key:
+            raise ValueError(f"{self.folder} is spread over several versions; compact it first")
+        return self._path(commit.version)
 
     def superseded(self) -> list[str]:
         """The version folders that the table no longer uses, for a retention job to remove."""
-        live = self._live_commits()
-        oldest_live = live[-1].version if live else 0
+        oldest_live = min((commit.version for commit in self._live_commits()), default=0)
         return [self._path(version) for version in self._versions() if version < oldest_live]
 
     def _publish(self, rows: DataFrame, commit: Commit, partition_by: Sequence[str] = ()) -> None:
@@ -91,25 +137,25 @@ class Table:
             return read_csv(self.spark, self._path(commit.version), schema)
         return self.spark.read.schema(schema).parquet(self._path(commit.version))
 
+    def _require_current(self) -> Commit:
+        if (commit := self.current()) is None:
+            raise FileNotFoundError(f"no finished table in {self.folder}")
+        return commit
+
     def _live_commits(self) -> list[Commit]:
         """The newest whole version and the patches on top of it, newest first."""
         live = []
-        for commit in filter(None, map(self._commit, self._versions())):
+        for commit in self._commits():
             live.append(commit)
-            if not commit.is_patch:
+            if not commit.patch_key:
                 break
         return live
 
-    def _require_current(self) -> Commit:
-        if (commit := self.current()) is None:
-            raise FileNotFoundError(f"no finished table in {self.folder}")
-        return commit
-
-    def _commit(self, version: int) -> Commit | None:
-        path = f"{self._path(version)}/{_COMMIT_FILE}"
-        if not files.exists(self.spark, path):
-            return None
-        return Commit(**json.loads(files.read_text(self.spark, path)))
+    def _commits(self) -> Iterator[Commit]:
+        for version in self._versions():
+            path = f"{self._path(version)}/{_COMMIT_FILE}"
+            if files.exists(self.spark, path):
+                yield Commit(**json.loads(files.read_text(self.spark, path)))
 
     def _versions(self) -> list[int]:
         matches = map(_VERSION.fullmatch, files.child_names(self.spark, self.folder))
@@ -122,56 +168,6 @@ class Table:
         return f"{self.folder}/v{version:06d}"
 
 
-class KeyedTable(Table):
-    """A Parquet table in which the rows of some keys can be replaced without rewriting the rest.
-
-    An upsert is stored as a patch, which readers lay over the older versions. Once there are
-    ``max_patches`` of them, they are folded into a new whole version.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], max_patches: int = 16
-    ) -> None:
-        super().__init__(spark, folder)
-        self.key = list(key)
-        self.max_patches = max_patches
-
-    def upsert(
-        self, rows: DataFrame, cleared: DataFrame | None = None, stamp: str | None = None
-    ) -> None:
-        """Let ``rows`` replace all stored rows of their keys, and of any keys in ``cleared``."""
-        live = self._live_commits()
-        if not live:
-            self.write(rows, stamp=stamp)
-            return
-        patch = rows.withColumn("_is_row", F.lit(True))
-        if cleared is not None:
-            markers = cleared.select(*self.key, F.lit(False).alias("_is_row"))
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-        self._publish(patch, Commit(self._next_version(), PARQUET, patch.schema.json(), stamp, True))
-        if len(live) >= self.max_patches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the patches into one whole version, which any Parquet reader can use."""
-        if (commit := self._require_current()).is_patch:
-            self.write(self.read(), stamp=commit.stamp)
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """For each key, the rows of the newest version that names it."""
-        self._require_current()
-        *patches, whole = self._live_commits()
-        base = self._read_version(whole, schema)
-        if not patches:
-            return base
-        layers = (self._read_version(c).withColumn("_version", F.lit(c.version)) for c in patches)
-        patched = reduce(DataFrame.unionByName, layers)
-        newest = patched.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        standing = join_lookup(patched, newest, [*self.key, "_version"], "left_semi")
-        untouched = join_lookup(base, patched.select(*self.key), self.key, "left_anti")
-        return untouched.union(standing.where("_is_row").select(*base.columns))
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder of output tables, through which one job hands its results to the next."""
@@ -188,12 +184,12 @@ class Workspace:
         """A table of the workspace, which need not have been written yet."""
         return Table(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """A table of the workspace that takes upserts by ``key``."""
-        return KeyedTable(self.spark, self.path(name), key)
-
     def publish(
-        self, name: str, rows: DataFrame, file_format: str = PARQUET, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = PARQUET,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace a table, noting the workspace's stamp, and return it as read back."""
         table = self.table(name)

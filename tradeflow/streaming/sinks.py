@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeflow.operators.joins import join_lookup
-from tradeflow.sources.published import KeyedTable, Workspace
+from tradeflow.sources.published import Workspace
+from tradeflow.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -47,18 +48,21 @@ def append_to(
 
 
 def upsert_into(
-    out: Workspace, name: str, totals: DataFrame, key: Sequence[str], finish: Transform | None = None
+    out: Workspace,
+    name: str,
+    totals: DataFrame,
+    key: Sequence[str],
+    finish: Transform = lambda changed: changed,
 ) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate, after passing them through ``finish``.
 
     The rows carry running totals rather than increments, so a replayed batch does no harm.
     """
-    table = out.keyed_table(name, key)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(finish(changed) if finish else changed, stamp=str(batch_id))
+    def upsert(changed: DataFrame, batch: str) -> None:
+        out.table(name).upsert(changed, key, stamp=batch)
 
-    return _for_each_update(out, name, totals, table, upsert)
+    return _for_each_update(out, name, totals, finish, upsert)
 
 
 def add_into(
@@ -68,33 +72,36 @@ def add_into(
 
     The table notes the last batch that it holds, so a replayed one is not added twice.
     """
-    table = out.keyed_table(name, key)
+    table = out.table(name)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        # The batch is consumed even when it is a replay, since that is what commits its state.
-        added = increments(batch).persist()
-        try:
-            added.count()
-            if (current := table.current()) is None:
-                table.upsert(added, stamp=str(batch_id))
-            elif current.stamp != str(batch_id):
-                both = added.unionByName(join_lookup(table.read(), added, key, "left_semi"))
-                sums = (F.sum(c).alias(c) for c in added.columns if c not in key)
-                table.upsert(both.groupBy(*key).agg(*sums), stamp=str(batch_id))
-        finally:
-            added.unpersist()
+    def add(counts: DataFrame, batch: str) -> None:
+        if (current := table.current()) is None:
+            table.write(counts, stamp=batch)
+            return
+        # Even a replayed batch has to be computed, since that is what stores its state.
+        counts = materialize(counts, "increments")
+        if current.stamp != batch:
+            both = counts.unionByName(join_lookup(table.read(), counts, key, "left_semi"))
+            sums = (F.sum(column).alias(column) for column in counts.columns if column not in key)
+            table.upsert(both.groupBy(*key).agg(*sums), key, stamp=batch)
 
-    return _for_each_update(out, name, updates, table, add)
+    return _for_each_update(out, name, updates, increments, add)
 
 
 def _for_each_update(
     out: Workspace,
     name: str,
     updates: DataFrame,
-    table: KeyedTable,
-    write: Callable[[DataFrame, int], None],
+    to_rows: Transform,
+    store: Callable[[DataFrame, str], None],
 ) -> LiveTable:
-    return LiveTable(_writer(out, name, updates).outputMode("update").foreachBatch(write), table.read)
+    def read() -> DataFrame:
+        if out.table(name).current() is None:
+            return to_rows(out.spark.createDataFrame([], updates.schema))
+        return out.table(name).read()
+
+    writer = _writer(out, name, updates).outputMode("update")
+    return LiveTable(writer.foreachBatch(lambda rows, n: store(to_rows(rows), f"batch {n}")), read)
 
 
 def _writer(out: Workspace, name: str, rows: DataFrame) -> DataStreamWriter:
