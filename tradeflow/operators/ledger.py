@@ -13,17 +13,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import NAME, RANK, ROUTE, SOURCE, TONNES
+from tradeflow.columns import NAME, RANK, REPORTED_NAME, ROUTE, SOURCE, TONNES
 from tradeflow.functions.aggregates import strict_sum, total
 from tradeflow.functions.years import in_period
 from tradeflow.operators.joins import join_lookup, totals_side_by_side
 from tradeflow.operators.taxonomy import COARSE_RANKS, RANKS, SPECIES, UNRANKED, split_by_rank
-from tradeflow.operators.views import View, stack_views
 from tradeflow.sources.scratch import materialize
-from tradeflow.study import DEFAULT_SPLIT, RANK_COLUMNS, UNKNOWN_COUNTRY, Period
+from tradeflow.study import DEFAULT_SPLIT, UNKNOWN_COUNTRY, Period
 
 STAGES = ("opening", *RANKS)
 
@@ -31,6 +30,10 @@ STAGES = ("opening", *RANKS)
 # otherwise survive and attract the whole of a later, coarser flow.
 DUST = 1e-9
 
+_CLOSING = f"{STAGES[-1]}_t"
+_NO_STOCK = " OR ".join(f"({RANK} = '{rank}' AND {rank}_stock IS NULL)" for rank in COARSE_RANKS)
+_IS_UNSERVED = f"flow_t IS NOT NULL AND ({_NO_STOCK})"
+
 
 def average_flows(
     flows: DataFrame, period: Period = DEFAULT_SPLIT.period, min_t: float = DEFAULT_SPLIT.min_flow_t
@@ -68,11 +71,15 @@ def reconcile_totals(mean_flows: DataFrame, lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ledger:
-    """A settled ledger: one account per source, name and rank of that name.
+    """A settled ledger, with one account per source, name and rank of that name.
+
+    An account has these columns:
 
-    An account has the tonnes of its flows in ``flow_t``. A landed species has ``<stage>_t``, its
-    balance after each stage, which is null once it is used up. ``<rank>_stock`` is what the
-    account's taxon of that rank held just before the flows of that rank were debited.
+    - ``flow_t``: the tonnes of the flows under its name, or null without any.
+    - ``<stage>_t``: its balance after each stage, null if it was never landed or is used up.
+    - ``<rank>_taxon``: the taxon of each coarse rank in which it is settled. A species is settled
+      in all of its higher taxa, a coarse name in itself, and an unranked name in none.
+    - ``<rank>_stock``: what the species of that taxon held before its flows were debited.
     """
 
     accounts: DataFrame
@@ -82,22 +89,23 @@ class Ledger:
     def settle(
         cls, mean_flows: DataFrame, lines: DataFrame, checklist: DataFrame, by: Sequence[str] = ()
     ) -> Ledger:
-        """Debit flows from landings. Columns ``by``, in both inputs, keep scenarios apart."""
+        """Debit flows from landings. Columns ``by``, in both inputs, keep scenarios apart.
+
+        A source's accounts meet in one task only if their names are in the checklist, which bounds
+        their number. Other names, such as misspellings, are spread by ``_stray``.
+        """
         keys = (*by, SOURCE)
-        accounts = _open_accounts(mean_flows, lines, checklist, keys)
+        accounts = _open_accounts(mean_flows, lines, checklist, keys).repartition(*keys, "_stray")
         for previous, rank in pairwise(RANKS):
-            taxon = Window.partitionBy(*keys, "_apart", RANK_COLUMNS[rank])
-            in_taxon = F.isnotnull(RANK_COLUMNS[rank])
-            balance = F.col(f"{previous}_t")
-            stock = F.sum(balance).over(taxon)
-            left = _after_debit(balance, stock, F.sum(_flow_at(rank)).over(taxon))
-            accounts = accounts.withColumns(
-                {
-                    f"{rank}_stock": F.when(in_taxon, stock),
-                    f"{rank}_t": F.when(in_taxon, left).otherwise(balance),
-                }
+            taxon = f"OVER (PARTITION BY {', '.join(keys)}, _stray, {rank}_taxon)"
+            balance, stock = f"{previous}_t", f"sum({_stake(previous, rank)}) {taxon}"
+            left = _after_debit(balance, stock, debit=f"sum({_flow_at(rank)}) {taxon}")
+            accounts = accounts.selectExpr(
+                "*",
+                f"{stock} AS {rank}_stock",
+                f"if({_stake(previous, rank)} IS NULL, {balance}, {left}) AS {rank}_t",
             )
-        return cls(accounts.drop("_apart"), keys)
+        return cls(accounts.drop("_stray"), keys)
 
     def materialized(self) -> Ledger:
         """The same ledger, computed once for several readers."""
@@ -114,32 +122,30 @@ class Ledger:
 
     def closing_balances(self) -> DataFrame:
         """The landings that no flow of any rank explains."""
-        closing = F.col(f"{STAGES[-1]}_t")
-        return self.accounts.where(closing.isNotNull()).select(
-            *self.keys, NAME, closing.alias(TONNES)
-        )
+        left = self.accounts.where(F.isnotnull(_CLOSING))
+        return left.selectExpr(*self.keys, NAME, f"{_CLOSING} AS {TONNES}")
 
     def proportions(self) -> DataFrame:
         """The part ``prop`` that each species takes of a source's flows under a reported name.
 
         A flow that is already named to species keeps its name, with or without landings.
         """
-        views = {SPECIES: View(_flow_at(SPECIES).isNotNull(), reported_name=NAME, prop=F.lit(1.0))}
+        parts = [f"'{SPECIES}', {NAME}, if({RANK} = '{SPECIES}', double(1), NULL)"]
         for previous, rank in pairwise(RANKS):
-            prop = F.col(f"{previous}_t") / F.col(f"{rank}_stock")
-            views[rank] = View(prop.isNotNull(), reported_name=RANK_COLUMNS[rank], prop=prop)
-        return stack_views(self.accounts, RANK, views, keep=[*self.keys, NAME])
+            parts.append(f"'{rank}', {rank}_taxon, {_stake(previous, rank)} / {rank}_stock")
+        per_rank = f"stack({len(parts)}, {', '.join(parts)}) AS ({RANK}, {REPORTED_NAME}, prop)"
+        return self.accounts.selectExpr(*self.keys, NAME, per_rank).where(F.isnotnull("prop"))
 
     def unserved(self) -> DataFrame:
         """Tonnes per source, coarse name and rank for which no species had a balance left."""
-        return self.accounts.where(_is_unserved()).select(
-            *self.keys, NAME, RANK, F.col("flow_t").alias(TONNES)
-        )
+        unserved = self.accounts.where(_IS_UNSERVED)
+        return unserved.selectExpr(*self.keys, NAME, RANK, f"flow_t AS {TONNES}")
 
     def reconciliation(self) -> DataFrame:
         """:func:`reconcile_totals` of the flows and landings that went into the ledger."""
-        accounts = self.accounts.withColumnsRenamed({"flow_t": TONNES, "opening_t": "landings"})
-        return reconcile_totals(accounts, accounts)
+        names = self.accounts.where("is_finest")
+        names = names.withColumnsRenamed({"flow_t": TONNES, "opening_t": "landings"})
+        return reconcile_totals(names, names)
 
     def control_totals(self) -> DataFrame:
         """The ledger's total after each stage, and the tonnes that needed splitting."""
@@ -147,7 +153,7 @@ class Ledger:
         return self.accounts.agg(
             *(total(f"{stage}_t").alias(f"ledger_{stage}") for stage in STAGES),
             total("flow_t", coarse).alias("to_disaggregate"),
-            total(_flow_at(UNRANKED)).alias(UNRANKED),
+            total("flow_t", F.col(RANK) == UNRANKED).alias(UNRANKED),
         ).unpivot([], None, "metric", "tonnes")
 
     def source_totals(self) -> DataFrame:
@@ -155,57 +161,54 @@ class Ledger:
 
         A name that holds two ranks is split at both; ``recounted_t`` is the tonnage this adds.
         """
-        finest, unserved = F.col("is_finest"), _is_unserved()
+        finest, unserved = F.col("is_finest"), F.expr(_IS_UNSERVED)
+        unranked = F.col(RANK) == UNRANKED
         return self.accounts.groupBy(*self.keys).agg(
             total("flow_t", finest).alias("flow_t"),
             total("flow_t", ~finest).alias("recounted_t"),
-            total("flow_t", ~unserved & (F.col(RANK) != UNRANKED)).alias("allocated_t"),
+            total("flow_t", ~(unserved | unranked)).alias("allocated_t"),
             total("flow_t", unserved).alias("unallocated_t"),
-            total(_flow_at(UNRANKED)).alias("unranked_t"),
+            total("flow_t", unranked).alias("unranked_t"),
             total("opening_t").alias("landings_t"),
-            total(f"{STAGES[-1]}_t").alias("latent_t"),
+            total(_CLOSING).alias("latent_t"),
         )
 
 
 def _open_accounts(
     mean_flows: DataFrame, lines: DataFrame, checklist: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The accounts after the species stage, partitioned for the coarse ones.
-
-    One source's accounts meet in a task only if they belong to a taxon of the checklist, which
-    bounds their number. Other names, such as misspellings, are spread by ``_apart``.
-    """
-    account = [*keys, NAME, RANK, "is_finest"]
-    debits = split_by_rank(mean_flows, checklist).withColumnRenamed(TONNES, "flow_t")
-    credits = lines.withColumns({RANK: F.lit(SPECIES), "is_finest": F.lit(True)})
+    """The accounts after the species stage, in which each is debited only its own flows."""
     totals = totals_side_by_side(
-        debits.select(*account, "flow_t"),
-        credits.select(*account, F.col("landings").alias("opening_t")),
-        account,
+        mean_flows.selectExpr(*keys, NAME, f"{TONNES} AS flow_t"),
+        lines.select(*keys, NAME, "landings"),
+        [*keys, NAME],
     )
-    rank, name, opening = F.col(RANK), F.col(NAME), F.col("opening_t")
-    taxa = {
-        RANK_COLUMNS[r]: F.when(rank == r, name).when(rank == SPECIES, F.col(RANK_COLUMNS[r]))
-        for r in COARSE_RANKS
-    }
-    accounts = join_lookup(totals, checklist, [NAME], "left").select(
-        *totals.columns,
-        *(taxon.alias(column) for column, taxon in taxa.items()),
-        F.when(F.isnull(F.coalesce(*taxa.values())), name).alias("_apart"),
-        _after_debit(opening, opening, _flow_at(SPECIES)).alias(f"{SPECIES}_t"),
+    opening = "if(is_finest, landings, NULL)"
+    return split_by_rank(totals, checklist).selectExpr(
+        *keys,
+        NAME,
+        RANK,
+        "is_finest",
+        "flow_t",
+        f"{opening} AS opening_t",
+        f"{_after_debit(opening, opening, _flow_at(SPECIES))} AS {SPECIES}_t",
+        f"if({RANK} = '{UNRANKED}', {NAME}, NULL) AS _stray",
+        *(
+            f"if({RANK} = '{rank}', {NAME}, lineage[{RANKS.index(rank)}]) AS {rank}_taxon"
+            for rank in COARSE_RANKS
+        ),
     )
-    return accounts.repartition(*keys, "_apart")
 
 
-def _flow_at(rank: str) -> Column:
-    return F.when(F.col(RANK) == rank, F.col("flow_t"))
+def _flow_at(rank: str) -> str:
+    return f"if({RANK} = '{rank}', coalesce(flow_t, 0), 0)"
 
 
-def _after_debit(balance: Column, stock: Column, debit: Column) -> Column:
-    debit = F.coalesce(debit, F.lit(0.0))
-    return F.when(stock - debit > stock * DUST, balance * (1 - debit / stock))
+def _stake(previous: str, rank: str) -> str:
+    """The balance that a species brings to its taxon of ``rank``; null on all other accounts."""
+    return f"if({RANK} = '{SPECIES}' AND {rank}_taxon IS NOT NULL, {previous}_t, NULL)"
 
 
-def _is_unserved() -> Column:
-    empty = (F.when(F.col(RANK) == rank, F.isnull(f"{rank}_stock")) for rank in COARSE_RANKS)
-    return F.coalesce(*empty, F.lit(False))
+def _after_debit(balance: str, stock: str, debit: str) -> str:
+    kept = f"(1 - {debit} / {stock})"
+    return f"if({kept} > {DUST}, {balance} * {kept}, NULL)"

@@ -27,6 +27,7 @@ def reallocate_upward(ledger: Ledger, checklist: DataFrame) -> DataFrame:
     species. A window here holds one taxon's candidates, at most the checklist once per rank.
     """
     landed = ledger.accounts.where((F.col(RANK) == SPECIES) & F.isnotnull("opening_t"))
+    landed = landed.withColumnsRenamed({f"{r}_taxon": RANK_COLUMNS[r] for r in COARSE_RANKS})
     candidates = _per_coarse_rank(landed, "used_rank", "used_name", [SOURCE, NAME, "opening_t"])
     unserved = ledger.unserved().withColumnRenamed(NAME, REPORTED_NAME)
     options = join_lookup(unserved, _enclosing_taxa(checklist), _TAXON)
@@ -71,7 +72,7 @@ def apply_species_mix(ledger: Ledger, mix: DataFrame) -> DataFrame:
     """
     landed = ledger.accounts.where(F.isnotnull("opening_t")).select(SOURCE).distinct()
     coarse = ledger.accounts.where(F.col(RANK).isin(*COARSE_RANKS) & F.col("is_finest"))
-    coarse = coarse.select(SOURCE, F.col(NAME).alias(REPORTED_NAME), RANK, "flow_t")
+    coarse = coarse.where(F.isnotnull("flow_t")).withColumnRenamed(NAME, REPORTED_NAME)
     pieces = join_lookup(join_lookup(coarse, landed, [SOURCE], "left_anti"), mix, _TAXON, "left")
     flow, margin = F.col("flow_t"), F.col("prop_sd") * _Z_90
     return pieces.fillna({"n_donors": 0, "prop": 1.0, "prop_sd": 0.0}).select(

@@ -41,18 +41,21 @@ def normalize_taxonomy(
 
 
 def name_ranks(checklist: DataFrame) -> DataFrame:
-    """One row per name in the checklist and rank it holds; ``is_finest`` marks its lowest one."""
-    lineage = F.array(*RANK_COLUMNS.values())
+    """One row per name in the checklist and rank it holds; ``is_finest`` marks its lowest one.
+
+    ``lineage`` is null above species rank. For a species it lists its name at each of the ranks.
+    """
+    lineages = checklist.select(F.array(*RANK_COLUMNS.values()).alias("lineage"))
+    names = lineages.select("lineage", F.posexplode("lineage").alias("level", NAME))
     return (
-        checklist.select(F.posexplode(lineage).alias("level", NAME))
-        .where(F.isnotnull(NAME))
-        .groupBy(NAME)
-        .agg(F.sort_array(F.collect_set("level")).alias("levels"))
-        .select(NAME, F.posexplode("levels").alias("place", "level"))
+        names.where(F.isnotnull(NAME))
+        .withColumn("previous", F.lag("level").over(Window.partitionBy(NAME).orderBy("level")))
+        .where("level IS DISTINCT FROM previous")
         .select(
             NAME,
             F.get(F.lit(list(RANKS)), "level").alias(RANK),
-            (F.col("place") == 0).alias("is_finest"),
+            F.expr("previous IS NULL AS is_finest"),
+            F.expr("CASE WHEN level = 0 THEN lineage END AS lineage"),
         )
     )
 
@@ -60,7 +63,7 @@ def name_ranks(checklist: DataFrame) -> DataFrame:
 def split_by_rank(flows: DataFrame, checklist: DataFrame) -> DataFrame:
     """One row per flow and rank of its name, or a single ``unranked`` row if it has none.
 
-    ``is_finest`` is true on exactly one row of each flow.
+    Adds the columns of :func:`name_ranks`; ``is_finest`` is true on exactly one row of each flow.
     """
     ranked = join_lookup(flows, name_ranks(checklist), [NAME], "left")
     return ranked.fillna({RANK: UNRANKED, "is_finest": True})
