@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import assert_same_rows, frame, plan_of, session_settings
 from tradeflow.columns import CHANNEL, EDITION, END_USE, NAME, SOURCE, TONNES, YEAR
-from tradeflow.operators.joins import fan_out
+from tradeflow.operators.joins import drop_keys, fan_out
 from tradeflow.plans import split, trade
 from tradeflow.plans.inputs import Study
 from tradeflow.sources.scratch import materialize
@@ -72,3 +72,14 @@ def test_a_fan_out_spreads_a_hot_key_over_the_tasks(spark, request, broadcast):
     per_task = [n for _, n in pieces.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 40_000
     assert max(per_task) < 0.6 * 40_000
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_dropping_keys_spreads_the_copies_of_a_hot_row(spark):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+    rows = spark.range(0, 6000, numPartitions=16).selectExpr(key)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = drop_keys(rows, frame(spark, "key bigint", [(-1,), (-1,), (2,)]), ["key"])
+        placed = kept.select("key", F.spark_partition_id()).collect()
+    assert_same_rows(kept, [(None,)] * 2000 + [(n,) for n in range(5, 6000, 3)])
+    assert len({task for key, task in placed if key is None}) >= 4

@@ -6,6 +6,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame
+from tradeflow.operators.quality import profile_table
 from tradeflow.sources import schemas
 from tradeflow.sources.csv_files import read_csv, write_csv
 from tradeflow.sources.release import Release
@@ -75,3 +76,12 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_scratch():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_a_faulty_table_can_still_be_profiled(spark, tmp_path):
+    stored = frame(
+        spark, "`a.b` string, landings double", [("", math.nan), ("NA", None), (None, 1.0)]
+    )
+    stored.write.parquet(str(tmp_path / "landings.parquet"))
+    profile = profile_table(Release(spark, str(tmp_path)).stored("landings"))
+    assert_same_rows(profile, [("a.b", 1, "string", 3, 1), ("landings", 2, "double", 3, 2)])

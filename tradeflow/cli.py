@@ -112,7 +112,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a batch of corrections, and redo the species split for the producers it touches."""
     release, out = _open(spark, args)
     merged, batch = _merge(spark, args), release["flow_revisions"]
-    return corrections.refresh_resolved(release, merged, batch, out, _split_settings(args))
+    return corrections.refresh_resolved(release, batch, out, _split_settings(args), merged)
 
 
 _STREAMS: dict[str, Callable[[Study, Workspace], LiveTable]] = {

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import LABELS, QUANTITIES, SOURCE
+from tradeflow.columns import LABELS, SOURCE
 from tradeflow.functions.years import in_period
 from tradeflow.operators.extract import study_extract
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.revisions import VERDICT, is_delete, latest_revisions
+from tradeflow.operators.revisions import (
+    VERDICT,
+    apply_revisions,
+    latest_revisions,
+    overlay_revisions,
+    standing_flows,
+)
 from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.sources.published import Workspace
@@ -28,42 +34,48 @@ def merge_revisions(flows: DataFrame, revisions: DataFrame, out: Workspace) -> D
     table = out.table("merged_flows")
     batch = revisions.select(*LABELS, *VERDICT)
     if table.current() is None:
-        untouched = join_lookup(flows, batch, LABELS, "left_anti")
-        table.write(untouched.unionByName(latest_revisions(batch), allowMissingColumns=True))
+        table.write(overlay_revisions(flows, batch))
     else:
         merged = table.read().where(F.isnotnull("revision_id")).select(*batch.columns)
         rivals = join_lookup(merged, batch, LABELS, "left_semi")
         table.upsert(latest_revisions(batch.union(rivals)), LABELS)
-    return table.read().where(~is_delete()).select(*LABELS, *QUANTITIES)
+    return standing_flows(table.read())
 
 
 def refresh_resolved(
     release: Release,
-    corrected_flows: DataFrame,
     revisions: DataFrame,
     out: Workspace,
     settings: SplitSettings = DEFAULT_SPLIT,
+    merged_flows: DataFrame | None = None,
 ) -> DataFrame:
     """Redo the sources that ``revisions`` touch in the table ``current_resolved``; return it.
 
-    The table starts as the resolved flows of the uncorrected release. ``corrected_flows`` are the
-    flows after this batch and all earlier ones. Sources do not affect each other in the split, so
-    the rows of all other sources are neither recomputed nor rewritten.
+    The table starts as the resolved flows of the uncorrected release. Sources do not affect each
+    other in the split, so the rows of untouched sources are neither recomputed nor rewritten.
+
+    ``revisions`` must be all that have been issued, unless ``merged_flows`` gives the flows as
+    they stand after them. Then the newest batch is enough.
     """
-    taxa, landings = release["taxa"], release["landings"]
+    flows, taxa, landings = release["flows"], release["taxa"], release["landings"]
     checklist = normalize_taxonomy(release["taxonomy"])
 
-    def resolve(flows: DataFrame, lines: DataFrame) -> DataFrame:
-        return SpeciesSplit.run(study_extract(flows, taxa), lines, checklist, settings).resolved()
+    def in_scope(rows: DataFrame) -> DataFrame:
+        return study_extract(rows, taxa).where(in_period(settings.period))
 
-    table = out.table("current_resolved")
+    table, released, relevant = out.table("current_resolved"), in_scope(flows), in_scope(revisions)
     if table.current() is None:
-        table.write(resolve(release["flows"], landings))
-    relevant = study_extract(revisions, taxa).where(in_period(settings.period))
+        table.write(SpeciesSplit.run(released, landings, checklist, settings).resolved())
+    if merged_flows is None:
+        corrected = apply_revisions(released, relevant)
+    else:
+        corrected = in_scope(merged_flows)
     touched = materialize(relevant.select(SOURCE).distinct(), "touched-sources")
-    redone = resolve(
-        join_lookup(corrected_flows, touched, [SOURCE], "left_semi"),
+    redone = SpeciesSplit.run(
+        join_lookup(corrected, touched, [SOURCE], "left_semi"),
         join_lookup(landings, touched.toDF("country"), ["country"], "left_semi"),
+        checklist,
+        settings,
     )
-    table.upsert(redone, [SOURCE], cleared=touched)
+    table.upsert(redone.resolved(), [SOURCE], cleared=touched)
     return table.read()

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.expressions import content_hash
 from tradeflow.operators.sizing import broadcast_if_small, is_small, spread
 
 # Into how many parts each key is cut when a fan-out has to shuffle.
 FAN_OUT_SALTS = 32
 
+# A key is hot if it holds this share of the rows, so there are at most a hundred hot keys.
+HOT_KEY_SHARE = 0.01
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -32,6 +36,28 @@ def join_lookup(
     return _join(rows, broadcast_if_small(lookup), keys, how)
 
 
+def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``unwanted``, for raw rows that cannot be summed beforehand.
+
+    If the join has to shuffle, one more pass over the keys finds those that are hot. Their rows may
+    be exact copies, so they are salted by the partition that they come from. Filters do not move
+    past that salt and should be applied first.
+    """
+    unwanted = unwanted.select(*keys)
+    if is_small(unwanted):
+        return join_lookup(rows, unwanted, keys, "left_anti")
+
+    # As the first join key, the hash also decides nearly every comparison of the join's sort.
+    hashed = rows.withColumn("_hash", content_hash(keys))
+    unwanted = unwanted.distinct().withColumn("_hash", content_hash(keys))
+    is_hot = F.col("_hash").isin(hashed.freqItems(["_hash"], HOT_KEY_SHARE).first()[0])
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, n_salts).otherwise(1)
+    salted = hashed.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = unwanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, copies, ["_hash", "_salt", *keys], "left_anti").select(*rows.columns)
+
+
 def fan_out(
     rows: DataFrame,
     parts: DataFrame,
@@ -42,11 +68,12 @@ def fan_out(
     """Join each row to the many ``parts`` of its key, with the output spread evenly over tasks.
 
     Adaptive execution sees only the bytes that enter a join, not the multiple that leaves it. So
-    the rows of one key are dealt out beforehand by their ``spread_by`` columns.
+    the rows are dealt out beforehand by their ``spread_by`` columns. If ``parts`` is small, a
+    later grouping that includes those columns needs no shuffle of the output.
     """
     if is_small(parts):
-        return join_lookup(spread(rows, *keys, *spread_by), parts, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *spread_by), F.lit(FAN_OUT_SALTS)))
+        return join_lookup(spread(rows, *spread_by), parts, keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(FAN_OUT_SALTS)))
     copies = parts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
     return _join(spread(salted, *keys, "_salt"), copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -35,7 +35,15 @@ _PARTIES = (SOURCE, EXPORTER, CONSUMER)
 
 
 def profile_table(table: DataFrame) -> DataFrame:
-    """One row per column: its place and type, the table's row count and its count of nulls."""
+    """One row per column: its place and type, the table's row count and its count of nulls.
+
+    A NaN counts as null, since that is how the jobs read it.
+    """
+
+    def n_known(name: str, data_type: str) -> Column:
+        value = table[f"`{name}`"]
+        return F.count(F.nanvl(value, F.lit(None)) if data_type in ("float", "double") else value)
+
     n_rows = F.count("*")
     columns = (
         F.struct(
@@ -43,7 +51,7 @@ def profile_table(table: DataFrame) -> DataFrame:
             F.lit(number).alias("column_no"),
             F.lit(data_type).alias("data_type"),
             n_rows.alias("n_rows"),
-            (n_rows - F.count(name)).alias("n_null"),
+            (n_rows - n_known(name, data_type)).alias("n_null"),
         )
         for number, (name, data_type) in enumerate(table.dtypes, start=1)
     )

@@ -11,11 +11,11 @@ from tradeflow.columns import CONSUMER, SOURCE, TONNES
 from tradeflow.operators.joins import join_lookup
 from tradeflow.sources.scratch import materialize
 
-_ROUNDS_PER_PLAN = 5
+_SWEEPS_PER_PLAN = 5
 
 
-def rake(cells: DataFrame, value: str, margins: Mapping[str, str], rounds: int) -> DataFrame:
-    """Scale the positive ``value`` to each margin in turn, ``rounds`` times over.
+def rake(cells: DataFrame, value: str, margins: Mapping[str, str], sweeps: int) -> DataFrame:
+    """Scale the positive ``value`` to each margin in turn, ``sweeps`` times over.
 
     ``margins`` maps a key column to the column that holds the target of that key. A step looks at
     one row or one column of the matrix at a time, never at the whole of it.
@@ -24,15 +24,15 @@ def rake(cells: DataFrame, value: str, margins: Mapping[str, str], rounds: int)
         F.col(value) * F.col(target) / F.sum(value).over(Window.partitionBy(key))
         for key, target in margins.items()
     ]
-    for done in range(rounds):
-        if done and done % _ROUNDS_PER_PLAN == 0:
+    for done in range(sweeps):
+        if done and done % _SWEEPS_PER_PLAN == 0:
             cells = materialize(cells, "raking")
         for scaled in steps:
             cells = cells.withColumn(value, scaled)
     return cells
 
 
-def rake_to_landings(mean_flows: DataFrame, lines: DataFrame, rounds: int = 25) -> DataFrame:
+def rake_to_landings(mean_flows: DataFrame, lines: DataFrame, sweeps: int = 25) -> DataFrame:
     """Rescale trade so that each source ships its landings and consumers keep their shares.
 
     Sources without landings are left out. Sources are scaled last, so their targets hold exactly
@@ -50,5 +50,5 @@ def rake_to_landings(mean_flows: DataFrame, lines: DataFrame, rounds: int = 25)
     )
     consumed = F.sum("initial_t").over(Window.partitionBy(CONSUMER))
     cells = cells.withColumns({"consumer_t": consumed * growth, "raked_t": F.col("initial_t")})
-    raked = rake(cells, "raked_t", {CONSUMER: "consumer_t", SOURCE: "source_t"}, rounds)
+    raked = rake(cells, "raked_t", {CONSUMER: "consumer_t", SOURCE: "source_t"}, sweeps)
     return raked.select(SOURCE, CONSUMER, "initial_t", "raked_t")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.columns import LABELS, QUANTITIES, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
-from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.joins import drop_keys, join_lookup
+from tradeflow.operators.sizing import is_small, measured
 from tradeflow.sources.scratch import materialize
 
 DELETE = "delete"
@@ -34,19 +35,32 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def overlay_revisions(flows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The newest revision of each revised flow, deletes included, and the rows of all others."""
+    winners = measured(latest_revisions(revisions))
+    return drop_keys(flows, winners, LABELS).unionByName(winners, allowMissingColumns=True)
+
+
+def standing_flows(overlaid: DataFrame) -> DataFrame:
+    """An overlay as a plain flow table, without its deletes and its revision columns."""
+    return overlaid.where(~is_delete()).select(*LABELS, *QUANTITIES)
+
+
 def apply_revisions(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The flows as they stand after the revisions."""
-    untouched = join_lookup(flows, revisions, LABELS, "left_anti")
-    restated = latest_revisions(revisions).where(~is_delete())
-    return untouched.unionByName(restated.select(*LABELS, *QUANTITIES))
+    return standing_flows(overlay_revisions(flows, revisions))
 
 
 def revision_effects(flows: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per year and source: flows added, restated and removed, and their tonnes before and after."""
+    """Per year and source: flows added, restated and removed, and their tonnes before and after.
+
+    Flows are summed per key before they are shuffled, and filtered first if that needs no shuffle.
+    """
     winners = latest_revisions(revisions).select(*LABELS, "change_type", TONNES)
     winners = materialize(winners, "latest-revisions")
-    before = join_lookup(flows, winners, LABELS, "left_semi")
-    before = before.groupBy(*LABELS).agg(total(TONNES).alias("old_t"))
+    if is_small(winners):
+        flows = join_lookup(flows, winners, LABELS, "left_semi")
+    before = flows.groupBy(*LABELS).agg(total(TONNES).alias("old_t"))
     existed, removed = F.isnotnull("old_t"), is_delete()
     return (
         join_lookup(winners, before, LABELS, "left")

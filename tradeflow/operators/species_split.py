@@ -65,7 +65,8 @@ class SpeciesSplit:
         flows = self.mean_flows.withColumnRenamed(NAME, REPORTED_NAME)
         if set(route) != set(ROUTE):
             flows = flows.groupBy(*route, REPORTED_NAME).agg(F.sum(TONNES).alias(TONNES))
-        pieces = fan_out(flows, self.ledger.proportions(), [SOURCE, REPORTED_NAME], spread_by=route)
+        proportions = self.ledger.proportions()
+        pieces = fan_out(flows, proportions, [SOURCE, REPORTED_NAME], [*route, REPORTED_NAME])
         tonnes = (F.col(TONNES) * F.col("prop")).alias(TONNES)
         return pieces.select(*route, REPORTED_NAME, RANK, NAME, "prop", tonnes)
 
@@ -124,7 +125,7 @@ def resolve_annual_flows(
         annual.withColumn(REPORTED_NAME, F.col(NAME)),
         mix.withColumnRenamed(label, "_piece"),
         key,
-        spread_by=[YEAR, CONSUMER],
+        spread_by=[YEAR, SOURCE, CONSUMER],
         how="left",
     )
     was_split = F.isnotnull("prop")

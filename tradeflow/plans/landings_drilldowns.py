@@ -19,7 +19,7 @@ from tradeflow.sources.published import CSV
 
 def profile_landings(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the landings table, with their types and counts of missing values."""
-    return quality.profile_table(Study(spark, folder)["landings"])
+    return quality.profile_table(Study(spark, folder).stored("landings"))
 
 
 def save_cohort_production(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from tradeflow.sources.published import CSV
 
 def profile_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the flow table, with their types and counts of missing values."""
-    return quality.profile_table(Study(spark, folder)["flows"])
+    return quality.profile_table(Study(spark, folder).stored("flows"))
 
 
 def validate_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.columns import NAME, RANK, ROUTE, TONNES
 from tradeflow.jobs import corrections, stages
 from tradeflow.operators import ledger, leftovers, raking, species_split, spelling, taxonomy
-from tradeflow.operators.revisions import apply_revisions
 from tradeflow.plans.inputs import Study, open_workspace
 
 
@@ -132,5 +131,4 @@ def resolve_flows(spark: SparkSession, folder: str, out: str | None = None) -> D
 def refresh_resolved_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Update the stored species-level flows after corrections, for the touched producers only."""
     study, workspace = Study(spark, folder), open_workspace(spark, out)
-    corrected = apply_revisions(study["flows"], study["flow_revisions"])
-    return corrections.refresh_resolved(study, corrected, study["flow_revisions"], workspace)
+    return corrections.refresh_resolved(study, study["flow_revisions"], workspace)

@@ -6,6 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.app.name": "tradeflow",
+    # A report generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster's own configuration is silent.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs another shuffle.
@@ -21,10 +30,9 @@ _SQL_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own configuration take precedence."""
-    spark = SparkSession.builder.appName("tradeflow").config(map=dict(settings or {})).getOrCreate()
-    configured = spark.sparkContext.getConf()
+    """Start or join a session; ``settings`` take precedence over all defaults."""
+    spark = SparkSession.builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
-        if not configured.contains(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

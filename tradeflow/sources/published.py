@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.sizing import measured
 from tradeflow.sources import files
 from tradeflow.sources.csv_files import read_csv, write_csv
 
@@ -101,9 +102,11 @@ class Table:
         key = patches[0].patch_key
         layers = (self._read_version(c).withColumn("_version", F.lit(c.version)) for c in patches)
         patched = reduce(DataFrame.unionByName, layers)
-        newest = patched.groupBy(*key).agg(F.max("_version").alias("_version"))
-        standing = join_lookup(patched, newest, [*key, "_version"], "left_semi").where("_is_row")
-        return join_lookup(base, patched, key, "left_anti").union(standing.select(*base.columns))
+        newest = measured(patched.groupBy(*key).agg(F.max("_version").alias("_version")))
+        if len(patches) > 1:
+            patched = join_lookup(patched, newest, [*key, "_version"], "left_semi")
+        standing = patched.where("_is_row").select(*base.columns)
+        return join_lookup(base, newest, key, "left_anti").union(standing)
 
     def current(self) -> Commit | None:
         """The newest finished version, if there is one."""

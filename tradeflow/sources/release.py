@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from tradeflow.sources import files
 from tradeflow.sources.csv_files import read_foreign_csv
@@ -35,7 +35,7 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         """The declared columns of a table. Raises a ``SchemaError`` if it cannot supply them."""
         if name not in self._opened:
-            stored = self._read(name)
+            stored = self.stored(name)
             require_columns(stored.schema, INPUT_TABLES[name], name)
             self._opened[name] = conform(stored, INPUT_TABLES[name])
         return self._opened[name]
@@ -68,7 +68,8 @@ class Release:
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return conform(reader.parquet(path), schema)
 
-    def _read(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
+        """A table as it is stored, unchecked and with all of its columns."""
         path = self.location(name)
         if path.endswith(_CSV_SUFFIXES):
             return read_foreign_csv(self.spark, path, INPUT_TABLES[name], name in _HAND_KEPT)
@@ -78,5 +79,12 @@ class Release:
 
 @lru_cache(maxsize=256)
 def _parquet_schema(spark: SparkSession, path: str, signature: str) -> StructType:
-    """Reading a footer costs a Spark job, so it is repeated only when ``signature`` changes."""
-    return spark.read.parquet(path).schema
+    """The stored columns, with times that lack a zone taken as UTC.
+
+    Reading a footer costs a Spark job, so it is repeated only when ``signature`` changes.
+    """
+    schema = StructType()
+    for field in spark.read.parquet(path).schema:
+        zoneless = isinstance(field.dataType, TimestampNTZType)
+        schema.add(field.name, TimestampType() if zoneless else field.dataType)
+    return schema
