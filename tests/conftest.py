@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests import odd_release as odd_rows
 from tests.support import session_settings, write_release
-from tradeflow.operators import sizing
-from tradeflow.session import build_session
+from tradeflow.runtime import sizing
+from tradeflow.runtime.session import build_session
 from tradeflow.sources.published import Workspace
 
 

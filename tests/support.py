@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tradeflow.sources.schemas import INPUT_TABLES
+from tradeflow.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 

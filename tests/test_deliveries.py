@@ -1,9 +1,9 @@
 import pytest
 
 from tests.support import assert_same_rows, frame, session_settings
+from tradeflow import schemas
 from tradeflow.jobs.loading import load_deliveries
 from tradeflow.operators import deliveries
-from tradeflow.sources import schemas
 from tradeflow.sources.lines import read_numbered_lines
 
 

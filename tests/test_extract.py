@@ -1,10 +1,10 @@
 import pytest
 
 from tests.support import assert_same_rows, flow, frame
+from tradeflow import schemas
 from tradeflow.functions.years import in_series
 from tradeflow.operators.cohorts import named_cohort
 from tradeflow.operators.extract import extract_flows
-from tradeflow.sources import schemas
 from tradeflow.study import EditionWindow
 
 

@@ -10,7 +10,7 @@ from tradeflow.columns import CHANNEL, EDITION, END_USE, NAME, SOURCE, TONNES, Y
 from tradeflow.operators.joins import drop_keys, fan_out
 from tradeflow.plans import split, trade
 from tradeflow.plans.inputs import Study
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 
 
 def flow_scans(table):

@@ -3,11 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, write_release
+from tradeflow import schemas
 from tradeflow.columns import CONSUMER, NAME, SOURCE, TONNES
 from tradeflow.operators import risk
 from tradeflow.operators.risk_model import predict_scores
 from tradeflow.plans.inputs import Study
-from tradeflow.sources import schemas
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,8 @@
 import pytest
 
 from tests.support import assert_same_rows, flow, frame
+from tradeflow import schemas
 from tradeflow.operators import shares
-from tradeflow.sources import schemas
 
 
 @pytest.fixture(scope="module")

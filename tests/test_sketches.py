@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, flow, frame
+from tradeflow import schemas
 from tradeflow.columns import CHANNEL, CONSUMER, EDITION, EXPORTER, NAME, SOURCE, TONNES, YEAR
 from tradeflow.operators import sketches
-from tradeflow.sources import schemas
 from tradeflow.sources.release import Release
 
 
@@ -42,3 +42,10 @@ def test_large_counts_are_close_and_ignore_repeats_and_order(spark):
     for row in once:
         assert (row.n_routes, row.n_taxa) == pytest.approx((100_000, 12_000), rel=0.05)
     assert_same_rows(sketches.route_counts(flows.union(flows).repartition(5)).drop("n_rows"), once)
+
+
+def test_light_routes_that_share_a_bucket_with_a_heavy_one_are_left_out(spark):
+    light = [flow(consumer=f"C{n}", tonnes=1) for n in range(800)]
+    heavy = [flow(None, tonnes=150), flow(None, tonnes=50), flow(None, tonnes=-50)]
+    routes = sketches.heavy_routes(frame(spark, schemas.FLOWS, light + heavy), min_share=0.2)
+    assert_same_rows(routes, [("HS12", None, "CCC", "g1 a", 200)])

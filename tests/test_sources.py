@@ -6,12 +6,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame
+from tradeflow import schemas
 from tradeflow.operators.quality import profile_table
-from tradeflow.sources import schemas
+from tradeflow.runtime.scratch import scratch_path
+from tradeflow.schemas import SchemaError
 from tradeflow.sources.csv_files import read_csv, write_csv
 from tradeflow.sources.release import Release
-from tradeflow.sources.schemas import SchemaError
-from tradeflow.sources.scratch import scratch_path
 
 AWKWARD_TEXT = st.none() | st.text(' ,"\\\n\r\t#NAé魚 ', max_size=6)
 NUMBER = st.none() | st.floats(allow_nan=False)

@@ -5,12 +5,12 @@ from fractions import Fraction
 import pytest
 
 from tests.support import assert_same_rows, flow, frame, plan_of
+from tradeflow import schemas
 from tradeflow.columns import CONSUMER, NAME, PROVENANCE, RANK, REPORTED_NAME, SOURCE, TONNES
 from tradeflow.operators.ledger import STAGES
 from tradeflow.operators.leftovers import reallocate_upward
 from tradeflow.operators.species_split import LATENT, SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
-from tradeflow.sources import schemas
 from tradeflow.study import Period, SplitSettings
 
 ONE_YEAR = SplitSettings(Period(2015, 2015))

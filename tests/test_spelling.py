@@ -1,10 +1,10 @@
 import random
 
 from tests.support import assert_same_rows, frame
+from tradeflow import schemas
 from tradeflow.columns import NAME, SOURCE, TONNES
 from tradeflow.operators.spelling import nearest_names, unmatched_names
 from tradeflow.operators.taxonomy import normalize_taxonomy
-from tradeflow.sources import schemas
 
 
 def edit_distance(a, b):

@@ -11,9 +11,10 @@ from tests.support import arrow_table, assert_matches_sql, session_settings
 from tradeflow.operators.deliveries import accepted_rows, rejected_lines
 from tradeflow.plans import streams, streams_sql
 from tradeflow.plans.releases_sql import LOAD_FLOW_CSV, REJECTED_CSV_LINES
+from tradeflow.schemas import INPUT_TABLES, SchemaError
 from tradeflow.sources.release import Release
-from tradeflow.sources.schemas import INPUT_TABLES
 from tradeflow.streaming.deliveries import live_deliveries
+from tradeflow.streaming.flows import live_export_shares
 
 STREAMED_TABLE = {
     "stream_extract_flows": "flows",
@@ -72,3 +73,22 @@ def test_days_are_counted_in_utc_whatever_the_time_zone(spark, odd_release):
 def test_a_table_is_empty_until_the_first_file_arrives(spark, tmp_path, name):
     (tmp_path / f"{STREAMED_TABLE[name]}.parquet").mkdir()
     assert getattr(streams, name)(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_running_stream_takes_one_file_after_another(spark, odd_release, tmp_path, workspace):
+    release = Release(spark, odd_release)
+    release["flows"].repartition(3).write.parquet(str(tmp_path / "flows.parquet"))
+    arriving = Release(spark, str(tmp_path)).stream("flows", files_per_batch=1)
+    live = live_export_shares(arriving, release["taxa"], workspace)
+    query = live.follow(every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert workspace.table("live_export_shares").current().stamp == "batch 2"
+    assert_matches_sql(live.read(), streams_sql.STREAM_EXPORT_SHARES, odd_release)
+
+
+def test_files_that_lack_a_column_stop_a_stream_before_it_starts(spark, odd_release):
+    with pytest.raises(SchemaError, match="revision_id is missing"):
+        Release(spark, flow_revisions=f"{odd_release}/flows.parquet").stream("flow_revisions")

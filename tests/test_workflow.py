@@ -7,9 +7,9 @@ from tests.support import assert_matches_sql
 from tradeflow.jobs import stages
 from tradeflow.jobs.workflow import run_stages
 from tradeflow.plans.species_sql import RUN_ALL_STAGES
+from tradeflow.schemas import SchemaError
 from tradeflow.sources.published import CSV
 from tradeflow.sources.release import Release
-from tradeflow.sources.schemas import SchemaError
 from tradeflow.study import SplitSettings
 
 DAY = datetime.date(2026, 2, 3)

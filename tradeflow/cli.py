@@ -14,7 +14,7 @@ from tradeflow import study
 from tradeflow.jobs import corrections, loading, reporting, stages, workflow
 from tradeflow.plans.catalog import named_queries
 from tradeflow.plans.inputs import Study
-from tradeflow.session import build_session
+from tradeflow.runtime.session import build_session
 from tradeflow.sources.lines import read_numbered_lines
 from tradeflow.sources.published import CSV, PARQUET, Table, Workspace
 from tradeflow.streaming import deliveries, flows, revisions

@@ -18,9 +18,9 @@ from tradeflow.operators.revisions import (
 )
 from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
+from tradeflow.runtime.scratch import materialize
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
-from tradeflow.sources.scratch import materialize
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings
 
 

@@ -14,8 +14,8 @@ from tradeflow.operators import shares
 from tradeflow.operators.risk import score_status
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.reports import species, trade
+from tradeflow.runtime.scratch import materialize
 from tradeflow.sources.published import PARQUET, Workspace
-from tradeflow.sources.scratch import materialize
 
 
 def write_trade_report(

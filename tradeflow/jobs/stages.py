@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tradeflow import schemas
 from tradeflow.jobs.publishing import publish_together
 from tradeflow.operators import shares
 from tradeflow.operators.cohorts import sharks_and_rays
@@ -15,7 +16,6 @@ from tradeflow.operators.extract import extract_flows
 from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.reports import species
-from tradeflow.sources import schemas
 from tradeflow.sources.published import CSV, Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import (

@@ -16,7 +16,7 @@ from tradeflow.columns import TONNES
 from tradeflow.functions.aggregates import total
 from tradeflow.jobs import stages
 from tradeflow.operators.shares import CATCH
-from tradeflow.sources import files
+from tradeflow.runtime import files
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tradeflow.columns import YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.sizing import measured
 from tradeflow.operators.views import View, stack_views
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import measured
 
 OTHER = "Other"
 
@@ -154,16 +154,14 @@ def _merge_minor(
 def _sum_and_fill(
     cells: DataFrame, line: Sequence[str], point: Sequence[str], value: str
 ) -> DataFrame:
-    """Sum per line and point, adding a 0 at every point in the line's ``_axis``, if it has one."""
+    """Sum per line and point. A line with an ``_axis`` gets a 0 at each point that it lacks."""
 
     def zero_at(place: Column) -> Column:
         return F.struct(*(place[c].alias(c) for c in point), F.lit(0.0).alias(value))
 
-    zeros = F.coalesce(F.transform(F.first("_axis"), zero_at), F.array())
-    return (
-        cells.groupBy(*line)
-        .agg(F.concat(F.collect_list(F.struct(*point, value)), zeros).alias("_points"))
-        .select(*line, F.inline("_points"))
-        .groupBy(*line, *point)
-        .agg(F.sum(value).alias(value))
-    )
+    sums = cells.groupBy(*line, *point, "_axis").agg(F.sum(value).alias(value))
+    gaps = F.array_except("_axis", F.collect_list(F.struct(*point)))
+    zeros = F.coalesce(F.transform(gaps, zero_at), F.array())
+    points = F.concat(F.collect_list(F.struct(*point, value)), zeros)
+    lines = sums.groupBy(*line, "_axis").agg(points.alias("_points"))
+    return lines.select(*line, F.inline("_points"))

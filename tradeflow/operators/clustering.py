@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.columns import NAME, SOURCE, TONNES
 from tradeflow.operators.joins import join_lookup
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 from tradeflow.study import UNKNOWN_COUNTRY
 
 # K-means draws its starting points per partition, so a fixed layout makes it repeatable.

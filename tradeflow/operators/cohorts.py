@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow import study
 from tradeflow.columns import NAME
-from tradeflow.operators.sizing import broadcast_if_small
+from tradeflow.runtime.sizing import broadcast_if_small
 
 
 def named_cohort(spark: SparkSession, names: Sequence[str]) -> DataFrame:

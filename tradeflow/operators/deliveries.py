@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradeflow.columns import QUANTITIES, TONNES, YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.functions.expressions import evaluated_once
-from tradeflow.sources.schemas import FLOWS
+from tradeflow.schemas import FLOWS
 
 ACCEPTED, REJECTED, SKIPPED = OUTCOMES = ("accepted", "rejected", "skipped")
 

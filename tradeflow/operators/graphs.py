@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators.groups import by_group_size, map_groups
 from tradeflow.operators.joins import join_lookup
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 
 MAX_TASK_EDGES = 1_000_000
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 import tradeflow
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.sizing import measured, spread
+from tradeflow.runtime.sizing import measured, spread
 
 # The helpers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tradeflow)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.expressions import content_hash
-from tradeflow.operators.sizing import broadcast_if_small, is_small, spread
+from tradeflow.runtime.sizing import broadcast_if_small, is_small, spread
 
 # Into how many parts each key is cut when a fan-out has to shuffle.
 FAN_OUT_SALTS = 32
@@ -75,7 +75,10 @@ def fan_out(
         return join_lookup(spread(rows, *spread_by), parts, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(FAN_OUT_SALTS)))
     copies = parts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
-    return _join(spread(salted, *keys, "_salt"), copies, [*keys, "_salt"], how).drop("_salt")
+    # Nulls are equal inside a struct. A null-safe comparison would undo the partitioning.
+    slot = F.struct(*keys, "_salt")
+    salted, copies = salted.withColumn("_slot", slot), copies.withColumn("_slot", slot)
+    return spread(salted, "_slot").join(copies.drop(*keys), "_slot", how).drop("_slot", "_salt")
 
 
 def flag_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tradeflow.functions.aggregates import strict_sum, total
 from tradeflow.functions.years import in_period
 from tradeflow.operators.joins import join_lookup, totals_side_by_side
 from tradeflow.operators.taxonomy import COARSE_RANKS, RANKS, SPECIES, UNRANKED, split_by_rank
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 from tradeflow.study import DEFAULT_SPLIT, UNKNOWN_COUNTRY, Period
 
 STAGES = ("opening", *RANKS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.columns import CONSUMER, SOURCE, TONNES
 from tradeflow.operators.joins import join_lookup
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 
 _SWEEPS_PER_PLAN = 5
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradeflow.columns import LABELS, QUANTITIES, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.operators.joins import drop_keys, join_lookup
-from tradeflow.operators.sizing import is_small, measured
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import is_small, measured
 
 DELETE = "delete"
 

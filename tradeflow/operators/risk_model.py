@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.columns import NAME
 from tradeflow.operators.joins import join_lookup
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 from tradeflow.study import RISK_SCORES
 
 _WIDE_TO_NARROW = ("taxon_order", "family", "genus")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.expressions import content_hash
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.sizing import measured
+from tradeflow.runtime.sizing import measured
 
 PROBABILITY = "inclusion_prob"
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.columns import CHANNEL, CONSUMER, EDITION, EXPORTER, NAME, SOURCE, TONNES, YEAR
 from tradeflow.functions.channels import is_foreign
 from tradeflow.functions.expressions import content_hash
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.sizing import measured
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.sizing import measured
 
 # Sketches keep 2**13 hashes: exact up to that count, with a standard error of 1.1% beyond it.
 _LOG_SKETCH_SIZE = 13
@@ -45,17 +44,26 @@ def route_counts(flows: DataFrame) -> DataFrame:
 def heavy_routes(flows: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The producer, consumer and taxon triples with at least ``min_share`` of an edition's trade.
 
-    The sums are exact. Each task adds up its own rows first, which already shrinks the heavy
-    routes, so a weighted sketch would save little and would have to leave the JVM.
+    Routes are far too many to shuffle. A first pass sums tonnes into hash buckets, which bound the
+    routes in them from above. A second pass sums only the routes of the few heavy buckets, so no
+    heavy route is missed and its tonnes are exact.
     """
-    routes = materialize(
-        flows.where(is_foreign() & F.isnotnull(EDITION) & (F.col(TONNES) > 0))
-        .groupBy(EDITION, SOURCE, CONSUMER, NAME)
-        .agg(F.sum(TONNES).alias("tonnes")),
-        "routes",
+    route = [SOURCE, CONSUMER, NAME]
+    traded = flows.where(is_foreign() & F.isnotnull(EDITION) & (F.col(TONNES) > 0))
+    traded = traded.withColumn("bucket", F.pmod(F.hash(*route), F.lit(round(8 / min_share))))
+    heavy_buckets = measured(
+        traded.groupBy(EDITION, "bucket")
+        .agg(F.sum(TONNES).alias("bound"))
+        .withColumn("least", F.sum("bound").over(Window.partitionBy(EDITION)) * min_share)
+        .where("bound >= least")
+    )
+    return (
+        join_lookup(traded, heavy_buckets, [EDITION, "bucket"])
+        .groupBy(EDITION, *route)
+        .agg(F.sum(TONNES).alias("tonnes"), F.max("least").alias("least"))
+        .where("tonnes >= least")
+        .drop("least")
     )
-    least = measured(routes.groupBy(EDITION).agg((F.sum("tonnes") * min_share).alias("least")))
-    return join_lookup(routes, least, [EDITION]).where("tonnes >= least").drop("least")
 
 
 def _distinct_estimate(hashes: Column) -> Column:

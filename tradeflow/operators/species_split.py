@@ -25,9 +25,9 @@ from tradeflow.functions.aggregates import total
 from tradeflow.functions.channels import DOMESTIC
 from tradeflow.operators.joins import fan_out, join_lookup
 from tradeflow.operators.ledger import Ledger, average_flows, landing_lines
-from tradeflow.operators.sizing import measured
 from tradeflow.operators.taxonomy import SPECIES, split_by_rank
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import measured
 from tradeflow.study import DEFAULT_SPLIT, Period, SplitSettings
 
 # Where a resolved row comes from: a flow, or landings that no flow explains.

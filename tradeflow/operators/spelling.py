@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradeflow.columns import NAME, SOURCE, TONNES
 from tradeflow.operators.joins import join_lookup
 from tradeflow.operators.taxonomy import name_ranks
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 
 
 def unmatched_names(

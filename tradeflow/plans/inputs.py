@@ -9,9 +9,9 @@ from tradeflow.operators.ledger import Ledger, average_flows, landing_lines
 from tradeflow.operators.risk import score_status
 from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
+from tradeflow.runtime.scratch import scratch_path
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
-from tradeflow.sources.scratch import scratch_path
 
 
 class Study(Release):

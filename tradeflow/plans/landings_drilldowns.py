@@ -10,10 +10,10 @@ from tradeflow.functions.aggregates import percent
 from tradeflow.operators import quality, risk
 from tradeflow.operators.joins import fan_out, join_lookup, totals_side_by_side
 from tradeflow.operators.ledger import opening_balances
-from tradeflow.operators.sizing import measured
 from tradeflow.operators.species_split import latent_flows
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.plans.releases import cohort_production
+from tradeflow.runtime.sizing import measured
 from tradeflow.sources.published import CSV
 
 
@@ -118,7 +118,7 @@ def genus_allocation(spark: SparkSession, folder: str) -> DataFrame:
 def species_debits(spark: SparkSession, folder: str) -> DataFrame:
     """The balances that survive the flows already named to species, with what was debited."""
     accounts = Study(spark, folder).ledger().accounts.where(F.isnotnull("species_t"))
-    debit = F.coalesce("flow_t", F.lit(0.0)).alias("debit_t")
+    debit = (F.col("opening_t") - F.col("species_t")).alias("debit_t")
     return accounts.select(SOURCE, NAME, "opening_t", debit, F.col("species_t").alias("balance_t"))
 
 

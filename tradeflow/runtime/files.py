@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything but empty files and folders at ``path``."""
+    system, target = _open(spark, path)
+    return system.getContentSummary(target).getLength() > 0
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder; none if the folder does not exist."""
     system, target = _open(spark, folder)

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.sources import files
+from tradeflow.runtime import files
+
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_root(spark))}/{purpose}-{uuid4().hex}"
+    root = _shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _application_folders:
+        _application_folders[owner] = files.make_temporary_folder(spark, root)
+    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
@@ -35,8 +40,3 @@ def _shared_root(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return tempfile.gettempdir()
-
-
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return files.make_temporary_folder(spark, root)

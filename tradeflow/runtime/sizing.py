@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
 
 # The largest table that is sent to every executor, in bytes of the files it is read from.
 BROADCAST_LIMIT = 16 * 1024 * 1024

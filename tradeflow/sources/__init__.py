@@ -1 +1 @@
-"""Reading releases and deliveries, publishing outputs, and scratch space between steps."""
+"""Reading releases and deliveries, and publishing output tables."""

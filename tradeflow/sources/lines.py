@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.sizing import measured
-from tradeflow.sources.scratch import materialize
+from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import measured
 
 _BLOCK = ("file_path", "file_block_start")
 

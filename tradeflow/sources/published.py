@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.sizing import measured
-from tradeflow.sources import files
+from tradeflow.runtime import files
+from tradeflow.runtime.sizing import measured
 from tradeflow.sources.csv_files import read_csv, write_csv
 
 PARQUET, CSV = "parquet", "csv"

@@ -7,9 +7,9 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from tradeflow.sources import files
+from tradeflow.runtime import files
+from tradeflow.schemas import INPUT_TABLES, conform, require_columns
 from tradeflow.sources.csv_files import read_foreign_csv
-from tradeflow.sources.schemas import INPUT_TABLES, conform, require_columns
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 
@@ -61,12 +61,15 @@ class Release:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A Parquet table as a stream of its files, which need not have arrived yet."""
-        path, schema = self.location(name), INPUT_TABLES[name]
+        path, stored = self.location(name), INPUT_TABLES[name]
+        if files.holds_data(self.spark, path):
+            self.check(name)
+            stored = self.stored(name).schema
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern; this pattern matches the one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return conform(reader.parquet(path), schema)
+        reader = self.spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
+        return conform(reader.parquet(path), INPUT_TABLES[name])
 
     def stored(self, name: str) -> DataFrame:
         """A table as it is stored, unchecked and with all of its columns."""

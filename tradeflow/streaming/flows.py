@@ -17,7 +17,7 @@ from tradeflow.operators.extract import study_extract
 from tradeflow.operators.joins import join_lookup
 from tradeflow.operators.ledger import landing_lines
 from tradeflow.operators.shares import CATCH, EXPORTS, yearly_exports
-from tradeflow.operators.sizing import measured
+from tradeflow.runtime.sizing import measured
 from tradeflow.sources.published import Workspace
 from tradeflow.streaming.sinks import LiveTable, append_to, upsert_into
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings

@@ -1,7 +1,7 @@
 """Tables that follow a feed of corrections, which come late, twice and out of order.
 
 A copy or an older revision may turn up at any time, so no state is ever dropped. On a long feed,
-use the RocksDB state store, as ``session.build_session`` does.
+use the RocksDB state store, as ``build_session`` does.
 """
 
 from __future__ import annotations

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.joins import totals_side_by_side
 from tradeflow.sources.published import Workspace
-from tradeflow.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -77,13 +76,13 @@ def add_into(
     def add(counts: DataFrame, batch: str) -> None:
         if (current := table.current()) is None:
             table.write(counts, stamp=batch)
-            return
-        # Even a replayed batch has to be computed, since that is what stores its state.
-        counts = materialize(counts, "increments")
-        if current.stamp != batch:
-            both = counts.unionByName(join_lookup(table.read(), counts, key, "left_semi"))
-            sums = (F.sum(column).alias(column) for column in counts.columns if column not in key)
-            table.upsert(both.groupBy(*key).agg(*sums), key, stamp=batch)
+        elif current.stamp == batch:
+            # Even a replayed batch has to be computed, since that is what stores its state.
+            counts.write.format("noop").mode("append").save()
+        else:
+            marked = counts.withColumn("_n_changes", F.lit(1))
+            sums = totals_side_by_side(marked, table.read(), key)
+            table.upsert(sums.where("_n_changes > 0").select(*counts.columns), key, stamp=batch)
 
     return _for_each_update(out, name, updates, increments, add)
 
