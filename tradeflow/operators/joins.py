@@ -1,7 +1,7 @@
 """Joins of a large table to a smaller one, in which a null key matches a null key.
 
-Each broadcasts the smaller side only after checking its size, and has a way beyond that size
-which stands a hot key.
+Each broadcasts the smaller side only after checking its size. Beyond that size it shuffles, in a
+way that copes with hot keys.
 """
 
 from __future__ import annotations

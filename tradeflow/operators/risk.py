@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import CONSUMER, NAME, SOURCE, TONNES, YEAR
-from tradeflow.functions.aggregates import percent, total, weighted_mean
+from tradeflow.columns import CONSUMER, NAME, SOURCE, TONNES
+from tradeflow.functions.aggregates import weighted_mean
 from tradeflow.functions.labels import level_position, look_up
 from tradeflow.operators.joins import join_lookup
 from tradeflow.operators.views import View, stack_views
-from tradeflow.study import RISK_SCORES, THREATENED_SCORE
+from tradeflow.study import RISK_SCORES
 
 
 def score_status(risk_status: DataFrame, scale: Mapping[str, int] = RISK_SCORES) -> DataFrame:
@@ -69,18 +69,6 @@ def risk_comparison(assessed: DataFrame, skip_unscored: bool = False) -> DataFra
     )
 
 
-def annual_risk_index(tonnes_by_score: DataFrame) -> DataFrame:
-    """Per year and consumer: the mean score and the threatened percentage of the scored tonnes."""
-    scored = total("tonnes", F.isnotnull("rl_score"))
-    threatened = total("tonnes", F.col("rl_score") >= THREATENED_SCORE)
-    return tonnes_by_score.groupBy(YEAR, CONSUMER).agg(
-        F.sum("tonnes").alias("total_t"),
-        scored.alias("scored_t"),
-        weighted_mean("rl_score", "tonnes", skip_nulls=True).alias("rl_consumer_score"),
-        percent(threatened, scored).alias("threatened_share"),
-    )
-
-
 def species_without_score(resolved: DataFrame, scores: DataFrame) -> DataFrame:
     """The species that the indices cannot score, with the reason and the tonnage at stake."""
     listed = scores.withColumn(NAME, F.col("species"))

@@ -19,15 +19,12 @@ from tradeflow.columns import (
     ROUTE,
     SOURCE,
     TONNES,
-    YEAR,
 )
 from tradeflow.functions.aggregates import total
 from tradeflow.functions.channels import DOMESTIC
 from tradeflow.operators.joins import fan_out, join_lookup
 from tradeflow.operators.ledger import Ledger, average_flows, landing_lines
-from tradeflow.operators.taxonomy import SPECIES, split_by_rank
 from tradeflow.runtime.scratch import materialize
-from tradeflow.runtime.sizing import measured
 from tradeflow.study import DEFAULT_SPLIT, Period, SplitSettings
 
 # Where a resolved row comes from: a flow, or landings that no flow explains.
@@ -97,47 +94,6 @@ def latent_flows(balances: DataFrame) -> DataFrame:
     )
 
 
-def resolve_annual_flows(
-    flows: DataFrame, ledger: Ledger, checklist: DataFrame, trait: DataFrame | None = None
-) -> DataFrame:
-    """Apply the ledger's proportions to the positive flows of every year.
-
-    Gives tonnes per year, source, consumer, name and ``resolved``. A flow that cannot be split
-    keeps its name and is not resolved, so that no tonnage is lost or added.
-
-    ``trait`` may map each species to one other column, such as its risk score. That column then
-    replaces the name, null where unresolved, and flows are split only as finely as it requires.
-    """
-    key = [SOURCE, REPORTED_NAME, RANK]
-    annual = flows.where(F.col(TONNES) > 0).groupBy(YEAR, SOURCE, CONSUMER, NAME)
-    annual = split_by_rank(annual.agg(F.sum(TONNES).alias(TONNES)), checklist).where("is_finest")
-    mix = ledger.proportions().where(F.col(RANK) != SPECIES)
-    is_species = F.col(RANK) == SPECIES
-    if trait is None:
-        label, own_label = NAME, F.col(NAME)
-    else:
-        (label,) = set(trait.columns) - {NAME}
-        own_label = F.when(is_species, F.col(label))
-        annual = join_lookup(annual, trait, [NAME], "left")
-        mix = join_lookup(mix, trait, [NAME], "left").groupBy(*key, label)
-        mix = measured(mix.agg(F.sum("prop").alias("prop")))
-    pieces = fan_out(
-        annual.withColumn(REPORTED_NAME, F.col(NAME)),
-        mix.withColumnRenamed(label, "_piece"),
-        key,
-        spread_by=[YEAR, SOURCE, CONSUMER],
-        how="left",
-    )
-    was_split = F.isnotnull("prop")
-    return pieces.groupBy(
-        YEAR,
-        SOURCE,
-        CONSUMER,
-        F.when(was_split, F.col("_piece")).otherwise(own_label).alias(label),
-        (was_split | is_species).alias("resolved"),
-    ).agg(F.sum(F.col(TONNES) * F.coalesce("prop", F.lit(1.0))).alias("tonnes"))
-
-
 def threshold_sensitivity(
     flows: DataFrame,
     landings: DataFrame,

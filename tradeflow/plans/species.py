@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.columns import CHANNEL, CONSUMER, NAME, SOURCE, TONNES
+from tradeflow.columns import CHANNEL, CONSUMER, SOURCE, TONNES
 from tradeflow.jobs import reporting, stages, workflow
-from tradeflow.operators import clustering, networks, risk, risk_model, species_split
+from tradeflow.operators import annual, clustering, networks, risk, risk_model
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.plans.split import resolve_flows
 from tradeflow.reports import species
@@ -105,11 +105,8 @@ def risk_flow_paths(spark: SparkSession, folder: str) -> DataFrame:
 def annual_risk_index(spark: SparkSession, folder: str) -> DataFrame:
     """The extinction risk in each country's consumption, year by year, over all scored species."""
     study = Study(spark, folder)
-    scores = study.scores().select("species", "rl_score").withColumnRenamed("species", NAME)
-    by_score = species_split.resolve_annual_flows(
-        study.extract(), study.ledger().materialized(), study.checklist(), trait=scores
-    )
-    return risk.annual_risk_index(by_score)
+    settled = study.ledger().materialized()
+    return annual.annual_risk_index(study.extract(), settled, study.checklist(), study.scores())
 
 
 def retained_exported(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

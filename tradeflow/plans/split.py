@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.columns import NAME, RANK, ROUTE, TONNES
 from tradeflow.jobs import corrections, stages
-from tradeflow.operators import ledger, leftovers, raking, species_split, spelling, taxonomy
+from tradeflow.operators import annual, ledger, leftovers, raking, species_split, spelling, taxonomy
 from tradeflow.plans.inputs import Study, open_workspace
 
 
@@ -93,7 +93,7 @@ def resolve_annual_flows(spark: SparkSession, folder: str) -> DataFrame:
     """A species-level time series: the period's proportions applied to every year's flows."""
     study = Study(spark, folder)
     settled = study.ledger().materialized()
-    return species_split.resolve_annual_flows(study.extract(), settled, study.checklist())
+    return annual.resolve_annual_flows(study.extract(), settled, study.checklist())
 
 
 def reallocate_upward(spark: SparkSession, folder: str) -> DataFrame:
