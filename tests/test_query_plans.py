@@ -23,7 +23,7 @@ def test_the_extract_filters_in_the_scan_and_does_not_shuffle(spark, small_relea
     extract = Study(spark, small_release).extract()
     (scan,) = flow_scans(extract)
     assert "EqualTo(end_use,direct human consumption)" in scan
-    assert "EqualTo(hs_version,HS17),LessThanOrEqual(year,2023)" in scan
+    assert "LessThanOrEqual(year,2023)),EqualTo(hs_version,HS17)" in scan
     assert "Exchange hashpartitioning" not in plan_of(extract)
 
 

@@ -25,8 +25,9 @@ def in_series(windows: Sequence[EditionWindow] = EDITION_WINDOWS) -> Column:
     edition, year = F.col(EDITION), F.col(YEAR)
 
     def supplied_by(window: EditionWindow) -> Column:
-        up_to_last = (edition == window.edition) & (year <= window.last)
-        return up_to_last if window.first is None else up_to_last & (year >= window.first)
+        first, last = window.first, window.last
+        in_window = year <= last if first is None else year.between(first, last)
+        return in_window & (edition == window.edition)
 
     return reduce(operator.or_, map(supplied_by, windows))
 

@@ -112,14 +112,16 @@ def annual_risk_index(spark: SparkSession, folder: str) -> DataFrame:
 def retained_exported(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run stages 1, 3 and 4: the tonnes of each species that are kept at home and exported."""
     workspace = open_workspace(spark, out)
-    return stages.write_species_table(resolve_flows(spark, folder, workspace.folder), workspace)
+    resolve_flows(spark, folder, workspace.folder)
+    return stages.write_species_table(stages.read_resolved(workspace), workspace)
 
 
 def resolved_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run stages 1 and 3, publish every table of the species report, and count the rows of each."""
     study, workspace = Study(spark, folder), open_workspace(spark, out)
     taxonomy, risk_status = study["taxonomy"], study["risk_status"]
-    resolved = resolve_flows(spark, folder, workspace.folder)
+    resolve_flows(spark, folder, workspace.folder)
+    resolved = stages.read_resolved(workspace)
     extract, taxa = stages.read_extract(workspace), stages.read_taxa(workspace)
     return reporting.write_resolved_report(
         resolved, extract, taxa, taxonomy, risk_status, workspace

@@ -125,7 +125,8 @@ def resolve_flows(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Run stages 1 and 3: species-level flows, with unexplained landings added as domestic use."""
     study, workspace = Study(spark, folder), open_workspace(spark, out)
     study.check("taxonomy", "landings")
-    return stages.write_resolved(stages.write_extract(study, workspace), study, workspace)
+    stages.write_extract(study, workspace)
+    return stages.write_resolved(stages.read_extract(workspace), study, workspace)
 
 
 def refresh_resolved_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -40,8 +40,8 @@ def export_share_slopes(spark: SparkSession, folder: str) -> DataFrame:
 def export_period_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run stages 1 and 2: each exporter's mean export share, catch and exports in 2013-2023."""
     workspace = open_workspace(spark, out)
-    extract = stages.write_extract(Study(spark, folder), workspace)
-    return stages.write_export_summary(extract, workspace)
+    stages.write_extract(Study(spark, folder), workspace)
+    return stages.write_export_summary(stages.read_extract(workspace), workspace)
 
 
 def export_totals_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,5 +133,6 @@ def trade_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """Run stage 1, publish every table of the trade report, and count the rows of each."""
     study, workspace = Study(spark, folder), open_workspace(spark, out)
     countries = study["countries"]
-    extract = stages.write_extract(study, workspace)
-    return reporting.write_trade_report(extract, stages.read_taxa(workspace), countries, workspace)
+    stages.write_extract(study, workspace)
+    extract, taxa = stages.read_extract(workspace), stages.read_taxa(workspace)
+    return reporting.write_trade_report(extract, taxa, countries, workspace)
