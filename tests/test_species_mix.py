@@ -28,9 +28,7 @@ def test_sources_without_landings_keep_all_their_coarse_tonnes(spark, odd_releas
     expected = ledger.accounts.where(coarse).select(SOURCE, NAME, "flow_t").collect()
     assert len(expected) > 5
     assert_same_rows(pieces.groupBy(SOURCE, REPORTED_NAME).sum("tonnes"), expected)
-    assert pieces.where(
-        "NOT (0 <= tonnes_low AND tonnes BETWEEN tonnes_low AND tonnes_high)"
-    ).isEmpty()
+    assert all(0 <= row.tonnes_low <= row.tonnes <= row.tonnes_high for row in pieces.collect())
 
 
 def test_the_learned_mix_beats_an_even_split_on_unseen_countries(study, ledger):

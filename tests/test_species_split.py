@@ -11,6 +11,7 @@ from tradeflow.operators.ledger import STAGES
 from tradeflow.operators.leftovers import reallocate_upward
 from tradeflow.operators.species_split import LATENT, SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
+from tradeflow.plans.inputs import Study
 from tradeflow.study import Period, SplitSettings
 
 ONE_YEAR = SplitSettings(Period(2015, 2015))
@@ -193,6 +194,15 @@ def test_many_random_sources_match_an_exact_flow_by_flow_split(spark, request, b
     assert_same_rows(resolved, exact_split(flows, landings, taxonomy))
 
 
+def test_every_tonne_is_accounted_for_even_with_names_at_two_ranks(spark, odd_release):
+    sources = Study(spark, odd_release).ledger().source_totals().collect()
+    assert any(source.recounted_t > 0 for source in sources)
+    for source in sources:
+        left = source.allocated_t + source.unallocated_t + source.unranked_t
+        assert source.flow_t + source.recounted_t == pytest.approx(left)
+        assert source.latent_t <= source.landings_t
+
+
 def test_thresholds_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         SplitSettings(min_landings_t=0)

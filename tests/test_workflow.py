@@ -2,12 +2,15 @@ import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, flow, frame
+from tradeflow.columns import YEAR
 from tradeflow.jobs import stages
 from tradeflow.jobs.workflow import run_stages
+from tradeflow.plans.releases_sql import EXTRACT_FLOWS
 from tradeflow.plans.species_sql import RUN_ALL_STAGES
-from tradeflow.schemas import SchemaError
+from tradeflow.schemas import FLOWS, SchemaError
 from tradeflow.sources.published import CSV
 from tradeflow.sources.release import Release
 from tradeflow.study import SplitSettings
@@ -59,6 +62,24 @@ def test_a_chosen_stage_needs_the_output_of_the_one_before(spark, odd_release, w
     with pytest.raises(FileNotFoundError, match="extract"):
         run_stages(release, workspace, [2])
     run_stages(release, workspace, [1])
-    assert [
-        row.output_name for row in run_stages(release, workspace, [2]).collect()
-    ] == ["export_summary"]
+    (output,) = run_stages(release, workspace, [2]).collect()
+    assert output.output_name == "export_summary"
+
+
+def test_further_columns_reach_the_extract_but_not_the_next_stage(
+    spark, odd_release, tmp_path, workspace
+):
+    wide = str(tmp_path / "wide.parquet")
+    flows = Release(spark, odd_release)["flows"]
+    flows.select(F.lit("sea").alias("habitat.type"), "*").write.parquet(wide)
+    stages.write_extract(Release(spark, odd_release, flows=wide), workspace)
+    extract = workspace.table("extract").read()
+    assert extract.columns == [*FLOWS.names, "habitat.type"]
+    assert {row[-1] for row in extract.collect()} == {"sea"}
+    assert_matches_sql(stages.read_extract(workspace), EXTRACT_FLOWS, odd_release)
+
+
+def test_a_stage_refuses_a_hand_over_that_lacks_a_column(spark, workspace):
+    workspace.publish("extract", frame(spark, FLOWS, [flow()]).drop(YEAR), CSV)
+    with pytest.raises(SchemaError, match="year is missing"):
+        stages.read_extract(workspace)

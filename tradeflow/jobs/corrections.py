@@ -10,7 +10,6 @@ from tradeflow.functions.years import in_period
 from tradeflow.operators.extract import study_extract
 from tradeflow.operators.joins import join_lookup
 from tradeflow.operators.revisions import (
-    VERDICT,
     apply_revisions,
     latest_revisions,
     overlay_revisions,
@@ -19,6 +18,7 @@ from tradeflow.operators.revisions import (
 from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import measured
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings
@@ -32,10 +32,10 @@ def merge_revisions(flows: DataFrame, revisions: DataFrame, out: Workspace) -> D
     batches may come in any order and more than once.
     """
     table = out.table("merged_flows")
-    batch = revisions.select(*LABELS, *VERDICT)
     if table.current() is None:
-        table.write(overlay_revisions(flows, batch))
+        table.write(overlay_revisions(flows, revisions))
     else:
+        batch = measured(latest_revisions(revisions))
         merged = table.read().where(F.isnotnull("revision_id")).select(*batch.columns)
         rivals = join_lookup(merged, batch, LABELS, "left_semi")
         table.upsert(latest_revisions(batch.union(rivals)), LABELS)

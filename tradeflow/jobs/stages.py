@@ -35,10 +35,14 @@ SPLIT_ACCOUNTS = ("source_totals", "control_totals", "unallocated")
 def write_extract(
     release: Release, out: Workspace, windows: Sequence[EditionWindow] = EDITION_WINDOWS
 ) -> DataFrame:
-    """Stage 1: publish the shark and ray ``extract`` and a copy of ``taxa``; return the extract."""
-    flows, taxa = release["flows"], release["taxa"]
+    """Stage 1: publish the shark and ray ``extract`` and a copy of ``taxa``.
+
+    The files keep any further columns of the release. Returns the extract as later stages read it.
+    """
+    flows, taxa = release.with_all_columns("flows"), release.with_all_columns("taxa")
     tables = {"extract": extract_flows(flows, sharks_and_rays(taxa), windows), "taxa": taxa}
-    return publish_together(out, tables, CSV)["extract"]
+    publish_together(out, tables, CSV)
+    return read_extract(out)
 
 
 def write_export_summary(

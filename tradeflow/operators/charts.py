@@ -39,7 +39,7 @@ def series_by_category(
     expressions over ``by``, to differ between charts.
     """
     cells = rows.groupBy(*by, YEAR, label).agg(total(value).alias(value))
-    years = F.when(F.lit(stacked), F.collect_set(F.struct(YEAR)).over(Window.partitionBy(*by)))
+    years = F.when(F.lit(stacked), _values_in_chart(YEAR, by))
     cells = _merge_minor(cells.withColumn("_axis", years), label, value, by, cutoff)
     return _sum_and_fill(cells, [*by, label], [YEAR], value).select(*by, YEAR, label, value)
 
@@ -58,12 +58,8 @@ def series_faceted(
     Minor labels are judged across the kept facets, and all facets show the same years and labels.
     """
     cells = top_n_breakdown(rows, facet, value, n_facets, [YEAR, label], by)
-    chart = Window.partitionBy(*by)
     cells = cells.withColumns(
-        {
-            "_facets": F.collect_set(F.struct(facet)).over(chart),
-            "_years": F.collect_set(F.struct(YEAR)).over(chart),
-        }
+        {"_facets": _values_in_chart(facet, by), "_years": _values_in_chart(YEAR, by)}
     )
 
     def panel(kept: Column) -> Column:
@@ -142,6 +138,11 @@ def path_links(
     )
 
 
+def _values_in_chart(column: str, by: Sequence[str]) -> Column:
+    """The sorted values that a column takes in the row's chart, as structs so that null is kept."""
+    return F.sort_array(F.collect_set(F.struct(column)).over(Window.partitionBy(*by)))
+
+
 def _merge_minor(
     cells: DataFrame, label: str, value: str, by: Sequence[str], cutoff: float | Column
 ) -> DataFrame:

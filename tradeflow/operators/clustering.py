@@ -6,7 +6,7 @@ import json
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.columns import NAME, SOURCE, TONNES
@@ -38,13 +38,10 @@ def cluster_producers(
 
     nearest = F.array_min(F.transform(centres, measure)).alias("nearest")
     members = profiles.select(SOURCE, "tonnes", nearest).select(SOURCE, "tonnes", "nearest.*")
-    numbers = (
-        members.groupBy("centre")
-        .agg(F.min(SOURCE).alias("least"))
-        .select("centre", F.row_number().over(Window.orderBy("least")).alias("cluster_no"))
-    )
-    numbered = join_lookup(members, numbers, ["centre"])
-    return numbered.select(SOURCE, "tonnes", "cluster_no", "distance")
+    first_members = members.groupBy("centre").agg(F.min(SOURCE).alias("least")).orderBy("least")
+    in_order = F.lit([row.centre for row in first_members.take(k)]).cast("array<int>")
+    number = F.array_position(in_order, F.col("centre")).cast("int").alias("cluster_no")
+    return members.select(SOURCE, "tonnes", number, "distance")
 
 
 def family_profiles(resolved: DataFrame, checklist: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tradeflow.runtime.sizing import is_small, measured
 DELETE = "delete"
 
 # What a revision says about its flow. The first two fields decide which revision is the newer.
-VERDICT = ("revised_at", "revision_id", "change_type", *QUANTITIES)
+_VERDICT = ("revised_at", "revision_id", "change_type", *QUANTITIES)
 
 
 def is_delete() -> Column:
@@ -29,7 +29,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     """
     return (
         revisions.groupBy(*LABELS)
-        .agg(F.max(F.struct(*VERDICT)).alias("winner"))
+        .agg(F.max(F.struct(*_VERDICT)).alias("winner"))
         .select(*LABELS, "winner.*")
         .select(*LABELS, "revision_id", "revised_at", "change_type", *QUANTITIES)
     )

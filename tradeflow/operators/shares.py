@@ -90,7 +90,8 @@ def summary_totals(summary: DataFrame) -> DataFrame:
 
 def with_country_name(table: DataFrame, countries: DataFrame, code: str = SOURCE) -> DataFrame:
     """Add the ``country_name`` of the column ``code``, or null for a code that is not listed."""
-    return join_lookup(table, countries.withColumnRenamed("iso3c", code), [code], "left")
+    names = countries.select(F.col("iso3c").alias(code), "country_name")
+    return join_lookup(table, names, [code], "left")
 
 
 def share_ranking(

@@ -91,7 +91,7 @@ def intermediary_ranking(
 ) -> DataFrame:
     """The ``n`` countries that passed on most in one year."""
     passed_on = extract.where(is_reexport() & (F.col(YEAR) == year))
-    ranking = charts.top_n_breakdown(passed_on, EXPORTER, TONNES, n)
+    ranking = charts.top_n_breakdown(passed_on, EXPORTER, TONNES, n, by=[YEAR])
     return ranking.select(EXPORTER, F.col(TONNES).alias("tonnes"), "position")
 
 
@@ -150,9 +150,10 @@ def all_partner_series(extract: DataFrame, cutoff: float = 0.03) -> DataFrame:
 def skate_series_by_channel(extract: DataFrame, taxa: DataFrame) -> DataFrame:
     """Yearly skate consumption by main consumer, in one panel per channel."""
     skates = cohorts.cohort_rows(extract, cohorts.skates_by_name(taxa), key=CUSTOMS_NAME)
-    skates = skates.withColumn(CHANNEL, collapsed_channel())
-    panels = charts.series_faceted(skates, CHANNEL, CONSUMER, TONNES)
-    return panels.withColumnsRenamed({CONSUMER: "label", TONNES: "tonnes"})
+    chart = {SKATES: View(panel=collapsed_channel(), label=CONSUMER)}
+    rows = stack_views(skates, "chart", chart, keep=[YEAR, TONNES])
+    panels = charts.series_faceted(rows, "panel", "label", TONNES, by=["chart"])
+    return panels.drop("chart").toDF(CHANNEL, YEAR, "label", "tonnes")
 
 
 def case_study_paths(extract: DataFrame, taxa: DataFrame) -> DataFrame:

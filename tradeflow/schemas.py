@@ -119,14 +119,16 @@ def require_columns(found: StructType, required: StructType, table: str) -> None
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
-def conform(table: DataFrame, schema: StructType) -> DataFrame:
-    """Keep the declared columns, in their declared order and types, and read NaN as null."""
+def conform(table: DataFrame, schema: StructType, keep_others: bool = False) -> DataFrame:
+    """The declared columns in their declared order and types, with NaN read as null."""
     columns = []
     for field in schema:
         value = f"CAST({field.name} AS {field.dataType.simpleString()})"
         if field.dataType == _DOUBLE:
             value = f"nanvl({value}, NULL)"
         columns.append(f"{value} AS {field.name}")
+    if keep_others:
+        columns += [f"`{name}`" for name in table.columns if name not in schema.names]
     return table.selectExpr(*columns)
 
 

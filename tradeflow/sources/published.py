@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tradeflow.operators.joins import join_lookup
 from tradeflow.runtime import files
 from tradeflow.runtime.sizing import measured
+from tradeflow.schemas import require_columns
 from tradeflow.sources.csv_files import read_csv, write_csv
 
 PARQUET, CSV = "parquet", "csv"
@@ -93,9 +94,8 @@ class Table:
             self.write(self.read(), stamp=commit.stamp)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows, under the given schema or else the one they were written with."""
-        self._require_current()
-        *patches, whole = self._live_commits()
+        """The current rows. A reader that declares a ``schema`` gets those columns, checked."""
+        *patches, whole = self._live_commits() or [self._require_current()]
         base = self._read_version(whole, schema)
         if not patches:
             return base
@@ -134,11 +134,16 @@ class Table:
             raise ValueError("a table is stored as Parquet or as unpartitioned CSV")
         files.create_text(self.spark, f"{path}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
 
-    def _read_version(self, commit: Commit, schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(json.loads(commit.schema))
+    def _read_version(self, commit: Commit, declared: StructType | None = None) -> DataFrame:
+        path, schema = self._path(commit.version), StructType.fromJson(json.loads(commit.schema))
         if commit.file_format == CSV:
-            return read_csv(self.spark, self._path(commit.version), schema)
-        return self.spark.read.schema(schema).parquet(self._path(commit.version))
+            rows = read_csv(self.spark, path, schema)
+        else:
+            rows = self.spark.read.schema(schema).parquet(path)
+        if declared is None:
+            return rows
+        require_columns(schema, declared, self.folder)
+        return rows.select(*declared.names)
 
     def _require_current(self) -> Commit:
         if (commit := self.current()) is None:

@@ -33,17 +33,25 @@ class Release:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The declared columns of a table. Raises a ``SchemaError`` if it cannot supply them."""
+        """The declared columns of a table."""
+        self.check(name)
+        return conform(self.stored(name), INPUT_TABLES[name])
+
+    def with_all_columns(self, name: str) -> DataFrame:
+        """The declared columns of a table, followed by any others that it has."""
+        self.check(name)
+        return conform(self.stored(name), INPUT_TABLES[name], keep_others=True)
+
+    def stored(self, name: str) -> DataFrame:
+        """A table as it is stored, unchecked. Its files are listed once per release object."""
         if name not in self._opened:
-            stored = self.stored(name)
-            require_columns(stored.schema, INPUT_TABLES[name], name)
-            self._opened[name] = conform(stored, INPUT_TABLES[name])
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def check(self, *names: str) -> None:
-        """Open the named tables now, so that a faulty one stops a job before it writes."""
+        """Raise a ``SchemaError`` unless the named tables can supply their declared columns."""
         for name in names:
-            self[name]
+            require_columns(self.stored(name).schema, INPUT_TABLES[name], name)
 
     def location(self, name: str) -> str:
         """Where a table is stored."""
@@ -71,8 +79,7 @@ class Release:
         reader = self.spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
         return conform(reader.parquet(path), INPUT_TABLES[name])
 
-    def stored(self, name: str) -> DataFrame:
-        """A table as it is stored, unchecked and with all of its columns."""
+    def _read(self, name: str) -> DataFrame:
         path = self.location(name)
         if path.endswith(_CSV_SUFFIXES):
             return read_foreign_csv(self.spark, path, INPUT_TABLES[name], name in _HAND_KEPT)
