@@ -50,6 +50,12 @@ def test_many_charts_ranks_or_scenarios_take_one_scan_in_the_jvm(spark, small_re
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
 
 
+@pytest.mark.parametrize("query", [split.ledger_by_stage, split.allocation_sensitivity])
+def test_all_ranks_of_the_ledger_share_one_shuffle(spark, small_release, query):
+    plan = plan_of(query(spark, small_release))
+    assert len(re.findall("Exchange hashpartitioning.*_stray", plan)) == 1
+
+
 def test_a_ranking_is_cut_before_its_last_shuffle(spark, small_release):
     assert re.search(
         "WindowGroupLimit.*Partial", plan_of(trade.per_capita_ranking(spark, small_release))

@@ -36,11 +36,11 @@ def test_a_null_keeps_its_place_in_a_route(spark):
 
 def test_large_counts_are_close_and_ignore_repeats_and_order(spark):
     labels = {column: F.lit("same") for column in (EDITION, SOURCE, EXPORTER)}
-    varied = {YEAR: F.col("id") % 2, CONSUMER: F.col("id"), NAME: F.col("id") % 24_000}
+    varied = {YEAR: F.col("id") % 2, CONSUMER: F.col("id"), NAME: F.col("id") % 48_000}
     flows = spark.range(0, 200_000, numPartitions=1).withColumns(labels | varied)
     once = sketches.route_counts(flows).drop("n_rows").collect()
     for row in once:
-        assert (row.n_routes, row.n_taxa) == pytest.approx((100_000, 12_000), rel=0.05)
+        assert (row.n_routes, row.n_taxa) == pytest.approx((100_000, 24_000), rel=0.05)
     assert_same_rows(sketches.route_counts(flows.union(flows).repartition(5)).drop("n_rows"), once)
 
 

@@ -13,6 +13,7 @@ from tradeflow.schemas import SchemaError
 from tradeflow.sources.csv_files import read_csv, write_csv
 from tradeflow.sources.release import Release
 
+# Made-up text, drawn from the characters that CSV readers tend to damage.
 AWKWARD_TEXT = st.none() | st.text(' ,"\\\n\r\t#NAé魚 ', max_size=6)
 NUMBER = st.none() | st.floats(allow_nan=False)
 

@@ -1,3 +1,5 @@
+"""The names and misspellings here are made up for the tests."""
+
 import random
 
 from tests.support import assert_same_rows, frame

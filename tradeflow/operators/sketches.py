@@ -13,8 +13,8 @@ from tradeflow.functions.expressions import content_hash
 from tradeflow.operators.joins import join_lookup
 from tradeflow.runtime.sizing import measured
 
-# Sketches keep 2**13 hashes: exact up to that count, with a standard error of 1.1% beyond it.
-_LOG_SKETCH_SIZE = 13
+# Sketches keep 2**14 hashes: exact up to that count, with a standard error of 0.8% beyond it.
+_LOG_SKETCH_SIZE = 14
 
 
 def size_quantiles(

@@ -20,7 +20,6 @@ from tradeflow.columns import (
     SOURCE,
     TONNES,
 )
-from tradeflow.functions.aggregates import total
 from tradeflow.functions.channels import DOMESTIC
 from tradeflow.operators.joins import fan_out, join_lookup
 from tradeflow.operators.ledger import Ledger, average_flows, landing_lines
@@ -106,27 +105,35 @@ def threshold_sensitivity(
 
     Both inputs are scanned once. Only their totals per source and name are copied per scenario.
     """
-
-    def per_limit(table: DataFrame, value: str, limit: str, limits: Sequence[float]) -> DataFrame:
-        sums = (
-            F.struct(F.lit(least).alias(limit), total(value, F.col(value) >= least).alias(value))
-            for least in limits
-        )
-        totals = table.groupBy(SOURCE, NAME).agg(F.array(*sums).alias("sums"))
-        return totals.select(SOURCE, NAME, F.inline("sums")).where(F.col(value) > 0)
-
-    flow_limits = sorted(set(map(float, flow_limits)))
-    landings_limits = sorted(set(map(float, landings_limits)))
-    mean_flows = average_flows(flows, period, flow_limits[0])
-    lines = landing_lines(landings, landings_limits[0])
+    mean_flows = average_flows(flows, period, min(flow_limits))
+    lines = landing_lines(landings, min(landings_limits))
+    traded = _totals_per_limit(mean_flows, TONNES, flow_limits, "flow_limit")
+    landed = _totals_per_limit(lines, "landings", landings_limits, "landings_limit")
     ledger = Ledger.settle(
-        per_limit(mean_flows, TONNES, "min_flow_t", flow_limits).withColumn(
-            "min_landings_t", F.explode(F.lit(landings_limits))
-        ),
-        per_limit(lines, "landings", "min_landings_t", landings_limits).withColumn(
-            "min_flow_t", F.explode(F.lit(flow_limits))
-        ),
+        traded.withColumn("landings_limit", F.explode(F.lit(list(range(len(landings_limits)))))),
+        landed.withColumn("flow_limit", F.explode(F.lit(list(range(len(flow_limits)))))),
         checklist,
-        by=["min_flow_t", "min_landings_t"],
+        by=["flow_limit", "landings_limit"],
+    )
+    return ledger.source_totals().select(
+        F.get(F.lit(list(flow_limits)), "flow_limit").alias("min_flow_t"),
+        F.get(F.lit(list(landings_limits)), "landings_limit").alias("min_landings_t"),
+        SOURCE,
+        "allocated_t",
+        "unallocated_t",
+        "latent_t",
     )
-    return ledger.source_totals().select(*ledger.keys, "allocated_t", "unallocated_t", "latent_t")
+
+
+def _totals_per_limit(
+    table: DataFrame, value: str, limits: Sequence[float], place: str
+) -> DataFrame:
+    """Per source, name and limit: the sum of the values that reach the limit, if any does.
+
+    A limit is known by its ``place`` in the list. Keyed by a double, every window of the ledger
+    would shuffle anew.
+    """
+    sums = (F.sum(F.when(F.col(value) >= limit, F.col(value))) for limit in limits)
+    totals = table.groupBy(SOURCE, NAME).agg(F.array(*sums).alias("sums"))
+    per_limit = totals.select(SOURCE, NAME, F.posexplode("sums").alias(place, value))
+    return per_limit.where(F.isnotnull(value))

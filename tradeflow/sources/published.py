@@ -90,12 +90,13 @@ class Table:
 
     def compact(self) -> None:
         """Fold any patches into one whole version, which every Parquet reader can use."""
-        if (commit := self._require_current()).patch_key:
-            self.write(self.read(), stamp=commit.stamp)
+        newest, *older = self._required_commits()
+        if older:
+            self.write(self.read(), stamp=newest.stamp)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. A reader that declares a ``schema`` gets those columns, checked."""
-        *patches, whole = self._live_commits() or [self._require_current()]
+        *patches, whole = self._required_commits()
         base = self._read_version(whole, schema)
         if not patches:
             return base
@@ -114,10 +115,10 @@ class Table:
 
     def location(self) -> str:
         """The folder whose files are the table, for readers outside this library."""
-        commit = self._require_current()
-        if commit.patch_key:
+        *patches, whole = self._required_commits()
+        if patches:
             raise ValueError(f"{self.folder} is spread over several versions; compact it first")
-        return self._path(commit.version)
+        return self._path(whole.version)
 
     def superseded(self) -> list[str]:
         """The version folders that the table no longer uses, for a retention job to remove."""
@@ -145,10 +146,10 @@ class Table:
         require_columns(schema, declared, self.folder)
         return rows.select(*declared.names)
 
-    def _require_current(self) -> Commit:
-        if (commit := self.current()) is None:
+    def _required_commits(self) -> list[Commit]:
+        if not (live := self._live_commits()):
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        return commit
+        return live
 
     def _live_commits(self) -> list[Commit]:
         """The newest whole version and the patches on top of it, newest first."""
