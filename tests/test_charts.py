@@ -42,7 +42,7 @@ def test_ties_at_the_cut_go_by_label_with_null_last(spark):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_a_node_is_judged_at_each_stage_separately(spark, request, broadcast):
+def test_a_node_is_weighed_at_each_stage_separately(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("nothing_is_small")
     rows = [

@@ -66,10 +66,10 @@ def write_resolved(
     checklist = normalize_taxonomy(release["taxonomy"])
     split = SpeciesSplit.run(extract, release["landings"], checklist, settings)
     tables = {
-        "resolved": split.resolved(),
-        "source_totals": split.ledger.reconciliation(),
-        "control_totals": split.ledger.control_totals(),
-        "unallocated": split.unallocated(),
+        "resolved": split.resolved,
+        "source_totals": split.ledger.reconciliation,
+        "control_totals": split.ledger.control_totals,
+        "unallocated": split.unallocated,
     }
     return publish_together(out, tables, CSV)["resolved"]
 

@@ -55,7 +55,7 @@ def series_faceted(
 ) -> DataFrame:
     """A stacked series for each of the ``n_facets`` largest values of ``facet``.
 
-    Minor labels are judged across the kept facets, and all facets show the same years and labels.
+    Minor labels are chosen across the kept facets, and all facets show the same years and labels.
     """
     cells = top_n_breakdown(rows, facet, value, n_facets, [YEAR, label], by)
     cells = cells.withColumns(

@@ -16,6 +16,9 @@ from tradeflow.runtime.sizing import measured
 # Sketches keep 2**14 hashes: exact up to that count, with a standard error of 0.8% beyond it.
 _LOG_SKETCH_SIZE = 14
 
+# An average bucket holds an eighth of a heavy route's tonnes, so few look heavy by chance.
+_BUCKETS_PER_HEAVY_ROUTE = 8
+
 
 def size_quantiles(
     flows: DataFrame, percents: Sequence[int] = (1, 10, 50, 90, 99), rank_error: float = 1e-4
@@ -50,7 +53,8 @@ def heavy_routes(flows: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     route = [SOURCE, CONSUMER, NAME]
     traded = flows.where(is_foreign() & F.isnotnull(EDITION) & (F.col(TONNES) > 0))
-    traded = traded.withColumn("bucket", F.pmod(F.hash(*route), F.lit(round(8 / min_share))))
+    n_buckets = int(_BUCKETS_PER_HEAVY_ROUTE / min_share)
+    traded = traded.withColumn("bucket", F.pmod(F.hash(*route), F.lit(n_buckets)))
     heavy_buckets = measured(
         traded.groupBy(EDITION, "bucket")
         .agg(F.sum(TONNES).alias("bound"))

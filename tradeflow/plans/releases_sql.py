@@ -97,7 +97,7 @@ PROFILE_FLOWS = profile("flows")
 
 VALIDATE_FLOWS = f"""
 WITH codes AS (SELECT iso3c FROM countries UNION SELECT 'unknown'),
-judged AS (
+checked AS (
     SELECT consumption_live_t,
         year IS NULL OR hs_version IS NULL OR end_use IS NULL OR source_country_iso3c IS NULL
             OR consumer_iso3c IS NULL OR sciname IS NULL AS missing_label,
@@ -113,7 +113,7 @@ judged AS (
         row_number() OVER (PARTITION BY {FLOW_COLUMNS}) > 1 AS repeat
     FROM flows),
 verdicts AS (
-    UNPIVOT judged ON COLUMNS(* EXCLUDE consumption_live_t) INTO NAME rule_name VALUE broken),
+    UNPIVOT checked ON COLUMNS(* EXCLUDE consumption_live_t) INTO NAME rule_name VALUE broken),
 rules AS (
     SELECT unnest(['missing_label', 'year_range', 'channel', 'exporter', 'country', 'taxon',
         'tonnes', 'repeat']) AS rule_name)

@@ -26,8 +26,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def measured(table: DataFrame) -> DataFrame:
     """The same table, written to scratch space first unless its estimate is already small.
 
-    Estimates ignore what filters and groupings remove. This lets a summary of a huge table be
-    judged by its true size.
+    Estimates ignore what filters and groupings remove. Once written, the summary of a huge table
+    shows its true size.
     """
     return table if is_small(table) else materialize(table, "lookup")
 
