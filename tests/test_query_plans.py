@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, session_settings
+from tests.support import assert_same_rows, plan_of, session_settings
 from tradeflow.columns import CHANNEL, EDITION, END_USE, NAME, SOURCE, TONNES, YEAR
 from tradeflow.operators.joins import drop_keys, fan_out
 from tradeflow.plans import split, trade
@@ -80,12 +80,13 @@ def test_a_fan_out_spreads_a_hot_key_over_the_tasks(spark, request, broadcast):
     assert max(per_task) < 0.6 * 40_000
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_dropping_keys_spreads_the_copies_of_a_hot_row(spark):
-    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
-    rows = spark.range(0, 6000, numPartitions=16).selectExpr(key)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        kept = drop_keys(rows, frame(spark, "key bigint", [(-1,), (-1,), (2,)]), ["key"])
-        placed = kept.select("key", F.spark_partition_id()).collect()
-    assert_same_rows(kept, [(None,)] * 2000 + [(n,) for n in range(5, 6000, 3)])
-    assert len({task for key, task in placed if key is None}) >= 4
+@pytest.mark.parametrize("n_copies", [0, 3000])
+def test_dropping_many_keys_leaves_the_copies_of_hot_rows_unshuffled(spark, monkeypatch, n_copies):
+    monkeypatch.setattr("tradeflow.runtime.sizing.BROADCAST_LIMIT", 5000)
+    copies = spark.range(2 * n_copies).selectExpr("nullif(id % 2, 0) AS id")
+    rows = materialize(spark.range(1000).union(copies), "rows")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_keys(rows, spark.range(1, 9000, 2), ["id"])
+        joins = re.findall(r"SortMergeJoin|BroadcastHashJoin", plan_of(kept))
+    assert joins == ["SortMergeJoin"] + ["BroadcastHashJoin"] * bool(n_copies)
+    assert_same_rows(kept, [(None,)] * n_copies + [(n,) for n in range(0, 1000, 2)])

@@ -39,9 +39,8 @@ def series_by_category(
     expressions over ``by``, to differ between charts.
     """
     cells = rows.groupBy(*by, YEAR, label).agg(total(value).alias(value))
-    years = F.when(F.lit(stacked), _values_in_chart(YEAR, by))
-    cells = _merge_minor(cells.withColumn("_axis", years), label, value, by, cutoff)
-    return _sum_and_fill(cells, [*by, label], [YEAR], value).select(*by, YEAR, label, value)
+    series = _merge_minor(cells, label, value, by, cutoff)
+    return _fill_zeros(series, YEAR, value, by, where=F.lit(stacked))
 
 
 def series_faceted(
@@ -58,19 +57,10 @@ def series_faceted(
     Minor labels are chosen across the kept facets, and all facets show the same years and labels.
     """
     cells = top_n_breakdown(rows, facet, value, n_facets, [YEAR, label], by)
-    cells = cells.withColumns(
-        {"_facets": _values_in_chart(facet, by), "_years": _values_in_chart(YEAR, by)}
-    )
-
-    def panel(kept: Column) -> Column:
-        return F.transform(
-            "_years", lambda year: F.struct(kept[facet].alias(facet), year[YEAR].alias(YEAR))
-        )
-
-    cells = cells.withColumn("_axis", F.flatten(F.transform("_facets", panel)))
-    cells = _merge_minor(cells, label, value, by, cutoff)
-    filled = _sum_and_fill(cells, [*by, label], [facet, YEAR], value)
-    return filled.select(*by, facet, YEAR, label, value)
+    panels = _merge_minor(cells.select(*by, facet, YEAR, label, value), label, value, by, cutoff)
+    for axis in (YEAR, facet):
+        panels = _fill_zeros(panels, axis, value, by, where=F.lit(True))
+    return panels
 
 
 def top_n_breakdown(
@@ -138,31 +128,35 @@ def path_links(
     )
 
 
-def _values_in_chart(column: str, by: Sequence[str]) -> Column:
-    """The sorted values that a column takes in the row's chart, as structs so that null is kept."""
-    return F.sort_array(F.collect_set(F.struct(column)).over(Window.partitionBy(*by)))
-
-
 def _merge_minor(
     cells: DataFrame, label: str, value: str, by: Sequence[str], cutoff: float | Column
 ) -> DataFrame:
-    cells = cells.withColumn("_least", F.sum(value).over(Window.partitionBy(*by)) * cutoff)
+    """Rename the labels below their chart's cutoff, and add up the cells that then coincide."""
+    least = F.sum(value).over(Window.partitionBy(*by)) * cutoff
     minor = F.sum(value).over(Window.partitionBy(*by, label)) < F.col("_least")
-    merged = F.when(minor & F.isnotnull(label), OTHER).otherwise(F.col(label))
-    return cells.withColumn(label, merged)
+    return (
+        cells.withColumn("_least", least)
+        .withColumn(label, F.when(minor & F.isnotnull(label), OTHER).otherwise(F.col(label)))
+        .groupBy(*(column for column in cells.columns if column != value))
+        .agg(F.sum(value).alias(value))
+    )
 
 
-def _sum_and_fill(
-    cells: DataFrame, line: Sequence[str], point: Sequence[str], value: str
+def _fill_zeros(
+    cells: DataFrame, axis: str, value: str, by: Sequence[str], where: Column
 ) -> DataFrame:
-    """Sum per line and point. A line with an ``_axis`` gets a 0 at each point that it lacks."""
-
-    def zero_at(place: Column) -> Column:
-        return F.struct(*(place[c].alias(c) for c in point), F.lit(0.0).alias(value))
+    """In the charts that meet ``where``, give every line a 0 at each point of ``axis`` it lacks.
 
-    sums = cells.groupBy(*line, *point, "_axis").agg(F.sum(value).alias(value))
-    gaps = F.array_except("_axis", F.collect_list(F.struct(*point)))
-    zeros = F.coalesce(F.transform(gaps, zero_at), F.array())
-    points = F.concat(F.collect_list(F.struct(*point, value)), zeros)
-    lines = sums.groupBy(*line, "_axis").agg(points.alias("_points"))
-    return lines.select(*line, F.inline("_points"))
+    A line is a combination of all the other labels. Points are wrapped in structs to keep nulls.
+    """
+    line = [column for column in cells.columns if column not in (axis, value)]
+    zero = F.struct(axis, F.lit(0.0).alias(value))
+    zeros = F.collect_set(F.when(where, zero)).over(Window.partitionBy(*by))
+    gaps = F.array_except(F.first("_zeros"), F.collect_list(zero))
+    return (
+        cells.withColumn("_zeros", zeros)
+        .groupBy(*line)
+        .agg(F.concat(F.collect_list(F.struct(axis, value)), gaps).alias("_points"))
+        .select(*line, F.inline("_points"))
+        .select(*cells.columns)
+    )

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.expressions import content_hash
-from tradeflow.runtime.sizing import broadcast_if_small, is_small, spread
+from tradeflow.runtime.sizing import broadcast_if_small, is_small, measured, spread
 
 # Into how many parts each key is cut when a fan-out has to shuffle.
 FAN_OUT_SALTS = 32
 
-# A key is hot if it holds this share of the rows, so there are at most a hundred hot keys.
-HOT_KEY_SHARE = 0.01
+# A key is hot if it holds a hundredth of the rows, so there are at most this many.
+MAX_HOT_KEYS = 100
 
 
 def join_lookup(
@@ -39,23 +39,25 @@ def join_lookup(
 def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``unwanted``, for raw rows that cannot be summed beforehand.
 
-    If the join has to shuffle, one more pass over the keys finds those that are hot. Their rows may
-    be exact copies, so they are salted by the partition that they come from. Filters do not move
-    past that salt and should be applied first.
+    If the join has to shuffle, a sketch of the keys first finds those that are hot. Their rows may
+    be exact copies, which no salt derived from a row could spread. So they stay where they are and
+    are checked against the few unwanted keys that could match them.
     """
     unwanted = unwanted.select(*keys)
     if is_small(unwanted):
         return join_lookup(rows, unwanted, keys, "left_anti")
 
     # As the first join key, the hash also decides nearly every comparison of the join's sort.
-    hashed = rows.withColumn("_hash", content_hash(keys))
-    unwanted = unwanted.distinct().withColumn("_hash", content_hash(keys))
-    is_hot = F.col("_hash").isin(hashed.freqItems(["_hash"], HOT_KEY_SHARE).first()[0])
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, n_salts).otherwise(1)
-    salted = hashed.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = unwanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, copies, ["_hash", "_salt", *keys], "left_anti").select(*rows.columns)
+    on = ["_hash", *keys]
+    rows, unwanted = (side.withColumn("_hash", content_hash(keys)) for side in (rows, unwanted))
+    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k(_hash, {MAX_HOT_KEYS})").first()
+    hot = [key for key, count in frequent if count * MAX_HOT_KEYS >= n_rows]
+    is_hot = F.col("_hash").isin(hot)
+    kept = join_lookup(rows.where(~is_hot), unwanted, on, "left_anti")
+    if hot:
+        hot_unwanted = measured(unwanted.where(is_hot).distinct())
+        kept = kept.union(join_lookup(rows.where(is_hot), hot_unwanted, on, "left_anti"))
+    return kept.drop("_hash")
 
 
 def fan_out(
