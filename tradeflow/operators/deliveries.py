@@ -1,13 +1,12 @@
 """Turning the raw lines of delivered CSV files into typed flows, or into reasons for refusal.
 
 Spark's own CSV parser mends unclosed quotes and accepts numbers such as ``1d`` or ``NaN``. A
-delivery must not be mended silently, so the fields are cut and checked by regular expressions.
+delivery must not be mended silently, so its lines are checked and cut by regular expressions.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,45 +19,51 @@ from tradeflow.schemas import FLOWS
 ACCEPTED, REJECTED, SKIPPED = OUTCOMES = ("accepted", "rejected", "skipped")
 
 # Possessive quantifiers keep the matching linear and shallow on lines of any length.
-_FIELD = r"""(?x) \G ("?) (
-      (?<=") (?: [^"]++ | "" )*+            # the inside of a quoted field
-    | (?<!") (?: [^,"]++ | "[^"]*+" )*+     # a bare field, in which any quotes are closed
-) \1 ,"""
-_CLOSED_QUOTES = r'\A(?:[^"]++|"[^"]*+")*+\z'
+_ANY_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_YEAR_FIELD, _QUANTITY_FIELD = (
+    f'(?:{number}|"{number}"|NA|"NA"|"")?' for number in ("[0-9]{1,4}", _DECIMAL)
+)
 _EMPTY_OR_HEADER = rf'\A(?:\z|(?:{YEAR}|"{YEAR}")(?:,|\z))'
-_YEAR = r"\A[0-9]{1,4}\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# The next field and its comma. Group 2 is the inside of a quoted field, or else the whole field.
+_NEXT_FIELD = rf'\G("?)((?<=")(?:[^"]++|"")*+|(?<!"){_ANY_FIELD})\1,'
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line of a table or stream its ``outcome``, and its ``reason`` or its fields.
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add to each line of a table or stream its ``outcome`` and, if rejected, the ``reason``.
 
     Empty lines and headers are skipped. A line is rejected for its ``field_count``, which includes
-    unclosed quotes, for its ``year`` or for a ``quantity``. Empty and ``NA`` fields are null.
+    unclosed quotes, for its ``year`` or for a ``quantity``, whichever comes first.
     """
-    text = F.col("line_text")
-    cut = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 2)
-    values = (_value(F.get("_fields", place)).alias(name) for place, name in enumerate(FLOWS.names))
-    fields = lines.withColumn("_fields", evaluated_once(cut))
-    fields = fields.select("*", F.inline(F.array(F.struct(*values))))
-
-    skipped = text.rlike(_EMPTY_OR_HEADER)
-    reason = (
-        F.when(skipped, None)
-        .when(~text.rlike(_CLOSED_QUOTES) | (F.size("_fields") != len(FLOWS)), "field_count")
-        .when(~F.col(YEAR).rlike(_YEAR), "year")
-        .when(reduce(operator.or_, (~F.col(q).rlike(_DECIMAL) for q in QUANTITIES)), "quantity")
+    year = {YEAR: _YEAR_FIELD}
+    verdict = (
+        F.when(_has_fields(year | dict.fromkeys(QUANTITIES, _QUANTITY_FIELD)), ACCEPTED)
+        .when(F.col("line_text").rlike(_EMPTY_OR_HEADER), SKIPPED)
+        .when(~_has_fields({}), "field_count")
+        .when(~_has_fields(year), "year")
+        .otherwise("quantity")
     )
-    outcome = F.when(F.isnotnull("reason"), REJECTED).when(skipped, SKIPPED).otherwise(ACCEPTED)
-    accepted = F.col("outcome") == ACCEPTED
-    return (
-        fields.withColumn("reason", reason)
-        .withColumn("outcome", outcome)
-        .withColumns({f.name: F.when(accepted, F.col(f.name).try_cast(f.dataType)) for f in FLOWS})
-        .drop("_fields")
+    rejected = ~F.col("outcome").isin(ACCEPTED, SKIPPED)
+    return lines.withColumn("outcome", evaluated_once(verdict)).withColumns(
+        {
+            "outcome": F.when(rejected, REJECTED).otherwise(F.col("outcome")),
+            "reason": F.when(rejected, F.col("outcome")),
+        }
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Classify lines and add the typed fields of accepted ones; empty and ``NA`` read as null."""
+    cut = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD), 2)
+    fields = evaluated_once(F.when(F.col("outcome") == ACCEPTED, cut))
+    values = {
+        field.name: _value(F.get("_fields", place)).cast(field.dataType)
+        for place, field in enumerate(FLOWS)
+    }
+    return classify_lines(lines).withColumn("_fields", fields).withColumns(values).drop("_fields")
+
+
 def to_store(parsed: DataFrame) -> DataFrame:
     """Parsed lines as they are kept: an accepted line no longer needs its raw text."""
     return parsed.withColumn("line_text", F.when(F.col("outcome") != ACCEPTED, F.col("line_text")))
@@ -81,5 +86,11 @@ def receipts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(*counts, total(TONNES).alias("tonnes"))
 
 
+def _has_fields(patterns: Mapping[str, str]) -> Column:
+    """The line has exactly the fields of a flow, and those in ``patterns`` match theirs."""
+    fields = ",".join(patterns.get(name, _ANY_FIELD) for name in FLOWS.names)
+    return F.col("line_text").rlike(rf"\A{fields}\z")
+
+
 def _value(field: Column) -> Column:
     return F.when(~field.isin("", "NA"), F.replace(field, F.lit('""'), F.lit('"')))

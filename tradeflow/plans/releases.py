@@ -55,7 +55,8 @@ def load_flow_csv(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines that cannot be loaded, with the reason, for the sender to mend."""
-    return deliveries.rejected_lines(deliveries.parse_lines(Study(spark, folder)["flow_csv_lines"]))
+    lines = Study(spark, folder)["flow_csv_lines"]
+    return deliveries.rejected_lines(deliveries.classify_lines(lines))
 
 
 def taxa_csv_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
