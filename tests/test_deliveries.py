@@ -1,7 +1,10 @@
+import random
+
 import pytest
 
 from tests.support import assert_same_rows, frame, session_settings
 from tradeflow import schemas
+from tradeflow.columns import NAME, TONNES
 from tradeflow.jobs.loading import load_deliveries
 from tradeflow.operators import deliveries
 from tradeflow.sources.lines import read_numbered_lines
@@ -26,6 +29,7 @@ VERDICTS = {
     line() + ',"': "field_count",
     line() + ",": "field_count",
     line(name='5" fin'): "field_count",
+    line(name='"ray" fin'): "field_count",
     line(year="yearly"): "year",
     line(year="12345", tonnes="x"): "year",
     line(year="+201"): "year",
@@ -52,7 +56,7 @@ def test_text_is_kept_exactly(spark):
         ' A b ': ' A b ',
         '"a, ""séché"""': 'a, "séché"',
         '""""': '"',
-        'a"b,c"d': 'a"b,c"d',
+        'a"b"c': 'a"b"c',
         "\\": "\\",
     }
     accepted = deliveries.accepted_rows(parse(spark, [line(name=name) for name in names]))
@@ -65,6 +69,16 @@ def test_text_is_kept_exactly(spark):
     )
 
 
+def test_random_quoted_text_comes_back_as_it_was_sent(spark):
+    draw = random.Random(4)
+    lengths = [*range(1, 7)] * 100 + [*range(60, 300), 1_100_000]
+    names = ["".join(draw.choices(' ,"\\\t#\'aé魚🦈', k=length)) for length in lengths]
+    parsed = parse(spark, [line(name='"' + name.replace('"', '""') + '"') for name in names])
+    assert_same_rows(
+        parsed.select("line_id", NAME, TONNES), [(*sent, 1.5) for sent in enumerate(names)]
+    )
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_the_quarantine_gives_the_place_of_a_line_in_a_file_read_in_blocks(
     spark, tmp_path, workspace, ending

@@ -1,7 +1,7 @@
 """Turning the raw lines of delivered CSV files into typed flows, or into reasons for refusal.
 
 Spark's own CSV parser mends unclosed quotes and accepts numbers such as ``1d`` or ``NaN``. A
-delivery must not be mended silently, so its lines are checked and cut by regular expressions.
+delivery must not be mended silently, so only lines that match a strict pattern are parsed.
 """
 
 from __future__ import annotations
@@ -19,16 +19,15 @@ from tradeflow.schemas import FLOWS
 ACCEPTED, REJECTED, SKIPPED = OUTCOMES = ("accepted", "rejected", "skipped")
 
 # Possessive quantifiers keep the matching linear and shallow on lines of any length.
-_ANY_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_BARE_FIELD = '(?!")(?:[^,"]++|"[^,"]*+")*+'
+_ANY_FIELD = f"(?:{_QUOTED_FIELD}|{_BARE_FIELD})"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _YEAR_FIELD, _QUANTITY_FIELD = (
     f'(?:{number}|"{number}"|NA|"NA"|"")?' for number in ("[0-9]{1,4}", _DECIMAL)
 )
 _EMPTY_OR_HEADER = rf'\A(?:\z|(?:{YEAR}|"{YEAR}")(?:,|\z))'
 
-# The next field and its comma. Group 2 is the inside of a quoted field, or else the whole field.
-_NEXT_FIELD = rf'\G("?)((?<=")(?:[^"]++|"")*+|(?<!"){_ANY_FIELD})\1,'
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each line of a table or stream its ``outcome`` and, if rejected, the ``reason``.
@@ -55,13 +54,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify lines and add the typed fields of accepted ones; empty and ``NA`` read as null."""
-    cut = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD), 2)
-    fields = evaluated_once(F.when(F.col("outcome") == ACCEPTED, cut))
-    values = {
-        field.name: _value(F.get("_fields", place)).cast(field.dataType)
-        for place, field in enumerate(FLOWS)
-    }
-    return classify_lines(lines).withColumn("_fields", fields).withColumns(values).drop("_fields")
+    well_formed = F.when(F.col("outcome") == ACCEPTED, F.col("line_text"))
+    dialect = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+    record = F.from_csv(well_formed, FLOWS.simpleString(), dialect)
+    return classify_lines(lines).select("*", F.inline(F.array(record)))
 
 
 def to_store(parsed: DataFrame) -> DataFrame:
@@ -90,7 +86,3 @@ def _has_fields(patterns: Mapping[str, str]) -> Column:
     """The line has exactly the fields of a flow, and those in ``patterns`` match theirs."""
     fields = ",".join(patterns.get(name, _ANY_FIELD) for name in FLOWS.names)
     return F.col("line_text").rlike(rf"\A{fields}\z")
-
-
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", "NA"), F.replace(field, F.lit('""'), F.lit('"')))

@@ -155,7 +155,8 @@ unquoted AS (
     FROM cut)
 SELECT line_id, file_name, line_no, line_text, f, CASE
     WHEN line_text = '' OR f[1] = 'year' THEN 'skipped'
-    WHEN len(string_split(line_text, '"')) % 2 = 0 OR len(f) <> 11 THEN 'field_count'
+    WHEN len(f) <> 11 OR NOT list_bool_and(list_transform(raw, lambda field:
+        regexp_full_match(field, '"([^"]|"")*"|([^"]([^"]|"[^,"]*")*)?'))) THEN 'field_count'
     WHEN NOT regexp_full_match(f[1], '\d{1,4}') THEN 'year'
     WHEN NOT regexp_full_match(f[10], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         OR NOT regexp_full_match(f[11], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'quantity'
