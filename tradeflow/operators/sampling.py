@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.expressions import content_hash
@@ -27,20 +27,37 @@ def weighted_sample(
     Equal rows would share their random number. They are therefore counted, and one binomial draw
     decides how many of them are taken; no task ever has to walk through all the copies.
     """
-    rows = rows.where(F.col(weight) > 0)
-    totals = measured(rows.groupBy(*strata).agg(F.sum(weight).alias("_total")))
     uniform = F.shiftrightunsigned(content_hash(rows.columns, seed), 11) / 2.0**53
-    distinct = join_lookup(rows.groupBy(*rows.columns).count(), totals, strata).withColumns(
-        {PROBABILITY: F.least(F.col(weight) * size / F.col("_total"), F.lit(1.0)), "_u": uniform}
+    tickets = rows.where(F.col(weight) > 0).withColumn("_u", uniform)
+    distinct = (
+        _possible_winners(tickets, weight, strata, size)
+        .groupBy(*tickets.columns, "_total")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn(PROBABILITY, F.least(F.col(weight) * size / F.col("_total"), F.lit(1.0)))
     )
-    n, p, u = F.col("count"), F.col(PROBABILITY), F.col("_u")
-    # At least one of n copies is drawn with a chance of at most n * p, which settles most rows.
-    taken = F.array_repeat(F.lit(True), _binomial(n, p, u, max_mean=size))
-    return (
-        distinct.where(u < n * p)
-        .select(*rows.columns, PROBABILITY, F.explode(taken).alias("_copy"))
-        .drop("_copy")
+    n_taken = _binomial(F.col("_copies"), F.col(PROBABILITY), F.col("_u"), max_mean=size)
+    taken = distinct.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), n_taken)))
+    return taken.select(*rows.columns, PROBABILITY)
+
+
+def _possible_winners(
+    tickets: DataFrame, weight: str, strata: Sequence[str], size: int
+) -> DataFrame:
+    """The few rows that their random number ``_u`` does not rule out, with their stratum's total.
+
+    A row and its copies can only be drawn if ``_u`` is below ``size`` times their joint share of
+    the weight. They lie in one narrow band of ``_u``, whose share bounds theirs. So the rows are
+    sifted by sums per band, and only those that pass are ever shuffled.
+    """
+    tickets = tickets.withColumn("_band", F.floor(F.log("_u") * 2 * size))
+    open_bands = (
+        tickets.groupBy(*strata, "_band")
+        .agg(F.sum(weight).alias("_bound"), F.min("_u").alias("_least"))
+        .withColumn("_total", F.sum("_bound").over(Window.partitionBy(*strata)))
+        .where(F.col("_least") <= F.col("_bound") * size / F.col("_total"))
+        .select(*strata, "_band", "_total")
     )
+    return join_lookup(tickets, measured(open_bands), [*strata, "_band"])
 
 
 def _binomial(n: Column, p: Column, uniform: Column, max_mean: int) -> Column:
