@@ -27,8 +27,9 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
     A winning delete stays as a row, so that an older revision cannot bring the flow back.
     """
+    # The maximum of a struct is found by sorting, which a leading hash of the labels speeds up.
     return (
-        revisions.groupBy(*LABELS)
+        revisions.groupBy(F.xxhash64(*LABELS), *LABELS)
         .agg(F.max(F.struct(*_VERDICT)).alias("winner"))
         .select(*LABELS, "winner.*")
         .select(*LABELS, "revision_id", "revised_at", "change_type", *QUANTITIES)
