@@ -9,6 +9,7 @@ from tradeflow.jobs import corrections
 from tradeflow.plans.releases_sql import MERGE_FLOW_REVISIONS
 from tradeflow.plans.split import refresh_resolved_flows
 from tradeflow.sources.release import Release
+from tradeflow.study import SplitSettings
 
 MADE = datetime.datetime(2025, 11, 1, tzinfo=datetime.timezone.utc)
 
@@ -20,7 +21,7 @@ def test_batches_may_come_in_any_order_and_twice(spark, odd_release, workspace,
     release = Release(spark, odd_release)
     for day in (4, 1, 3, 2, 1):
         batch = release["flow_revisions"].where(F.dayofmonth("revised_at") == day)
-        merged = corrections.merge_revisions(release["flows"], batch, workspace)
+        merged = corrections.merge_revisions(release, batch, workspace)
     assert_matches_sql(merged, MERGE_FLOW_REVISIONS, odd_release)
 
 
@@ -41,3 +42,16 @@ def test_a_refresh_rewrites_only_touched_sources_and_can_empty_one(spark, tmp_pa
         assert_same_rows(refreshed.select(SOURCE, TONNES), [("AAA", 10), ("BBB", 2)])
     rewritten = spark.read.parquet(workspace.path("current_resolved/v00000[23]"))
     assert_same_rows(rewritten.select(SOURCE).distinct(), [("BBB",), (None,)])
+
+    release, other = Release(spark, folder), SplitSettings(min_flow_t=5)
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        corrections.refresh_resolved(release, release["flow_revisions"], workspace, other)
+
+
+def test_corrections_are_not_merged_into_another_release(
+    spark, odd_release, empty_release, workspace
+):
+    revisions = Release(spark, odd_release)["flow_revisions"]
+    corrections.merge_revisions(Release(spark, empty_release), revisions, workspace)
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        corrections.merge_revisions(Release(spark, odd_release), revisions, workspace)

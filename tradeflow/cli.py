@@ -105,7 +105,7 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a batch of corrections into the stored flow table."""
     release, out = _open(spark, args)
-    return corrections.merge_revisions(release["flows"], release["flow_revisions"], out)
+    return corrections.merge_revisions(release, release["flow_revisions"], out)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

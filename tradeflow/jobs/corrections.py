@@ -19,26 +19,26 @@ from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.sizing import measured
-from tradeflow.sources.published import Workspace
+from tradeflow.sources.published import Table, Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings
 
 
-def merge_revisions(flows: DataFrame, revisions: DataFrame, out: Workspace) -> DataFrame:
+def merge_revisions(release: Release, revisions: DataFrame, out: Workspace) -> DataFrame:
     """Merge a batch of revisions into the table ``merged_flows``; return its flows as read back.
 
-    The first call stores ``flows`` along with the batch. Later calls write only the flows that
+    The first call stores the release along with the batch. Later calls write only the flows that
     their batch names. The table remembers which revision each row came from, deletes included, so
     batches may come in any order and more than once.
     """
-    table = out.table("merged_flows")
-    if table.current() is None:
-        table.write(overlay_revisions(flows, revisions))
+    table, stamp = out.table("merged_flows"), release.stamp(["flows"])
+    if _is_new(table, stamp):
+        table.write(overlay_revisions(release["flows"], revisions), stamp=stamp)
     else:
         batch = measured(latest_revisions(revisions))
         merged = table.read().where(F.isnotnull("revision_id")).select(*batch.columns)
         rivals = join_lookup(merged, batch, LABELS, "left_semi")
-        table.upsert(latest_revisions(batch.union(rivals)), LABELS)
+        table.upsert(latest_revisions(batch.union(rivals)), LABELS, stamp=stamp)
     return standing_flows(table.read())
 
 
@@ -64,8 +64,10 @@ def refresh_resolved(
         return study_extract(rows, taxa).where(in_period(settings.period))
 
     table, released, relevant = out.table("current_resolved"), in_scope(flows), in_scope(revisions)
-    if table.current() is None:
-        table.write(SpeciesSplit.run(released, landings, checklist, settings).resolved())
+    stamp = release.stamp(["flows", "taxa", "taxonomy", "landings"], settings)
+    if _is_new(table, stamp):
+        uncorrected = SpeciesSplit.run(released, landings, checklist, settings)
+        table.write(uncorrected.resolved(), stamp=stamp)
     if merged_flows is None:
         corrected = apply_revisions(released, relevant)
     else:
@@ -77,5 +79,13 @@ def refresh_resolved(
         checklist,
         settings,
     )
-    table.upsert(redone.resolved(), [SOURCE], cleared=touched)
+    table.upsert(redone.resolved(), [SOURCE], cleared=touched, stamp=stamp)
     return table.read()
+
+
+def _is_new(table: Table, stamp: str) -> bool:
+    """Whether the table has yet to be written. Patching one of other origin would mix the two."""
+    stored = table.current()
+    if stored is not None and stored.stamp != stamp:
+        raise ValueError(f"{table.folder} comes from other inputs or settings; use a new workspace")
+    return stored is None

@@ -21,7 +21,7 @@ def publish_together(
     """Publish several tables and return them as read back.
 
     Each ends in a few small stages that would leave the cluster idle if run one after another. A
-    table given as a function is also defined in its own thread, along with any jobs that takes.
+    table may be given as a function, so that it is also built in its own thread.
     """
 
     def publish(name: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
@@ -16,7 +15,6 @@ from tradeflow.columns import TONNES
 from tradeflow.functions.aggregates import total
 from tradeflow.jobs import stages
 from tradeflow.operators.shares import CATCH
-from tradeflow.runtime import files
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings
@@ -60,7 +58,8 @@ def run_stages(
     for stage in chosen.values():
         release.check(*stage.from_release)
     for number, stage in chosen.items():
-        stamp = _stamp(stage, release, workspace)
+        handed_over = [workspace.table(name).location() for name in stage.from_workspace]
+        stamp = release.stamp(stage.from_release, handed_over, stage.settings)
         tables = [*(output.table for output in stage.outputs.values()), *stage.side_tables]
         commits = (workspace.table(name).current() for name in tables)
         if all(commit and commit.stamp == stamp for commit in commits):
@@ -112,12 +111,6 @@ def _stages(
     }
 
 
-def _stamp(stage: _Stage, release: Release, workspace: Workspace) -> str:
-    inputs = [files.signature(release.spark, release.location(name)) for name in stage.from_release]
-    inputs += [workspace.table(name).location() for name in stage.from_workspace]
-    return hashlib.sha256(repr((inputs, stage.settings)).encode()).hexdigest()
-
-
 def _measure(workspace: Workspace, stage: int, name: str, output: _Output) -> DataFrame:
     tonnes = total(F.expr(output.tonnes)) if output.tonnes else F.lit(None).cast("double")
     return (

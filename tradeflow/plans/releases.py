@@ -112,7 +112,7 @@ def weighted_flow_sample(spark: SparkSession, folder: str) -> DataFrame:
 def merge_flow_revisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Bring the stored flow table up to date with the corrections issued since its release."""
     study, workspace = Study(spark, folder), open_workspace(spark, out)
-    return corrections.merge_revisions(study["flows"], study["flow_revisions"], workspace)
+    return corrections.merge_revisions(study, study["flow_revisions"], workspace)
 
 
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,11 @@ class Release:
                 return path
         raise FileNotFoundError(f"table {name} is not at {' or '.join(candidates)}")
 
+    def stamp(self, names: Sequence[str], *settings: object) -> str:
+        """A digest that changes when the files of one of the named tables do, or a setting."""
+        signatures = [files.signature(self.spark, self.location(name)) for name in names]
+        return hashlib.sha256(repr((signatures, settings)).encode()).hexdigest()
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A Parquet table as a stream of its files, which need not have arrived yet."""
         path, stored = self.location(name), INPUT_TABLES[name]
