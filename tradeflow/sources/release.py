@@ -30,8 +30,8 @@ class Release:
         if unknown := locations.keys() - INPUT_TABLES.keys():
             raise ValueError(f"not input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self._folder = folder
-        self._locations = locations
+        self._folder = None if folder is None else str(folder).rstrip("/")
+        self._locations = {name: str(path).rstrip("/") for name, path in locations.items()}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -58,9 +58,9 @@ class Release:
     def location(self, name: str) -> str:
         """Where a table is stored."""
         if name in self._locations:
-            candidates = [self._locations[name].rstrip("/")]
+            candidates = [self._locations[name]]
         elif self._folder is not None:
-            stem = f"{self._folder.rstrip('/')}/{name}"
+            stem = f"{self._folder}/{name}"
             candidates = [stem + suffix for suffix in (".parquet", *_CSV_SUFFIXES)]
         else:
             raise FileNotFoundError(f"no location was given for table {name}")
