@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.operators.groups import by_group_size, map_groups
-from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.joins import join_lookup, totals_side_by_side
 from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import measured
 
 MAX_TASK_EDGES = 1_000_000
 
@@ -32,21 +34,20 @@ def pagerank(
 ) -> DataFrame:
     """The ``score`` of every ``node``, following edges in proportion to their positive ``weight``.
 
-    Jumps, and the scores of nodes without outgoing edges, spread evenly over the graph. The scores
-    are then proportional to the visits of walkers that start once from every node and stop at each
-    step with chance ``1 - damping``, or at a dead end. Both methods add up those visits.
+    Jumps, and the scores of nodes without outgoing edges, spread evenly over the graph. Iteration
+    ends once the errors of each graph's scores are sure to add up to less than ``tolerance``.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    n_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
+    walk = _Walk(damping, tolerance)
     schema = f"node {edges.schema['src'].dataType.simpleString()}, score double"
-    solve = partial(_pagerank_in_task, damping=damping, n_steps=n_steps)
+    solve = partial(_pagerank_in_task, walk=walk)
     return by_group_size(
         materialize(edges, "edges"),
         by,
         max_task_edges,
         small=lambda graphs: map_groups(graphs, by, solve, schema),
-        large=lambda graphs: _pagerank_by_joins(graphs, by, damping, n_steps),
+        large=lambda graphs: _pagerank_by_joins(graphs, by, walk),
     )
 
 
@@ -65,39 +66,67 @@ def connected_components(
     )
 
 
+@dataclass(frozen=True)
+class _Walk:
+    """When to stop iterating, given that every step shrinks the error by the factor ``damping``."""
+
+    damping: float
+    tolerance: float
+
+    @property
+    def max_steps(self) -> int:
+        return math.ceil(math.log(self.tolerance / 2, self.damping))
+
+    @property
+    def settled_change(self) -> float:
+        return self.tolerance * (1 - self.damping) / self.damping
+
+
 def _number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]), sort=True)
     return nodes, ends[: len(edges)], ends[len(edges) :]
 
 
-def _pagerank_in_task(edges: pd.DataFrame, damping: float, n_steps: int) -> pd.DataFrame:
+def _pagerank_in_task(edges: pd.DataFrame, walk: _Walk) -> pd.DataFrame:
     nodes, src, dst = _number_nodes(edges)
     weight = edges["weight"].to_numpy(float)
-    chance = damping * weight / np.bincount(src, weight)[src]
-    visits = walkers = np.ones(len(nodes))
-    for _ in range(n_steps):
-        walkers = np.bincount(dst, walkers[src] * chance, len(nodes))
-        visits = visits + walkers
-    return pd.DataFrame({"node": nodes, "score": visits / visits.sum()})
+    chance = walk.damping * weight / np.bincount(src, weight)[src]
+    score = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(walk.max_steps):
+        arrived = np.bincount(dst, score[src] * chance, len(nodes))
+        previous, score = score, arrived + (1 - arrived.sum()) / len(nodes)
+        if np.abs(score - previous).sum() <= walk.settled_change:
+            break
+    return pd.DataFrame({"node": nodes, "score": score})
 
 
-def _pagerank_by_joins(
-    edges: DataFrame, by: Sequence[str], damping: float, n_steps: int
-) -> DataFrame:
+def _pagerank_by_joins(edges: DataFrame, by: Sequence[str], walk: _Walk) -> DataFrame:
+    key = [*by, "node"]
+
+    def with_score(nodes: DataFrame) -> DataFrame:
+        """Whatever did not arrive along an edge is shared evenly."""
+        nodes = materialize(nodes.fillna({"arrived": 0.0}), "pagerank")
+        jumps = nodes.groupBy(*by).agg(((1 - F.sum("arrived")) / F.count("*")).alias("jump"))
+        return join_lookup(nodes, measured(jumps), by).selectExpr("*", "arrived + jump AS score")
+
     outgoing = edges.groupBy(*by, "src").agg(F.sum("weight").alias("outgoing"))
-    chance = (F.col("weight") / F.col("outgoing") * damping).alias("chance")
+    chance = (F.col("weight") / F.col("outgoing") * walk.damping).alias("chance")
     moves = join_lookup(edges, outgoing, [*by, "src"]).select(*by, "src", "dst", chance)
     moves = materialize(moves.withColumnRenamed("src", "node"), "moves")
-    nodes = edges.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    visits = starts = materialize(nodes.withColumn("visits", F.lit(1.0)), "visits")
-    for _ in range(n_steps):
-        arrivals = join_lookup(moves, visits, [*by, "node"])
-        arrivals = arrivals.select(*by, "dst", F.col("visits") * F.col("chance"))
-        visits = starts.union(arrivals).groupBy(*by, "node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits, "visits")
-    totals = visits.groupBy(*by).agg(F.sum("visits").alias("total"))
-    score = (F.col("visits") / F.col("total")).alias("score")
-    return join_lookup(visits, totals, by).select(*by, "node", score)
+    scores = with_score(_nodes(edges, by).withColumn("arrived", F.lit(0.0)))
+    for _ in range(walk.max_steps):
+        sent = join_lookup(moves, scores, key)
+        sent = sent.selectExpr(*by, "dst AS node", "score * chance AS arrived")
+        previous = scores.selectExpr(*key, "score AS previous")
+        scores = with_score(totals_side_by_side(previous, sent, key))
+        changes = scores.groupBy(*by).agg(F.expr("sum(abs(score - previous)) AS change"))
+        if changes.where(F.col("change") > walk.settled_change).isEmpty():
+            break
+    return scores.select(*key, "score")
+
+
+def _nodes(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    return edges.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
 def _components_in_task(edges: pd.DataFrame) -> pd.DataFrame:
@@ -137,8 +166,7 @@ def _components_by_joins(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         links = materialize(least.union(peers).toDF(*key, "peer").distinct(), "links")
         if links.exceptAll(previous).union(previous.exceptAll(links)).isEmpty():
             break
-    nodes = edges.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    members = join_lookup(nodes, links, key, "left")
+    members = join_lookup(_nodes(edges, by), links, key, "left")
     members = members.select(*key, F.coalesce("peer", "node").alias("component"))
     sizes = members.groupBy(*by, "component").agg(F.count("*").alias("size"))
     return join_lookup(members, sizes, [*by, "component"])
