@@ -2,34 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tradeflow.runtime.scratch import materialize
 
-# The largest table that is sent to every executor, in bytes of the files it is read from.
-BROADCAST_LIMIT = 16 * 1024 * 1024
+# The largest table that is sent to every executor, in bytes of its rows once they are decoded.
+BROADCAST_LIMIT = 32 * 1024 * 1024
+
+# What a row costs in a hash table beyond its values, and what every value costs at least.
+_ROW_BYTES, _SLOT_BYTES = 48, 8
 
 _BYTES_PER_HEAVY_TASK = 1024 * 1024
 
+_MAX_REMEMBERED_SIZES = 1024
+_decoded_sizes: dict[tuple, int] = {}
+
 
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the input files, is within the limit."""
-    return _estimated_bytes(table) <= BROADCAST_LIMIT
+    """Whether the decoded rows are within the limit.
+
+    Spark's estimate starts from compressed files, which may decode to a hundred times their size.
+    So it only rules tables out; one that it lets through is cheap to scan and is measured.
+    """
+    estimate = _estimated_bytes(table)
+    if estimate > BROADCAST_LIMIT:
+        return False
+    identity = (table.semanticHash(), estimate, frozenset(table.inputFiles()))
+    size = _decoded_sizes.get(identity)
+    if size is None:
+        if len(_decoded_sizes) >= _MAX_REMEMBERED_SIZES:
+            _decoded_sizes.clear()
+        size = _decoded_sizes[identity] = decoded_bytes(table)
+    return size <= BROADCAST_LIMIT
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is within the limit. No other code asks for a broadcast."""
-    return F.broadcast(table) if is_small(table) else table
+    """Mark a table for broadcast if it is within the limit, and otherwise for a shuffle join.
+
+    The second mark keeps Spark from broadcasting the table on the strength of its file sizes.
+    """
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
 def measured(table: DataFrame) -> DataFrame:
     """The same table, written to scratch space first unless its estimate is already small.
 
     Estimates ignore what filters and groupings remove. Once written, the summary of a huge table
-    shows its true size.
+    can be measured without reading that table again.
     """
-    return table if is_small(table) else materialize(table, "lookup")
+    return table if _estimated_bytes(table) <= BROADCAST_LIMIT else materialize(table, "lookup")
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
@@ -43,5 +66,27 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
+def decoded_bytes(table: DataFrame) -> int:
+    """About how much memory the rows take in a join's hash table. This scans the table."""
+    row_bytes = _value_bytes(F.struct("*"), table.schema) + _ROW_BYTES
+    return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    elif isinstance(kind, StringType | BinaryType):
+        content = slot + F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _value_bytes(F.map_entries(value), ArrayType(entry))
+    else:
+        return slot
+    return F.coalesce(content, slot)
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
