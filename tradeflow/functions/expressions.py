@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns in which, unlike in Spark's own, a null keeps its place."""
     return F.xxhash64(F.lit(seed), *(part for name in columns for part in (name, F.isnull(name))))

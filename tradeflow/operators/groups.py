@@ -5,23 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import tradeflow
 from tradeflow.operators.joins import join_lookup
+from tradeflow.runtime.shipping import ship_package
 from tradeflow.runtime.sizing import measured, spread
 
-# The helpers travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tradeflow)
-
 
 def map_groups(
     table: DataFrame, by: Sequence[str], solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Call ``solve`` on each group. The result has the columns ``by``, then those of ``schema``."""
+    ship_package(table.sparkSession)
     keys = list(by)
 
     def solve_with_key(key: tuple, group: pd.DataFrame) -> pd.DataFrame:

@@ -56,19 +56,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears either complete or not at all."""
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears either complete or not at all."""
     system, target = _open(spark, path)
     draft = target.suffix(".draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, target):
         raise OSError(f"could not create {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and in full, so that it means the same on every machine."""
+    system, target = _open(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder and any missing parents, and return its qualified path."""
+    system, target = _open(spark, folder)
+    system.mkdirs(target)
+    return qualified(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/tradeflow-{uuid4().hex}"

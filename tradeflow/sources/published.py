@@ -133,7 +133,7 @@ class Table:
             write_csv(rows, path)
         else:
             raise ValueError("a table is stored as Parquet or as unpartitioned CSV")
-        files.create_text(self.spark, f"{path}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+        files.create(self.spark, f"{path}/{_COMMIT_FILE}", json.dumps(asdict(commit)).encode())
 
     def _read_version(self, commit: Commit, declared: StructType | None = None) -> DataFrame:
         path, schema = self._path(commit.version), StructType.fromJson(json.loads(commit.schema))
