@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import string
 from array import array
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,18 +14,23 @@ from tradeflow.llm.arrays import Ragged
 from tradeflow.llm.words import WHITE_SPACE, encode_by_word
 
 # A worker remembers the first so many short words that it meets, which include all frequent ones.
-MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 600_000, 32
+MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 340_000, 32
 
-_WORDS_PER_CALL = 4096
-_PROBE = "It's 1,024.5 km,  they said...\n\nÉté à l'eau. \t x  y!? End."
+_WORDS_PER_CALL = 64
+_PROBE = f"It's 1,024.5 km,  they said...\n\nÉté à l'eau. \t x  y!? {'the'.join(string.punctuation)}"
+
+_VISIBLE = bytes(range(ord("!"), ord("~") + 1))
+
+# The first bytes of the characters from U+00C0 to U+07FF, none of which is white space.
+_VISIBLE_PAIR_STARTS = bytes(range(0xC3, 0xE0))
 
 
 class LibraryEncoder:
     """Encodes texts as a tokenizer file does without added tokens, truncation or padding.
 
-    With ``by_word``, texts are cut where white space follows a visible character and where a
-    comma or full stop follows an ASCII letter. That is exact for every tokenizer whose own word
-    splitter cuts there too, as the usual byte-level ones do; a probe text refuses others.
+    With ``by_word``, texts are cut where white space follows a visible character and where ASCII
+    punctuation follows an ASCII letter. That is exact for every tokenizer whose own word splitter
+    cuts there too, as the usual byte-level ones do; a probe text refuses others.
     """
 
     def __init__(self, definition: str, by_word: bool = True) -> None:
@@ -33,51 +39,70 @@ class LibraryEncoder:
 
     def check(self) -> None:
         """Raise ``ValueError`` if cutting a text into words changes its encoding."""
-        in_parts = self.encode(Ragged.from_bytes([_PROBE.encode()])).values.tolist()
-        if in_parts != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        probe = " ".join([_PROBE, *self._added_tokens])
+        in_parts = self.encode(Ragged.from_bytes([probe.encode()])).values
+        if [in_parts.tobytes()] != self._encode_each([probe]):
             raise ValueError("this tokenizer looks across words; pass by_word=False")
 
     def encode(self, texts: Ragged) -> Ragged:
         """The unsigned 32-bit ids of each text."""
         is_edge = np.zeros(len(texts.values) + 1, bool)
         if self._by_word:
-            is_edge[2:-1] = _safe_cuts(texts.values)
+            is_edge[2:-1] = self._safe_cuts(texts.values.tobytes())
         is_edge[texts.offsets] = True
         return encode_by_word(texts, is_edge, self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core, so the library's own threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_words(self, words: list[bytes]) -> Ragged:
-        found = list(map(self._remembered.get, words))
-        unknown = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            spelled = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            has_room = len(self._remembered) < MAX_REMEMBERED_WORDS
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[words[place]] = found[place]
-        return Ragged.from_bytes(found, np.uint32)
-
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on, whether a word certainly ends just before it."""
-    second_last, last, byte = data[:-2], data[1:-1], data[2:]
-    after_letter = _between(last | 0x20, ord("a"), ord("z"))
-    # No character from U+00C0 to U+07FF, whose first byte lies in this range, is white space.
-    after_visible = _between(last, ord("!"), ord("~")) | _between(second_last, 0xC3, 0xDF)
-    return after_visible & _any_of(byte, WHITE_SPACE) | after_letter & _any_of(byte, b",.")
+    def _safe_cuts(self, data: bytes) -> np.ndarray:
+        """For each byte from the third on, whether a word certainly ends just before it."""
 
+        def among(members: bytes) -> np.ndarray:
+            return np.frombuffer(data.translate(bytes(n in members for n in range(256))), bool)
 
-def _between(data: np.ndarray, least: int, most: int) -> np.ndarray:
-    return (data >= least) & (data <= most)
+        signs = "".join(set(string.punctuation).difference(*self._added_tokens)).encode()
+        after_letter = among(string.ascii_letters.encode())[1:-1]
+        after_visible = among(_VISIBLE)[1:-1] | among(_VISIBLE_PAIR_STARTS)[:-2]
+        return after_visible & among(WHITE_SPACE)[2:] | after_letter & among(signs)[2:]
 
+    def _encode_words(self, words: list[bytes]) -> Ragged:
+        found = list(map(self._remembered.get, words))
+        unknown = {place: words[place].decode() for place, ids in enumerate(found) if ids is None}
+        plain = [place for place, word in unknown.items() if word[0] == " " and word[1:].isalpha()]
+        others = list(unknown.keys() - plain)
+        for places, encode in ((plain, self._encode_together), (others, self._encode_each)):
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                group = places[start : start + _WORDS_PER_CALL]
+                for place, ids in zip(group, encode([unknown[n] for n in group]), strict=True):
+                    found[place] = ids
+        for place in list(unknown)[: MAX_REMEMBERED_WORDS - len(self._remembered)]:
+            if len(words[place]) <= MAX_REMEMBERED_BYTES:
+                self._remembered[words[place]] = found[place]
+        return Ragged.from_bytes(found, np.uint32)
 
-def _any_of(data: np.ndarray, choices: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == choice for choice in choices])
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Normalise and split plain words in one call, which serves if each stays one piece."""
+        tokenizer, joined = self._tokenizer, "".join(words)
+        if not self._by_word or tokenizer.pre_tokenizer is None:
+            return self._encode_each(words)
+        normal = joined if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(joined)
+        pieces, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str(normal), tokenizer.model.tokenize
+        holds_added_token = any(added in joined or added in normal for added in self._added_tokens)
+        if holds_added_token or len(pieces) != len(words):
+            return self._encode_each(words)
+        return [array("I", [token.id for token in tokenize(piece)]).tobytes() for piece, _ in pieces]
