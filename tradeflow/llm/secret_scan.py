@@ -13,6 +13,7 @@ from collections import Counter
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that a string is random rather than ordinary."""
-        table = F.split(F.lit(" ".join(map(repr, self.log_ratios))), " ").cast("array<double>")
+        table = F.lit(np.array(self.log_ratios))
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair])
 
 
