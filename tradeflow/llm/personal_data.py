@@ -170,7 +170,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="local_phone",
         hint="[0-9]",
-        pattern=r"(?<![\w+.-]|[0-9)] )\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,8}){1,4}(?!\w)",
+        pattern=r"(?<![\w(+.-]|[0-9)] )\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,8}){1,4}(?!\w)",
         confirms=_is_phone_number,
         score=0.3,
         supporting_words=_PHONE_WORDS,
