@@ -38,7 +38,8 @@ _QUERIES_PER_STEP = 128
 class PartitionIndex:
     """All usable vectors as ``id, vector, partition``, and the router that leads queries to them.
 
-    ``recall`` is the share of true neighbours that the trial queries found with ``probes``.
+    ``recall`` is the share of true neighbours that the trial queries found with ``probes``. An
+    index without vectors has no router.
     """
 
     vectors: DataFrame
@@ -64,6 +65,7 @@ class PartitionIndex:
         are cleaned like the vectors in ``build_index``, and unusable ones get no rows.
         """
         queries = _one_per_id(_usable(queries, id_column, vector_column), self.dimensions)
+        queries = queries.where(F.lit(self.router is not None))
         routed = self._routed(queries, k, self.probes if probes is None else probes)
         return self._nearest(routed, k).select("query_id", "rank", "vec_id", "score")
 
