@@ -42,25 +42,42 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids_column: str = "token_id
     A null list gives the empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD. Other columns pass through, except that a ``decoded`` is replaced.
     """
-    pieces = load_tokenizer(tokenizer_file).bytes_by_id
-    shared = rows.sparkSession.sparkContext.broadcast(pieces)
+    pieces = rows.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file).bytes_by_id)
 
     def decode(batch: pa.Array) -> list[list[str]]:
-        ids = Ragged.from_arrow(batch)
-        is_known = (ids.values >= 0) & (ids.values < len(shared.value))
-        texts = shared.value.take(ids.values[is_known]).joined(offsets_of(is_known)[ids.offsets])
-        return [[str(text, "utf-8", "replace") for text in texts]]
+        return [_decode_slice(pieces.value, Ragged.from_arrow(batch))]
 
     ids = F.coalesce(ids_column, F.array().cast("array<int>"))
     return with_computed(rows, ids, decode, "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two.
+
+    Also adds ``packed_ids``, the ids as the little-endian 32-bit integers that trainers load.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+
+    def round_trip(batch: pa.Array) -> tuple[pa.Array, pa.Array, list[str]]:
+        ids = encode_slice(model.value, Ragged.from_arrow(batch))
+        return ids.to_lists(), ids.to_binary(), _decode_slice(model.value.bytes_by_id, ids)
+
+    fields = "token_ids array<int>, packed_ids binary, decoded string"
+    return with_computed(docs, text_of(text_column), round_trip, fields)
+
+
 def encode_slice(model: ByteBpe, texts: Ragged) -> Ragged:
     """The token ids of each text."""
     is_edge, _ = model.split(texts)
     return encode_by_word(texts, is_edge, lambda words: _encode_words(model, words))
 
 
+def _decode_slice(bytes_by_id: Ragged, ids: Ragged) -> list[str]:
+    is_known = (ids.values >= 0) & (ids.values < len(bytes_by_id))
+    texts = bytes_by_id.take(ids.values[is_known]).joined(offsets_of(is_known)[ids.offsets])
+    return [str(text, "utf-8", "replace") for text in texts]
+
+
 def _encode_words(model: ByteBpe, words: list[bytes]) -> Ragged:
     """Read each word's tokens off its path in the trie, from the last token backwards."""
     backwards, numbers, stops, trie = [], [], [0], {}

@@ -6,10 +6,9 @@ files are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.arrays import Ragged
 from tradeflow.llm.batches import with_computed
-from tradeflow.llm.bpe_trie import decode_ids, encode_texts
+from tradeflow.llm.bpe_trie import encode_and_decode
 from tradeflow.llm.decontamination import contamination_report
 from tradeflow.llm.minhash import MinHash
 from tradeflow.llm.near_duplicates import near_duplicate_groups
@@ -64,8 +63,8 @@ def token_file_round_trip(
     """Write the corpus as token files, and list each document's place and checksum from them."""
     out, tokenizer = out or scratch_path(spark, "tokens"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, folder, "documents"), out, tokenizer, END_OF_DOCUMENT_ID)
-    documents = _with_digest(read_token_files(spark, out), zlib.crc32, "ids_crc32 long")
-    return documents.select("doc_id", "start", "n_tokens", "ids_crc32")
+    stored, fields = read_token_files(spark, out), "n_tokens long, ids_crc32 long"
+    return with_computed(stored, F.col("token_ids"), _lengths_and_checksums, fields).drop("token_ids")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -130,25 +129,22 @@ def corpus_quality_model(documents: DataFrame, folder: str) -> QualityModel:
 def encode_and_verify(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, with their number and digest and the digest of their decoding."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = encode_texts(documents.select("doc_id", "text"), tokenizer).drop("text")
-    digested = _with_digest(encoded, lambda ids: hashlib.sha256(ids).hexdigest(), "ids_sha256 string")
-    decoded_digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    decoded = decode_ids(digested, tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", decoded_digest, "token_ids")
+    return encode_and_decode(documents.select("doc_id", "text"), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
 
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def _with_digest(rows: DataFrame, digest: Callable[[np.ndarray], object], field: str) -> DataFrame:
-    """Add ``n_tokens`` and a digest of ``token_ids`` as little-endian 32-bit integers."""
-
-    def describe(batch: pa.Array) -> tuple[np.ndarray, list]:
-        documents = Ragged.from_arrow(batch)
-        return documents.lengths, [digest(ids.astype("<u4")) for ids in documents]
-
-    return with_computed(rows, F.col("token_ids"), describe, f"n_tokens long, {field}")
+def _lengths_and_checksums(token_ids: pa.Array) -> tuple[np.ndarray, list[int]]:
+    documents = Ragged.from_arrow(token_ids)
+    return documents.lengths, [zlib.crc32(ids.astype("<u4")) for ids in documents]
 
 
 def _span_summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
