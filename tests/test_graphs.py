@@ -1,8 +1,8 @@
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise, permutations
 
 import numpy as np
-import pytest
 
 from tests.support import assert_same_rows, frame
 from tradeflow.columns import CHANNEL, CONSUMER, EXPORTER, SOURCE, TONNES, YEAR
@@ -35,30 +35,32 @@ def test_centrality_is_the_fixed_point_of_each_years_legs(spark, odd_release):
     assert_same_rows(trade_centrality(spark, odd_release), expected)
 
 
-def test_a_graph_too_large_for_a_task_gets_the_same_pagerank(spark):
+def test_pagerank_solves_the_densest_and_the_longest_graph_of_countries(spark):
+    draw, codes = random.Random(5), [f"c{n}" for n in range(200)]
     graphs = {
-        "small": {("a", "b"): 1.0},
+        "complete": {ends: draw.lognormvariate(0, 3) for ends in permutations(codes, 2)},
+        "chain": dict.fromkeys(pairwise(codes), 1.0),
         None: {("a", "b"): 3.0, ("a", "c"): 1.0, ("b", "a"): 2.0, ("d", "a"): 5.0},
     }
     rows = [
         (graph, *ends, weight) for graph, edges in graphs.items() for ends, weight in edges.items()
     ]
     table = frame(spark, "graph string, src string, dst string, weight double", rows)
-    scores = pagerank(table, ["graph"], damping=0.2, tolerance=1e-6, max_task_edges=2)
+    scores = pagerank(table, ["graph"])
     expected = [
-        (graph, *score) for graph, edges in graphs.items() for score in fixed_point(edges, 0.2)
+        (graph, *score) for graph, edges in graphs.items() for score in fixed_point(edges, 0.85)
     ]
-    assert_same_rows(scores, expected, tolerance=1e-6)
+    assert_same_rows(scores, expected)
 
 
-@pytest.mark.parametrize("max_task_edges", [1000, 2])
-def test_components_match_merging_sets_edge_by_edge(spark, max_task_edges):
+def test_components_match_merging_sets_edge_by_edge(spark):
     draw = random.Random(3)
-    chain = draw.sample([*(f"n{n}" for n in range(30)), "Z", "Å"], 32)
+    chain = draw.sample([*(f"n{n}" for n in range(198)), "Z", "Å"], 200)
     graphs = {
-        "chain": list(zip(chain, chain[1:], strict=False)),
+        "chain": list(pairwise(chain)),
+        "complete": list(permutations(chain, 2)),
         "pair": [("b", "a"), ("a", "b")],
-        None: [("loop", "loop"), *(draw.choices(chain, k=2) for _ in range(20))],
+        None: [("loop", "loop"), *(draw.choices(chain, k=2) for _ in range(120))],
     }
     expected = []
     for graph, edges in graphs.items():
@@ -69,4 +71,4 @@ def test_components_match_merging_sets_edge_by_edge(spark, max_task_edges):
         expected += [(graph, node, min(nodes), len(nodes)) for node, nodes in members.items()]
     rows = [(graph, *ends) for graph, edges in graphs.items() for ends in edges]
     table = frame(spark, "graph string, src string, dst string", rows)
-    assert_same_rows(connected_components(table, ["graph"], max_task_edges), expected)
+    assert_same_rows(connected_components(table, ["graph"]), expected)

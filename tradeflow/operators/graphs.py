@@ -1,36 +1,25 @@
 """PageRank and connected components of many graphs at once, one graph per value of ``by``.
 
-Edges have the non-null ends ``src`` and ``dst``. A graph between countries is small, so each is
-solved inside one task, which spares a shuffle per iteration. Sizes are checked first: a graph
-with more than ``max_task_edges`` edges is solved by iterated joins instead, to the same result.
+Edges have the non-null ends ``src`` and ``dst``. These are graphs between countries, with the flows
+already summed per pair, so the list of about 200 codes bounds each at some 40,000 edges whatever
+the number of flows. Spark spreads the graphs over tasks, and each is solved inside its task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradeflow.operators.groups import by_group_size, map_groups
-from tradeflow.operators.joins import join_lookup, totals_side_by_side
-from tradeflow.runtime.scratch import materialize
-from tradeflow.runtime.sizing import measured
-
-MAX_TASK_EDGES = 1_000_000
+from tradeflow.operators.groups import map_groups
 
 
 def pagerank(
-    edges: DataFrame,
-    by: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_task_edges: int = MAX_TASK_EDGES,
+    edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The ``score`` of every ``node``, following edges in proportion to their positive ``weight``.
 
@@ -39,47 +28,14 @@ def pagerank(
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    walk = _Walk(damping, tolerance)
     schema = f"node {edges.schema['src'].dataType.simpleString()}, score double"
-    solve = partial(_pagerank_in_task, walk=walk)
-    return by_group_size(
-        materialize(edges, "edges"),
-        by,
-        max_task_edges,
-        small=lambda graphs: map_groups(graphs, by, solve, schema),
-        large=lambda graphs: _pagerank_by_joins(graphs, by, walk),
-    )
-
-
-def connected_components(
-    edges: DataFrame, by: Sequence[str], max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
-    """For every ``node``: the least node of its ``component``, and that component's ``size``."""
-    node = edges.schema["src"].dataType.simpleString()
-    schema = f"node {node}, component {node}, size bigint"
-    return by_group_size(
-        materialize(edges, "edges"),
-        by,
-        max_task_edges,
-        small=lambda graphs: map_groups(graphs, by, _components_in_task, schema),
-        large=lambda graphs: _components_by_joins(graphs, by),
-    )
-
+    return map_groups(edges, by, partial(_pagerank, damping=damping, tolerance=tolerance), schema)
 
-@dataclass(frozen=True)
-class _Walk:
-    """When to stop iterating, given that every step shrinks the error by the factor ``damping``."""
 
-    damping: float
-    tolerance: float
-
-    @property
-    def max_steps(self) -> int:
-        return math.ceil(math.log(self.tolerance / 2, self.damping))
-
-    @property
-    def settled_change(self) -> float:
-        return self.tolerance * (1 - self.damping) / self.damping
+def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For every ``node``: the least node of its ``component``, and that component's ``size``."""
+    node = edges.schema["src"].dataType.simpleString()
+    return map_groups(edges, by, _components, f"node {node}, component {node}, size bigint")
 
 
 def _number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,49 +43,21 @@ def _number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return nodes, ends[: len(edges)], ends[len(edges) :]
 
 
-def _pagerank_in_task(edges: pd.DataFrame, walk: _Walk) -> pd.DataFrame:
+def _pagerank(edges: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    """Every step shrinks the error by the factor ``damping``, which tells when to stop."""
     nodes, src, dst = _number_nodes(edges)
     weight = edges["weight"].to_numpy(float)
-    chance = walk.damping * weight / np.bincount(src, weight)[src]
+    chance = damping * weight / np.bincount(src, weight)[src]
     score = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(walk.max_steps):
+    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
         arrived = np.bincount(dst, score[src] * chance, len(nodes))
         previous, score = score, arrived + (1 - arrived.sum()) / len(nodes)
-        if np.abs(score - previous).sum() <= walk.settled_change:
+        if np.abs(score - previous).sum() <= tolerance * (1 - damping) / damping:
             break
     return pd.DataFrame({"node": nodes, "score": score})
 
 
-def _pagerank_by_joins(edges: DataFrame, by: Sequence[str], walk: _Walk) -> DataFrame:
-    key = [*by, "node"]
-
-    def with_score(nodes: DataFrame) -> DataFrame:
-        """Whatever did not arrive along an edge is shared evenly."""
-        nodes = materialize(nodes.fillna({"arrived": 0.0}), "pagerank")
-        jumps = nodes.groupBy(*by).agg(((1 - F.sum("arrived")) / F.count("*")).alias("jump"))
-        return join_lookup(nodes, measured(jumps), by).selectExpr("*", "arrived + jump AS score")
-
-    outgoing = edges.groupBy(*by, "src").agg(F.sum("weight").alias("outgoing"))
-    chance = (F.col("weight") / F.col("outgoing") * walk.damping).alias("chance")
-    moves = join_lookup(edges, outgoing, [*by, "src"]).select(*by, "src", "dst", chance)
-    moves = materialize(moves.withColumnRenamed("src", "node"), "moves")
-    scores = with_score(_nodes(edges, by).withColumn("arrived", F.lit(0.0)))
-    for _ in range(walk.max_steps):
-        sent = join_lookup(moves, scores, key)
-        sent = sent.selectExpr(*by, "dst AS node", "score * chance AS arrived")
-        previous = scores.selectExpr(*key, "score AS previous")
-        scores = with_score(totals_side_by_side(previous, sent, key))
-        changes = scores.groupBy(*by).agg(F.expr("sum(abs(score - previous)) AS change"))
-        if changes.where(F.col("change") > walk.settled_change).isEmpty():
-            break
-    return scores.select(*key, "score")
-
-
-def _nodes(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    return edges.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()
-
-
-def _components_in_task(edges: pd.DataFrame) -> pd.DataFrame:
+def _components(edges: pd.DataFrame) -> pd.DataFrame:
     """Hook each tree under the least tree that it touches, and flatten, until no edge joins two."""
     nodes, src, dst = _number_nodes(edges)
     root = np.arange(len(nodes))
@@ -138,35 +66,3 @@ def _components_in_task(edges: pd.DataFrame) -> pd.DataFrame:
         while (root[root] != root).any():
             root = root[root]
     return pd.DataFrame({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})
-
-
-def _components_by_joins(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until stars remain.
-
-    Links always point from a ``node`` down to a lesser ``peer``. Each step takes a minimum per
-    node and joins it back, so the neighbours of a hub are never gathered in one place.
-    """
-    key = [*by, "node"]
-
-    def least_peer(links: DataFrame) -> DataFrame:
-        return links.groupBy(*key).agg(F.min("peer").alias("least"))
-
-    def upward(links: DataFrame) -> DataFrame:
-        return links.select(*by, F.col("peer").alias("node"), F.col("node").alias("peer"))
-
-    ends = (F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("peer"))
-    links = edges.where("src != dst").select(*by, *ends)
-    while True:
-        raised = join_lookup(upward(links), least_peer(links), key, "left")
-        raised = raised.select(*by, "peer", F.coalesce("least", "node")).toDF(*key, "peer")
-        raised = materialize(raised.distinct(), "links")
-        least = least_peer(raised)
-        peers = join_lookup(raised, least, key).where("peer != least").select(*by, "peer", "least")
-        previous = links
-        links = materialize(least.union(peers).toDF(*key, "peer").distinct(), "links")
-        if links.exceptAll(previous).union(previous.exceptAll(links)).isEmpty():
-            break
-    members = join_lookup(_nodes(edges, by), links, key, "left")
-    members = members.select(*key, F.coalesce("peer", "node").alias("component"))
-    sizes = members.groupBy(*by, "component").agg(F.count("*").alias("size"))
-    return join_lookup(members, sizes, [*by, "component"])

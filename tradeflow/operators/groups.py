@@ -6,12 +6,10 @@ from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeflow.operators.joins import join_lookup
 from tradeflow.runtime.shipping import ship_package
-from tradeflow.runtime.sizing import measured, spread
+from tradeflow.runtime.sizing import spread
 
 
 def map_groups(
@@ -26,22 +24,3 @@ def map_groups(
 
     result = StructType([table.schema[key] for key in keys] + StructType.fromDDL(schema).fields)
     return spread(table, *keys).groupBy(*keys).applyInPandas(solve_with_key, result)
-
-
-def by_group_size(
-    table: DataFrame,
-    by: Sequence[str],
-    max_rows: int,
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Pass the groups of up to ``max_rows`` rows to ``small`` and any others to ``large``.
-
-    ``table`` is read several times and should be materialized.
-    """
-    oversized = measured(table.groupBy(*by).count().where(F.col("count") > max_rows).select(*by))
-    if oversized.isEmpty():
-        return small(table)
-    return small(join_lookup(table, oversized, by, "left_anti")).unionByName(
-        large(join_lookup(table, oversized, by, "left_semi"))
-    )
