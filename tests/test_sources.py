@@ -24,13 +24,12 @@ NUMBER = st.none() | st.floats(allow_nan=False)
     [("first", None, "last"), (None, None, None), ("", 5e-324, ""), ("NA", -0.0, "x" * 50_000)]
 )
 @example([("a\r\nb", 1.0, "\r"), ("\r", 1.0, "a\r"), ('""', 1.0, '"'), (" ", 1.0, " NA")])
-def test_csv_keeps_every_value_but_the_text_na(spark, rows):
-    table, path = frame(
-        spark, "first string, number double, last string", rows
-    ), scratch_path(spark, "csv")
+@example([("\\NA", 1.0, "\\\\NA"), ("NA\n", 1.0, "NA\\"), ("DNA", None, "NA")])
+def test_csv_keeps_every_value(spark, rows):
+    table = frame(spark, "first string, number double, last string", rows)
+    path = scratch_path(spark, "csv")
     write_csv(table, path)
-    expected = [tuple(None if value == "NA" else value for value in row) for row in rows]
-    assert_same_rows(read_csv(spark, path, table.schema), expected, tolerance=0)
+    assert_same_rows(read_csv(spark, path, table.schema), rows, tolerance=0)
 
 
 def test_a_hand_over_with_other_headings_is_refused(spark, tmp_path):

@@ -60,8 +60,9 @@ def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def taxa_csv_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The name list as the next stage sees it after a hand-over through CSV."""
-    return open_workspace(spark, out).publish("taxa", Study(spark, folder)["taxa"], CSV)
+    """The name list after a round trip through plain CSV, where the text NA means missing too."""
+    taxa = Study(spark, folder)["taxa"].replace("NA", None)
+    return open_workspace(spark, out).publish("plain_taxa", taxa, CSV)
 
 
 def save_spliced_series(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

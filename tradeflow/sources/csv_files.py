@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,25 +17,26 @@ _RECORDS_PER_FILE = 2_000_000
 _HEADING_ALIASES = {"c0": "x", "order": "taxon_order", "class": "taxon_class"}
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write a table to a new folder without altering its text."""
-    table.write.options(
+def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table to a folder. A bare ``NA`` always means null.
+
+    Text stays as it is, but for the text ``NA`` after any number of backslashes, which gains one.
+    """
+    _with_lookalikes(table, lambda text: rf"concat('\\', {text})").write.options(
         **_DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_RECORDS_PER_FILE,
-    ).csv(path)
+    ).csv(path, mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote, failing on other headings or on a damaged record.
-
-    Every value comes back as it was written, except that the text ``NA`` reads as null.
-    """
-    return spark.read.options(
+    """Read back every value that :func:`write_csv` wrote, failing on other headings or damage."""
+    stored = spark.read.options(
         **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
     ).csv(path, schema)
+    return _with_lookalikes(stored, lambda text: f"substring({text}, 2)")
 
 
 def read_foreign_csv(
@@ -55,3 +57,16 @@ def column_name(heading: str) -> str:
     """The column that a hand-written heading stands for."""
     name = re.sub(r"[^a-z0-9]+", "_", heading.lower()).strip("_")
     return _HEADING_ALIASES.get(name, name)
+
+
+def _with_lookalikes(table: DataFrame, change: Callable[[str], str]) -> DataFrame:
+    """Apply a SQL expression to the texts that could be taken for null or for its escape."""
+
+    def changed(field: StructField) -> str:
+        name = "`{}`".format(field.name.replace("`", "``"))
+        if field.dataType != StringType():
+            return name
+        is_lookalike = rf"endswith({name}, 'NA') AND trim(LEADING '\\' FROM {name}) = 'NA'"
+        return f"if({is_lookalike}, {change(name)}, {name}) AS {name}"
+
+    return table.selectExpr(*map(changed, table.schema))
