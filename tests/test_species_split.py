@@ -7,7 +7,6 @@ import pytest
 from tests.support import assert_same_rows, flow, frame, plan_of
 from tradeflow import schemas
 from tradeflow.columns import CONSUMER, NAME, PROVENANCE, RANK, REPORTED_NAME, SOURCE, TONNES
-from tradeflow.operators.ledger import STAGES
 from tradeflow.operators.leftovers import reallocate_upward
 from tradeflow.operators.species_split import LATENT, SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
@@ -98,7 +97,7 @@ def test_unexplained_landings_become_domestic_flows(worked_example):
 
 
 def test_control_totals_follow_the_ledger_down(worked_example):
-    ledger = zip(STAGES, [212, 167, 127, 87, 47, 39], strict=True)
+    ledger = zip(worked_example.ledger.stages, [212, 167, 127, 87, 47, 39], strict=True)
     assert_same_rows(
         worked_example.ledger.control_totals(),
         [

@@ -20,20 +20,14 @@ from tradeflow.columns import NAME, RANK, REPORTED_NAME, ROUTE, SOURCE, TONNES
 from tradeflow.functions.aggregates import strict_sum, total
 from tradeflow.functions.years import in_period
 from tradeflow.operators.joins import join_lookup, totals_side_by_side
-from tradeflow.operators.taxonomy import COARSE_RANKS, RANKS, SPECIES, UNRANKED, split_by_rank
+from tradeflow.operators.taxonomy import SPECIES, UNRANKED, split_by_rank
 from tradeflow.runtime.scratch import materialize
-from tradeflow.study import DEFAULT_SPLIT, UNKNOWN_COUNTRY, Period
-
-STAGES = ("opening", *RANKS)
+from tradeflow.study import DEFAULT_SPLIT, SPLIT_RANKS, UNKNOWN_COUNTRY, Period, check_ranks
 
 # A taxon left with less than this fraction of its balance is used up. Rounding dust would
 # otherwise survive and attract the whole of a later, coarser flow.
 DUST = 1e-9
 
-_CLOSING = f"{STAGES[-1]}_t"
-_NO_STOCK = " OR ".join(f"({RANK} = '{rank}' AND {rank}_stock IS NULL)" for rank in COARSE_RANKS)
-_IS_UNSERVED = f"flow_t IS NOT NULL AND ({_NO_STOCK})"
-
 
 def average_flows(
     flows: DataFrame, period: Period = DEFAULT_SPLIT.period, min_t: float = DEFAULT_SPLIT.min_flow_t
@@ -84,19 +78,27 @@ class Ledger:
 
     accounts: DataFrame
     keys: tuple[str, ...] = (SOURCE,)
+    ranks: tuple[str, ...] = SPLIT_RANKS
 
     @classmethod
     def settle(
-        cls, mean_flows: DataFrame, lines: DataFrame, checklist: DataFrame, by: Sequence[str] = ()
+        cls,
+        mean_flows: DataFrame,
+        lines: DataFrame,
+        checklist: DataFrame,
+        by: Sequence[str] = (),
+        ranks: Sequence[str] = SPLIT_RANKS,
     ) -> Ledger:
-        """Debit flows from landings. Columns ``by``, in both inputs, keep scenarios apart.
+        """Debit flows rank by rank. Columns ``by``, in both inputs, keep scenarios apart.
 
         A source's accounts meet in one task only if their names are in the checklist, which bounds
         their number. Other names, such as misspellings, are spread by ``_stray``.
         """
+        check_ranks(ranks)
         keys = (*by, SOURCE)
-        accounts = _open_accounts(mean_flows, lines, checklist, keys).repartition(*keys, "_stray")
-        for previous, rank in pairwise(RANKS):
+        accounts = _open_accounts(mean_flows, lines, checklist, keys, ranks)
+        accounts = accounts.repartition(*keys, "_stray")
+        for previous, rank in pairwise(ranks):
             taxon = f"OVER (PARTITION BY {', '.join(keys)}, _stray, {rank}_taxon)"
             balance, stock = f"{previous}_t", f"sum({_stake(previous, rank)}) {taxon}"
             left = _after_debit(balance, stock, debit=f"sum({_flow_at(rank)}) {taxon}")
@@ -105,7 +107,12 @@ class Ledger:
                 f"{stock} AS {rank}_stock",
                 f"if({_stake(previous, rank)} IS NULL, {balance}, {left}) AS {rank}_t",
             )
-        return cls(accounts.drop("_stray"), keys)
+        return cls(accounts.drop("_stray"), keys, tuple(ranks))
+
+    @property
+    def stages(self) -> tuple[str, ...]:
+        """The points at which the accounts have a balance."""
+        return ("opening", *self.ranks)
 
     def materialized(self) -> Ledger:
         """The same ledger, computed once for several readers."""
@@ -113,7 +120,7 @@ class Ledger:
 
     def balances(self) -> DataFrame:
         """Each source's surviving balance per species after every stage."""
-        staged = [F.col(f"{stage}_t").alias(stage) for stage in STAGES]
+        staged = [F.col(f"{stage}_t").alias(stage) for stage in self.stages]
         return (
             self.accounts.unpivot([*self.keys, NAME], staged, "stage", "balance_t")
             .where(F.isnotnull("balance_t"))
@@ -122,8 +129,8 @@ class Ledger:
 
     def closing_balances(self) -> DataFrame:
         """The landings that no flow of any rank explains."""
-        left = self.accounts.where(F.isnotnull(_CLOSING))
-        return left.selectExpr(*self.keys, NAME, f"{_CLOSING} AS {TONNES}")
+        left = self.accounts.where(F.isnotnull(self._closing))
+        return left.selectExpr(*self.keys, NAME, f"{self._closing} AS {TONNES}")
 
     def proportions(self) -> DataFrame:
         """The part ``prop`` that each species takes of a source's flows under a reported name.
@@ -131,14 +138,14 @@ class Ledger:
         A flow that is already named to species keeps its name, with or without landings.
         """
         parts = [f"'{SPECIES}', {NAME}, if({RANK} = '{SPECIES}', double(1), NULL)"]
-        for previous, rank in pairwise(RANKS):
+        for previous, rank in pairwise(self.ranks):
             parts.append(f"'{rank}', {rank}_taxon, {_stake(previous, rank)} / {rank}_stock")
         per_rank = f"stack({len(parts)}, {', '.join(parts)}) AS ({RANK}, {REPORTED_NAME}, prop)"
         return self.accounts.selectExpr(*self.keys, NAME, per_rank).where(F.isnotnull("prop"))
 
     def unserved(self) -> DataFrame:
         """Tonnes per source, coarse name and rank for which no species had a balance left."""
-        unserved = self.accounts.where(_IS_UNSERVED)
+        unserved = self.accounts.where(self._is_unserved)
         return unserved.selectExpr(*self.keys, NAME, RANK, f"flow_t AS {TONNES}")
 
     def reconciliation(self) -> DataFrame:
@@ -151,7 +158,7 @@ class Ledger:
         """The ledger's total after each stage, and the tonnes that needed splitting."""
         coarse = F.col("is_finest") & (F.col(RANK) != SPECIES) & (F.col(SOURCE) != UNKNOWN_COUNTRY)
         return self.accounts.agg(
-            *(total(f"{stage}_t").alias(f"ledger_{stage}") for stage in STAGES),
+            *(total(f"{stage}_t").alias(f"ledger_{stage}") for stage in self.stages),
             total("flow_t", coarse).alias("to_disaggregate"),
             total("flow_t", F.col(RANK) == UNRANKED).alias(UNRANKED),
         ).unpivot([], None, "metric", "tonnes")
@@ -161,7 +168,7 @@ class Ledger:
 
         A name that holds two ranks is split at both; ``recounted_t`` is the tonnage this adds.
         """
-        finest, unserved = F.col("is_finest"), F.expr(_IS_UNSERVED)
+        finest, unserved = F.col("is_finest"), F.expr(self._is_unserved)
         unranked = F.col(RANK) == UNRANKED
         return self.accounts.groupBy(*self.keys).agg(
             total("flow_t", finest).alias("flow_t"),
@@ -170,12 +177,25 @@ class Ledger:
             total("flow_t", unserved).alias("unallocated_t"),
             total("flow_t", unranked).alias("unranked_t"),
             total("opening_t").alias("landings_t"),
-            total(_CLOSING).alias("latent_t"),
+            total(self._closing).alias("latent_t"),
         )
 
+    @property
+    def _closing(self) -> str:
+        return f"{self.ranks[-1]}_t"
+
+    @property
+    def _is_unserved(self) -> str:
+        no_stock = (f"({RANK} = '{rank}' AND {rank}_stock IS NULL)" for rank in self.ranks[1:])
+        return f"flow_t IS NOT NULL AND ({' OR '.join(no_stock) or 'false'})"
+
 
 def _open_accounts(
-    mean_flows: DataFrame, lines: DataFrame, checklist: DataFrame, keys: Sequence[str]
+    mean_flows: DataFrame,
+    lines: DataFrame,
+    checklist: DataFrame,
+    keys: Sequence[str],
+    ranks: Sequence[str],
 ) -> DataFrame:
     """The accounts after the species stage, in which each is debited only its own flows."""
     totals = totals_side_by_side(
@@ -184,7 +204,7 @@ def _open_accounts(
         [*keys, NAME],
     )
     opening = "if(is_finest, landings, NULL)"
-    return split_by_rank(totals, checklist).selectExpr(
+    return split_by_rank(totals, checklist, ranks).selectExpr(
         *keys,
         NAME,
         RANK,
@@ -194,8 +214,8 @@ def _open_accounts(
         f"{_after_debit(opening, opening, _flow_at(SPECIES))} AS {SPECIES}_t",
         f"if({RANK} = '{UNRANKED}', {NAME}, NULL) AS _stray",
         *(
-            f"if({RANK} = '{rank}', {NAME}, lineage[{RANKS.index(rank)}]) AS {rank}_taxon"
-            for rank in COARSE_RANKS
+            f"if({RANK} = '{rank}', {NAME}, lineage[{level}]) AS {rank}_taxon"
+            for level, rank in enumerate(ranks[1:], start=1)
         ),
     )
 

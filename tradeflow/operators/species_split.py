@@ -45,12 +45,20 @@ class SpeciesSplit:
         landings: DataFrame,
         checklist: DataFrame,
         settings: SplitSettings = DEFAULT_SPLIT,
+        sources: DataFrame | None = None,
     ) -> SpeciesSplit:
-        """Average the flows and settle the ledger, in a single scan of each input."""
+        """Average the flows and settle the ledger, in a single scan of each input.
+
+        Sources do not affect each other, so a one-column table ``sources`` can name the only ones.
+        """
+        if sources is not None:
+            flows = join_lookup(flows, sources.toDF(SOURCE), [SOURCE], "left_semi")
+            landings = join_lookup(landings, sources.toDF("country"), ["country"], "left_semi")
         mean_flows = average_flows(flows, settings.period, settings.min_flow_t)
         mean_flows = materialize(mean_flows, "mean-flows")
         lines = landing_lines(landings, settings.min_landings_t)
-        return cls(mean_flows, Ledger.settle(mean_flows, lines, checklist).materialized())
+        ledger = Ledger.settle(mean_flows, lines, checklist, ranks=settings.ranks)
+        return cls(mean_flows, ledger.materialized())
 
     def allocated(self, route: Sequence[str] = ROUTE) -> DataFrame:
         """One row per flow and species, with the reported name, rank and proportion behind it.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +11,12 @@ from tradeflow.columns import NAME, RANK, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import percent, total
 from tradeflow.functions.labels import recode
 from tradeflow.operators.joins import join_lookup
-from tradeflow.study import FOLDED_ORDERS, RANK_COLUMNS
+from tradeflow.study import FOLDED_ORDERS, RANK_COLUMNS, SPLIT_RANKS
 
-RANKS = tuple(RANK_COLUMNS)
-SPECIES, COARSE_RANKS = RANKS[0], RANKS[1:]
+SPECIES, COARSE_RANKS = SPLIT_RANKS[0], SPLIT_RANKS[1:]
 UNRANKED = "unranked"
 
-# The higher taxa that the checklist gives for each species. Flows are not split by superorder.
+# The higher taxa that the checklist gives for each species.
 LINEAGE = ("genus", "family", "taxon_order", "superorder", "taxon_class")
 
 
@@ -40,12 +39,12 @@ def normalize_taxonomy(
     )
 
 
-def name_ranks(checklist: DataFrame) -> DataFrame:
+def name_ranks(checklist: DataFrame, ranks: Sequence[str] = SPLIT_RANKS) -> DataFrame:
     """One row per name in the checklist and rank it holds; ``is_finest`` marks its lowest one.
 
     ``lineage`` is null above species rank. For a species it lists its name at each of the ranks.
     """
-    lineages = checklist.select(F.array(*RANK_COLUMNS.values()).alias("lineage"))
+    lineages = checklist.select(F.array(*(RANK_COLUMNS[rank] for rank in ranks)).alias("lineage"))
     names = lineages.select("lineage", F.posexplode("lineage").alias("level", NAME))
     return (
         names.where(F.isnotnull(NAME))
@@ -53,19 +52,21 @@ def name_ranks(checklist: DataFrame) -> DataFrame:
         .where("level IS DISTINCT FROM previous")
         .select(
             NAME,
-            F.get(F.lit(list(RANKS)), "level").alias(RANK),
+            F.get(F.lit(list(ranks)), "level").alias(RANK),
             F.expr("previous IS NULL AS is_finest"),
             F.expr("CASE WHEN level = 0 THEN lineage END AS lineage"),
         )
     )
 
 
-def split_by_rank(flows: DataFrame, checklist: DataFrame) -> DataFrame:
+def split_by_rank(
+    flows: DataFrame, checklist: DataFrame, ranks: Sequence[str] = SPLIT_RANKS
+) -> DataFrame:
     """One row per flow and rank of its name, or a single ``unranked`` row if it has none.
 
     Adds the columns of :func:`name_ranks`; ``is_finest`` is true on exactly one row of each flow.
     """
-    ranked = join_lookup(flows, name_ranks(checklist), [NAME], "left")
+    ranked = join_lookup(flows, name_ranks(checklist, ranks), [NAME], "left")
     return ranked.fillna({RANK: UNRANKED, "is_finest": True})
 
 

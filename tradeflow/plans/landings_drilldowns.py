@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.columns import NAME, RANK, ROUTE, SOURCE, TONNES
+from tradeflow.columns import NAME, ROUTE, SOURCE, TONNES
 from tradeflow.functions.aggregates import percent
 from tradeflow.operators import quality, risk
+from tradeflow.operators import split_steps as steps
 from tradeflow.operators.joins import fan_out, join_lookup, totals_side_by_side
 from tradeflow.operators.ledger import opening_balances
 from tradeflow.operators.species_split import latent_flows
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.plans.releases import cohort_production
+from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.sizing import measured
 from tradeflow.sources.published import CSV
 
@@ -112,14 +114,18 @@ def genus_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def genus_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """The first coarse step of the split alone: the genus flows, divided among species."""
-    return Study(spark, folder).split().allocated().where(F.col(RANK) == "genus")
+    study = Study(spark, folder)
+    flows = materialize(study.mean_flows(), "mean-flows")
+    named_to_genus = steps.flows_at_rank(flows, study.checklist(), "genus")
+    return steps.allocate_rank(named_to_genus, _after_species_flows(study, flows), "genus")
 
 
 def species_debits(spark: SparkSession, folder: str) -> DataFrame:
     """The balances that survive the flows already named to species, with what was debited."""
-    accounts = Study(spark, folder).ledger().accounts.where(F.isnotnull("species_t"))
-    debit = (F.col("opening_t") - F.col("species_t")).alias("debit_t")
-    return accounts.select(SOURCE, NAME, "opening_t", debit, F.col("species_t").alias("balance_t"))
+    study = Study(spark, folder)
+    ledger = _after_species_flows(study, study.mean_flows())
+    opening = (F.col(steps.BALANCE) + F.col("debit_t")).alias("opening_t")
+    return ledger.select(SOURCE, NAME, opening, "debit_t", steps.BALANCE)
 
 
 def traded_and_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,3 +147,8 @@ def species_reporting_gap(spark: SparkSession, folder: str) -> DataFrame:
     return trade_of_landed_species(spark, folder).withColumns(
         {"gap_t": gap, "named_share": percent("flow_t", "landings_t")}
     )
+
+
+def _after_species_flows(study: Study, flows: DataFrame) -> DataFrame:
+    opening = steps.open_ledger(study.landing_lines(), study.checklist())
+    return steps.debit_ledger(opening, steps.flows_at_rank(flows, study.checklist(), "species"))

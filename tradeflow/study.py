@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 
@@ -40,6 +41,15 @@ EDITION_WINDOWS = (
 )
 FOUR_EDITION_WINDOWS = EDITION_WINDOWS[:4]
 
+# Another series, which changes to each edition in the year in which it came into force.
+EARLY_ADOPTION_WINDOWS = (
+    EditionWindow("HS96", None, 2001),
+    EditionWindow("HS02", 2002, 2006),
+    EditionWindow("HS07", 2007, 2011),
+    EditionWindow("HS12", 2012, 2016),
+    EditionWindow("HS17", 2017, 2023),
+)
+
 # The years of the whole study, the export summary, the species split and the path diagrams.
 STUDY_PERIOD = Period(1996, 2023)
 EXPORT_PERIOD = Period(2013, 2023)
@@ -75,23 +85,42 @@ RANK_COLUMNS = {
     "genus": "genus",
     "family": "family",
     "order": "taxon_order",
+    "superorder": "superorder",
     "class": "taxon_class",
 }
 
+# The ranks that the study's split goes through.
+SPLIT_RANKS = ("species", "genus", "family", "order", "class")
+
+# Those beside a shorter and a longer list, to show how much the choice matters.
+RANK_LISTS = {
+    "to_family": ("species", "genus", "family"),
+    "standard": SPLIT_RANKS,
+    "with_superorder": ("species", "genus", "family", "order", "superorder", "class"),
+}
+
 # Extinction-risk categories and their scores. A species is threatened from "VU" upward.
 RISK_SCORES = {"LC": 0, "NT": 1, "VU": 2, "EN": 3, "CR": 4}
 THREATENED_SCORE = RISK_SCORES["VU"]
 
 
+def check_ranks(ranks: Sequence[str]) -> None:
+    """Raise a ``ValueError`` unless these are distinct known ranks that begin with species."""
+    if list(ranks[:1]) != ["species"] or len(RANK_COLUMNS.keys() & set(ranks)) != len(ranks):
+        raise ValueError(f"ranks must start at species and be among {', '.join(RANK_COLUMNS)}")
+
+
 @dataclass(frozen=True)
 class SplitSettings:
-    """The years that the species split averages, and the least flow and landings line it keeps."""
+    """The split's years, the least flow and landings line that it keeps, and its ordered ranks."""
 
     period: Period = SPLIT_PERIOD
     min_flow_t: float = 1.0
     min_landings_t: float = 0.1
+    ranks: tuple[str, ...] = SPLIT_RANKS
 
     def __post_init__(self) -> None:
+        check_ranks(self.ranks)
         if not (self.min_flow_t > 0 and self.min_landings_t > 0):
             raise ValueError("the thresholds of the species split must be positive")
 
