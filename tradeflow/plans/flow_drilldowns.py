@@ -22,7 +22,7 @@ from tradeflow.functions.aggregates import strict_sum, total
 from tradeflow.functions.labels import recode
 from tradeflow.functions.years import in_period, in_series
 from tradeflow.operators import charts, cohorts, shares, smoothing
-from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.pivot import pivot_totals
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.reports import case_studies, trade
 
@@ -104,10 +104,7 @@ def corridor_totals(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_totals(spark: SparkSession, folder: str) -> DataFrame:
     """For each cohort, how many of its names occur in the extract, and their known tonnes."""
     study = Study(spark, folder)
-    members = case_studies.cohort_members(study["taxa"], study.checklist())
-    per_name = study.extract().groupBy(NAME).agg(total(TONNES).alias("tonnes"))
-    per_cohort = join_lookup(per_name, members, [NAME]).groupBy("cohort")
-    return per_cohort.agg(F.count("*").alias("n_names"), F.sum("tonnes").alias("tonnes"))
+    return case_studies.cohort_totals(study.extract(), study["taxa"], study.checklist())
 
 
 def folded_name_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,10 +126,16 @@ def catch_by_fate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consumption_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Each consumer's known tonnes, in a column for each of the three regular channels."""
-    regular = [channels.DOMESTIC, channels.DIRECT, channels.INDIRECT]
-    wide = Study(spark, folder).extract().groupBy(CONSUMER).pivot(CHANNEL, regular).sum(TONNES)
-    return wide.toDF(CONSUMER, "domestic_t", "direct_t", "indirect_t").fillna(0.0)
+    """Each consumer's known tonnes, in a column for each regular channel and one for all others."""
+    columns = {
+        channels.DOMESTIC: "domestic_t",
+        channels.DIRECT: "direct_t",
+        channels.INDIRECT: "indirect_t",
+    }
+    extract = Study(spark, folder).extract()
+    return pivot_totals(
+        extract, [CONSUMER], CHANNEL, columns, TONNES, rest="unclassified", skip_nulls=True
+    )
 
 
 def mean_consumption(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,9 @@ FROM {PASSED_ON} GROUP BY ALL
 """
 
 COHORT_TOTALS = f"""
-SELECT cohort, count(DISTINCT sciname) AS n_names, {_TONNES} AS tonnes
-FROM {FOOD} JOIN ({TAXON_COHORTS}) USING (sciname) GROUP BY ALL
+SELECT cohort, count(DISTINCT c.sciname) AS n_names, {_TONNES} AS tonnes
+FROM {FOOD} f JOIN ({TAXON_COHORTS}) c
+ON c.sciname = if(cohort = 'skates', sciname_hs_modified, f.sciname) GROUP BY ALL
 """
 
 FOLDED_NAME_TOTALS = f"""
@@ -73,10 +74,14 @@ SELECT source_country_iso3c,
 FROM {FOOD} GROUP BY ALL
 """
 
+_CELL = "if(count(*) FILTER ({0}) = 0, 0, sum(t) FILTER ({0}))"
+_IS_IRREGULAR = "coalesce(channel, '') NOT IN ('domestic', 'foreign step 1', 'foreign step 2')"
+
 CONSUMPTION_BY_CHANNEL = f"""
-SELECT consumer_iso3c, coalesce(sum(t) FILTER (channel = 'domestic'), 0) AS domestic_t,
-    coalesce(sum(t) FILTER (channel = 'foreign step 1'), 0) AS direct_t,
-    coalesce(sum(t) FILTER (channel = 'foreign step 2'), 0) AS indirect_t
+SELECT consumer_iso3c, {_CELL.format("channel = 'domestic'")} AS domestic_t,
+    {_CELL.format("channel = 'foreign step 1'")} AS direct_t,
+    {_CELL.format("channel = 'foreign step 2'")} AS indirect_t,
+    {_CELL.format(_IS_IRREGULAR)} AS unclassified
 FROM {FOOD} GROUP BY ALL
 """
 

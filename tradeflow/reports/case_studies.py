@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import CHANNEL, CUSTOMS_NAME, NAME
+from tradeflow.columns import CHANNEL, CUSTOMS_NAME, NAME, TONNES
+from tradeflow.functions.aggregates import total
 from tradeflow.functions.channels import collapsed_channel
 from tradeflow.operators import cohorts
-from tradeflow.operators.joins import flag_listed
+from tradeflow.operators.joins import flag_listed, join_lookup
 from tradeflow.operators.views import View, stack_views
 from tradeflow.study import SILKY_SHARK
 
@@ -32,6 +33,17 @@ def cohort_members(taxa: DataFrame, checklist: DataFrame) -> DataFrame:
     )
 
 
+def cohort_totals(extract: DataFrame, taxa: DataFrame, checklist: DataFrame) -> DataFrame:
+    """Each cohort's names in use and known tonnes. Skates go by their customs name here too."""
+    matched_on = F.when(F.col("cohort") == SKATES, CUSTOMS_NAME).otherwise(NAME)
+    members = cohort_members(taxa, checklist).withColumn("matched_on", matched_on)
+    views = {column: View(**{NAME: column}) for column in (NAME, CUSTOMS_NAME)}
+    names = stack_views(extract, "matched_on", views, [TONNES]).groupBy("matched_on", NAME)
+    used = join_lookup(names.agg(total(TONNES).alias("tonnes")), members, ["matched_on", NAME])
+    per_cohort = used.groupBy("cohort")
+    return per_cohort.agg(F.count("*").alias("n_names"), F.sum("tonnes").alias("tonnes"))
+
+
 def flag_reported(extract: DataFrame, taxa: DataFrame) -> DataFrame:
     """Add a flag per case study. Before the split, skates are known by their customs name."""
     skates = cohorts.skates_by_name(taxa)
