@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import LABELS, QUANTITIES, SOURCE, TONNES, YEAR
+from tradeflow.columns import LABELS, NAME, PROVENANCE, QUANTITIES, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
-from tradeflow.operators.joins import drop_keys, join_lookup
+from tradeflow.functions.years import in_period
+from tradeflow.operators.joins import drop_keys, join_lookup, totals_side_by_side
+from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.sizing import is_small, measured
+from tradeflow.study import DEFAULT_SPLIT, SplitSettings
 
 DELETE = "delete"
 
 # What a revision says about its flow. The first two fields decide which revision is the newer.
 _VERDICT = ("revised_at", "revision_id", "change_type", *QUANTITIES)
 
+# A change below this fraction of the tonnes concerned is rounding noise.
+_LEAST_CHANGE = 1e-6
+
 
 def is_delete() -> Column:
     """The revision withdraws its flow. False on a row that is not a revision."""
@@ -74,3 +80,30 @@ def revision_effects(flows: DataFrame, revisions: DataFrame) -> DataFrame:
             total(TONNES, ~removed).alias("new_t"),
         )
     )
+
+
+def resolved_effects(
+    flows: DataFrame,
+    revisions: DataFrame,
+    landings: DataFrame,
+    checklist: DataFrame,
+    settings: SplitSettings = DEFAULT_SPLIT,
+) -> DataFrame:
+    """Per source, species and provenance: resolved tonnes before and after, where they differ.
+
+    Only the sources that a revision names are split, since no other can change.
+    """
+    flows, revisions = (rows.where(in_period(settings.period)) for rows in (flows, revisions))
+    touched = materialize(revisions.select(SOURCE).distinct(), "touched-sources")
+
+    def resolved(rows: DataFrame, tonnes: str) -> DataFrame:
+        split = SpeciesSplit.run(rows, landings, checklist, settings, sources=touched)
+        return split.resolved([SOURCE]).withColumnRenamed(TONNES, tonnes)
+
+    old, new = resolved(flows, "old_t"), resolved(apply_revisions(flows, revisions), "new_t")
+    return (
+        totals_side_by_side(old, new, [SOURCE, NAME, PROVENANCE])
+        .fillna(0.0)
+        .withColumn("change_t", F.col("new_t") - F.col("old_t"))
+        .where(F.abs("change_t") > _LEAST_CHANGE * F.greatest("old_t", "new_t"))
+    )

@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import CONSUMER, NAME, SOURCE, TONNES
-from tradeflow.functions.aggregates import weighted_mean
+from tradeflow.columns import CONSUMER, NAME, RANK, REPORTED_NAME, SOURCE, TONNES
+from tradeflow.functions.aggregates import total, weighted_mean
+from tradeflow.functions.channels import is_foreign
 from tradeflow.functions.labels import level_position, look_up
 from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.taxonomy import SPECIES
 from tradeflow.operators.views import View, stack_views
-from tradeflow.study import RISK_SCORES
+from tradeflow.study import RISK_SCORES, THREATENED_SCORE
 
 
 def score_status(risk_status: DataFrame, scale: Mapping[str, int] = RISK_SCORES) -> DataFrame:
@@ -51,14 +53,12 @@ def risk_index(assessed: DataFrame, by: Sequence[str], skip_unscored: bool = Fal
 
 def risk_comparison(assessed: DataFrame, skip_unscored: bool = False) -> DataFrame:
     """Each country's index as a producer beside its index as a consumer, from one pass."""
-    sides = {"producer": View(country=SOURCE), "consumer": View(country=CONSUMER)}
-    stacked = stack_views(assessed, "side", sides, keep=["rl_score", TONNES])
 
     def of(side: str, column: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(column)))
 
     return (
-        risk_index(stacked, ["side", "country"], skip_unscored)
+        risk_index(_from_both_sides(assessed), ["side", "country"], skip_unscored)
         .groupBy("country")
         .agg(
             of("producer", "score").alias("rl_producer_score"),
@@ -69,6 +69,46 @@ def risk_comparison(assessed: DataFrame, skip_unscored: bool = False) -> DataFra
     )
 
 
+def all_species_index(resolved: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each country's indices over all scored species, with the tonnes that they cover and omit."""
+    is_scored = F.isnotnull("rl_score")
+
+    def figures(side: str, tonnes: str) -> list[Column]:
+        on_side = F.col("side") == side
+        index = weighted_mean(F.when(on_side, F.col("rl_score")), TONNES, skip_nulls=True)
+        return [
+            index.alias(f"rl_{side}_score"),
+            total(TONNES, on_side & is_scored).alias(f"{tonnes}_scored_t"),
+            total(TONNES, on_side & ~is_scored).alias(f"{tonnes}_unscored_t"),
+        ]
+
+    countries = _from_both_sides(_with_scores(resolved, scores)).groupBy("country")
+    return countries.agg(*figures("producer", "production"), *figures("consumer", "consumption"))
+
+
+def hidden_threatened_trade(allocated: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per consumer and coarse name: the imported tonnes that fall to threatened species.
+
+    ``main_species`` is the threatened species with the most of them, the first by name in a tie.
+    """
+    key = [CONSUMER, REPORTED_NAME, RANK]
+    imports = allocated.where(is_foreign() & (F.col(RANK) != SPECIES))
+    per_species = imports.groupBy(*key, NAME).agg(F.sum(TONNES).alias(TONNES))
+    is_threatened = F.col("rl_score") >= THREATENED_SCORE
+    largest_first = F.struct(-F.round(TONNES, 6), NAME)
+    return (
+        _with_scores(per_species, scores)
+        .groupBy(*key)
+        .agg(
+            total(TONNES).alias("tonnes"),
+            total(TONNES, is_threatened).alias("threatened_t"),
+            total(TONNES, F.isnull("rl_score")).alias("unscored_t"),
+            F.count_if(is_threatened).alias("n_threatened"),
+            F.min(F.when(is_threatened, largest_first))[NAME].alias("main_species"),
+        )
+    )
+
+
 def species_without_score(resolved: DataFrame, scores: DataFrame) -> DataFrame:
     """The species that the indices cannot score, with the reason and the tonnage at stake."""
     listed = scores.withColumn(NAME, F.col("species"))
@@ -83,3 +123,12 @@ def species_without_score(resolved: DataFrame, scores: DataFrame) -> DataFrame:
         .groupBy(NAME, reason.alias("reason"), "status")
         .agg(F.sum(TONNES).alias("tonnes"), F.count_distinct(SOURCE).alias("n_sources"))
     )
+
+
+def _with_scores(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    return join_lookup(flows, scores.withColumnRenamed("species", NAME), [NAME], "left")
+
+
+def _from_both_sides(flows: DataFrame) -> DataFrame:
+    sides = {"producer": View(country=SOURCE), "consumer": View(country=CONSUMER)}
+    return stack_views(flows, "side", sides, keep=["rl_score", TONNES])

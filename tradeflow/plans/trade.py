@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.columns import NAME
+from tradeflow.columns import CONSUMER, NAME, SOURCE, TONNES, YEAR
 from tradeflow.jobs import reporting, stages
-from tradeflow.operators import networks, shares
+from tradeflow.operators import dynamics, networks, shares
+from tradeflow.operators.pivot import pivot_totals
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.reports import trade
+from tradeflow.study import FOCAL_COUNTRIES
 
 
 def export_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +78,24 @@ def trade_centrality(spark: SparkSession, folder: str) -> DataFrame:
     return networks.trade_centrality(Study(spark, folder).extract())
 
 
+def origin_matrix(
+    spark: SparkSession, folder: str, sources: Sequence[str] = FOCAL_COUNTRIES
+) -> DataFrame:
+    """Each country's yearly consumption, with a column per chosen producer and one for the rest."""
+    columns = {source: f"from_{source.lower()}" for source in sources}
+    return pivot_totals(Study(spark, folder).extract(), [YEAR, CONSUMER], SOURCE, columns, TONNES)
+
+
+def supply_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """The markets that switch producers or taxa from year to year, or depend on only a few."""
+    return dynamics.supply_turnover(Study(spark, folder).extract())
+
+
+def route_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each trade route opens, how long it lasts, and when it returns."""
+    return dynamics.route_spells(Study(spark, folder).extract())
+
+
 def channel_series(spark: SparkSession, folder: str) -> DataFrame:
     """World consumption by year: domestic, imported directly, and through an intermediary."""
     return trade.channel_series(Study(spark, folder).extract())

@@ -11,12 +11,12 @@ CASES = f"(SELECT *, {SHORT_NAMES} FROM ({CASE_STUDY_FLOWS}))"
 FOCAL = "('ECU', 'BRA', 'SYC', 'ESP', 'ARG', 'IDN', 'KOR', 'CHN', 'IND', 'TWN')"
 
 
-def _channel_shares(keys: str) -> str:
+def _channel_shares(keys: str, rows: str = FOOD) -> str:
     return f"""
 SELECT {keys}, channel AS consumption_source, t AS consumption_live_t,
     CASE WHEN count(t) OVER w = count(*) OVER w THEN 100 * t / nullif(sum(t) OVER w, 0) END AS share
 FROM (
-    SELECT {keys}, {COLLAPSED_CHANNEL} AS channel, {strict_sum("t")} AS t FROM {FOOD} GROUP BY ALL)
+    SELECT {keys}, {COLLAPSED_CHANNEL} AS channel, {strict_sum("t")} AS t FROM {rows} GROUP BY ALL)
 WINDOW w AS (PARTITION BY {keys})"""
 
 
@@ -62,19 +62,27 @@ SELECT year, source_country_iso3c,
 FROM {FOOD} GROUP BY ALL HAVING bool_or(abroad)
 """
 
-EXPORT_PERIOD_SUMMARY = f"""
-WITH shares AS (
-    SELECT source_country_iso3c, {strict_sum("share")} / 11 AS export_percent_ave
-    FROM ({EXPORT_SHARE_BY_COUNTRY})
-    WHERE consumption_source = 'foreign' AND year BETWEEN 2013 AND 2023 GROUP BY ALL),
+
+def period_summary(extract: str, first: int, last: int) -> str:
+    """Each exporter's means over the years from ``first`` to ``last``."""
+    n_years = last - first + 1
+    return f"""
+WITH period AS (SELECT *, {SHORT_NAMES} FROM ({extract}) WHERE year BETWEEN {first} AND {last}),
+shares AS (
+    SELECT source_country_iso3c, {strict_sum("share")} / {n_years} AS export_percent_ave
+    FROM ({_channel_shares("year, source_country_iso3c", "period")})
+    WHERE consumption_source = 'foreign' GROUP BY ALL),
 quantities AS (
-    SELECT source, {strict_sum("t")} / 11 AS landings_quantity_t,
-        {strict_sum("t", "abroad")} / 11 AS export_quantity_t
-    FROM {FOOD} WHERE year BETWEEN 2013 AND 2023 GROUP BY ALL)
+    SELECT source, {strict_sum("t")} / {n_years} AS landings_quantity_t,
+        {strict_sum("t", "abroad")} / {n_years} AS export_quantity_t
+    FROM period GROUP BY ALL)
 SELECT shares.*, landings_quantity_t, export_quantity_t
 FROM shares JOIN quantities ON source IS NOT DISTINCT FROM source_country_iso3c
 """
 
+
+EXPORT_PERIOD_SUMMARY = period_summary(EXTRACT_FLOWS, 2013, 2023)
+
 EXPORT_TOTALS_CHECK = f"""
 SELECT count(*) AS n_sources, count(*) - count(s.landings_quantity_t) AS n_incomplete,
     coalesce(sum(s.landings_quantity_t), 0) AS landings_quantity_t,
@@ -208,3 +216,53 @@ TRADE_REPORT = row_counts(
     per_capita_ranking=PER_CAPITA_RANKING,
     country_profile=f"FROM ({EXPORT_LANDINGS_PANEL}) WHERE source_country_iso3c IN {FOCAL}",
 )
+
+_FROM_FOCAL = ", ".join(
+    strict_sum("t", f"source = '{code}'") + f" AS from_{code.lower()}"
+    for code in FOCAL.split("'")[1::2]
+)
+
+ORIGIN_MATRIX = f"""
+SELECT year, consumer_iso3c, {_FROM_FOCAL},
+    {strict_sum("t", f"coalesce(source, '') NOT IN {FOCAL}")} AS unlisted
+FROM {FOOD} GROUP BY ALL
+"""
+
+SUPPLY_TURNOVER = f"""
+WITH shares AS (
+    SELECT *, t / sum(t) OVER (PARTITION BY mix, consumer, year) AS share
+    FROM (
+        SELECT 'producers' AS mix, consumer, year, source AS label, sum(t) AS t
+        FROM {FOOD} WHERE t > 0 GROUP BY ALL
+        UNION ALL SELECT 'taxa', consumer, year, sciname, sum(t)
+        FROM {FOOD} WHERE t > 0 GROUP BY ALL)),
+both_years AS (
+    SELECT mix, consumer, year, label, sum(t) AS t, sum(share) AS share, sum(before) AS before
+    FROM (
+        FROM shares UNION ALL BY NAME
+        SELECT mix, consumer, year + 1 AS year, label, share AS before FROM shares)
+    GROUP BY ALL),
+markets AS (
+    SELECT mix, consumer AS consumer_iso3c, year, sum(t) AS tonnes, count(t) AS n_labels,
+        sum(share * share) AS concentration,
+        if(count(before) > 0, sum(abs(coalesce(share, 0) - coalesce(before, 0))) / 2, NULL)
+            AS turnover
+    FROM both_years GROUP BY ALL HAVING count(t) > 0)
+SELECT * REPLACE (if(turnover < 1e-6, 0, turnover) AS turnover) FROM markets
+"""
+
+ROUTE_SPELLS = f"""
+WITH years AS (
+    SELECT *, year - lag(year) OVER (PARTITION BY source, consumer, sciname ORDER BY year) AS step
+    FROM (
+        SELECT source, consumer, sciname, year, sum(t) AS t FROM {FOOD}
+        WHERE t > 0 AND abroad AND source IS NOT NULL AND consumer IS NOT NULL GROUP BY ALL)),
+spells AS (
+    SELECT *, max(if(step = 1, NULL, year))
+        OVER (PARTITION BY source, consumer, sciname ORDER BY year) AS first_year
+    FROM years)
+SELECT source AS source_country_iso3c, consumer AS consumer_iso3c, sciname, first_year,
+    max(year) AS last_year, sum(t) AS tonnes, max(step - 1) FILTER (step > 1) AS gap_years,
+    first_year IN (2004, 2010, 2013, 2021) AS starts_at_splice
+FROM spells GROUP BY ALL
+"""
