@@ -7,7 +7,7 @@ from tests.support import assert_matches_sql
 from tradeflow.cli import main
 from tradeflow.columns import SOURCE
 from tradeflow.plans import species_sql, trade_sql
-from tradeflow.plans.releases_sql import SAVE_SPLICED_SERIES
+from tradeflow.plans.releases_sql import MERGE_FLOW_REVISIONS, SAVE_SPLICED_SERIES
 from tradeflow.plans.split_sql import REFRESH_RESOLVED_FLOWS
 
 
@@ -27,16 +27,16 @@ def test_a_report_holds_the_rows_of_its_queries(
     staged, odd_release, workspace, command, sql, n_tables
 ):
     main([command, "--release", odd_release, "--staged", staged, "--out", workspace.folder])
-    names = {path.name for path in Path(workspace.folder).iterdir()}
+    report = workspace.section(command.replace("-", "_"))
+    names = {path.name for path in Path(report.folder).glob("[a-z]*")}
     assert len(names) == n_tables
     for name in names - {"country_profile"}:
-        assert_matches_sql(workspace.table(name).read(), getattr(sql, name.upper()), odd_release)
+        assert_matches_sql(report.table(name).read(), getattr(sql, name.upper()), odd_release)
 
 
-def test_another_program_can_find_and_read_a_csv_output(staged, capsys):
+def test_another_program_can_read_a_csv_output(staged):
     main(["export-summary", "--out", staged, "--years", "2013-2020", "--show", "0"])
-    main(["locate", f"{staged}/export_summary"])
-    (part,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    (part,) = Path(staged, "export_summary").glob("*.csv")
     header, *rows = csv.reader(part.read_text().splitlines())
     assert header == [SOURCE, "export_percent_ave", "landings_quantity_t", "export_quantity_t"]
     assert "NA" in [row[0] for row in rows]
@@ -49,10 +49,25 @@ def test_the_edition_windows_are_a_parameter(odd_release, workspace):
     assert_matches_sql(workspace.table("spliced_series").read(), expected, odd_release)
 
 
-def test_a_refresh_works_from_the_stored_merged_flows(odd_release, workspace):
+def test_a_refresh_works_from_the_stored_merged_flows(spark, odd_release, workspace):
     main(["refresh", "--release", odd_release, "--out", workspace.folder])
-    refreshed = workspace.table("current_resolved").read()
-    assert_matches_sql(refreshed, REFRESH_RESOLVED_FLOWS, odd_release)
+    tables = {"current_resolved": REFRESH_RESOLVED_FLOWS, "merged_flows": MERGE_FLOW_REVISIONS}
+    for name, sql in tables.items():
+        main(["export", name, "--out", workspace.folder])
+        assert_matches_sql(spark.read.parquet(workspace.path(f"exports/{name}")), sql, odd_release)
+
+
+def test_a_run_keeps_a_custom_extract_and_is_not_undone_by_a_report(odd_release, workspace):
+    folders = ["--release", odd_release, "--out", workspace.folder, "--show", "0"]
+    main(["extract", *folders, "--window", "HS12=-2014"])
+    extract = workspace.table("extract").current()
+    main(["run", *folders, "--ranks", "species", "genus"])
+    finished = {path: path.read_text() for path in Path(workspace.folder).glob("*/_COMMIT.json")}
+    main(["resolved-report", *folders])
+    main(["run", *folders])
+    assert {path: path.read_text() for path in finished} == finished
+    assert workspace.table("extract").current() == extract
+    assert workspace.table("retained_exported").current().file_format == "csv"
 
 
 def test_a_named_query_can_be_listed_and_saved(odd_release, workspace, capsys):

@@ -3,31 +3,27 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, flow, write_release
+from tests import odd_release as odd_rows
+from tests.support import assert_matches_sql, assert_same_rows, flow, plan_of, write_release
 from tradeflow.columns import SOURCE, TONNES
 from tradeflow.jobs import corrections
 from tradeflow.plans.releases_sql import MERGE_FLOW_REVISIONS
-from tradeflow.plans.split import refresh_resolved_flows
+from tradeflow.plans.split import (
+    refresh_resolved_flows,
+    replay_revision_batches,
+    resolved_release_changes,
+)
+from tradeflow.plans.split_sql import CORRECTED_SOURCE_FIGURES, REFRESH_RESOLVED_FLOWS
 from tradeflow.sources.release import Release
 from tradeflow.study import SplitSettings
 
 MADE = datetime.datetime(2025, 11, 1, tzinfo=datetime.timezone.utc)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_batches_may_come_in_any_order_and_twice(spark, odd_release, workspace, request, broadcast):
-    if not broadcast:
-        request.getfixturevalue("nothing_is_small")
-    release = Release(spark, odd_release)
-    for day in (4, 1, 3, 2, 1):
-        batch = release["flow_revisions"].where(F.dayofmonth("revised_at") == day)
-        merged = corrections.merge_revisions(release, batch, workspace)
-    assert_matches_sql(merged, MERGE_FLOW_REVISIONS, odd_release)
-
-
-def test_a_refresh_rewrites_only_touched_sources_and_can_empty_one(spark, tmp_path, workspace):
-    folder = write_release(
-        tmp_path / "release",
+@pytest.fixture(scope="module")
+def three_sources(tmp_path_factory):
+    return write_release(
+        tmp_path_factory.mktemp("three-sources"),
         flows=[flow(source, tonnes=80) for source in ("AAA", "BBB", None)],
         taxa=[("g1 a", None, None, None, "chondrichthyes")],
         taxonomy=[("G1 a", *[None] * 5)],
@@ -37,15 +33,100 @@ def test_a_refresh_rewrites_only_touched_sources_and_can_empty_one(spark, tmp_pa
             (3, MADE, MADE, "upsert", *flow("AAA", tonnes=16, year=2020)),
         ],
     )
+
+
+def merge(release, workspace, chosen):
+    return corrections.merge_revisions(release, release["flow_revisions"].where(chosen), workspace)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_batches_may_come_in_any_order_and_twice(spark, odd_release, workspace, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    for days in ((4, 1), (3, 2), (1,)):
+        merged = merge(Release(spark, odd_release), workspace, F.day("revised_at").isin(*days))
+    assert_matches_sql(merged, MERGE_FLOW_REVISIONS, odd_release)
+
+
+def test_a_batch_for_one_year_rewrites_only_that_year(spark, three_sources, workspace):
+    release = Release(spark, three_sources)
+    before = set(merge(release, workspace, "revision_id = 3").inputFiles())
+    merged = merge(release, workspace, "revision_id = 2")
+    rewritten = before ^ set(merged.inputFiles())
+    assert {path.split("/")[-2] for path in rewritten} == {"part=of-hs12-2015"}
+    assert before & set(merged.inputFiles())
+    assert "Join" not in plan_of(merged)
+
+
+def test_a_refresh_rewrites_only_touched_sources_and_can_empty_one(spark, three_sources, workspace):
+    release = Release(spark, three_sources)
+
+    def file_of_untouched(resolved):
+        return resolved.where(F.col(SOURCE) == "AAA").select(F.input_file_name()).first()
+
+    untouched = file_of_untouched(corrections.refresh_resolved(release, workspace))
     for _ in range(2):
-        refreshed = refresh_resolved_flows(spark, folder, workspace.folder)
+        refreshed = refresh_resolved_flows(spark, three_sources, workspace.folder)
         assert_same_rows(refreshed.select(SOURCE, TONNES), [("AAA", 10), ("BBB", 2)])
-    rewritten = spark.read.parquet(workspace.path("current_resolved/v00000[23]"))
-    assert_same_rows(rewritten.select(SOURCE).distinct(), [("BBB",), (None,)])
-
-    release, other = Release(spark, folder), SplitSettings(min_flow_t=5)
+    assert file_of_untouched(refreshed) == untouched
     with pytest.raises(ValueError, match="other inputs or settings"):
-        corrections.refresh_resolved(release, release["flow_revisions"], workspace, other)
+        corrections.refresh_resolved(release, workspace, SplitSettings(min_flow_t=5))
+
+
+def test_a_refresh_catches_up_with_every_merge_before_it(spark, three_sources, workspace):
+    release = Release(spark, three_sources)
+    merge(release, workspace, "revision_id = 3")
+    corrections.refresh_resolved(release, workspace)
+    merge(release, workspace, "revision_id = 2")
+    merge(release, workspace, "revision_id = 1")
+    refreshed = corrections.refresh_resolved(release, workspace)
+    assert_same_rows(refreshed.select(SOURCE, TONNES), [("AAA", 10), ("BBB", 2)])
+
+
+def test_the_first_refresh_covers_merges_that_came_before_it(spark, odd_release, workspace):
+    release, is_first = Release(spark, odd_release), F.col(SOURCE).eqNullSafe("IDN")
+    merge(release, workspace, is_first)
+    merge(release, workspace, ~is_first)
+    refreshed = corrections.refresh_resolved(release, workspace)
+    assert_matches_sql(refreshed, REFRESH_RESOLVED_FLOWS, odd_release)
+
+
+def test_a_replay_that_stops_between_merge_and_refresh_logs_every_month_once(
+    spark, tmp_path, workspace, monkeypatch
+):
+    tables = odd_rows.tables()
+    late_october = MADE - datetime.timedelta(seconds=1)
+    revisions = [
+        (number, made, late_october if number % 2 else MADE, *rest)
+        for number, made, _, *rest in tables.pop("flow_revisions")
+    ]
+    early = [revision for revision in revisions if revision[2] < MADE]
+    received_by = {
+        "2025-10-01": write_release(tmp_path / "october", **tables, flow_revisions=early),
+        "2025-11-01": write_release(tmp_path / "november", **tables, flow_revisions=revisions),
+    }
+    refresh = corrections.refresh_resolved
+
+    def stop_in_november(release, out, settings):
+        if corrections.merged_flows(out).current().number == 3:
+            raise InterruptedError
+        return refresh(release, out, settings)
+
+    monkeypatch.setattr(corrections, "refresh_resolved", stop_in_november)
+    with pytest.raises(InterruptedError):
+        replay_revision_batches(spark, received_by["2025-11-01"], workspace.folder)
+    log = replay_revision_batches(spark, received_by["2025-11-01"], workspace.folder)
+    assert log.select("batch_month").distinct().count() == 2
+    for month, folder in received_by.items():
+        logged = log.where(F.col("batch_month") == month).drop("batch_month")
+        assert_matches_sql(logged, CORRECTED_SOURCE_FIGURES, folder)
+
+
+def test_changes_after_the_split_list_only_what_moved(spark, three_sources):
+    assert_same_rows(
+        resolved_release_changes(spark, three_sources),
+        [("BBB", "g1 a", "disaggregated", 10, 2, -8), (None, "g1 a", "disaggregated", 10, 0, -10)],
+    )
 
 
 def test_corrections_are_not_merged_into_another_release(

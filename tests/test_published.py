@@ -1,51 +1,41 @@
-import random
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
-from tradeflow.sources.published import CSV, PARQUET, Table
+from tests.support import assert_same_rows
+from tradeflow.sources.published import CSV, PARQUET
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV])
-def test_a_rerun_replaces_the_table_and_a_failed_one_does_not(spark, workspace, file_format):
+def test_after_a_rerun_every_program_reads_each_row_once(spark, workspace, file_format):
+    workspace.publish("numbers", spark.range(5), file_format)
+    assert_same_rows(workspace.publish("numbers", spark.range(2), file_format), [(0,), (1,)])
+    folder = workspace.path("numbers")
+    assert spark.read.load(folder, file_format, header=True).count() == 2
+    dataset = ds.dataset(folder, pa.schema({"id": pa.int64()}), file_format)
+    assert sorted(dataset.to_table()["id"].to_pylist()) == [0, 1]
+
+
+def test_a_half_written_table_is_refused_until_it_is_written_again(spark, workspace):
     table = workspace.table("numbers")
-    table.write(spark.range(5), file_format)
-    first = table.location()
+    table.write(spark.range(5))
+    failing = spark.range(0, 9, 1, 1).where(F.isnull(F.assert_true(F.col("id") < 8, "stopped")))
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8, "stopped"))))
-    assert table.read().count() == 5
-    assert table.superseded() == []
-
-    table.write(table.read().where("id < 2"), file_format)
-    assert_same_rows(table.read(), [(0,), (1,)])
-    assert first in table.superseded() and table.location() not in table.superseded()
+        table.write(failing)
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        table.read()
+    table.write(spark.range(3))
+    assert table.read().count() == 3
 
 
-def test_files_without_a_commit_are_not_a_table(spark, workspace):
-    spark.range(5).write.parquet(workspace.path("numbers/v000001"))
+def test_a_folder_with_foreign_files_is_neither_read_nor_overwritten(spark, workspace):
+    spark.range(5).write.parquet(workspace.path("numbers"))
+    before = sorted(Path(workspace.path("numbers")).iterdir())
     with pytest.raises(FileNotFoundError, match="no finished table"):
         workspace.table("numbers").read()
-
-
-def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tradeflow.sources.published.MAX_PATCHES", 3)
-    draw, keys = random.Random(2), [None, *"abcde"]
-    table, expected = Table(spark, str(tmp_path)), []
-    for step in range(6):
-        rows = [(key, step) for key in draw.choices(keys, k=4)]
-        cleared = draw.choice(keys)
-        table.upsert(
-            frame(spark, "key string, step int", rows),
-            ["key"],
-            frame(spark, "key string", [(cleared,)]),
-        )
-        replaced = {cleared, *(key for key, _ in rows)}
-        expected = [row for row in expected if row[0] not in replaced] + rows
-        assert_same_rows(table.read(), expected)
-    assert [Path(path).name for path in table.superseded()] == [f"v00000{n}" for n in (4, 3, 2, 1)]
-    with pytest.raises(ValueError, match="compact it first"):
-        table.location()
-    table.compact()
-    assert_same_rows(spark.read.parquet(table.location()), expected)
+    with pytest.raises(FileExistsError, match="did not write"):
+        workspace.publish("numbers", spark.range(1))
+    assert sorted(Path(workspace.path("numbers")).iterdir()) == before

@@ -16,12 +16,12 @@ def test_keys_that_compress_well_are_not_broadcast(spark):
         for place, name in enumerate(LABELS, 1)
     ]
     keys = materialize(spark.range(1_000_000).select(*labels), "keys")
-    rows = spark.range(999_990, 1_000_010).select(*labels)
+    rows = spark.range(999_000, 1_001_000).select(*labels)
     assert "BroadcastHashJoin" in plan_of(rows.join(keys, list(LABELS), "left_anti"))
 
     assert not is_small(keys)
     for kept in (drop_keys(rows, keys, LABELS), join_lookup(rows, keys, LABELS, "left_semi")):
-        assert len(kept.collect()) == 10
+        assert len(kept.collect()) == 1000
         assert "Broadcast" not in plan_of(kept)
 
 

@@ -3,18 +3,22 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_release as odd_rows
-from tests.support import arrow_table, assert_matches_sql, session_settings
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, session_settings
 from tradeflow.operators.deliveries import accepted_rows, rejected_lines
 from tradeflow.plans import streams, streams_sql
 from tradeflow.plans.releases_sql import LOAD_FLOW_CSV, REJECTED_CSV_LINES
+from tradeflow.runtime.scratch import application_folder
 from tradeflow.schemas import INPUT_TABLES, SchemaError
+from tradeflow.sources.partitioned import PartitionedTable, by_values
 from tradeflow.sources.release import Release
 from tradeflow.streaming.deliveries import live_deliveries
 from tradeflow.streaming.flows import live_export_shares
+from tradeflow.streaming.sinks import upsert_into
 
 STREAMED_TABLE = {
     "stream_extract_flows": "flows",
@@ -54,6 +58,24 @@ def test_a_stream_survives_a_crash_between_deliveries(
     deliver(1)
     forget_last_commits(workspace)
     assert_matches_sql(deliver(2), getattr(streams_sql, name.upper()), odd_release)
+    if table == "flow_revisions":
+        (offsets,) = Path(workspace.path("_checkpoints")).glob("*/offsets/0")
+        assert "RocksDBStateStoreProvider" in offsets.read_text()
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_fifty_batches_leave_no_more_folders_than_two(spark, tmp_path, workspace):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(50):
+        pq.write_table(pa.table({"key": ["a", "b"]}), inbox / f"{number}.parquet")
+    keys = spark.readStream.schema("key string").option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    scratch = set(Path(application_folder(spark)).iterdir())
+    live = upsert_into(workspace, "counts", keys.groupBy("key").count(), ["key"], by_values("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_same_rows(live.catch_up(), [("a", 50), ("b", 50)])
+    assert len(list(Path(workspace.path("counts")).rglob("*.parquet"))) == 4
+    assert set(Path(application_folder(spark)).iterdir()) == scratch
 
 
 def test_streamed_deliveries_fill_the_table_and_the_quarantine(spark, odd_release, workspace):
@@ -85,7 +107,7 @@ def test_a_running_stream_takes_one_file_after_another(spark, odd_release, tmp_p
         query.processAllAvailable()
     finally:
         query.stop()
-    assert workspace.table("live_export_shares").current().stamp == "batch 2"
+    assert PartitionedTable(spark, workspace.path("live_export_shares")).current().progress == 3
     assert_matches_sql(live.read(), streams_sql.STREAM_EXPORT_SHARES, odd_release)
 
 

@@ -1,51 +1,97 @@
 import datetime
+from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, flow, frame
-from tradeflow.columns import YEAR
+from tests.support import assert_matches_sql, assert_same_rows, flow, frame, write_release
+from tradeflow.columns import PROVENANCE, SOURCE, TONNES, YEAR
 from tradeflow.jobs import stages
-from tradeflow.jobs.workflow import run_stages
+from tradeflow.jobs.run_settings import RunSettings
+from tradeflow.jobs.workflow import run_stages, source_overview
+from tradeflow.operators.species_split import LATENT
 from tradeflow.plans.releases_sql import EXTRACT_FLOWS
-from tradeflow.plans.species_sql import RUN_ALL_STAGES
+from tradeflow.plans.species import run_custom_study
+from tradeflow.plans.species_sql import RUN_ALL_STAGES, RUN_CUSTOM_STUDY
+from tradeflow.plans.split import latent_flows
 from tradeflow.schemas import FLOWS, SchemaError
 from tradeflow.sources.published import CSV
 from tradeflow.sources.release import Release
-from tradeflow.study import SplitSettings
+from tradeflow.study import Period, SplitSettings
 
 DAY = datetime.date(2026, 2, 3)
-TABLES = ("extract", "export_summary", "resolved", "retained_exported", "resolved_20260203")
+STAGE_TABLES = {1: "extract", 2: "export_summary", 3: "resolved", 4: "retained_exported"}
 
 
-def versions(workspace):
-    commits = (workspace.table(name).current() for name in TABLES)
-    return [commit and commit.version for commit in commits]
+@contextmanager
+def redoing(workspace, *numbers):
+    """Check that a block writes the outputs of just these stages."""
+    before = {number: workspace.table(name).current() for number, name in STAGE_TABLES.items()}
+    yield
+    after = {number: workspace.table(name).current() for number, name in STAGE_TABLES.items()}
+    assert [number for number in before if after[number] != before[number]] == list(numbers)
 
 
 def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(
     spark, odd_release, workspace, monkeypatch
 ):
     release = Release(spark, odd_release)
-    write_resolved = stages.write_resolved
 
     def stop_after_one_output(extract, release, out, settings):
         out.publish("resolved", extract, CSV)
         raise InterruptedError
 
-    monkeypatch.setattr(stages, "write_resolved", stop_after_one_output)
-    with pytest.raises(InterruptedError):
-        run_stages(release, workspace, as_of=DAY)
-    assert versions(workspace) == [1, 1, 1, None, None]
-
-    monkeypatch.setattr(stages, "write_resolved", write_resolved)
-    assert_matches_sql(run_stages(release, workspace, as_of=DAY), RUN_ALL_STAGES, odd_release)
-    run_stages(release, workspace, as_of=DAY)
-    assert versions(workspace) == [1, 1, 2, 1, 1]
-
-    run_stages(release, workspace, settings=SplitSettings(min_flow_t=5), as_of=DAY)
-    assert versions(workspace) == [1, 1, 3, 2, 2]
+    with redoing(workspace, 1, 2, 3), monkeypatch.context() as patch:
+        patch.setattr(stages, "write_resolved", stop_after_one_output)
+        patch.setattr(stages, "today", lambda: DAY)
+        with pytest.raises(InterruptedError):
+            run_stages(release, workspace)
+    with redoing(workspace, 3, 4):
+        assert_matches_sql(run_stages(release, workspace), RUN_ALL_STAGES, odd_release)
+    with redoing(workspace):
+        run_stages(release, workspace, settings=RunSettings())
+
+    with redoing(workspace, 2):
+        run_stages(release, workspace, settings=RunSettings(summary_years=Period(2015, 2016)))
+    with redoing(workspace, 3, 4):
+        stricter = replace(RunSettings.recorded(workspace), split=SplitSettings(min_flow_t=5))
+        run_stages(release, workspace, settings=stricter)
+    with redoing(workspace, 1, 2, 3, 4):
+        run_custom_study(spark, odd_release, workspace.folder)
+    with redoing(workspace):
+        run_stages(release, workspace)
+    assert_matches_sql(source_overview(workspace), RUN_CUSTOM_STUDY, odd_release)
+    (dated_copy,) = Path(workspace.folder).glob("resolved_*")
+    assert dated_copy.name == "resolved_20260203"
+
+
+def test_a_rewritten_file_deep_inside_an_input_changes_its_stamp(spark, tmp_path):
+    part = tmp_path / "landings.csv" / "north" / "part.csv"
+    part.parent.mkdir(parents=True)
+    part.write_text("country,species,landings\nAAA,G a,1\n")
+    before = Release(spark, tmp_path).stamp(["landings"])
+    assert Release(spark, tmp_path).stamp(["landings"]) == before
+    part.write_text("country,species,landings\nAAA,G a,2\n")
+    assert Release(spark, tmp_path).stamp(["landings"]) != before
+
+
+def test_the_code_na_stays_apart_from_a_missing_code(spark, tmp_path, workspace):
+    folder = write_release(
+        tmp_path / "release",
+        flows=[flow("NA", tonnes=80), flow(None, tonnes=16)],
+        taxa=[("g1 a", None, None, None, "chondrichthyes")],
+        taxonomy=[("G1 a", *[None] * 5)],
+        landings=[("NA", "G1 a", 30.0)],
+    )
+    run_stages(Release(spark, folder), workspace, [1, 2, 3])
+    extract = stages.read_extract(workspace)
+    assert_same_rows(extract.select(SOURCE, TONNES), [("NA", 80), (None, 16)])
+    assert_same_rows(workspace.table("export_summary").read().select(SOURCE), [("NA",), (None,)])
+    latent = stages.read_resolved(workspace).where(F.col(PROVENANCE) == LATENT)
+    assert_same_rows(latent, latent_flows(spark, folder))
+    assert_same_rows(latent.select(SOURCE, TONNES), [("NA", 20)])
 
 
 def test_a_faulty_input_of_a_late_stage_stops_the_run_before_it_writes(

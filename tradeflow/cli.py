@@ -7,20 +7,26 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow import study
 from tradeflow.jobs import corrections, loading, reporting, stages, workflow
+from tradeflow.jobs.run_settings import RunSettings
+from tradeflow.operators.revisions import standing_flows
 from tradeflow.plans.catalog import named_queries
 from tradeflow.plans.inputs import Study
 from tradeflow.runtime.session import build_session
 from tradeflow.sources.lines import read_numbered_lines
-from tradeflow.sources.published import CSV, PARQUET, Table, Workspace
+from tradeflow.sources.partitioned import PartitionedTable
+from tradeflow.sources.published import CSV, PARQUET, Workspace
 from tradeflow.streaming import deliveries, flows, revisions
 from tradeflow.streaming.sinks import LiveTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Settings = TypeVar("Settings", RunSettings, study.SplitSettings)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,8 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tradeflow").setLevel(logging.INFO)
     try:
-        result = args.command(build_session(dict(args.conf)), args)
-    except (FileNotFoundError, ValueError) as fault:
+        result = args.command(build_session(dict(args.conf or ())), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as fault:
         parser.exit(1, f"tradeflow: {fault}\n")
     if result is not None and args.show:
         result.show(args.show, truncate=False)
@@ -39,32 +45,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the four stages, or the chosen ones, skipping those that are finished."""
-    chosen = args.stage or workflow.ALL_STAGES
-    return workflow.run_stages(*_open(spark, args), chosen, _split_settings(args), args.as_of)
+    return _run_stages(spark, args, *(args.stage or workflow.ALL_STAGES))
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage 1: cut the shark and ray food flows out of a release."""
-    return stages.write_extract(*_open(spark, args), args.window or study.EDITION_WINDOWS)
+    return _run_stages(spark, args, 1)
 
 
 def _export_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage 2: write each exporter's mean export share, catch and exports."""
-    out = Workspace(spark, args.out)
-    return stages.write_export_summary(stages.read_extract(out), out, args.years)
+    return _run_stages(spark, args, 2)
 
 
 def _resolve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage 3: split the extract into species, and show the control totals."""
-    release, out = _open(spark, args)
-    stages.write_resolved(stages.read_extract(out), release, out, _split_settings(args))
-    return out.table("control_totals").read()
+    _run_stages(spark, args, 3)
+    return Workspace(spark, args.out).table("control_totals").read()
 
 
 def _species_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage 4: write the tonnes of each species that are retained and exported."""
-    out = Workspace(spark, args.out)
-    return stages.write_species_table(stages.read_resolved(out), out, args.as_of)
+    return _run_stages(spark, args, 4)
 
 
 def _trade_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,7 +88,7 @@ def _resolved_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _splice(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the flows of all taxa on one series of customs editions as Parquet."""
-    windows = args.window or study.FOUR_EDITION_WINDOWS
+    windows = args.windows or study.FOUR_EDITION_WINDOWS
     return loading.write_spliced_series(*_open(spark, args), windows)
 
 
@@ -109,10 +111,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge a batch of corrections, and redo the species split for the producers it touches."""
-    release, out = _open(spark, args)
-    merged, batch = _merge(spark, args), release["flow_revisions"]
-    return corrections.refresh_resolved(release, batch, out, _split_settings(args), merged)
+    """Merge a batch of corrections, and redo the split for all producers that merges touched."""
+    _merge(spark, args)
+    return corrections.refresh_resolved(*_open(spark, args), _as_given(study.DEFAULT_SPLIT, args))
 
 
 _STREAMS: dict[str, Callable[[Study, Workspace], LiveTable]] = {
@@ -154,28 +155,36 @@ def _queries(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
-def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folder that holds the current files of an output table."""
-    print(Table(spark, args.folder).location())
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the upserts of an output table into one folder of Parquet files."""
-    Table(spark, args.folder).compact()
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a table that corrections or a stream keep current to plain files, for other programs."""
+    out = Workspace(spark, args.out)
+    rows = PartitionedTable(spark, out.path(args.stored_table)).read()
+    if args.stored_table == corrections.MERGED_FLOWS:
+        rows = standing_flows(rows)
+    return out.section("exports").publish(args.stored_table, rows, args.format)
 
 
-def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the version folders that an output table no longer needs."""
-    for path in Table(spark, args.folder).superseded():
-        print(path)
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Study, Workspace]:
+    return Study(spark, args.release, **dict(args.table or ())), Workspace(spark, args.out)
 
 
-def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Study, Workspace]:
-    return Study(spark, args.release, **dict(args.table)), Workspace(spark, args.out)
+def _run_stages(spark: SparkSession, args: argparse.Namespace, *numbers: int) -> DataFrame:
+    """Run stages with the settings that their workspace has recorded, as far as none are given."""
+    release, out = _open(spark, args)
+    settings = _as_given(RunSettings.recorded(out), args)
+    settings = replace(settings, split=_as_given(settings.split, args))
+    return workflow.run_stages(release, out, numbers, settings)
 
 
-def _split_settings(args: argparse.Namespace) -> study.SplitSettings:
-    return study.SplitSettings(args.period, args.min_flow_t, args.min_landings_t)
+def _as_given(settings: Settings, args: argparse.Namespace) -> Settings:
+    """The settings with each field replaced for which there is an option of its name."""
+    options = {field.name: getattr(args, field.name, None) for field in fields(settings)}
+    given = {
+        name: tuple(value) if isinstance(value, list) else value
+        for name, value in options.items()
+        if value is not None
+    }
+    return replace(settings, **given)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -199,16 +208,14 @@ def _option(about: str, **settings: object) -> dict[str, object]:
 
 
 def _repeatable(about: str, parse: Callable[[str], object], shape: str) -> dict[str, object]:
-    return _option(
-        f"{about}; may be repeated", type=parse, metavar=shape, action="append", default=[]
-    )
+    return _option(f"{about}; may be repeated", type=parse, metavar=shape, action="append")
 
 
-_SPLIT = study.DEFAULT_SPLIT
 _OPTIONS = {
     "name": _option("name of the query"),
     "folder": _option("folder to read"),
     "live_table": _option("table to keep current", choices=list(_STREAMS)),
+    "stored_table": _option("table to copy, such as merged_flows or live_export_shares"),
     "--release": _option("folder with the input tables"),
     "--table": _repeatable("location of one input table", _assignment, "NAME=PATH"),
     "--out": _option("workspace folder for the output tables", required=True),
@@ -217,27 +224,27 @@ _OPTIONS = {
     "--files": _option("delivered CSV files, if their lines are not a table of the release"),
     "--format": _option("format of the output tables", choices=[PARQUET, CSV], default=PARQUET),
     "--stage": _option("stages to run", type=int, nargs="+", choices=workflow.ALL_STAGES),
-    "--window": _repeatable(
-        "years that an edition supplies", _edition_window, "EDITION=[FIRST]-LAST"
-    ),
-    "--years": _option(
-        "years to summarise, as FIRST-LAST", type=_period, default=study.EXPORT_PERIOD
-    ),
-    "--period": _option("years to average, as FIRST-LAST", type=_period, default=_SPLIT.period),
-    "--min-flow-t": _option("least mean flow", type=float, default=_SPLIT.min_flow_t),
-    "--min-landings-t": _option("least landings line", type=float, default=_SPLIT.min_landings_t),
+    "--window": {
+        **_repeatable("years that an edition supplies", _edition_window, "EDITION=[FIRST]-LAST"),
+        "dest": "windows",
+    },
+    "--years": _option("years to summarise, as FIRST-LAST", type=_period, dest="summary_years"),
+    "--period": _option("years to average, as FIRST-LAST", type=_period),
+    "--min-flow-t": _option("least mean flow", type=float),
+    "--min-landings-t": _option("least landings line", type=float),
+    "--ranks": _option("ranks to split, in order", nargs="+", choices=list(study.RANK_COLUMNS)),
     "--as-of": _option("date of the copy of the resolved flows", type=datetime.date.fromisoformat),
     "--follow": _option("keep running, with a batch this often, such as '1 minute'"),
     "--conf": _repeatable("Spark setting", _assignment, "KEY=VALUE"),
     "--show": _option("rows of the result to print", type=int, default=20),
 }
 _IN_OUT = ("--release", "--table", "--out")
-_THRESHOLDS = ("--period", "--min-flow-t", "--min-landings-t")
+_SPLIT = ("--period", "--min-flow-t", "--min-landings-t", "--ranks")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "run": (_run, (*_IN_OUT, "--stage", *_THRESHOLDS, "--as-of")),
+    "run": (_run, (*_IN_OUT, "--stage", "--window", "--years", *_SPLIT, "--as-of")),
     "extract": (_extract, (*_IN_OUT, "--window")),
     "export-summary": (_export_summary, ("--out", "--years")),
-    "resolve": (_resolve, (*_IN_OUT, *_THRESHOLDS)),
+    "resolve": (_resolve, (*_IN_OUT, *_SPLIT)),
     "species-table": (_species_table, ("--out", "--as-of")),
     "trade-report": (_trade_report, (*_IN_OUT, "--staged", "--format")),
     "resolved-report": (_resolved_report, (*_IN_OUT, "--staged", "--format")),
@@ -245,13 +252,11 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "validate": (_validate, _IN_OUT),
     "load-csv": (_load_csv, (*_IN_OUT, "--files")),
     "merge": (_merge, _IN_OUT),
-    "refresh": (_refresh, (*_IN_OUT, *_THRESHOLDS)),
+    "refresh": (_refresh, (*_IN_OUT, *_SPLIT)),
     "stream": (_stream, ("live_table", *_IN_OUT, "--follow")),
     "query": (_query, ("name", "folder", "--save", "--format")),
     "queries": (_queries, ()),
-    "locate": (_locate, ("folder",)),
-    "compact": (_compact, ("folder",)),
-    "superseded": (_superseded, ("folder",)),
+    "export": (_export, ("stored_table", "--out", "--format")),
 }
 
 
@@ -260,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, release=None, table=None)
         for option in (*options, "--conf", "--show"):
             subparser.add_argument(option, **_OPTIONS[option])
     return parser

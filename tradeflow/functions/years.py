@@ -1,4 +1,4 @@
-"""Year predicates, written as plain comparisons so that they reach the Parquet scan."""
+"""Dates, and year predicates written as plain comparisons so that they reach the Parquet scan."""
 
 from __future__ import annotations
 
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from tradeflow.columns import EDITION, YEAR
 from tradeflow.study import EDITION_WINDOWS, EditionWindow, Period
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
+
+def utc_date(timestamp: str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY))
+
 
 def in_period(period: Period) -> Column:
     """The row's year lies in ``period``."""
@@ -21,7 +28,7 @@ def in_period(period: Period) -> Column:
 
 def in_series(windows: Sequence[EditionWindow] = EDITION_WINDOWS) -> Column:
     """The row belongs to the edition that supplies its year."""
-    _check_windows(windows)
+    check_windows(windows)
     edition, year = F.col(EDITION), F.col(YEAR)
 
     def supplied_by(window: EditionWindow) -> Column:
@@ -32,7 +39,8 @@ def in_series(windows: Sequence[EditionWindow] = EDITION_WINDOWS) -> Column:
     return reduce(operator.or_, map(supplied_by, windows))
 
 
-def _check_windows(windows: Sequence[EditionWindow]) -> None:
+def check_windows(windows: Sequence[EditionWindow]) -> None:
+    """Raise a ``ValueError`` unless there are windows and no year lies in two of them."""
     if not windows:
         raise ValueError("a series needs at least one edition window")
     for earlier, later in pairwise(sorted(windows, key=lambda window: window.last)):

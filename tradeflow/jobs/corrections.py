@@ -2,90 +2,140 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import LABELS, SOURCE
-from tradeflow.functions.years import in_period
+from tradeflow.columns import EDITION, LABELS, PROVENANCE, SOURCE, TONNES, YEAR
+from tradeflow.functions.aggregates import total
+from tradeflow.functions.years import in_period, utc_date
 from tradeflow.operators.extract import study_extract
 from tradeflow.operators.joins import join_lookup
-from tradeflow.operators.revisions import (
-    apply_revisions,
-    latest_revisions,
-    overlay_revisions,
-    standing_flows,
-)
-from tradeflow.operators.species_split import SpeciesSplit
+from tradeflow.operators.revisions import latest_revisions, overlay_revisions, standing_flows
+from tradeflow.operators.species_split import DISAGGREGATED, LATENT, SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.runtime.scratch import materialize
-from tradeflow.runtime.sizing import measured
-from tradeflow.sources.published import Table, Workspace
+from tradeflow.sources.partitioned import PartitionedTable, Snapshot, by_hash, by_values
+from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings
 
+MERGED_FLOWS = "merged_flows"
+RESOLVED_PARTITIONS = 32
+
+# The update of the merged flows that wrote a revision's row; null on the rows of the release.
+_MERGE_NO = "merge_no"
+_MONTH = "batch_month"
+
+
+def merged_flows(out: Workspace) -> PartitionedTable:
+    """The release with all merged revisions, by edition and year; deletes stay as marked rows."""
+    return PartitionedTable(out.spark, out.path(MERGED_FLOWS), by_values(EDITION, YEAR))
+
+
+def current_resolved(out: Workspace) -> PartitionedTable:
+    """The resolved flows as of the last refresh."""
+    partition = by_hash(SOURCE, RESOLVED_PARTITIONS)
+    return PartitionedTable(out.spark, out.path("current_resolved"), partition)
+
 
 def merge_revisions(release: Release, revisions: DataFrame, out: Workspace) -> DataFrame:
     """Merge a batch of revisions into the table ``merged_flows``; return its flows as read back.
 
-    The first call stores the release along with the batch. Later calls write only the flows that
-    their batch names. The table remembers which revision each row came from, deletes included, so
-    batches may come in any order and more than once.
+    The first call stores the release along with the batch. Later calls rewrite only the editions
+    and years that their batch names. The table remembers which revision each row came from, deletes
+    included, so batches may come in any order and more than once.
     """
-    table, stamp = out.table("merged_flows"), release.stamp(["flows"])
-    if _is_new(table, stamp):
-        table.write(overlay_revisions(release["flows"], revisions), stamp=stamp)
+    table, stamp = merged_flows(out), release.stamp(["flows"])
+    if (stored := _snapshot(table, stamp)) is None:
+        overlaid = overlay_revisions(release["flows"], revisions)
+        table.create(overlaid.withColumn(_MERGE_NO, F.when(F.isnotnull("revision_id"), 1)), stamp)
     else:
-        batch = measured(latest_revisions(revisions))
-        merged = table.read().where(F.isnotnull("revision_id")).select(*batch.columns)
-        rivals = join_lookup(merged, batch, LABELS, "left_semi")
-        table.upsert(latest_revisions(batch.union(rivals)), LABELS, stamp=stamp)
+        batch = materialize(latest_revisions(revisions), "batch")
+        earlier = table.read(table.partitions_of(batch)).where(F.isnotnull(_MERGE_NO))
+        rivals = join_lookup(earlier.select(*batch.columns), batch, LABELS, "left_semi")
+        winners = latest_revisions(batch.union(rivals))
+        table.upsert(winners.withColumn(_MERGE_NO, F.lit(stored.number + 1)), LABELS)
     return standing_flows(table.read())
 
 
 def refresh_resolved(
-    release: Release,
-    revisions: DataFrame,
-    out: Workspace,
-    settings: SplitSettings = DEFAULT_SPLIT,
-    merged_flows: DataFrame | None = None,
+    release: Release, out: Workspace, settings: SplitSettings = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Redo the sources that ``revisions`` touch in the table ``current_resolved``; return it.
-
-    The table starts as the resolved flows of the uncorrected release. Sources do not affect each
-    other in the split, so the rows of untouched sources are neither recomputed nor rewritten.
+    """Bring the table ``current_resolved`` in step with ``merged_flows``; return it as read back.
 
-    ``revisions`` must be all that have been issued, unless ``merged_flows`` gives the flows as
-    they stand after them. Then the newest batch is enough.
+    The table starts as the resolved flows of the uncorrected release, and notes the last merge that
+    it reflects. The sources that any later merge touched are redone, however many merges that is.
+    Sources do not affect each other in the split, so all other rows stay.
     """
-    flows, taxa, landings = release["flows"], release["taxa"], release["landings"]
+    taxa, landings = release["taxa"], release["landings"]
     checklist = normalize_taxonomy(release["taxonomy"])
 
     def in_scope(rows: DataFrame) -> DataFrame:
         return study_extract(rows, taxa).where(in_period(settings.period))
 
-    table, released, relevant = out.table("current_resolved"), in_scope(flows), in_scope(revisions)
+    table, merged = current_resolved(out), merged_flows(out)
     stamp = release.stamp(["flows", "taxa", "taxonomy", "landings"], settings)
-    if _is_new(table, stamp):
-        uncorrected = SpeciesSplit.run(released, landings, checklist, settings)
-        table.write(uncorrected.resolved(), stamp=stamp)
-    if merged_flows is None:
-        corrected = apply_revisions(released, relevant)
-    else:
-        corrected = in_scope(merged_flows)
-    touched = materialize(relevant.select(SOURCE).distinct(), "touched-sources")
-    redone = SpeciesSplit.run(
-        join_lookup(corrected, touched, [SOURCE], "left_semi"),
-        join_lookup(landings, touched.toDF("country"), ["country"], "left_semi"),
-        checklist,
-        settings,
-    )
-    table.upsert(redone.resolved(), [SOURCE], cleared=touched, stamp=stamp)
+    if _snapshot(table, stamp) is None:
+        uncorrected = SpeciesSplit.run(in_scope(release["flows"]), landings, checklist, settings)
+        table.create(uncorrected.resolved(), stamp)
+    reflected, merges = table.current().progress, _snapshot(merged, release.stamp(["flows"]))
+    if merges is not None and merges.number > reflected:
+        changed = [name for name, number in merges.updated_in.items() if number > reflected]
+        pending = in_scope(merged.read(changed).where(F.col(_MERGE_NO) > reflected))
+        touched = materialize(pending.select(SOURCE).distinct(), "touched-sources")
+        corrected = in_scope(standing_flows(merged.read()))
+        redone = SpeciesSplit.run(corrected, landings, checklist, settings, sources=touched)
+        table.upsert(redone.resolved(), [SOURCE], cleared=touched, progress=merges.number)
     return table.read()
 
 
-def _is_new(table: Table, stamp: str) -> bool:
-    """Whether the table has yet to be written. Patching one of other origin would mix the two."""
+def replay_revisions(
+    release: Release, out: Workspace, settings: SplitSettings = DEFAULT_SPLIT
+) -> DataFrame:
+    """Merge and refresh for each UTC month of arrivals, oldest first; return ``revision_log``.
+
+    The log has each source's stored flows and resolved tonnes after each month. A month is logged
+    last, and all its steps may be repeated, so a rerun carries on from the first month not logged.
+    """
+    revisions = release["flow_revisions"]
+    month = F.trunc(utc_date("received_at"), "month")
+    log = PartitionedTable(out.spark, out.path("revision_log"), by_values(_MONTH))
+    stamp = release.stamp(["flows", "taxa", "taxonomy", "landings", "flow_revisions"], settings)
+    if _snapshot(log, stamp) is None:
+        flows = merge_revisions(release, revisions.where(F.lit(False)), out)
+        if not merged_flows(out).read().where(F.isnotnull(_MERGE_NO)).isEmpty():
+            raise ValueError(f"revisions were merged in {out.folder} before; use a new workspace")
+        figures = _source_figures(flows, refresh_resolved(release, out, settings), None)
+        log.create(figures.where(F.lit(False)), stamp)
+
+    months = sorted(day for (day,) in revisions.select(month).distinct().collect())
+    for number in range(log.current().progress, len(months)):
+        flows = merge_revisions(release, revisions.where(month == months[number]), out)
+        figures = _source_figures(flows, refresh_resolved(release, out, settings), months[number])
+        log.upsert(figures, [_MONTH], progress=number + 1)
+    return log.read()
+
+
+def _source_figures(
+    flows: DataFrame, resolved: DataFrame, month: datetime.date | None
+) -> DataFrame:
+    both = resolved.select(SOURCE, TONNES, PROVENANCE).unionByName(
+        flows.select(SOURCE, TONNES), allowMissingColumns=True
+    )
+    is_flow = F.isnull(PROVENANCE)
+    return both.groupBy(F.lit(month).cast("date").alias(_MONTH), SOURCE).agg(
+        F.count_if(is_flow).alias("n_flows"),
+        total(TONNES, is_flow).alias("flow_t"),
+        total(TONNES, F.col(PROVENANCE) == DISAGGREGATED).alias("disaggregated_t"),
+        total(TONNES, F.col(PROVENANCE) == LATENT).alias("latent_t"),
+    )
+
+
+def _snapshot(table: PartitionedTable, stamp: str) -> Snapshot | None:
+    """The table's snapshot, if any. Updating a table of other origin would mix the two."""
     stored = table.current()
     if stored is not None and stored.stamp != stamp:
         raise ValueError(f"{table.folder} comes from other inputs or settings; use a new workspace")
-    return stored is None
+    return stored

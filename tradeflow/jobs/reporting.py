@@ -25,7 +25,7 @@ def write_trade_report(
     out: Workspace,
     file_format: str = PARQUET,
 ) -> DataFrame:
-    """Publish the tables of the exploratory trade report; return the row count of each."""
+    """Publish the exploratory tables under ``trade_report``; return the row count of each."""
     flows = materialize(_condensed(extract), "report-flows")
     summary = shares.period_summary(flows)
     tables = {
@@ -44,7 +44,7 @@ def write_trade_report(
         "intermediary_series": partial(trade.intermediary_series, flows),
         "intermediary_ranking": partial(trade.intermediary_ranking, flows),
     }
-    return _row_counts(publish_together(out, tables, file_format))
+    return _row_counts(publish_together(out.section("trade_report"), tables, file_format))
 
 
 def write_resolved_report(
@@ -56,7 +56,7 @@ def write_resolved_report(
     out: Workspace,
     file_format: str = PARQUET,
 ) -> DataFrame:
-    """Publish the tables of the species-level report; return the row count of each."""
+    """Publish the species-level tables under ``resolved_report``; return the row count of each."""
     checklist, scores = normalize_taxonomy(taxonomy), score_status(risk_status)
     flows = materialize(resolved, "report-flows")
     tables = {
@@ -68,7 +68,7 @@ def write_resolved_report(
         "risk_breakdown": partial(species.risk_breakdown, flows, scores),
         "risk_flow_paths": partial(species.risk_flow_paths, flows, scores),
     }
-    return _row_counts(publish_together(out, tables, file_format))
+    return _row_counts(publish_together(out.section("resolved_report"), tables, file_format))
 
 
 def _condensed(extract: DataFrame) -> DataFrame:

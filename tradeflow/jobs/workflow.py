@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
@@ -11,13 +10,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import TONNES
+from tradeflow.columns import SOURCE, TONNES
 from tradeflow.functions.aggregates import total
+from tradeflow.functions.years import check_windows
 from tradeflow.jobs import stages
+from tradeflow.jobs.run_settings import RunSettings
+from tradeflow.operators.joins import totals_side_by_side
 from tradeflow.operators.shares import CATCH
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
-from tradeflow.study import DEFAULT_SPLIT, SplitSettings
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +45,28 @@ def run_stages(
     release: Release,
     workspace: Workspace,
     numbers: Collection[int] = ALL_STAGES,
-    settings: SplitSettings = DEFAULT_SPLIT,
-    as_of: datetime.date | None = None,
+    settings: RunSettings | None = None,
 ) -> DataFrame:
     """Run the chosen stages, skipping those that are finished, and measure their outputs.
 
     Each output is stamped with the inputs and settings behind it. A stage is finished if all its
     outputs carry the stamp that it would give them now, so a new release or threshold makes it run
     again, and with it every stage that reads from it. Returns the rows and tonnes of each output.
+
+    The settings are recorded in the workspace, and a restart without any keeps the recorded ones.
     """
-    known = _stages(release, settings, as_of)
+    recorded = RunSettings.recorded(workspace)
+    settings = settings or recorded
+    settings = replace(settings, as_of=settings.as_of or recorded.as_of or stages.today())
+    check_windows(settings.windows)
+    known = _stages(release, settings)
     chosen = {number: known[number] for number in sorted(numbers)}
     for stage in chosen.values():
         release.check(*stage.from_release)
+    if settings != recorded:
+        settings.record(workspace)
     for number, stage in chosen.items():
-        handed_over = [workspace.table(name).location() for name in stage.from_workspace]
+        handed_over = [workspace.table(name).finished().write_id for name in stage.from_workspace]
         stamp = release.stamp(stage.from_release, handed_over, stage.settings)
         tables = [*(output.table for output in stage.outputs.values()), *stage.side_tables]
         commits = (workspace.table(name).current() for name in tables)
@@ -75,28 +83,39 @@ def run_stages(
     return reduce(DataFrame.union, measures)
 
 
-def _stages(
-    release: Release, settings: SplitSettings, as_of: datetime.date | None
-) -> dict[int, _Stage]:
-    as_of = as_of or stages.today()
+def source_overview(workspace: Workspace) -> DataFrame:
+    """Per source, from a run's outputs: its extract rows, export summary and resolved tonnes."""
+    summary = workspace.table("export_summary").read()
+    extract = stages.read_extract(workspace).select(SOURCE, F.lit(1).alias("n_extract_rows"))
+    resolved = stages.read_resolved(workspace).select(SOURCE, F.col(TONNES).alias("resolved_t"))
+    reported = extract.unionByName(summary, allowMissingColumns=True)
+    totals = totals_side_by_side(reported, resolved, [SOURCE])
+    return totals.fillna(0, ["n_extract_rows", "resolved_t"])
+
+
+def _stages(release: Release, settings: RunSettings) -> dict[int, _Stage]:
+    windows, years = tuple(settings.windows), settings.summary_years
+    split, as_of = settings.split, settings.as_of
     return {
         1: _Stage(
-            lambda out: stages.write_extract(release, out),
+            lambda out: stages.write_extract(release, out, windows),
             outputs={"extract": _Output("extract"), "taxa": _Output("taxa", None)},
             from_release=("flows", "taxa"),
+            settings=windows,
         ),
         2: _Stage(
-            lambda out: stages.write_export_summary(stages.read_extract(out), out),
+            lambda out: stages.write_export_summary(stages.read_extract(out), out, years),
             outputs={"export_summary": _Output("export_summary", CATCH)},
             from_workspace=("extract",),
+            settings=years,
         ),
         3: _Stage(
-            lambda out: stages.write_resolved(stages.read_extract(out), release, out, settings),
+            lambda out: stages.write_resolved(stages.read_extract(out), release, out, split),
             outputs={"resolved": _Output("resolved")},
             side_tables=stages.SPLIT_ACCOUNTS,
             from_release=("taxonomy", "landings"),
             from_workspace=("extract",),
-            settings=settings,
+            settings=split,
         ),
         4: _Stage(
             lambda out: stages.write_species_table(stages.read_resolved(out), out, as_of),

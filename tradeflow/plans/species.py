@@ -6,14 +6,18 @@ multiplied into species.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.columns import CHANNEL, CONSUMER, SOURCE, TONNES
 from tradeflow.jobs import reporting, stages, workflow
+from tradeflow.jobs.run_settings import RunSettings
 from tradeflow.operators import annual, clustering, networks, risk, risk_model
 from tradeflow.plans.inputs import Study, open_workspace
 from tradeflow.plans.split import resolve_flows
 from tradeflow.reports import species
+from tradeflow.study import EARLY_ADOPTION_WINDOWS, SPLIT_PERIOD, EditionWindow, Period
 
 _WITHOUT_EXPORTER = (SOURCE, CONSUMER, CHANNEL)
 
@@ -90,6 +94,18 @@ def risk_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return species.risk_comparison(resolved, study["taxa"], study.scores())
 
 
+def risk_index_all_species(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's risk indices over all scored species, with the unscored tonnes beside them."""
+    study = Study(spark, folder)
+    return risk.all_species_index(study.split().resolved([SOURCE, CONSUMER]), study.scores())
+
+
+def hidden_threatened_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each country's imports under coarse names comes from threatened species."""
+    study = Study(spark, folder)
+    return risk.hidden_threatened_trade(study.split().allocated(_WITHOUT_EXPORTER), study.scores())
+
+
 def risk_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest consumers and producers of assessed species, split by risk category."""
     study = Study(spark, folder)
@@ -130,4 +146,18 @@ def resolved_report(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def run_all_stages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run or resume the four stages, and give the rows and tonnes of each output."""
-    return workflow.run_stages(Study(spark, folder), open_workspace(spark, out))
+    workspace = open_workspace(spark, out)
+    return workflow.run_stages(Study(spark, folder), workspace, settings=RunSettings())
+
+
+def run_custom_study(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    windows: Sequence[EditionWindow] = EARLY_ADOPTION_WINDOWS,
+    summary_years: Period = SPLIT_PERIOD,
+) -> DataFrame:
+    """Run or resume the stages on other edition windows and summary years, and list each source."""
+    workspace, settings = open_workspace(spark, out), RunSettings(tuple(windows), summary_years)
+    workflow.run_stages(Study(spark, folder), workspace, settings=settings)
+    return workflow.source_overview(workspace)

@@ -1,9 +1,25 @@
 """DuckDB statements of what the queries in ``species`` return."""
 
 from tradeflow.plans.charts_sql import paths, ranking, strict_sum
-from tradeflow.plans.releases_sql import EXTRACT_FLOWS, FISH_AND_CHIPS_NAMES, TAXON_COHORTS
-from tradeflow.plans.split_sql import RESOLVE_ANNUAL_FLOWS, RESOLVE_FLOWS
-from tradeflow.plans.trade_sql import EXPORT_PERIOD_SUMMARY, FOOD, SHORT_NAMES, row_counts
+from tradeflow.plans.releases_sql import (
+    EXTRACT_FLOWS,
+    FISH_AND_CHIPS_NAMES,
+    IS_SHARK_FOOD,
+    TAXON_COHORTS,
+)
+from tradeflow.plans.split_sql import (
+    ALLOCATE_CASCADE,
+    RESOLVE_ANNUAL_FLOWS,
+    RESOLVE_FLOWS,
+    split_steps,
+)
+from tradeflow.plans.trade_sql import (
+    EXPORT_PERIOD_SUMMARY,
+    FOOD,
+    SHORT_NAMES,
+    period_summary,
+    row_counts,
+)
 
 SCORE_STATUS = """
 SELECT lower(species) AS species, status,
@@ -154,3 +170,52 @@ UNION ALL SELECT 'retained_exported', 4, count(*),
 FROM ({RETAINED_EXPORTED})
 UNION ALL SELECT 'resolved_copy', 4, count(*), coalesce(sum(t), 0) FROM resolved
 """
+
+_CUSTOM_EXTRACT = f"""
+FROM flows WHERE {IS_SHARK_FOOD} AND hs_version = CASE
+    WHEN year <= 2001 THEN 'HS96' WHEN year <= 2006 THEN 'HS02' WHEN year <= 2011 THEN 'HS07'
+    WHEN year <= 2016 THEN 'HS12' WHEN year <= 2023 THEN 'HS17' END
+"""
+
+RUN_CUSTOM_STUDY = f"""{split_steps(extract=_CUSTOM_EXTRACT)}
+SELECT source AS source_country_iso3c, n_extract_rows,
+    export_percent_ave, landings_quantity_t, export_quantity_t, resolved_t
+FROM (
+    SELECT source, count(*) - count(t) AS n_extract_rows, coalesce(sum(t), 0) AS resolved_t
+    FROM (
+        SELECT source_country_iso3c AS source, consumption_live_t AS t FROM allocated
+        UNION ALL SELECT source_country_iso3c, consumption_live_t FROM latent
+        UNION ALL SELECT source_country_iso3c, NULL FROM ({_CUSTOM_EXTRACT}))
+    GROUP BY ALL)
+LEFT JOIN ({period_summary(_CUSTOM_EXTRACT, 2012, 2019)}) s
+ON source IS NOT DISTINCT FROM s.source_country_iso3c
+"""
+
+_SIDE_FIGURES = """
+sum(t * rl_score) FILTER (side = '{0}') / sum(t) FILTER (side = '{0}' AND rl_score >= 0)
+    AS rl_{0}_score,
+coalesce(sum(t) FILTER (side = '{0}' AND rl_score >= 0), 0) AS {1}_scored_t,
+coalesce(sum(t) FILTER (side = '{0}' AND rl_score IS NULL), 0) AS {1}_unscored_t"""
+
+RISK_INDEX_ALL_SPECIES = f"""{_RESOLVED}
+SELECT country, {_SIDE_FIGURES.format("producer", "production")},
+    {_SIDE_FIGURES.format("consumer", "consumption")}
+FROM (
+    SELECT 'producer' AS side, source AS country, sciname, t FROM resolved
+    UNION ALL SELECT 'consumer', consumer, sciname, t FROM resolved)
+LEFT JOIN ({SCORE_STATUS}) ON species = sciname GROUP BY ALL
+"""
+
+HIDDEN_THREATENED_TRADE = f"""
+SELECT consumer_iso3c, reported_name, taxon_rank, sum(t) AS tonnes,
+    coalesce(sum(t) FILTER (threatened), 0) AS threatened_t,
+    coalesce(sum(t) FILTER (rl_score IS NULL), 0) AS unscored_t,
+    count(*) FILTER (threatened) AS n_threatened,
+    first(sciname ORDER BY round(t, 6) DESC, sciname) FILTER (threatened) AS main_species
+FROM (
+    SELECT consumer_iso3c, reported_name, taxon_rank, sciname, rl_score,
+        status IN ('VU', 'EN', 'CR') AS threatened, sum(consumption_live_t) AS t
+    FROM ({ALLOCATE_CASCADE}) LEFT JOIN ({SCORE_STATUS}) ON species = sciname
+    WHERE taxon_rank <> 'species' AND contains(consumption_source, 'foreign') GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.columns import NAME, RANK, ROUTE, TONNES
 from tradeflow.jobs import corrections, stages
 from tradeflow.operators import annual, ledger, leftovers, raking, species_split, spelling, taxonomy
+from tradeflow.operators.extract import study_extract
+from tradeflow.operators.revisions import resolved_effects
+from tradeflow.operators.split_steps import compare_rank_lists, open_ledger
 from tradeflow.plans.inputs import Study, open_workspace
+from tradeflow.study import RANK_LISTS
 
 
 def normalize_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,4 +138,27 @@ def resolve_flows(spark: SparkSession, folder: str, out: str | None = None) -> D
 def refresh_resolved_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Update the stored species-level flows after corrections, for the touched producers only."""
     study, workspace = Study(spark, folder), open_workspace(spark, out)
-    return corrections.refresh_resolved(study, study["flow_revisions"], workspace)
+    study.check("taxa", "taxonomy", "landings")
+    corrections.merge_revisions(study, study["flow_revisions"], workspace)
+    return corrections.refresh_resolved(study, workspace)
+
+
+def replay_revision_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take in the corrections month by month, and log each producer's figures after each month."""
+    return corrections.replay_revisions(Study(spark, folder), open_workspace(spark, out))
+
+
+def resolved_release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the corrections move each producer's tonnes between species and to or from the latent."""
+    study = Study(spark, folder)
+    relevant = study_extract(study["flow_revisions"], study["taxa"])
+    return resolved_effects(study.extract(), relevant, study["landings"], study.checklist())
+
+
+def resolve_with_ranks(
+    spark: SparkSession, folder: str, rank_lists: Mapping[str, Sequence[str]] = RANK_LISTS
+) -> DataFrame:
+    """What stopping the split at family, or adding superorder, does to every name's tonnes."""
+    study = Study(spark, folder)
+    opening = open_ledger(study.landing_lines(), study.checklist())
+    return compare_rank_lists(study.mean_flows(), opening, study.checklist(), rank_lists)

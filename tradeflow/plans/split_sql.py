@@ -9,26 +9,30 @@ from tradeflow.plans.releases_sql import CHECKLIST, EXTRACT_FLOWS, MERGE_FLOW_RE
 
 ROUTE = "source_country_iso3c, exporter_iso3c, consumer_iso3c, consumption_source"
 
-# Each rank with its checklist column and the stage before it.
-_RANKS = {
-    "species": ("sciname", "opening"),
-    "genus": ("genus", "species"),
-    "family": ("family", "genus"),
-    "order": ("taxon_order", "family"),
-    "class": ("taxon_class", "order"),
+# The checklist column of each rank.
+_COLUMNS = {
+    "species": "sciname",
+    "genus": "genus",
+    "family": "family",
+    "order": "taxon_order",
+    "superorder": "superorder",
+    "class": "taxon_class",
 }
-_COARSE_RANKS = list(_RANKS)[1:]
+_RANKS = ["species", "genus", "family", "order", "class"]
 
-# One row per species and rank at which it has a name.
-MEMBERS = "\nUNION ALL ".join(
-    f"""SELECT {level} AS level, '{rank}' AS taxon_rank, {column} AS taxon, sciname AS species
-    FROM checklist WHERE {column} IS NOT NULL"""
-    for level, (rank, (column, _)) in enumerate(_RANKS.items())
-)
+
+def _members(ranks: list[str]) -> str:
+    """One row per species and rank at which it has a name."""
+    return "\nUNION ALL ".join(
+        f"""SELECT {level} AS level, '{rank}' AS taxon_rank, {_COLUMNS[rank]} AS taxon,
+            sciname AS species
+        FROM checklist WHERE {_COLUMNS[rank]} IS NOT NULL"""
+        for level, rank in enumerate(ranks)
+    )
 
 
-def _stage(rank: str) -> str:
-    column, previous = _RANKS[rank]
+def _stage(previous: str, rank: str) -> str:
+    column = _COLUMNS[rank]
     pieces = f"""
     SELECT r.*, w.species, w.prop FROM ranked r JOIN weights_{rank} w
     ON r.source_country_iso3c IS NOT DISTINCT FROM w.source AND r.sciname = w.taxon"""
@@ -53,15 +57,21 @@ def _stacked(template: str, names: list[str]) -> str:
     return " UNION ALL ".join(template.format(name) for name in names)
 
 
-def _split(min_flow_t: float = 1, min_landings_t: float = 0.1) -> str:
+def split_steps(
+    min_flow_t: float = 1,
+    min_landings_t: float = 0.1,
+    ranks: list[str] = _RANKS,
+    extract: str = EXTRACT_FLOWS,
+) -> str:
+    """A ``WITH`` clause that names every intermediate table of the split."""
     return f"""
 WITH checklist AS MATERIALIZED ({CHECKLIST}),
-members AS MATERIALIZED ({MEMBERS}),
+members AS MATERIALIZED ({_members(ranks)}),
 finest AS (SELECT taxon, arg_min(taxon_rank, level) AS taxon_rank FROM members GROUP BY taxon),
 mean_flows AS MATERIALIZED (
     SELECT * FROM (
         SELECT {ROUTE}, sciname, {strict_sum("consumption_live_t")} / 8 AS consumption_live_t
-        FROM ({EXTRACT_FLOWS}) WHERE year BETWEEN 2012 AND 2019 GROUP BY ALL)
+        FROM ({extract}) WHERE year BETWEEN 2012 AND 2019 GROUP BY ALL)
     WHERE consumption_live_t >= {min_flow_t}),
 ranked AS MATERIALIZED (
     SELECT {ROUTE}, sciname, coalesce(taxon_rank, 'unranked') AS taxon_rank, consumption_live_t
@@ -71,12 +81,12 @@ ledger_opening AS MATERIALIZED (
         SELECT country AS source, lower(species) AS sciname, sum(landings) AS balance
         FROM landings WHERE landings >= {min_landings_t} GROUP BY ALL)
     LEFT JOIN checklist USING (sciname)),
-{",".join(map(_stage, _RANKS))},
-weights AS ({_stacked("FROM weights_{}", _COARSE_RANKS)}),
+{",".join(map(_stage, ["opening", *ranks], ranks))},
+weights AS ({_stacked("FROM weights_{}", ranks[1:])}),
 allocated AS MATERIALIZED (
     SELECT {ROUTE}, sciname AS reported_name, taxon_rank, species AS sciname, prop,
         consumption_live_t * prop AS consumption_live_t
-    FROM ({_stacked("FROM pieces_{}", list(_RANKS))})),
+    FROM ({_stacked("FROM pieces_{}", ranks)})),
 unallocated AS (
     SELECT r.* FROM ranked r ANTI JOIN weights w
     ON r.source_country_iso3c IS NOT DISTINCT FROM w.source AND r.sciname = w.taxon
@@ -86,11 +96,11 @@ latent AS (
     SELECT source AS source_country_iso3c, CAST(NULL AS VARCHAR) AS exporter_iso3c,
         source AS consumer_iso3c, 'domestic' AS consumption_source, sciname,
         balance AS consumption_live_t, 'added from latent landings' AS data_source
-    FROM ledger_class)
+    FROM ledger_{ranks[-1]})
 """
 
 
-SPLIT = _split()
+SPLIT = split_steps()
 
 NORMALIZE_TAXONOMY = CHECKLIST
 
@@ -178,7 +188,7 @@ ALLOCATION_SENSITIVITY = "\nUNION ALL ".join(
     f"""SELECT CAST({min_flow} AS DOUBLE) AS min_flow_t,
         CAST({min_landings} AS DOUBLE) AS min_landings_t,
         source_country_iso3c, allocated_t, unallocated_t, latent_t
-    FROM ({_split(min_flow, min_landings)} {_SOURCE_TOTALS})"""
+    FROM ({split_steps(min_flow, min_landings)} {_SOURCE_TOTALS})"""
     for min_flow in (0.1, 1, 10)
     for min_landings in (0.1, 1)
 )
@@ -213,3 +223,46 @@ SELECT source_country_iso3c, reported_name, taxon_rank, used_rank, sciname,
     t * coalesce(balance / sum(balance) OVER (PARTITION BY id), 1) AS tonnes
 FROM leftover LEFT JOIN candidates USING (id)
 """
+
+_OUTCOMES = """
+SELECT '{0}' AS rank_list, source_country_iso3c, outcome, sciname, sum(t) AS tonnes
+FROM (
+    SELECT source_country_iso3c, 'allocated' AS outcome, sciname, consumption_live_t AS t
+    FROM allocated
+    UNION ALL SELECT source_country_iso3c, 'unallocated', sciname, consumption_live_t
+    FROM unallocated
+    UNION ALL SELECT source_country_iso3c, 'unranked', sciname, consumption_live_t
+    FROM ranked WHERE taxon_rank = 'unranked'
+    UNION ALL SELECT source_country_iso3c, 'latent', sciname, consumption_live_t FROM latent)
+GROUP BY ALL
+"""
+
+_RANK_LISTS = {"to_family": _RANKS[:3], "standard": _RANKS, "with_superorder": list(_COLUMNS)}
+
+RESOLVE_WITH_RANKS = "\nUNION ALL ".join(
+    f"FROM ({split_steps(ranks=ranks)} {_OUTCOMES.format(label)})"
+    for label, ranks in _RANK_LISTS.items()
+)
+
+RESOLVED_RELEASE_CHANGES = f"""
+SELECT *, new_t - old_t AS change_t
+FROM (
+    SELECT source_country_iso3c, sciname, data_source,
+        sum(if(is_new, 0, consumption_live_t)) AS old_t,
+        sum(if(is_new, consumption_live_t, 0)) AS new_t
+    FROM (
+        SELECT *, false AS is_new FROM ({RESOLVE_FLOWS})
+        UNION ALL SELECT *, true FROM ({REFRESH_RESOLVED_FLOWS}))
+    GROUP BY ALL)
+WHERE abs(new_t - old_t) > 1e-6 * greatest(old_t, new_t)
+"""
+
+# What the revision log holds for a month, given only the revisions received up to its end.
+CORRECTED_SOURCE_FIGURES = f"""
+SELECT source_country_iso3c, count(*) FILTER (data_source IS NULL) AS n_flows,
+    coalesce(sum(consumption_live_t) FILTER (data_source IS NULL), 0) AS flow_t,
+    coalesce(sum(consumption_live_t) FILTER (data_source = 'disaggregated'), 0) AS disaggregated_t,
+    coalesce(sum(consumption_live_t) FILTER (data_source <> 'disaggregated'), 0) AS latent_t
+FROM (FROM ({MERGE_FLOW_REVISIONS}) UNION ALL BY NAME FROM ({REFRESH_RESOLVED_FLOWS}))
+GROUP BY ALL
+"""

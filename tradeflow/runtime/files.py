@@ -6,6 +6,8 @@ here too, with the same credentials.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -39,11 +41,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file or folder is rewritten, gains files or loses them."""
+    """A text that changes when a file is rewritten, or any data file at any depth of a folder.
+
+    A folder is listed by Spark, which reads none of its files for that.
+    """
     system, target = _open(spark, path)
-    content = system.getContentSummary(target)
-    modified = system.getFileStatus(target).getModificationTime()
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+    status = system.getFileStatus(target)
+    if status.isFile():
+        return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    ((digest,),) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
+    return f"{path}:{digest}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -59,16 +67,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears either complete or not at all."""
     system, target = _open(spark, path)
-    draft = target.suffix(".draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    if not system.rename(draft, target):
+    if not system.rename(_draft(system, target, content), target):
         raise OSError(f"could not create {path}")
 
 
+def replace(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like :func:`create`, for a record of this library that may have an earlier version."""
+    system, target = _open(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(_draft(system, target, content), target, overwrite)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and in full, so that it means the same on every machine."""
     system, target = _open(spark, path)
@@ -91,6 +103,28 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that goes away at the end of the block."""
+    folder = make_temporary_folder(spark, parent)
+    system, made = _open(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(made, True)
+        system.cancelDeleteOnExit(made)
+
+
+def _draft(system: JavaObject, target: JavaObject, content: bytes) -> JavaObject:
+    draft = target.suffix(f".{uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return draft
+
+
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

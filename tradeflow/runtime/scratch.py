@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.runtime import files
 
+log = logging.getLogger(__name__)
+
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path that every executor can reach and that lasts as long as the application."""
-    root = _shared_root(spark)
-    owner = (spark.sparkContext.applicationId, root)
-    if owner not in _application_folders:
-        _application_folders[owner] = files.make_temporary_folder(spark, root)
-    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex}"
+    """A new path that every executor can reach. It lasts as long as the application or scope."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free at the end of the block all scratch space that this thread takes inside it."""
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
@@ -32,11 +46,17 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The application's own folder in the shared one, which goes away when it ends."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+    is_local = context.master.partition("[")[0] == "local"
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and not is_local:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    root = root or tempfile.gettempdir()
+    owner = (context.applicationId, root)
+    if owner not in _application_folders:
+        if not is_local and files.qualified(spark, root).startswith("file:"):
+            log.warning("the checkpoint folder %s must be mounted on every machine", root)
+        _application_folders[owner] = files.make_temporary_folder(spark, root)
+    return _application_folders[owner]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,18 +23,32 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per edition and year in memory instead of sorting the rows that feed them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # The revision streams remember every key they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` take precedence over all defaults."""
     spark = SparkSession.builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _SQL_DEFAULTS)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a short block, apply those of ``settings`` on which the session is silent."""
+    with _settings_lock:
+        added = _fill_in(spark, settings)
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -5,11 +5,12 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from tradeflow.runtime import files
-from tradeflow.runtime.scratch import scratch_path
+from tradeflow.runtime.scratch import application_folder
 
 _PACKAGE = Path(__file__).parents[1]
 
@@ -29,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_path(spark, 'package')}.zip"
+    path = f"{application_folder(spark)}/package-{uuid4().hex}.zip"
     files.create(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_applications.add(context.applicationId)

@@ -1,54 +1,44 @@
-"""Output tables that readers only ever see in a finished state.
+"""Output tables at fixed paths, which readers of this library only ever take when finished.
 
-Every write goes to a new numbered folder inside the table's folder and counts once a small commit
-file stands beside its data. The newest committed version replaces the earlier ones. Nothing is
-overwritten or removed, so a job that stops midway leaves the previous table readable, and a job
-may read a table while it writes the next version. A table has one writer at a time.
+A table is a plain folder of Parquet or CSV files that any program can read. A rerun writes it
+anew with Spark's overwrite mode, and a small commit file follows the data. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeflow.operators.joins import join_lookup
 from tradeflow.runtime import files
-from tradeflow.runtime.sizing import measured
 from tradeflow.schemas import require_columns
 from tradeflow.sources.csv_files import read_csv, write_csv
 
 PARQUET, CSV = "parquet", "csv"
 
-# Every patch slows readers a little, so this many are folded into a new whole version.
-MAX_PATCHES = 16
-
-_VERSION = re.compile(r"v(\d+)")
 _COMMIT_FILE = "_COMMIT.json"
 
+# Beside its tables, a workspace lists in this folder which of its entries the library wrote.
+_REGISTER = "_tables"
+
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished version. ``stamp`` is the writer's own note of what it was computed from.
-
-    A version with a ``patch_key`` replaces only the rows of the keys that it names.
-    """
+    """A finished write. ``stamp`` is the writer's own note of what it was computed from."""
 
-    version: int
+    write_id: str
     file_format: str
     schema: str
     stamp: str | None = None
-    patch_key: Sequence[str] = ()
 
 
 class Table:
-    """A folder of versions, of which the newest finished one is the table."""
+    """A folder of data files, which counts once its commit file is there."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -61,120 +51,45 @@ class Table:
         stamp: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        """Replace the table by ``rows``, as Parquet or as headed CSV."""
-        commit = Commit(self._next_version(), file_format, rows.schema.json(), stamp)
-        self._publish(rows, commit, partition_by)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        cleared: DataFrame | None = None,
-        stamp: str | None = None,
-    ) -> None:
-        """Let ``rows`` replace all stored rows of their keys, and of any keys in ``cleared``.
-
-        Only the change is written. A table must always be given the same ``key``.
-        """
-        live = self._live_commits()
-        if not live:
-            self.write(rows, stamp=stamp)
-            return
-        patch = rows.withColumn("_is_row", F.lit(True))
-        if cleared is not None:
-            markers = cleared.select(*key, F.lit(False).alias("_is_row"))
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-        self._publish(patch, Commit(self._next_version(), PARQUET, patch.schema.json(), stamp, key))
-        if len(live) >= MAX_PATCHES:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold any patches into one whole version, which every Parquet reader can use."""
-        newest, *older = self._required_commits()
-        if older:
-            self.write(self.read(), stamp=newest.stamp)
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. A reader that declares a ``schema`` gets those columns, checked."""
-        *patches, whole = self._required_commits()
-        base = self._read_version(whole, schema)
-        if not patches:
-            return base
-        key = patches[0].patch_key
-        layers = (self._read_version(c).withColumn("_version", F.lit(c.version)) for c in patches)
-        patched = reduce(DataFrame.unionByName, layers)
-        newest = measured(patched.groupBy(*key).agg(F.max("_version").alias("_version")))
-        if len(patches) > 1:
-            patched = join_lookup(patched, newest, [*key, "_version"], "left_semi")
-        standing = patched.where("_is_row").select(*base.columns)
-        return join_lookup(base, newest, key, "left_anti").union(standing)
-
-    def current(self) -> Commit | None:
-        """The newest finished version, if there is one."""
-        return next(self._commits(), None)
-
-    def location(self) -> str:
-        """The folder whose files are the table, for readers outside this library."""
-        *patches, whole = self._required_commits()
-        if patches:
-            raise ValueError(f"{self.folder} is spread over several versions; compact it first")
-        return self._path(whole.version)
-
-    def superseded(self) -> list[str]:
-        """The version folders that the table no longer uses, for a retention job to remove."""
-        oldest_live = min((commit.version for commit in self._live_commits()), default=0)
-        return [self._path(version) for version in self._versions() if version < oldest_live]
-
-    def _publish(self, rows: DataFrame, commit: Commit, partition_by: Sequence[str] = ()) -> None:
-        path = self._path(commit.version)
-        if commit.file_format == PARQUET:
-            rows.write.partitionBy(*partition_by).parquet(path)
-        elif commit.file_format == CSV and not partition_by:
-            write_csv(rows, path)
-        else:
+        """Replace the table by ``rows``, which must not be read from it."""
+        if file_format != PARQUET and (file_format != CSV or partition_by):
             raise ValueError("a table is stored as Parquet or as unpartitioned CSV")
-        files.create(self.spark, f"{path}/{_COMMIT_FILE}", json.dumps(asdict(commit)).encode())
+        claim(self.spark, self.folder)
+        if file_format == PARQUET:
+            rows.write.partitionBy(*partition_by).parquet(self.folder, mode="overwrite")
+        else:
+            write_csv(rows, self.folder, mode="overwrite")
+        commit = Commit(uuid4().hex, file_format, rows.schema.json(), stamp)
+        files.create(self.spark, self._commit_path, json.dumps(asdict(commit)).encode())
 
-    def _read_version(self, commit: Commit, declared: StructType | None = None) -> DataFrame:
-        path, schema = self._path(commit.version), StructType.fromJson(json.loads(commit.schema))
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows. A reader that declares a ``schema`` gets those columns, checked."""
+        commit = self.finished()
+        stored = StructType.fromJson(json.loads(commit.schema))
         if commit.file_format == CSV:
-            rows = read_csv(self.spark, path, schema)
+            rows = read_csv(self.spark, self.folder, stored)
         else:
-            rows = self.spark.read.schema(schema).parquet(path)
-        if declared is None:
+            rows = self.spark.read.schema(stored).parquet(self.folder)
+        if schema is None:
             return rows
-        require_columns(schema, declared, self.folder)
-        return rows.select(*declared.names)
+        require_columns(stored, schema, self.folder)
+        return rows.select(*schema.names)
 
-    def _required_commits(self) -> list[Commit]:
-        if not (live := self._live_commits()):
+    def current(self) -> Commit | None:
+        """The commit of the table, or None if it is missing or half written."""
+        if not files.exists(self.spark, self._commit_path):
+            return None
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path)))
+
+    def finished(self) -> Commit:
+        """The commit of a table that has to be there."""
+        if (commit := self.current()) is None:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        return live
-
-    def _live_commits(self) -> list[Commit]:
-        """The newest whole version and the patches on top of it, newest first."""
-        live = []
-        for commit in self._commits():
-            live.append(commit)
-            if not commit.patch_key:
-                break
-        return live
-
-    def _commits(self) -> Iterator[Commit]:
-        for version in self._versions():
-            path = f"{self._path(version)}/{_COMMIT_FILE}"
-            if files.exists(self.spark, path):
-                yield Commit(**json.loads(files.read_text(self.spark, path)))
-
-    def _versions(self) -> list[int]:
-        matches = map(_VERSION.fullmatch, files.child_names(self.spark, self.folder))
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        return commit
 
-    def _next_version(self) -> int:
-        return max(self._versions(), default=0) + 1
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v{version:06d}"
+    @property
+    def _commit_path(self) -> str:
+        return f"{self.folder}/{_COMMIT_FILE}"
 
 
 @dataclass(frozen=True)
@@ -189,6 +104,10 @@ class Workspace:
         """The location of an entry of the workspace."""
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def section(self, name: str) -> Workspace:
+        """A subfolder for the tables of one job, so that their names clash with no other's."""
+        return Workspace(self.spark, self.path(name), self.stamp)
+
     def table(self, name: str) -> Table:
         """A table of the workspace, which need not have been written yet."""
         return Table(self.spark, self.path(name))
@@ -204,3 +123,16 @@ class Workspace:
         table = self.table(name)
         table.write(rows, file_format, self.stamp, partition_by)
         return table.read()
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Register a table's folder before it is first written, and refuse one with foreign content.
+
+    A mistyped output path can therefore never make a job overwrite files that no job wrote.
+    """
+    parent, _, name = files.qualified(spark, folder).rpartition("/")
+    entry = f"{parent}/{_REGISTER}/{name}"
+    if not files.exists(spark, entry):
+        if files.child_names(spark, folder):
+            raise FileExistsError(f"{folder} holds files that this library did not write")
+        files.create(spark, entry, b"")

@@ -90,16 +90,21 @@ class Release:
         path = self.location(name)
         if path.endswith(_CSV_SUFFIXES):
             return read_foreign_csv(self.spark, path, INPUT_TABLES[name], name in _HAND_KEPT)
-        schema = _parquet_schema(self.spark, path, files.signature(self.spark, path))
+        if files.is_file(self.spark, path):
+            schema = _file_schema(self.spark, path, files.signature(self.spark, path))
+        else:
+            schema = _parquet_schema(self.spark, path)
         return self.spark.read.schema(schema).parquet(path)
 
 
 @lru_cache(maxsize=256)
-def _parquet_schema(spark: SparkSession, path: str, signature: str) -> StructType:
-    """The stored columns, with times that lack a zone taken as UTC.
+def _file_schema(spark: SparkSession, path: str, signature: str) -> StructType:
+    """Reading a footer costs a Spark job, so a single file's is read again only if it changed."""
+    return _parquet_schema(spark, path)
 
-    Reading a footer costs a Spark job, so it is repeated only when ``signature`` changes.
-    """
+
+def _parquet_schema(spark: SparkSession, path: str) -> StructType:
+    """The stored columns, with times that lack a zone taken as UTC."""
     schema = StructType()
     for field in spark.read.parquet(path).schema:
         zoneless = isinstance(field.dataType, TimestampNTZType)

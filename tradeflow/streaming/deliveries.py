@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from tradeflow.columns import TONNES
 from tradeflow.operators.deliveries import parse_lines, receipts, to_store
+from tradeflow.sources.partitioned import by_hash
 from tradeflow.sources.published import Workspace
 from tradeflow.streaming.sinks import LiveTable, append_to, upsert_into
 
 _DELIVERIES = "live_deliveries"
+_RECEIPT_PARTITIONS = 16
 
 
 def live_deliveries(lines: DataFrame, out: Workspace) -> LiveTable:
@@ -24,4 +26,5 @@ def live_receipts(out: Workspace) -> LiveTable:
     """A receipt per file, which follows :func:`live_deliveries` and so counts only stored lines."""
     columns = f"file_name string, {TONNES} double, outcome string"
     stored = out.spark.readStream.schema(columns).parquet(out.path(_DELIVERIES))
-    return upsert_into(out, "live_receipts", receipts(stored), ["file_name"])
+    partition = by_hash("file_name", _RECEIPT_PARTITIONS)
+    return upsert_into(out, "live_receipts", receipts(stored), ["file_name"], partition)

@@ -18,6 +18,7 @@ from tradeflow.operators.joins import join_lookup
 from tradeflow.operators.ledger import landing_lines
 from tradeflow.operators.shares import CATCH, EXPORTS, yearly_exports
 from tradeflow.runtime.sizing import measured
+from tradeflow.sources.partitioned import by_hash, by_values
 from tradeflow.sources.published import Workspace
 from tradeflow.streaming.sinks import LiveTable, append_to, upsert_into
 from tradeflow.study import DEFAULT_SPLIT, SplitSettings
@@ -25,6 +26,8 @@ from tradeflow.study import DEFAULT_SPLIT, SplitSettings
 # A debit must exceed the landings by more than this many tonnes to count as an overdraft.
 _OVERDRAFT_MARGIN_T = 1e-6
 
+_DRAWDOWN_PARTITIONS = 8
+
 
 def live_extract(flows: DataFrame, taxa: DataFrame, out: Workspace) -> LiveTable:
     """The shark and ray extract, growing with every file."""
@@ -36,7 +39,7 @@ def live_export_shares(flows: DataFrame, taxa: DataFrame, out: Workspace) -> Liv
     shares = yearly_exports(study_extract(flows, taxa)).select(
         YEAR, SOURCE, F.col(CATCH).alias("total_t"), F.col(EXPORTS).alias("foreign_t"), "share"
     )
-    return upsert_into(out, "live_export_shares", shares, [YEAR, SOURCE])
+    return upsert_into(out, "live_export_shares", shares, [YEAR, SOURCE], by_values(YEAR))
 
 
 def live_drawdown(
@@ -65,4 +68,5 @@ def live_drawdown(
             .withColumn("overdrawn", F.col("debit_t") - F.col("landings_t") > _OVERDRAFT_MARGIN_T)
         )
 
-    return upsert_into(out, "live_drawdown", debits, key, against_landings)
+    partition = by_hash(SOURCE, _DRAWDOWN_PARTITIONS)
+    return upsert_into(out, "live_drawdown", debits, key, partition, against_landings)

@@ -1,28 +1,40 @@
 """Tables that follow a feed of corrections, which come late, twice and out of order.
 
-A copy or an older revision may turn up at any time, so no state is ever dropped. On a long feed,
-use the RocksDB state store, as ``build_session`` does.
+A copy or an older revision may turn up at any time, so no state is ever dropped. That outgrows the
+heap, so these streams keep it in RocksDB unless the session names a state store itself.
 """
 
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.columns import EDITION, LABELS
+from tradeflow.columns import EDITION, LABELS, YEAR
+from tradeflow.functions.years import utc_date
 from tradeflow.operators.revisions import is_delete, latest_revisions
+from tradeflow.sources.partitioned import by_values
 from tradeflow.sources.published import Workspace
 from tradeflow.streaming.sinks import LiveTable, add_into, upsert_into
 
 _MICROSECOND = datetime.timedelta(microseconds=1)
 _DAY = datetime.timedelta(days=1)
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def live_latest_revisions(revisions: DataFrame, out: Workspace) -> LiveTable:
     """The newest revision of every flow that has one."""
-    return upsert_into(out, "live_latest_revisions", latest_revisions(revisions), LABELS)
+    winners, partition = latest_revisions(revisions), by_values(EDITION, YEAR)
+    live = upsert_into(out, "live_latest_revisions", winners, LABELS, partition)
+    return replace(live, settings=_STATE_ON_DISK)
 
 
 def live_revision_activity(
@@ -40,7 +52,7 @@ def live_revision_activity(
         revisions.withColumn("batch_time", F.current_timestamp())
         .groupBy(
             "revision_id",
-            F.date_from_unix_date(F.floor(made / (_DAY // _MICROSECOND))).alias("revised_day"),
+            utc_date("revised_at").alias("revised_day"),
             EDITION,
             is_delete().alias("is_delete"),
             (received - made > late_after // _MICROSECOND).alias("is_late"),
@@ -59,4 +71,5 @@ def live_revision_activity(
             )
         )
 
-    return add_into(out, "live_revision_activity", sightings, key, count_new)
+    live = add_into(out, "live_revision_activity", sightings, key, by_values(EDITION), count_new)
+    return replace(live, settings=_STATE_ON_DISK)

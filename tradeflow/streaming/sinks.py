@@ -5,14 +5,16 @@ A stream keeps its checkpoint in the workspace, beside the table that it feeds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeflow.operators.joins import totals_side_by_side
+from tradeflow.runtime.scratch import materialize, scratch_scope
+from tradeflow.runtime.session import default_settings
+from tradeflow.sources.partitioned import PartitionedTable
 from tradeflow.sources.published import Workspace
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -20,19 +22,28 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream that is ready to start, and the way to ``read`` what it has written so far."""
+    """A stream that is ready to start, and the way to ``read`` what it has written so far.
 
+    It starts with ``settings`` wherever the session has none of its own.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived since the last run, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing new input until the returned query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
+
+    def _start(self, **trigger: object) -> StreamingQuery:
+        with default_settings(self.spark, self.settings):
+            return self.writer.trigger(**trigger).start()
 
 
 def append_to(
@@ -41,6 +52,7 @@ def append_to(
     """Append to a Parquet folder, whose log hides the files of unfinished batches from readers."""
     writer = _writer(out, name, rows).format("parquet").option("path", out.path(name))
     return LiveTable(
+        out.spark,
         writer.partitionBy(*partition_by),
         lambda: out.spark.read.schema(rows.schema).parquet(out.path(name)),
     )
@@ -51,6 +63,7 @@ def upsert_into(
     name: str,
     totals: DataFrame,
     key: Sequence[str],
+    partition: Column,
     finish: Transform = lambda changed: changed,
 ) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate, after passing them through ``finish``.
@@ -58,49 +71,58 @@ def upsert_into(
     The rows carry running totals rather than increments, so a replayed batch does no harm.
     """
 
-    def upsert(changed: DataFrame, batch: str) -> None:
-        out.table(name).upsert(changed, key, stamp=batch)
+    def upsert(table: PartitionedTable, changed: DataFrame, n_batches: int) -> None:
+        table.upsert(changed, key, progress=n_batches)
 
-    return _for_each_update(out, name, totals, finish, upsert)
+    return _for_each_update(out, name, partition, totals, finish, upsert)
 
 
 def add_into(
-    out: Workspace, name: str, updates: DataFrame, key: Sequence[str], increments: Transform
+    out: Workspace,
+    name: str,
+    updates: DataFrame,
+    key: Sequence[str],
+    partition: Column,
+    increments: Transform,
 ) -> LiveTable:
     """Add the ``increments`` of each batch to the stored counts of their keys.
 
-    The table notes the last batch that it holds, so a replayed one is not added twice.
+    The table notes how many batches it holds, so a replayed one is not added twice.
     """
-    table = out.table(name)
 
-    def add(counts: DataFrame, batch: str) -> None:
-        if (current := table.current()) is None:
-            table.write(counts, stamp=batch)
-        elif current.stamp == batch:
-            # Even a replayed batch has to be computed, since that is what stores its state.
-            counts.write.format("noop").mode("append").save()
-        else:
-            marked = counts.withColumn("_n_changes", F.lit(1))
-            sums = totals_side_by_side(marked, table.read(), key)
-            table.upsert(sums.where("_n_changes > 0").select(*counts.columns), key, stamp=batch)
+    def add(table: PartitionedTable, counts: DataFrame, n_batches: int) -> None:
+        # Even a replayed batch has to be computed, since that is what stores its state.
+        counts = materialize(counts, "increments")
+        if (stored := table.current()) is None:
+            table.create(counts, progress=n_batches)
+        elif stored.progress < n_batches:
+            sums = totals_side_by_side(counts, table.read(table.partitions_of(counts)), key)
+            table.upsert(sums, key, progress=n_batches)
 
-    return _for_each_update(out, name, updates, increments, add)
+    return _for_each_update(out, name, partition, updates, increments, add)
 
 
 def _for_each_update(
     out: Workspace,
     name: str,
+    partition: Column,
     updates: DataFrame,
     to_rows: Transform,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[PartitionedTable, DataFrame, int], None],
 ) -> LiveTable:
+    table = PartitionedTable(out.spark, out.path(name), partition)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(out.spark):
+            store(table, to_rows(rows), batch_id + 1)
+
     def read() -> DataFrame:
-        if out.table(name).current() is None:
+        if table.current() is None:
             return to_rows(out.spark.createDataFrame([], updates.schema))
-        return out.table(name).read()
+        return table.read()
 
     writer = _writer(out, name, updates).outputMode("update")
-    return LiveTable(writer.foreachBatch(lambda rows, n: store(to_rows(rows), f"batch {n}")), read)
+    return LiveTable(out.spark, writer.foreachBatch(write), read)
 
 
 def _writer(out: Workspace, name: str, rows: DataFrame) -> DataStreamWriter:
