@@ -20,6 +20,9 @@ from tradeflow.llm.rows import unused_name
 from tradeflow.runtime import files
 from tradeflow.runtime.scratch import scratch_path
 from tradeflow.runtime.session import build_session
+from tradeflow.sources.published import Workspace
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,18 +65,18 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
     Each stage is written as Parquet to a folder of its name in ``out``, by default in scratch
-    space, and the next reads it from there. ``out`` belongs to one set of inputs: a run that finds
-    finished stages in it carries on after them. Odd rows are treated as each operator states, and
-    an empty table gives an empty result.
+    space, and the next reads it from there. A restart on the same input files skips the stages
+    that are finished. Odd rows are treated as each operator states, further columns pass through
+    all but the last stage, and an empty table gives an empty result.
     """
-    out = out or scratch_path(spark, "corpus")
-    docs, resuming = read_table(spark, sf_dir, "documents"), True
+    workspace = Workspace(spark, out or scratch_path(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
+    stamp = " ".join(files.signature(spark, f"{sf_dir}/{name}.parquet") for name in _INPUTS)
     for name, stage in STAGES:
-        path = f"{out}/{name}"
-        resuming = resuming and files.exists(spark, f"{path}/_SUCCESS")
-        if not resuming:
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
-        docs = spark.read.parquet(path)
+        table = workspace.table(name)
+        if (finished := table.current()) is None or finished.stamp != stamp:
+            table.write(stage(spark, docs, sf_dir), stamp=stamp)
+        docs, stamp = table.read(), table.finished().write_id
     return docs
 
 
