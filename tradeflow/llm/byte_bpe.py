@@ -74,8 +74,8 @@ class ByteBpe:
 
         token_of = {spelling: token for token, spelling in enumerate(spellings)}
         self._tokens_ending = {
-            prefix: tuple(token_of[prefix[n:]] for n in range(len(prefix)) if prefix[n:] in token_of)
-            for prefix in self.unfinished.union(spellings)
+            tail: tuple(token_of[tail[n:]] for n in range(len(tail)) if tail[n:] in token_of)
+            for tail in self.unfinished.union(spellings)
         }
         self._verdicts: dict[int, bool] = {}
         self._kinds = _character_kinds()

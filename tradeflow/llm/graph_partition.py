@@ -51,7 +51,8 @@ def _bisect(vectors: np.ndarray, edges: np.ndarray, left_size: int) -> np.ndarra
         leaning = centred @ (_standardised(leaning) @ centred)
     degrees = np.maximum(np.bincount(edges[0], minlength=len(vectors)), 1)
     for firmness in np.linspace(0.5, 4, _SMOOTHING_ROUNDS):
-        votes = np.tanh(firmness * _standardised(leaning - np.partition(leaning, left_size)[left_size]))
+        dividing_line = np.partition(leaning, left_size)[left_size]
+        votes = np.tanh(firmness * _standardised(leaning - dividing_line))
         leaning = np.bincount(edges[0], votes[edges[1]], len(vectors)) / degrees
     return np.argsort(np.argsort(leaning, kind="stable")) < left_size
 

@@ -17,7 +17,7 @@ from tradeflow.llm.words import WHITE_SPACE, encode_by_word
 MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 340_000, 32
 
 _WORDS_PER_CALL = 64
-_PROBE = f"It's 1,024.5 km,  they said...\n\nÉté à l'eau. \t x  y!? {'the'.join(string.punctuation)}"
+_PROBE = "It's 1,024.5 km,  I said...\n\nÉté à l'eau. \t x  y!? " + "the".join(string.punctuation)
 
 _VISIBLE = bytes(range(ord("!"), ord("~") + 1))
 
@@ -97,12 +97,14 @@ class LibraryEncoder:
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
         """Normalise and split plain words in one call, which serves if each stays one piece."""
-        tokenizer, joined = self._tokenizer, "".join(words)
-        if not self._by_word or tokenizer.pre_tokenizer is None:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if not self._by_word or splitter is None:
             return self._encode_each(words)
-        normal = joined if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(joined)
-        pieces, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str(normal), tokenizer.model.tokenize
+        joined = "".join(words)
+        normal = joined if normalizer is None else normalizer.normalize_str(joined)
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normal)]
         holds_added_token = any(added in joined or added in normal for added in self._added_tokens)
         if holds_added_token or len(pieces) != len(words):
             return self._encode_each(words)
-        return [array("I", [token.id for token in tokenize(piece)]).tobytes() for piece, _ in pieces]
+        encodings = map(self._tokenizer.model.tokenize, pieces)
+        return [array("I", [token.id for token in tokens]).tobytes() for tokens in encodings]

@@ -270,7 +270,7 @@ def _meetings(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _verify(minhash: MinHash, tiles: pa.RecordBatch) -> Iterator[tuple]:
-    """Links between the labels of pairs whose full sets are similar, without any that are implied."""
+    """Links between the labels of pairs whose full sets are similar, but no implied ones."""
     raw = Ragged.from_arrow(tiles["shingles"])
     sets = Ragged(raw.values.view(np.uint64), raw.offsets // 8)
     labels = tiles["label"].to_numpy().tolist()

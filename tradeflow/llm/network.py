@@ -31,7 +31,7 @@ class Network:
     def fit(
         cls, inputs: np.ndarray, targets: np.ndarray, hidden_units: int, steps: int, decay: float
     ) -> Network:
-        """Minimise cross-entropy with Adam. Each row of ``targets`` is a distribution of classes."""
+        """Minimise cross-entropy with Adam. A row of ``targets`` holds class probabilities."""
         random, (n_rows, n_inputs) = np.random.default_rng(0), inputs.shape
         spread = inputs.std(axis=0)
         weights = (
@@ -41,13 +41,13 @@ class Network:
             np.log((targets.sum(axis=0) + 1) / (n_rows + targets.shape[1])),
         )
         network = cls(inputs.mean(axis=0), np.where(spread > 1e-12, spread, 1.0), *weights)
-        means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
+        moments = [np.zeros((2, *part.shape)) for part in weights]
         for step in range(1, steps + 1):
             batch = random.integers(n_rows, size=_BATCH_SIZE)
             gradients = network._gradients(inputs[batch], targets[batch], decay)
             unbiasing = np.sqrt(1 - _SQUARE_MOMENTUM**step) / (1 - _MOMENTUM**step)
             rate = _LEARNING_RATE * unbiasing * (1 - (step - 1) / steps)
-            for part, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
+            for part, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
                 mean += (1 - _MOMENTUM) * (gradient - mean)
                 square += (1 - _SQUARE_MOMENTUM) * (gradient**2 - square)
                 part -= rate * mean / (np.sqrt(square) + 1e-8)

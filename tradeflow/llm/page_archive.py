@@ -15,10 +15,13 @@ from tradeflow.llm.rows import text_of, with_group_totals
 _PAGE_ID, _REFERS_TO_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The digits of base 32 as Spark writes them and as RFC 4648 does.
-_SPARK_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def archive_pages(

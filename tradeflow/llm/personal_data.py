@@ -66,7 +66,8 @@ class Recognizer(NamedTuple):
             if self.confirms(match[0]):
                 start, end = match.span()
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
-                nearby = set(_WORD.findall(f"{before} {text[end : end + CONTEXT_CHARACTERS]}".lower()))
+                after = text[end : end + CONTEXT_CHARACTERS]
+                nearby = set(_WORD.findall(f"{before} {after}".lower()))
                 support = SUPPORT_BONUS * bool(nearby.intersection(self.supporting_words.split()))
                 doubt = DOUBT_PENALTY * bool(nearby & _DOUBTING_WORDS)
                 yield Span(self.kind, start, end, round(min(self.score + support - doubt, 1.0), 2))
@@ -114,7 +115,9 @@ RECOGNIZERS = (
     Recognizer(
         kind="email",
         hint="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+        ),
         confirms=bool,
         score=0.8,
         supporting_words="contact correo courriel email kontakt mail mailto write",

@@ -60,8 +60,8 @@ def train_quality_model(
     labels = labels.where("id IS NOT NULL AND label IN (0, 1)")
     labels = labels.groupBy("id").agg(F.avg("label").alias("label"))
     texts = docs.select(id_column, text_of(text_column)).toDF("id", "text")
-    present = labels.join(texts.select("id").distinct(), "id", "left_semi")
-    chosen = materialize(bounded_sample(materialize(present, "labels"), max_examples, "id"), "labels")
+    present = materialize(labels.join(texts.select("id").distinct(), "id", "left_semi"), "labels")
+    chosen = materialize(bounded_sample(present, max_examples, "id"), "chosen-labels")
     inputs, good = _examples(texts.join(broadcast_if_small(chosen), "id"), vectors, max_examples)
     if not len(inputs):
         return QualityModel(vectors, None)

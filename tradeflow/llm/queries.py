@@ -61,15 +61,18 @@ def token_file_round_trip(
     spark: SparkSession, folder: str, out: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and list each document's place and checksum from them."""
-    out, tokenizer = out or scratch_path(spark, "tokens"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    out = out or scratch_path(spark, "tokens")
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, folder, "documents"), out, tokenizer, END_OF_DOCUMENT_ID)
     stored, fields = read_token_files(spark, out), "n_tokens long, ids_crc32 long"
-    return with_computed(stored, F.col("token_ids"), _lengths_and_checksums, fields).drop("token_ids")
+    described = with_computed(stored, F.col("token_ids"), _lengths_and_checksums, fields)
+    return described.drop("token_ids")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
-    return encode_and_verify(read_table(spark, folder, "documents"), tokenizer_dir).drop("token_ids")
+    documents = read_table(spark, folder, "documents")
+    return encode_and_verify(documents, tokenizer_dir).drop("token_ids")
 
 
 def token_lengths(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -121,19 +121,21 @@ def find_secrets(
     def is_long_assignment(found: Column) -> Column:
         return F.length(F.regexp_extract(found["match"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
 
-    def scored(found: Column, rank: Column) -> Column:
-        ratio = model.log_likelihood_ratio(found["match"]).alias("log_ratio")
-        return F.struct(found["start"].alias("start"), rank.alias("rank"), found["end"].alias("end"), ratio)
+    def scored(matches: Column, rank: Column) -> Column:
+        def span(found: Column) -> Column:
+            start, end = (found[name].alias(name) for name in ("start", "end"))
+            ratio = model.log_likelihood_ratio(found["match"]).alias("log_ratio")
+            return F.struct(start, rank.alias("rank"), end, ratio)
+
+        return F.transform(matches, span)
 
     def scan(text: Column) -> Column:
         by_kind = F.array(
             F.filter(matches_with_positions(text, _ASSIGNMENT), is_long_assignment),
             *(matches_with_positions(text, p) for p in (_ACCESS_KEY, _HEXADECIMAL, _CANDIDATE)),
         )
-        spans = F.transform(by_kind, lambda kind, rank: F.transform(kind, lambda m: scored(m, rank)))
-        likely = F.filter(
-            F.flatten(spans), lambda s: _is_pattern_span(s) | (s["log_ratio"] >= min_log_ratio)
-        )
+        spans = F.flatten(F.transform(by_kind, scored))
+        likely = F.filter(spans, lambda s: _is_pattern_span(s) | (s["log_ratio"] >= min_log_ratio))
         return F.transform(let(F.sort_array(likely), _without_covered), _named)
 
     return docs.withColumn("secrets", let(text_of(text_column), scan))

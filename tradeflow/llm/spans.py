@@ -1,4 +1,4 @@
-"""Column expressions on spans: structs of ``kind``, ``start`` and exclusive ``end`` in code points."""
+"""Expressions on spans: structs of ``kind``, ``start`` and exclusive ``end`` in code points."""
 
 from __future__ import annotations
 

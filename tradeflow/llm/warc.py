@@ -101,7 +101,7 @@ class _Payload:
         partial_marks = fields.keys() & {"warc-truncated", "warc-segment-number"}
         is_whole = fields.get("warc-type") != "revisit" and not partial_marks
         if self.remaining or (promised and is_whole and promised[1] != self.digest):
-            raise ValueError(f"record {fields.get('warc-record-id')} has the wrong length or digest")
+            raise ValueError(f"record {fields.get('warc-record-id')} has a wrong length or digest")
 
 
 def _write_archives(
