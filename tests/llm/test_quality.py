@@ -50,7 +50,7 @@ def test_words_in_like_contexts_get_like_vectors(spark):
     shark, ray, other = pooled(vectors, pa.array(["shark", "ray", "all"]))[:, :DIMENSIONS]
     assert shark @ ray == pytest.approx(1) and abs(shark @ other) < 0.6
     long, short = pooled(vectors, pa.array(["shark " * 3 * n + "all " * n for n in (3000, 1)]))
-    assert long[:-2] == pytest.approx(short[:-2], abs=5e-3)
+    assert long[: 2 * DIMENSIONS] == pytest.approx(short[: 2 * DIMENSIONS], abs=5e-3)
 
 
 def test_the_network_learns_a_rule_that_is_not_linear_and_is_then_calibrated():

@@ -19,7 +19,13 @@ from tradeflow.llm.rows import text_of
 from tradeflow.llm.words import BLANK, WHITE_SPACE, hashed_words
 
 WORD_ROWS, DIMENSIONS = 1 << 15, 64
-N_FEATURES = 2 * DIMENSIONS + 2
+
+# Pooling compares each word's vector with those so many places later.
+_LAGS = (1, 2, 3)
+N_FEATURES = 2 * DIMENSIONS + 2 * len(_LAGS) + 1
+
+# Vectors with a greater cosine are taken for the same word.
+_SAME_WORD_COSINE = 0.9999
 
 _WINDOW = (-2, -1, 1, 2)
 _INDEX_SIGNS = (1, -1, 1, -1)
@@ -58,19 +64,24 @@ def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """``N_FEATURES`` numbers for each text, all 0 for one without words.
 
-    They are the mean and the standard deviation of its word vectors, the mean cosine between
-    neighbouring words, and the logarithm of the number of words.
+    They are the mean and the standard deviation of its word vectors; for each lag, the mean cosine
+    of words so far apart and how often they are the same; and the logarithm of the word count.
     """
     features = np.zeros((len(texts), N_FEATURES))
     words = hashed_words(Ragged.from_arrow(texts), _BYTE_KINDS)
-    means, squares, cosines = np.split(features[:, :-1], [DIMENSIONS, 2 * DIMENSIONS], axis=1)
+    widths = DIMENSIONS, DIMENSIONS, len(_LAGS)
+    means, squares, cosines, echoes = np.split(features[:, :-1], np.cumsum(widths), axis=1)
     for text, rows in enumerate(Ragged(_table_rows(words), words.offsets)):
         for start in range(0, len(rows), _WORDS_PER_STEP):
-            with_next = vectors.take(rows[start : start + _WORDS_PER_STEP + 1], axis=0)
-            own = with_next[:_WORDS_PER_STEP]
+            extended = vectors.take(rows[start : start + _WORDS_PER_STEP + max(_LAGS)], axis=0)
+            own = extended[:_WORDS_PER_STEP]
             means[text] += own.sum(axis=0)
             squares[text] += np.einsum("wd,wd->d", own, own)
-            cosines[text] += np.vdot(with_next[:-1], with_next[1:])
+            for place, lag in enumerate(_LAGS):
+                later = extended[lag : lag + _WORDS_PER_STEP]
+                alike = np.einsum("wd,wd->w", own[: len(later)], later)
+                cosines[text, place] += alike.sum()
+                echoes[text, place] += np.count_nonzero(alike > _SAME_WORD_COSINE)
     features /= np.maximum(words.lengths, 1)[:, None]
     squares[:] = np.sqrt(np.maximum(squares - means**2, 0))
     features[:, -1] = np.log1p(words.lengths)
