@@ -55,6 +55,9 @@ class Table:
         if file_format != PARQUET and (file_format != CSV or partition_by):
             raise ValueError("a table is stored as Parquet or as unpartitioned CSV")
         claim(self.spark, self.folder)
+        if self.current() is not None:
+            # Spark clears the folder file by file, so the old commit must not outlast its data.
+            files.replace(self.spark, self._commit_path, json.dumps(None).encode())
         if file_format == PARQUET:
             rows.write.partitionBy(*partition_by).parquet(self.folder, mode="overwrite")
         else:
@@ -79,7 +82,8 @@ class Table:
         """The commit of the table, or None if it is missing or half written."""
         if not files.exists(self.spark, self._commit_path):
             return None
-        return Commit(**json.loads(files.read_text(self.spark, self._commit_path)))
+        record = json.loads(files.read_text(self.spark, self._commit_path))
+        return record and Commit(**record)
 
     def finished(self) -> Commit:
         """The commit of a table that has to be there."""
