@@ -7,16 +7,11 @@ files are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import Ragged
-from tradeflow.llm.batches import with_computed
 from tradeflow.llm.bpe_trie import encode_and_decode
 from tradeflow.llm.decontamination import contamination_report
 from tradeflow.llm.minhash import MinHash
@@ -64,9 +59,9 @@ def token_file_round_trip(
     out = out or scratch_path(spark, "tokens")
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, folder, "documents"), out, tokenizer, END_OF_DOCUMENT_ID)
-    stored, fields = read_token_files(spark, out), "n_tokens long, ids_crc32 long"
-    described = with_computed(stored, F.col("token_ids"), _lengths_and_checksums, fields)
-    return described.drop("token_ids")
+    return read_token_files(spark, out, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -145,11 +140,6 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def _lengths_and_checksums(token_ids: pa.Array) -> tuple[np.ndarray, list[int]]:
-    documents = Ragged.from_arrow(token_ids)
-    return documents.lengths, [zlib.crc32(ids.astype("<u4")) for ids in documents]
-
-
 def _span_summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
     """A count of each of ``kinds``, a digest of the spans of those, and a listing of all spans."""
 

@@ -99,10 +99,14 @@ def write_token_files(
     written.withColumn("start", start).write.parquet(f"{folder}/{_MANIFEST}")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` in the stream and ``token_ids`` of every document in a folder."""
-    fields = "doc_id long, start long, token_ids array<int>"
-    return map_batches(_one_file_per_task(_manifest(spark, folder)), _documents, fields)
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` in the stream and ``token_ids`` of every document in a folder.
+
+    The ids are a list, or if ``packed`` the little-endian 32-bit integers that trainers load.
+    """
+    fields = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+    listed = _one_file_per_task(_manifest(spark, folder))
+    return map_batches(listed, partial(_documents, packed), fields)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -151,10 +155,11 @@ def _one_file_per_task(listed: DataFrame) -> DataFrame:
     return listed.repartition(max(listed.count(), 1))
 
 
-def _documents(listed: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _documents(packed: bool, listed: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for frame in _read_frames(listed, 0, np.iinfo(np.int64).max):
         ids = Ragged(frame.ids(0, frame.doc_offsets[-1]), frame.doc_offsets)
-        yield frame.doc_ids, frame.start + frame.doc_offsets[:-1], ids.to_lists()
+        starts = frame.start + frame.doc_offsets[:-1]
+        yield frame.doc_ids, starts, ids.to_binary() if packed else ids.to_lists()
 
 
 def _pieces(start: int, stop: int, listed: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
