@@ -29,8 +29,8 @@ from tradeflow.runtime.scratch import materialize
 BLOCK_VALUES = 1024 * 1024
 
 _GRAPH_DEGREE = 10
-_MIN_SAMPLE_PER_PARTITION = 16
-_HIDDEN_UNITS, _STEPS, _DECAY = 128, 1000, 1e-4
+_MIN_SAMPLE_PER_PARTITION = 32
+_HIDDEN_UNITS, _STEPS, _DECAY = 128, 600, 2e-3
 _QUERIES_PER_STEP = 128
 
 
@@ -111,7 +111,7 @@ class PartitionIndex:
 
 def build_index(
     embeddings: DataFrame,
-    partitions: int = 64,
+    partitions: int = 256,
     sample_size: int = 8192,
     target_recall: float = 0.98,
     trial_queries: int = 256,
