@@ -31,7 +31,7 @@ from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.sizing import broadcast_if_small
 
 # A block holds about this many nodes, or fewer if their sets would exceed this many shingles.
-BLOCK_NODES, BLOCK_SHINGLES = 256, 1024 * 1024
+BLOCK_NODES, BLOCK_SHINGLES = 128, 1024 * 1024
 
 # In a tile, left nodes meet right nodes. In the tile of a block with itself, all nodes meet.
 _LEFT, _BOTH, _RIGHT = -1, 0, 1
