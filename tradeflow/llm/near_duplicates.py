@@ -6,8 +6,8 @@ two blocks of a *tile*: first by signatures, batch by batch (BayesLSH-Lite, Satu
 Parthasarathy, 2012), and then, for the survivors alone, by their full sets.
 
 Each node is first compared with one *hub*, the best-connected node that it shares a bucket with.
-That joins a group of near copies in linear time, however large it is. A second round compares all
-bucket mates that the first did not join, so no link is lost.
+That joins the near copies of one original in linear time, however many they are. A second round
+compares all bucket mates that the first did not join, so a crowded bucket loses no link.
 """
 
 from __future__ import annotations
