@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.columns import EDITION, LABELS, PROVENANCE, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
-from tradeflow.functions.years import in_period, utc_date
+from tradeflow.functions.years import in_period, in_series, utc_date
 from tradeflow.operators.extract import study_extract
 from tradeflow.operators.joins import join_lookup
 from tradeflow.operators.revisions import latest_revisions, overlay_revisions, standing_flows
@@ -19,7 +19,7 @@ from tradeflow.runtime.scratch import materialize
 from tradeflow.sources.partitioned import PartitionedTable, Snapshot, by_hash, by_values
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
-from tradeflow.study import DEFAULT_SPLIT, SplitSettings
+from tradeflow.study import DEFAULT_SPLIT, EDITION_WINDOWS, Period, SplitSettings
 
 MERGED_FLOWS = "merged_flows"
 RESOLVED_PARTITIONS = 32
@@ -82,10 +82,11 @@ def refresh_resolved(
         table.create(uncorrected.resolved(), stamp)
     reflected, merges = table.current().progress, _snapshot(merged, release.stamp(["flows"]))
     if merges is not None and merges.number > reflected:
-        changed = [name for name, number in merges.updated_in.items() if number > reflected]
+        relevant = merged.partitions_of(_series_years(out.spark, settings.period))
+        changed = [name for name in relevant if merges.updated_in.get(name, 0) > reflected]
         pending = in_scope(merged.read(changed).where(F.col(_MERGE_NO) > reflected))
         touched = materialize(pending.select(SOURCE).distinct(), "touched-sources")
-        corrected = in_scope(standing_flows(merged.read()))
+        corrected = in_scope(standing_flows(merged.read(relevant)))
         redone = SpeciesSplit.run(corrected, landings, checklist, settings, sources=touched)
         table.upsert(redone.resolved(), [SOURCE], cleared=touched, progress=merges.number)
     return table.read()
@@ -118,6 +119,13 @@ def replay_revisions(
     return log.read()
 
 
+def _series_years(spark: SparkSession, period: Period) -> DataFrame:
+    """The years of a period, each with the edition that supplies it."""
+    edition = F.explode(F.lit([window.edition for window in EDITION_WINDOWS])).alias(EDITION)
+    years = spark.range(period.first, period.last + 1, numPartitions=1).toDF(YEAR)
+    return years.select(YEAR, edition).where(in_series())
+
+
 def _source_figures(
     flows: DataFrame, resolved: DataFrame, month: datetime.date | None
 ) -> DataFrame:

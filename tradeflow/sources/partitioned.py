@@ -19,10 +19,14 @@ from pyspark.sql.types import StructType
 from tradeflow.operators.joins import drop_keys
 from tradeflow.runtime import files
 from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.session import default_settings
 from tradeflow.sources.published import claim
 
 _SLOTS = (0, 1)
 
+# A table's few hundred folders are listed sooner than a job with a task for each could start.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+
 
 def by_values(*columns: str) -> Column:
     """A partition for each combination of values, for columns with a short list of them."""
@@ -103,7 +107,8 @@ class PartitionedTable:
         if (snapshot := self.current()) is None:
             raise FileNotFoundError(f"no finished table in {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(json.loads(snapshot.schema)))
-        return reader.parquet(*self._locations(snapshot, partitions), recursiveFileLookup=True)
+        with default_settings(self.spark, _DIRECT_LISTING):
+            return reader.parquet(*self._locations(snapshot, partitions), recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which any of the rows belong."""
