@@ -131,6 +131,7 @@ def test_secrets_are_scanned_natively_in_odd_and_crowded_texts(spark, model, no_
     assert find_secrets(no_docs, train_randomness_model(labelled_samples(no_docs))).collect() == []
 
 
+# All numbers and addresses below are made up for the tests.
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -141,6 +142,7 @@ def test_secrets_are_scanned_natively_in_odd_and_crowded_texts(spark, model, no_
         ("to GB82 WEST 1234 5698 7654 32.", [("iban", 0.8)]),
         ("IBAN: GB82WEST12345698765432", [("iban", 1.0)]),
         ("IBAN: GB83WEST12345698765432", []),
+        ("BE69 5390 0754 7034 BIC ABCDBEBB", []),
         ("123-45-6789", []),
         ("SSN 123-45-6789", [("ssn", 0.7)]),
         ("SSN 666-45-6789", []),
@@ -155,6 +157,13 @@ def test_validators_confirm_and_context_adjusts(text, expected):
     assert [(span.kind, span.score) for span in find_spans(text)] == expected
 
 
+@pytest.mark.parametrize("sequel", ["", " BIC ABCDBEBB", " EUR", " BANK CODE 12", " 2024"])
+def test_an_account_number_ends_before_words_that_look_like_further_groups(sequel):
+    account = "BE68 5390 0754 7034"
+    found = [span[:3] for span in find_spans(account + sequel) if span.kind == "iban"]
+    assert found == [("iban", 0, len(account))]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a.", "a@", "+1", "ab12:", "AB12 "])
 def test_long_runs_are_searched_to_their_end(unit):
     text = f"{unit * 100_000} 9.9 - end@mail.example"

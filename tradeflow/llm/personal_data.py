@@ -49,7 +49,10 @@ class Span(NamedTuple):
 
 
 class Recognizer(NamedTuple):
-    """How one kind is found. Texts in which the cheap pattern ``hint`` fails are skipped."""
+    """How one kind is found. Texts in which the cheap pattern ``hint`` fails are skipped.
+
+    A pattern that ``may_overrun`` can take the next words for further groups of its number.
+    """
 
     kind: str
     hint: str
@@ -57,14 +60,15 @@ class Recognizer(NamedTuple):
     confirms: Callable[[str], bool]
     score: float
     supporting_words: str
+    may_overrun: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
         """The leftmost non-overlapping matches that are confirmed, scored by their context."""
         if not regex.search(self.hint, text):
             return
         for match in regex.finditer(self.pattern, text):
-            if self.confirms(match[0]):
-                start, end = match.span()
+            if confirmed := self._confirmed_part(match[0]):
+                start, end = match.start(), match.start() + len(confirmed)
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
                 after = text[end : end + CONTEXT_CHARACTERS]
                 nearby = set(_WORD.findall(f"{before} {after}".lower()))
@@ -72,6 +76,12 @@ class Recognizer(NamedTuple):
                 doubt = DOUBT_PENALTY * bool(nearby & _DOUBTING_WORDS)
                 yield Span(self.kind, start, end, round(min(self.score + support - doubt, 1.0), 2))
 
+    def _confirmed_part(self, match: str) -> str:
+        """The match without any groups that it overran, or nothing if it is not confirmed."""
+        while match and not self.confirms(match):
+            match = match.rpartition(" ")[0] if self.may_overrun else ""
+        return match
+
 
 def is_card_number(match: str) -> bool:
     """Whether there are 12 to 19 digits that pass the Luhn check."""
@@ -153,6 +163,7 @@ RECOGNIZERS = (
         confirms=is_iban,
         score=0.8,
         supporting_words="account bank compte cuenta iban konto transfer",
+        may_overrun=True,
     ),
     Recognizer(
         kind="ipv6",
