@@ -7,6 +7,8 @@ tables. Run it with ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 from __future__ import annotations
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,14 @@ from tradeflow.llm.decontamination import drop_contaminated
 from tradeflow.llm.near_duplicates import drop_near_duplicates
 from tradeflow.llm.personal_data import mask_personal_data
 from tradeflow.llm.quality import score_quality
-from tradeflow.llm.queries import MIN_QUALITY, corpus_quality_model, encode_and_verify, read_table
+from tradeflow.llm.queries import (
+    BYTE_TOKENIZER,
+    MIN_QUALITY,
+    corpus_quality_model,
+    encode_and_verify,
+    read_table,
+    tokenizer_path,
+)
 from tradeflow.llm.rows import unused_name
 from tradeflow.runtime import files
 from tradeflow.runtime.scratch import scratch_path
@@ -66,14 +75,18 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
 
     Each stage is written as Parquet to a folder of its name in ``out``, by default in scratch
     space, and the next reads it from there. A restart on the same input files skips the stages
-    that are finished. Odd rows are treated as each operator states, further columns pass through
-    all but the last stage, and an empty table gives an empty result.
+    that are finished, and one with another tokenizer redoes only the encoding. Odd rows are treated
+    as each operator states, further columns pass through all but the last stage, and an empty
+    table gives an empty result.
     """
+    tokenizer = hashlib.sha256(Path(tokenizer_path(BYTE_TOKENIZER)).read_bytes()).hexdigest()
     workspace = Workspace(spark, out or scratch_path(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     stamp = " ".join(files.signature(spark, f"{sf_dir}/{name}.parquet") for name in _INPUTS)
     for name, stage in STAGES:
         table = workspace.table(name)
+        if stage is encode:
+            stamp = f"{stamp} {tokenizer}"
         if (finished := table.current()) is None or finished.stamp != stamp:
             table.write(stage(spark, docs, sf_dir), stamp=stamp)
         docs, stamp = table.read(), table.finished().write_id

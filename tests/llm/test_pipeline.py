@@ -1,7 +1,9 @@
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import test_decontamination, test_near_duplicates
@@ -11,11 +13,14 @@ from tests.support import assert_same_rows, frame
 from tradeflow.llm import queries
 
 
-def test_each_stage_acts_on_all_that_the_one_before_kept(
-    spark, small_release, tmp_path, byte_library
-):
-    encoded = corpus_pipeline.run(spark, small_release, str(tmp_path))
-    stages = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+@pytest.fixture(scope="module")
+def out(tmp_path_factory):
+    return tmp_path_factory.mktemp("prepared")
+
+
+def test_each_stage_acts_on_all_that_the_one_before_kept(spark, small_release, out, byte_library):
+    encoded = corpus_pipeline.run(spark, small_release, str(out))
+    stages = [spark.read.parquet(str(out / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     columns = queries.read_table(spark, small_release, "documents").dtypes
     assert all(stage.dtypes == columns for stage in stages)
     good, distinct, clean, masked = (dict(s.select("doc_id", "text").collect()) for s in stages)
@@ -38,9 +43,25 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(
     expected = [(n, library_ids(byte_library, text)) for n, text in masked.items()]
     assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
 
-    written = sorted(Path(tmp_path).rglob("*.parquet"))
-    corpus_pipeline.run(spark, small_release, str(tmp_path))
-    assert sorted(Path(tmp_path).rglob("*.parquet")) == written
+
+def test_a_restart_redoes_only_what_another_tokenizer_changes(
+    spark, small_release, out, byte_file, tmp_path, monkeypatch
+):
+    corpus_pipeline.run(spark, small_release, str(out))
+    written = set(out.rglob("*.parquet"))
+    corpus_pipeline.run(spark, small_release, str(out))
+    assert set(out.rglob("*.parquet")) == written
+
+    definition = json.loads(Path(byte_file).read_text("utf-8"))
+    del definition["model"]["merges"][100:]
+    (tmp_path / queries.BYTE_TOKENIZER).write_text(json.dumps(definition))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    encoded = corpus_pipeline.run(spark, small_release, str(out))
+    assert {path.parent.name for path in set(out.rglob("*.parquet")) ^ written} == {"bpe_encoding"}
+    smaller = Tokenizer.from_str(json.dumps(definition))
+    masked = spark.read.parquet(str(out / "personal_data")).select("doc_id", "text").collect()
+    expected = [(n, library_ids(smaller, text)) for n, text in masked]
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
 
 
 @pytest.mark.parametrize(("rows", "kept"), [(ODD_ROWS, [5, 4, 3, 9, None, 7, -2]), ([], [])])
