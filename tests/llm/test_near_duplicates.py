@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, as_ragged, documents, edited, prose, stored_texts
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 from tradeflow.llm import near_duplicates, queries
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.minhash import MinHash
@@ -64,11 +64,16 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert {(21, 20), (22, 22), (9, 8)} <= {(row.doc_id, row.component_id) for row in found}
 
 
-def test_dropping_keeps_one_whole_row_of_each_group(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_dropping_keeps_one_whole_row_of_each_group(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
     rows = [*ODD_ROWS[:-1], (6, prose(99, 1)), (6, edited(prose(99, 1), [0], 0))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.dtypes == docs.dtypes
+    # Either the repeated rows alone are shuffled, or the rows and the unwanted keys once each.
+    assert plan_of(kept).count("Exchange hashpartitioning") == (1 if broadcast else 2)
     assert_same_rows(kept.select("doc_id"), zip([5, 4, 3, 9, None, None, 7, 7, 6]))
 
 

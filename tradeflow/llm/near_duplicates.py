@@ -26,9 +26,9 @@ from tradeflow.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from tradeflow.llm.batches import map_tiles, with_computed
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.minhash import MinHash
-from tradeflow.llm.rows import SALTS, row_key, text_of, unused_name, with_group_totals
+from tradeflow.llm.rows import SALTS, row_key, text_of, with_group_totals
 from tradeflow.runtime.scratch import materialize
-from tradeflow.runtime.sizing import broadcast_if_small
+from tradeflow.runtime.sizing import broadcast_if_small, is_small
 
 # A block holds about this many nodes, or fewer if their sets would exceed this many shingles.
 BLOCK_NODES, BLOCK_SHINGLES = 128, 1024 * 1024
@@ -74,13 +74,29 @@ def drop_near_duplicates(
 
     It is the row with the smallest id; a hash of the text breaks ties. Of rows with the same id
     and text, any one stays.
+
+    Texts are not shuffled if the keys of the surplus rows can be broadcast. Otherwise they are
+    shuffled once, after each task has merged its repeated rows.
     """
-    _, nodes = _sketch(docs, minhash, id_column, text_column)
-    groups = _groups(docs, nodes, minhash, id_column, text_column)
-    key = unused_name(docs, "key")
-    keepers = groups.where("key = keeper").select(F.col("key").alias(key))
-    distinct = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return distinct.join(keepers.hint("merge"), key, "left_semi").drop(key)
+    sketches, nodes = _sketch(docs, minhash, id_column, text_column)
+    surplus = _surplus_keys(sketches, _groups(docs, nodes, minhash, id_column, text_column))
+    # Stored fields are all nullable. Left to the join, this cast would cost a second shuffle.
+    key = row_key(id_column, text_column).cast(surplus.schema["key"].dataType)
+    rows = docs.select(key, F.struct("*")).toDF("key", "row")
+    if is_small(surplus):
+        single = rows.join(F.broadcast(surplus), "key", "left_anti")
+        repeated = rows.join(F.broadcast(surplus.where("one_stays")), "key", "left_semi")
+        return single.union(repeated.dropDuplicates(["key"])).select("row.*")
+    unwanted = surplus.where("NOT one_stays").hint("merge")
+    return rows.dropDuplicates(["key"]).join(unwanted, "key", "left_anti").select("row.*")
+
+
+def _surplus_keys(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """The keys that lose rows: all of them, or all but one where ``one_stays``."""
+    keepers = groups.where("key = keeper").select("key", F.lit(True).alias("one_stays"))
+    fates = sketches.groupBy("key").count().join(keepers.hint("merge"), "key", "left")
+    surplus = fates.fillna({"one_stays": False}).where("count > 1 OR NOT one_stays")
+    return materialize(surplus.drop("count"), "surplus-keys")
 
 
 def _sketch(
