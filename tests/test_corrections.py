@@ -1,11 +1,13 @@
 import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_release as odd_rows
 from tests.support import assert_matches_sql, assert_same_rows, flow, plan_of, write_release
-from tradeflow.columns import SOURCE, TONNES
+from tradeflow.columns import CONSUMER, SOURCE, TONNES
 from tradeflow.jobs import corrections
 from tradeflow.plans.releases_sql import MERGE_FLOW_REVISIONS
 from tradeflow.plans.split import (
@@ -122,6 +124,41 @@ def test_a_replay_that_stops_between_merge_and_refresh_logs_every_month_once(
         assert_matches_sql(logged, CORRECTED_SOURCE_FIGURES, folder)
 
 
+def test_a_replay_writes_the_flows_that_no_revision_names_only_once(spark, tmp_path, workspace):
+    december = MADE + datetime.timedelta(days=30)
+    folder = write_release(
+        tmp_path / "release",
+        flows=[flow("AAA", tonnes=80), *[flow("AAA", tonnes=8, consumer="DDD")] * 50],
+        taxa=[("g1 a", None, None, None, "chondrichthyes")],
+        taxonomy=[("G1 a", *[None] * 5)],
+        flow_revisions=[
+            (1, MADE, MADE, "upsert", *flow("AAA", tonnes=16)),
+            (2, december, december, "delete", *flow("AAA", tonnes=None)),
+        ],
+    )
+    assert_same_rows(
+        replay_revision_batches(spark, folder, workspace.folder),
+        [(MADE.date(), "AAA", 51, 416, 52, 0), (december.date(), "AAA", 50, 400, 50, 0)],
+    )
+    written = Path(workspace.path(corrections.MERGED_FLOWS)).rglob("*.parquet")
+    consumers = [name for path in written for name in pq.read_table(path)[CONSUMER].to_pylist()]
+    assert consumers.count("DDD") == 50
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_batch_need_not_be_among_the_upcoming_ones(
+    spark, odd_release, workspace, request, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    release, is_announced = Release(spark, odd_release), F.col(SOURCE).eqNullSafe("IDN")
+    announced = release["flow_revisions"].where(is_announced)
+    stored = corrections.merge_revisions(release, announced.limit(0), workspace, announced)
+    assert_same_rows(stored, release["flows"])
+    merge(release, workspace, is_announced)
+    assert_matches_sql(merge(release, workspace, ~is_announced), MERGE_FLOW_REVISIONS, odd_release)
+
+
 def test_changes_after_the_split_list_only_what_moved(spark, three_sources):
     assert_same_rows(
         resolved_release_changes(spark, three_sources),

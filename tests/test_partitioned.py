@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, plan_of
 from tradeflow.runtime import files
-from tradeflow.sources.partitioned import PartitionedTable, by_values
+from tradeflow.sources.partitioned import RESTING, PartitionedTable, by_values
 
 SCHEMA = "key string, step int"
 
@@ -41,6 +41,28 @@ def test_a_stop_before_the_commit_leaves_the_previous_rows(spark, table, monkeyp
     assert_same_rows(table.read(), [("b", 0), ("c", 2)])
 
 
+def test_resting_rows_stay_in_their_files_until_one_is_replaced(spark, table):
+    resting = [("A", 0), ("b", 0), ("c", 0), (None, 0), (None, 0)]
+    table.create(frame(spark, SCHEMA, [("a", 0)]), resting=frame(spark, SCHEMA, resting))
+    resting_files = set(table.read([RESTING]).inputFiles())
+    table.upsert(frame(spark, SCHEMA, [("a", 1)]), ["key"])
+    assert resting_files and resting_files < set(table.read().inputFiles())
+    assert_same_rows(table.read(), [("a", 1), *resting])
+
+    table.upsert(frame(spark, SCHEMA, [(None, 2)]), ["key"])
+    assert RESTING not in table.current().slots
+    assert_same_rows(table.read(), [("a", 1), ("A", 0), ("b", 0), ("c", 0), (None, 2)])
+
+
+def test_known_keys_are_replaced_by_the_tasks_that_hold_their_rows(spark, workspace):
+    table = PartitionedTable(spark, workspace.path("keyed"), by_values("key"), gather=False)
+    table.create(frame(spark, SCHEMA, [("a", 0), ("A", 0), ("b", 0), (None, 0)]))
+    rows = spark.range(1, 4, numPartitions=3).selectExpr("'a' AS key", "int(id) AS step")
+    table.replace_keys(frame(spark, "key string", [("a",), (None,)]), rows)
+    assert_same_rows(table.read(), [("a", 1), ("a", 2), ("a", 3), ("A", 0), ("b", 0)])
+    assert len(table.read(["of-a"]).inputFiles()) == 4
+
+
 def test_a_table_and_an_update_may_be_empty(spark, table):
     nothing = frame(spark, SCHEMA, [])
     table.create(nothing)

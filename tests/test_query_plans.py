@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, session_settings
 from tradeflow.columns import CHANNEL, EDITION, END_USE, NAME, SOURCE, TONNES, YEAR
-from tradeflow.operators.joins import drop_keys, fan_out
+from tradeflow.operators.joins import drop_keys, drop_rare_keys, fan_out, keep_rare_keys
 from tradeflow.plans import split, trade
 from tradeflow.plans.inputs import Study
 from tradeflow.runtime.scratch import materialize
@@ -90,3 +90,16 @@ def test_dropping_many_keys_leaves_the_copies_of_hot_rows_unshuffled(spark, monk
         joins = re.findall(r"SortMergeJoin|BroadcastHashJoin", plan_of(kept))
     assert joins == ["SortMergeJoin"] + ["BroadcastHashJoin"] * bool(n_copies)
     assert_same_rows(kept, [(None,)] * n_copies + [(n,) for n in range(0, 1000, 2)])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("crowded", [True, False])
+def test_rare_keys_are_matched_exactly_whatever_their_filter_lets_pass(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr("tradeflow.operators.joins._FILTER_ROWS", 1)
+    rows = spark.range(6000).selectExpr("nullif(id % 3000, 0) AS id")
+    listed = spark.range(0, 9000, 10).selectExpr("nullif(id % 4500, 0) AS id")
+    named = [(n or None,) for n in range(0, 3000, 10)]
+    others = [(n,) for n in range(3000) if n % 10]
+    assert_same_rows(keep_rare_keys(rows, listed, ["id"]), named * 2)
+    assert_same_rows(drop_rare_keys(rows, listed, ["id"]), others * 2)

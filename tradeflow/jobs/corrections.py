@@ -11,12 +11,12 @@ from tradeflow.columns import EDITION, LABELS, PROVENANCE, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.functions.years import in_period, in_series, utc_date
 from tradeflow.operators.extract import study_extract
-from tradeflow.operators.joins import join_lookup
+from tradeflow.operators.joins import drop_rare_keys, keep_rare_keys
 from tradeflow.operators.revisions import latest_revisions, overlay_revisions, standing_flows
 from tradeflow.operators.species_split import DISAGGREGATED, LATENT, SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.runtime.scratch import materialize
-from tradeflow.sources.partitioned import PartitionedTable, Snapshot, by_hash, by_values
+from tradeflow.sources.partitioned import RESTING, PartitionedTable, Snapshot, by_hash, by_values
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
 from tradeflow.study import DEFAULT_SPLIT, EDITION_WINDOWS, Period, SplitSettings
@@ -37,24 +37,37 @@ def merged_flows(out: Workspace) -> PartitionedTable:
 def current_resolved(out: Workspace) -> PartitionedTable:
     """The resolved flows as of the last refresh."""
     partition = by_hash(SOURCE, RESOLVED_PARTITIONS)
-    return PartitionedTable(out.spark, out.path("current_resolved"), partition)
+    # The split spreads the flows over tasks before it multiplies them, so no shuffle need follow.
+    return PartitionedTable(out.spark, out.path("current_resolved"), partition, gather=False)
 
 
-def merge_revisions(release: Release, revisions: DataFrame, out: Workspace) -> DataFrame:
+def merge_revisions(
+    release: Release, revisions: DataFrame, out: Workspace, upcoming: DataFrame | None = None
+) -> DataFrame:
     """Merge a batch of revisions into the table ``merged_flows``; return its flows as read back.
 
     The first call stores the release along with the batch. Later calls rewrite only the editions
     and years that their batch names. The table remembers which revision each row came from, deletes
     included, so batches may come in any order and more than once.
+
+    If the first call is given the revisions of ``upcoming`` batches, it stores apart the flows that
+    no revision names, and those batches rewrite none of them. This never changes the table's rows.
     """
     table, stamp = merged_flows(out), release.stamp(["flows"])
     if (stored := _snapshot(table, stamp)) is None:
-        overlaid = overlay_revisions(release["flows"], revisions)
-        table.create(overlaid.withColumn(_MERGE_NO, F.when(F.isnotnull("revision_id"), 1)), stamp)
+        flows, resting = release["flows"], None
+        if upcoming is not None:
+            named = revisions.select(*LABELS).union(upcoming.select(*LABELS))
+            named = materialize(named.distinct(), "revised-keys")
+            resting = drop_rare_keys(flows, named, LABELS)
+            flows = keep_rare_keys(flows, named, LABELS)
+        merge_no = F.when(F.isnotnull("revision_id"), 1)
+        overlaid = overlay_revisions(flows, revisions).withColumn(_MERGE_NO, merge_no)
+        table.create(overlaid, stamp, resting=resting)
     else:
         batch = materialize(latest_revisions(revisions), "batch")
         earlier = table.read(table.partitions_of(batch)).where(F.isnotnull(_MERGE_NO))
-        rivals = join_lookup(earlier.select(*batch.columns), batch, LABELS, "left_semi")
+        rivals = keep_rare_keys(earlier.select(*batch.columns), batch, LABELS)
         winners = latest_revisions(batch.union(rivals))
         table.upsert(winners.withColumn(_MERGE_NO, F.lit(stored.number + 1)), LABELS)
     return standing_flows(table.read())
@@ -86,9 +99,9 @@ def refresh_resolved(
         changed = [name for name in relevant if merges.updated_in.get(name, 0) > reflected]
         pending = in_scope(merged.read(changed).where(F.col(_MERGE_NO) > reflected))
         touched = materialize(pending.select(SOURCE).distinct(), "touched-sources")
-        corrected = in_scope(standing_flows(merged.read(relevant)))
+        corrected = in_scope(standing_flows(merged.read({*relevant, RESTING})))
         redone = SpeciesSplit.run(corrected, landings, checklist, settings, sources=touched)
-        table.upsert(redone.resolved(), [SOURCE], cleared=touched, progress=merges.number)
+        table.replace_keys(touched, redone.resolved(), progress=merges.number)
     return table.read()
 
 
@@ -105,7 +118,7 @@ def replay_revisions(
     log = PartitionedTable(out.spark, out.path("revision_log"), by_values(_MONTH))
     stamp = release.stamp(["flows", "taxa", "taxonomy", "landings", "flow_revisions"], settings)
     if _snapshot(log, stamp) is None:
-        flows = merge_revisions(release, revisions.where(F.lit(False)), out)
+        flows = merge_revisions(release, revisions.where(F.lit(False)), out, upcoming=revisions)
         if not merged_flows(out).read().where(F.isnotnull(_MERGE_NO)).isEmpty():
             raise ValueError(f"revisions were merged in {out.folder} before; use a new workspace")
         figures = _source_figures(flows, refresh_resolved(release, out, settings), None)

@@ -6,12 +6,15 @@ way that copes with hot keys.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.expressions import content_hash
+from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.sizing import broadcast_if_small, is_small, measured, spread
 
 # Into how many parts each key is cut when a fan-out has to shuffle.
@@ -20,6 +23,9 @@ FAN_OUT_SALTS = 32
 # A key is hot if it holds a hundredth of the rows, so there are at most this many.
 MAX_HOT_KEYS = 100
 
+# The most rows of a Bloom filter and the 64-bit words in each, which fit the broadcast limit.
+_FILTER_ROWS, _FILTER_WORDS = 250_007, 8
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -60,6 +66,25 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return kept.drop("_hash")
 
 
+def keep_rare_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the distinct ``wanted``, where those rows are a small share.
+
+    If the keys are too many to broadcast, only the rows that pass their Bloom filter are shuffled.
+    """
+    wanted = wanted.select(*keys)
+    if not is_small(wanted):
+        rows, _ = _sift(rows, wanted, keys)
+    return _join(rows, broadcast_if_small(wanted), keys, "left_semi")
+
+
+def drop_rare_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`keep_rare_keys` leaves out, found with as small a shuffle."""
+    if is_small(unwanted.select(*keys)):
+        return drop_keys(rows, unwanted, keys)
+    suspects, others = _sift(rows, unwanted, keys)
+    return others.union(drop_keys(suspects, unwanted, keys))
+
+
 def fan_out(
     rows: DataFrame,
     parts: DataFrame,
@@ -99,6 +124,28 @@ def totals_side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in both.columns if c not in keys))
 
 
+def _sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed`` and those whose key is not, neither of them shuffled.
+
+    The hash of a listed key picks a row of the Bloom filter and sets one bit in each of its words.
+    """
+
+    def hashed(table: DataFrame) -> DataFrame:
+        table = table.withColumn("_hash", content_hash(keys))
+        return table.withColumn("_block", F.pmod("_hash", F.lit(_FILTER_ROWS)))
+
+    bits = {
+        f"_word_{n}": F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))")
+        for n in range(_FILTER_WORDS)
+    }
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    bloom = materialize(hashed(listed).groupBy("_block").agg(*words), "bloom-filter")
+    probed = hashed(rows).join(F.broadcast(bloom), "_block", "left")
+    are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    passes = reduce(operator.and_, are_set).eqNullSafe(True)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

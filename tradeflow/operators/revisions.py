@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.columns import LABELS, NAME, PROVENANCE, QUANTITIES, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.functions.years import in_period
-from tradeflow.operators.joins import drop_keys, join_lookup, totals_side_by_side
+from tradeflow.operators.joins import drop_rare_keys, join_lookup, totals_side_by_side
 from tradeflow.operators.species_split import SpeciesSplit
 from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.sizing import is_small, measured
@@ -45,7 +45,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def overlay_revisions(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The newest revision of each revised flow, deletes included, and the rows of all others."""
     winners = measured(latest_revisions(revisions))
-    return drop_keys(flows, winners, LABELS).unionByName(winners, allowMissingColumns=True)
+    return drop_rare_keys(flows, winners, LABELS).unionByName(winners, allowMissingColumns=True)
 
 
 def standing_flows(overlaid: DataFrame) -> DataFrame:

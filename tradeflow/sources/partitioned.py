@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeflow.operators.joins import drop_keys
+from tradeflow.operators.joins import drop_rare_keys, keep_rare_keys
 from tradeflow.runtime import files
 from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.session import default_settings
 from tradeflow.sources.published import claim
 
+# The partition of the rows that no update is expected to replace, whatever their values.
+RESTING = "resting"
+
 _SLOTS = (0, 1)
 
 # A table's few hundred folders are listed sooner than a job with a task for each could start.
@@ -57,18 +60,35 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table. ``partition`` names each row's partition; only writers need it."""
+    """A Parquet table. ``partition`` names each row's partition; only writers need it.
+
+    Rows are shuffled into few files per partition. Without ``gather``, each task writes the rows
+    that it holds, in a file for each of their partitions.
+    """
 
     spark: SparkSession
     folder: str
     partition: Column | None = None
+    gather: bool = True
 
-    def create(self, rows: DataFrame, stamp: str | None = None, progress: int = 0) -> None:
-        """Store the first rows of a table that has no snapshot yet."""
+    def create(
+        self,
+        rows: DataFrame,
+        stamp: str | None = None,
+        progress: int = 0,
+        resting: DataFrame | None = None,
+    ) -> None:
+        """Store the first rows of a table that has no snapshot yet.
+
+        Further rows ``resting`` go unshuffled into the partition ``RESTING``, where updates of
+        other keys leave them alone. Columns that they lack are read as null.
+        """
         if self.current() is not None:
             raise FileExistsError(f"there is a table in {self.folder} already")
         claim(self.spark, self.folder)
         self._write(rows, slot=F.lit(0), overwrite="static")
+        if resting is not None:
+            resting.write.parquet(f"{self._data}/slot=0/part={RESTING}")
         names = files.child_names(self.spark, f"{self._data}/slot=0")
         slots = dict.fromkeys((name.removeprefix("part=") for name in names), 0)
         empty = Snapshot(rows.schema.json(), stamp)
@@ -83,7 +103,8 @@ class PartitionedTable:
     ) -> None:
         """Let ``rows`` replace all stored rows of their keys, and of any keys in ``cleared``.
 
-        The key must determine the partition. Only the partitions of these keys are rewritten.
+        The key must determine the partition. Only the partitions of these keys are rewritten,
+        unless one is the key of a resting row: then all resting rows move to their own partitions.
         """
         if (snapshot := self.current()) is None:
             self.create(rows, progress=progress)
@@ -93,17 +114,20 @@ class PartitionedTable:
         if cleared is not None:
             keys = keys.union(cleared.select(*key))
         keys = materialize(keys.distinct(), "changed-keys")
-        touched = self.partitions_of(keys)
-        updated = drop_keys(self.read(touched), keys, key).unionByName(rows)
+        self._update(snapshot, keys, rows, progress, may_empty=cleared is not None)
 
-        in_first_slot = [name for name in touched if snapshot.slots.get(name) == 0]
-        self._write(updated, self.partition.isin(in_first_slot).cast("int"), overwrite="dynamic")
-        filled = touched if cleared is None else self.partitions_of(updated)
-        written = {name: int(name in in_first_slot) for name in filled}
-        self._commit(snapshot, touched, written, progress)
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: int = 0) -> None:
+        """Like :meth:`upsert`, for distinct ``keys`` that are known to include those of ``rows``.
+
+        The rows are not copied to scratch space, so they must come out the same when read twice.
+        """
+        if (snapshot := self.current()) is None:
+            self.create(rows, progress=progress)
+        else:
+            self._update(snapshot, keys, rows, progress, may_empty=True)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones."""
+        """The current rows, of all partitions or of the named ones; ``RESTING`` counts as one."""
         if (snapshot := self.current()) is None:
             raise FileNotFoundError(f"no finished table in {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(json.loads(snapshot.schema)))
@@ -132,8 +156,26 @@ class PartitionedTable:
             if partitions is None or name in partitions
         ]
 
+    def _update(
+        self, before: Snapshot, keys: DataFrame, rows: DataFrame, progress: int, may_empty: bool
+    ) -> None:
+        touched = self.partitions_of(keys)
+        if RESTING in before.slots:
+            resting = self.read([RESTING])
+            if keep_rare_keys(resting, keys, keys.columns).count():
+                touched |= {RESTING, *self.partitions_of(resting)}
+        updated = drop_rare_keys(self.read(touched), keys, keys.columns).unionByName(rows)
+
+        in_first_slot = [name for name in touched if before.slots.get(name) == 0]
+        self._write(updated, self.partition.isin(in_first_slot).cast("int"), overwrite="dynamic")
+        filled = self.partitions_of(updated) if may_empty else touched - {RESTING}
+        written = {name: int(name in in_first_slot) for name in filled}
+        self._commit(before, touched, written, progress)
+
     def _write(self, rows: DataFrame, slot: Column, overwrite: str) -> None:
-        placed = rows.withColumns({"slot": slot, "part": self.partition}).hint("rebalance", "part")
+        placed = rows.withColumns({"slot": slot, "part": self.partition})
+        if self.gather:
+            placed = placed.hint("rebalance", "part")
         writer = placed.write.partitionBy("slot", "part").mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite).parquet(self._data)
 
