@@ -16,6 +16,7 @@ from tradeflow.plans.split import (
     resolved_release_changes,
 )
 from tradeflow.plans.split_sql import CORRECTED_SOURCE_FIGURES, REFRESH_RESOLVED_FLOWS
+from tradeflow.sources.partitioned import RESTING
 from tradeflow.sources.release import Release
 from tradeflow.study import SplitSettings
 
@@ -145,6 +146,54 @@ def test_a_replay_writes_the_flows_that_no_revision_names_only_once(spark, tmp_p
     assert consumers.count("DDD") == 50
 
 
+@pytest.fixture(scope="module")
+def two_months(tmp_path_factory):
+    """A release with null, repeated and unweighed flows, and the log that its replay gives."""
+    december = MADE + datetime.timedelta(days=30)
+    unrevised = [flow(None, tonnes=16)] * 2 + [flow("AAA", tonnes=None, year=None)]
+    folder = write_release(
+        tmp_path_factory.mktemp("two-months"),
+        flows=[flow("AAA", tonnes=80), flow("AAA", tonnes=8, year=2016), flow("BBB"), *unrevised],
+        taxa=[("g1 a", None, None, None, "chondrichthyes")],
+        taxonomy=[("G1 a", *[None] * 5)],
+        flow_revisions=[
+            *[(1, MADE, MADE, "upsert", *flow("AAA", tonnes=16))] * 2,
+            (2, december, december, "delete", *flow("BBB", tonnes=None)),
+        ],
+    )
+    figures = [("AAA", 3, 24, 3, 0), (None, 2, 32, 4, 0)]
+    log = [(month.date(), *row) for month in (MADE, december) for row in figures]
+    return folder, [*log, (MADE.date(), "BBB", 1, 1, 0, 0)]
+
+
+def test_later_months_do_not_read_the_flows_that_no_revision_names(
+    spark, two_months, workspace, monkeypatch
+):
+    folder, log = two_months
+    refresh, spoiled = corrections.refresh_resolved, []
+
+    def spoil_resting_after_november(release, out, settings):
+        resolved, merged = refresh(release, out, settings), corrections.merged_flows(out)
+        if merged.current().number == 2:
+            spoiled.extend(Path(merged.folder).rglob(f"part={RESTING}/*.parquet"))
+            for path in spoiled:
+                # Damage that is made up for the test: any further scan of these files fails.
+                path.write_bytes(b"unreadable")
+        return resolved
+
+    monkeypatch.setattr(corrections, "refresh_resolved", spoil_resting_after_november)
+    assert_same_rows(replay_revision_batches(spark, folder, workspace.folder), log)
+    assert spoiled
+
+
+def test_a_replay_copes_with_a_table_laid_out_for_other_revisions(spark, two_months, workspace):
+    folder, log = two_months
+    release = Release(spark, folder)
+    november = release["flow_revisions"].where("revision_id = 1")
+    corrections.merge_revisions(release, november.limit(0), workspace, upcoming=november)
+    assert_same_rows(replay_revision_batches(spark, folder, workspace.folder), log)
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_a_batch_need_not_be_among_the_upcoming_ones(
     spark, odd_release, workspace, request, broadcast

@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of
 from tradeflow.runtime import files
@@ -63,6 +64,23 @@ def test_known_keys_are_replaced_by_the_tasks_that_hold_their_rows(spark, worksp
     assert len(table.read(["of-a"]).inputFiles()) == 4
 
 
+@pytest.mark.parametrize("gather", [True, False])
+def test_replacing_keys_computes_their_rows_once_and_can_empty_the_table(spark, workspace, gather):
+    table = PartitionedTable(spark, workspace.path("keyed"), by_values("key"), gather)
+    table.create(frame(spark, SCHEMA, [("a", 0), (None, 0), (None, 0)]))
+    computed = spark.sparkContext.accumulator(0)
+    key = F.udf(lambda _: computed.add(1) or "a").asNondeterministic()
+    rows = spark.range(1, 3).select(key("id").alias("key"), F.col("id").cast("int").alias("step"))
+    keys = frame(spark, "key string", [("a",), (None,)])
+    table.replace_keys(keys, rows)
+    assert computed.value == 2
+    assert_same_rows(table.read(), [("a", 1), ("a", 2)])
+
+    for _ in range(2):
+        table.replace_keys(keys, frame(spark, SCHEMA, []))
+        assert table.current().slots == {}
+
+
 def test_a_table_and_an_update_may_be_empty(spark, table):
     nothing = frame(spark, SCHEMA, [])
     table.create(nothing)

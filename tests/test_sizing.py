@@ -5,7 +5,7 @@ from tradeflow.columns import LABELS
 from tradeflow.operators.extract import study_extract
 from tradeflow.operators.joins import drop_keys, join_lookup
 from tradeflow.runtime.scratch import materialize
-from tradeflow.runtime.sizing import decoded_bytes, is_small
+from tradeflow.runtime.sizing import decoded_bytes, is_small, measured
 from tradeflow.sources.release import Release
 
 
@@ -25,6 +25,18 @@ def test_keys_that_compress_well_are_not_broadcast(spark):
         assert "Broadcast" not in plan_of(kept)
 
 
+def test_keys_are_measured_as_they_are_written(spark, monkeypatch):
+    rows = [("é", "other"), ("é", None), (None, "other")] * 1000
+    table = frame(spark, "key string, value string", rows)
+    size = decoded_bytes(table.select("key"))
+    monkeypatch.delattr("tradeflow.runtime.sizing.decoded_bytes")
+    assert is_small(measured(table.limit(0), ["key"]).select("key"))
+    keys = measured(table, ["key"]).select("key")
+    for limit in (size, size - 1):
+        monkeypatch.setattr("tradeflow.runtime.sizing.BROADCAST_LIMIT", limit)
+        assert is_small(keys) == (limit == size)
+
+
 def test_the_name_list_is_broadcast(spark, small_release):
     release = Release(spark, small_release)
     assert "BroadcastHashJoin" in plan_of(study_extract(release["flows"], release["taxa"]))

Stop replay_revision_batches from rereading unrevised flows every month

Symptom: replay_revision_batches scanned the unrevised flows three times a month, computed the resolved flows twice to learn which partitions they filled, and reread key tables only to size them.
Evidence: on sf0.01 it read 996,891 rows in 244 scans and 370 stages; on 0.01 GB (400,000 flows) it read 8,863,847 rows in 208 scans up to the end of the fourth of five months.
Fix: reuse what the run already knows: total the unrevised flows and cut out those that the split needs once, skip their key check for announced batches, and take key sizes and filled partitions from the writes themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3159 -> 3296 s, shuffle 3.33 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 6.60 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 10340 -> 9582 s, shuffle 22.77 -> 21.73 GB, spill 0.07 -> 0.07 GB, read 57.52 -> 38.40 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 4150 -> 2993 s, shuffle 3.25 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 6.51 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.columns import EDITION, LABELS, PROVENANCE, SOURCE, TONNES, YEAR
+from tradeflow.columns import EDITION, LABELS, NAME, PROVENANCE, ROUTE, SOURCE, TONNES, YEAR
 from tradeflow.functions.aggregates import total
 from tradeflow.functions.years import in_period, in_series, utc_date
 from tradeflow.operators.extract import study_extract
@@ -16,6 +16,7 @@ from tradeflow.operators.revisions import latest_revisions, overlay_revisions, s
 from tradeflow.operators.species_split import DISAGGREGATED, LATENT, SpeciesSplit
 from tradeflow.operators.taxonomy import normalize_taxonomy
 from tradeflow.runtime.scratch import materialize
+from tradeflow.runtime.sizing import measured
 from tradeflow.sources.partitioned import RESTING, PartitionedTable, Snapshot, by_hash, by_values
 from tradeflow.sources.published import Workspace
 from tradeflow.sources.release import Release
@@ -28,6 +29,9 @@ RESOLVED_PARTITIONS = 32
 _MERGE_NO = "merge_no"
 _MONTH = "batch_month"
 
+# What the species split reads of a flow.
+_SPLIT_COLUMNS = (YEAR, *ROUTE, NAME, TONNES)
+
 
 def merged_flows(out: Workspace) -> PartitionedTable:
     """The release with all merged revisions, by edition and year; deletes stay as marked rows."""
@@ -42,7 +46,11 @@ def current_resolved(out: Workspace) -> PartitionedTable:
 
 
 def merge_revisions(
-    release: Release, revisions: DataFrame, out: Workspace, upcoming: DataFrame | None = None
+    release: Release,
+    revisions: DataFrame,
+    out: Workspace,
+    upcoming: DataFrame | None = None,
+    announced: bool = False,
 ) -> DataFrame:
     """Merge a batch of revisions into the table ``merged_flows``; return its flows as read back.
 
@@ -52,24 +60,26 @@ def merge_revisions(
 
     If the first call is given the revisions of ``upcoming`` batches, it stores apart the flows that
     no revision names, and those batches rewrite none of them. This never changes the table's rows.
+    Set ``announced`` only for a batch that was among them: its merge then skips those flows.
     """
     table, stamp = merged_flows(out), release.stamp(["flows"])
     if (stored := _snapshot(table, stamp)) is None:
         flows, resting = release["flows"], None
         if upcoming is not None:
             named = revisions.select(*LABELS).union(upcoming.select(*LABELS))
-            named = materialize(named.distinct(), "revised-keys")
+            named = measured(named.distinct(), LABELS)
             resting = drop_rare_keys(flows, named, LABELS)
             flows = keep_rare_keys(flows, named, LABELS)
         merge_no = F.when(F.isnotnull("revision_id"), 1)
         overlaid = overlay_revisions(flows, revisions).withColumn(_MERGE_NO, merge_no)
         table.create(overlaid, stamp, resting=resting)
     else:
-        batch = materialize(latest_revisions(revisions), "batch")
+        batch = measured(latest_revisions(revisions), LABELS)
         earlier = table.read(table.partitions_of(batch)).where(F.isnotnull(_MERGE_NO))
         rivals = keep_rare_keys(earlier.select(*batch.columns), batch, LABELS)
         winners = latest_revisions(batch.union(rivals))
-        table.upsert(winners.withColumn(_MERGE_NO, F.lit(stored.number + 1)), LABELS)
+        winners = winners.withColumn(_MERGE_NO, F.lit(stored.number + 1))
+        table.upsert(winners, LABELS, spares_resting=announced)
     return standing_flows(table.read())
 
 
@@ -98,8 +108,11 @@ def refresh_resolved(
         relevant = merged.partitions_of(_series_years(out.spark, settings.period))
         changed = [name for name in relevant if merges.updated_in.get(name, 0) > reflected]
         pending = in_scope(merged.read(changed).where(F.col(_MERGE_NO) > reflected))
-        touched = materialize(pending.select(SOURCE).distinct(), "touched-sources")
-        corrected = in_scope(standing_flows(merged.read({*relevant, RESTING})))
+        touched = measured(pending.select(SOURCE).distinct(), [SOURCE])
+        corrected = in_scope(standing_flows(merged.read(relevant))).select(*_SPLIT_COLUMNS)
+        if RESTING in merges.slots:
+            resting = in_scope(merged.read([RESTING])).select(*_SPLIT_COLUMNS)
+            corrected = corrected.union(_resting_extract(table, resting, stamp))
         redone = SpeciesSplit.run(corrected, landings, checklist, settings, sources=touched)
         table.replace_keys(touched, redone.resolved(), progress=merges.number)
     return table.read()
@@ -117,16 +130,25 @@ def replay_revisions(
     month = F.trunc(utc_date("received_at"), "month")
     log = PartitionedTable(out.spark, out.path("revision_log"), by_values(_MONTH))
     stamp = release.stamp(["flows", "taxa", "taxonomy", "landings", "flow_revisions"], settings)
+    merged = merged_flows(out)
+    # A table that is already there may have been laid out for other revisions than these.
+    announced = merged.current() is None
     if _snapshot(log, stamp) is None:
         flows = merge_revisions(release, revisions.where(F.lit(False)), out, upcoming=revisions)
-        if not merged_flows(out).read().where(F.isnotnull(_MERGE_NO)).isEmpty():
+        if not _without_resting(merged).where(F.isnotnull(_MERGE_NO)).isEmpty():
             raise ValueError(f"revisions were merged in {out.folder} before; use a new workspace")
-        figures = _source_figures(flows, refresh_resolved(release, out, settings), None)
+        figures = _source_figures(_tallies(flows), refresh_resolved(release, out, settings), None)
         log.create(figures.where(F.lit(False)), stamp)
 
     months = sorted(day for (day,) in revisions.select(month).distinct().collect())
-    for number in range(log.current().progress, len(months)):
-        flows = merge_revisions(release, revisions.where(month == months[number]), out)
+    if (n_logged := log.current().progress) == len(months):
+        return log.read()
+    resting = materialize(_source_tallies(merged.read([RESTING])), "resting-tallies")
+    for number in range(n_logged, len(months)):
+        merge_revisions(release, revisions.where(month == months[number]), out, announced=announced)
+        flows = _tallies(standing_flows(_without_resting(merged)))
+        if RESTING in merged.current().slots:
+            flows = flows.unionByName(resting)
         figures = _source_figures(flows, refresh_resolved(release, out, settings), months[number])
         log.upsert(figures, [_MONTH], progress=number + 1)
     return log.read()
@@ -139,15 +161,35 @@ def _series_years(spark: SparkSession, period: Period) -> DataFrame:
     return years.select(YEAR, edition).where(in_series())
 
 
+def _resting_extract(resolved: PartitionedTable, rows: DataFrame, stamp: str) -> DataFrame:
+    """The resting flows that the split needs. They never change, so only one refresh seeks them."""
+    folder = f"{resolved.folder}/_resting_extract"
+    table = PartitionedTable(resolved.spark, folder, F.lit(RESTING), gather=False)
+    if _snapshot(table, stamp) is None:
+        table.create(rows, stamp)
+    return table.read()
+
+
+def _without_resting(table: PartitionedTable) -> DataFrame:
+    return table.read(table.current().slots.keys() - {RESTING})
+
+
+def _tallies(flows: DataFrame) -> DataFrame:
+    return flows.select(SOURCE, F.lit(1).alias("n_flows"), TONNES)
+
+
+def _source_tallies(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(SOURCE).agg(F.count("*").alias("n_flows"), total(TONNES).alias(TONNES))
+
+
 def _source_figures(
-    flows: DataFrame, resolved: DataFrame, month: datetime.date | None
+    tallies: DataFrame, resolved: DataFrame, month: datetime.date | None
 ) -> DataFrame:
-    both = resolved.select(SOURCE, TONNES, PROVENANCE).unionByName(
-        flows.select(SOURCE, TONNES), allowMissingColumns=True
-    )
+    resolved = resolved.select(SOURCE, TONNES, PROVENANCE)
+    both = resolved.unionByName(tallies, allowMissingColumns=True)
     is_flow = F.isnull(PROVENANCE)
     return both.groupBy(F.lit(month).cast("date").alias(_MONTH), SOURCE).agg(
-        F.count_if(is_flow).alias("n_flows"),
+        F.coalesce(F.sum("n_flows"), F.lit(0)).alias("n_flows"),
         total(TONNES, is_flow).alias("flow_t"),
         total(TONNES, F.col(PROVENANCE) == DISAGGREGATED).alias("disaggregated_t"),
         total(TONNES, F.col(PROVENANCE) == LATENT).alias("latent_t"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -46,12 +48,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
-def measured(table: DataFrame) -> DataFrame:
+def measured(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The same table, written to scratch space first unless its estimate is already small.
 
     Estimates ignore what filters and groupings remove. Once written, the summary of a huge table
     can be measured without reading that table again.
+
+    A table whose ``keys`` are also used alone has several readers, so it is always written. The
+    write takes the size of those columns, which saves :func:`is_small` its scan of them.
     """
+    if keys:
+        return _materialize_with_size(table, keys)
     return table if _estimated_bytes(table) <= BROADCAST_LIMIT else materialize(table, "lookup")
 
 
@@ -72,6 +79,18 @@ def decoded_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
+def _materialize_with_size(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    row_bytes = _value_bytes(F.struct(*keys), table.select(*keys).schema) + _ROW_BYTES
+    size = Observation()
+    stored = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
+    if len(_decoded_sizes) >= _MAX_REMEMBERED_SIZES:
+        _decoded_sizes.clear()
+    sized = stored.select(*keys)
+    identity = (sized.semanticHash(), _estimated_bytes(sized), frozenset(sized.inputFiles()))
+    _decoded_sizes[identity] = size.get["bytes"] or 0
+    return stored
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     slot = F.lit(_SLOT_BYTES).cast("long")
     if isinstance(kind, StructType):

@@ -12,7 +12,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from tradeflow.operators.joins import drop_rare_keys, keep_rare_keys
 from tradeflow.runtime import files
 from tradeflow.runtime.scratch import materialize
 from tradeflow.runtime.session import default_settings
+from tradeflow.runtime.sizing import measured
 from tradeflow.sources.published import claim
 
 # The partition of the rows that no update is expected to replace, whatever their values.
@@ -86,7 +87,7 @@ class PartitionedTable:
         if self.current() is not None:
             raise FileExistsError(f"there is a table in {self.folder} already")
         claim(self.spark, self.folder)
-        self._write(rows, slot=F.lit(0), overwrite="static")
+        self._write(self._placed(rows, slot=F.lit(0)), overwrite="static")
         if resting is not None:
             resting.write.parquet(f"{self._data}/slot=0/part={RESTING}")
         names = files.child_names(self.spark, f"{self._data}/slot=0")
@@ -100,11 +101,13 @@ class PartitionedTable:
         key: Sequence[str],
         cleared: DataFrame | None = None,
         progress: int = 0,
+        spares_resting: bool = False,
     ) -> None:
         """Let ``rows`` replace all stored rows of their keys, and of any keys in ``cleared``.
 
         The key must determine the partition. Only the partitions of these keys are rewritten,
         unless one is the key of a resting row: then all resting rows move to their own partitions.
+        A caller who knows that none is sets ``spares_resting``, which saves a scan of those rows.
         """
         if (snapshot := self.current()) is None:
             self.create(rows, progress=progress)
@@ -113,13 +116,13 @@ class PartitionedTable:
         keys = rows.select(*key)
         if cleared is not None:
             keys = keys.union(cleared.select(*key))
-        keys = materialize(keys.distinct(), "changed-keys")
-        self._update(snapshot, keys, rows, progress, may_empty=cleared is not None)
+        keys = measured(keys.distinct(), key)
+        self._update(snapshot, keys, rows, progress, cleared is not None, spares_resting)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: int = 0) -> None:
         """Like :meth:`upsert`, for distinct ``keys`` that are known to include those of ``rows``.
 
-        The rows are not copied to scratch space, so they must come out the same when read twice.
+        The rows are computed once, as they are written, without a copy in scratch space.
         """
         if (snapshot := self.current()) is None:
             self.create(rows, progress=progress)
@@ -157,25 +160,38 @@ class PartitionedTable:
         ]
 
     def _update(
-        self, before: Snapshot, keys: DataFrame, rows: DataFrame, progress: int, may_empty: bool
+        self,
+        before: Snapshot,
+        keys: DataFrame,
+        rows: DataFrame,
+        progress: int,
+        may_empty: bool,
+        spares_resting: bool = False,
     ) -> None:
         touched = self.partitions_of(keys)
-        if RESTING in before.slots:
+        if RESTING in before.slots and not spares_resting:
             resting = self.read([RESTING])
             if keep_rare_keys(resting, keys, keys.columns).count():
                 touched |= {RESTING, *self.partitions_of(resting)}
         updated = drop_rare_keys(self.read(touched), keys, keys.columns).unionByName(rows)
 
         in_first_slot = [name for name in touched if before.slots.get(name) == 0]
-        self._write(updated, self.partition.isin(in_first_slot).cast("int"), overwrite="dynamic")
-        filled = self.partitions_of(updated) if may_empty else touched - {RESTING}
+        placed = self._placed(updated, slot=self.partition.isin(in_first_slot).cast("int"))
+        if may_empty:
+            seen = Observation()
+            self._write(placed.observe(seen, F.collect_set("part").alias("parts")), "dynamic")
+            filled = seen.get["parts"]
+        else:
+            self._write(placed, overwrite="dynamic")
+            filled = touched - {RESTING}
         written = {name: int(name in in_first_slot) for name in filled}
         self._commit(before, touched, written, progress)
 
-    def _write(self, rows: DataFrame, slot: Column, overwrite: str) -> None:
+    def _placed(self, rows: DataFrame, slot: Column) -> DataFrame:
         placed = rows.withColumns({"slot": slot, "part": self.partition})
-        if self.gather:
-            placed = placed.hint("rebalance", "part")
+        return placed.hint("rebalance", "part") if self.gather else placed
+
+    def _write(self, placed: DataFrame, overwrite: str) -> None:
         writer = placed.write.partitionBy("slot", "part").mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite).parquet(self._data)
 
