@@ -9,6 +9,7 @@ from tests import odd_release as odd_rows
 from tests.support import assert_matches_sql, assert_same_rows, flow, plan_of, write_release
 from tradeflow.columns import CONSUMER, SOURCE, TONNES
 from tradeflow.jobs import corrections
+from tradeflow.operators.revisions import apply_revisions
 from tradeflow.plans.releases_sql import MERGE_FLOW_REVISIONS
 from tradeflow.plans.split import (
     refresh_resolved_flows,
@@ -51,6 +52,20 @@ def test_batches_may_come_in_any_order_and_twice(spark, odd_release, workspace,
     assert_matches_sql(merged, MERGE_FLOW_REVISIONS, odd_release)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_newest_revisions_are_found_once_for_all_their_uses(
+    spark, odd_release, request, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    release = Release(spark, odd_release)
+    revised = apply_revisions(release["flows"], release["flow_revisions"])
+    assert "/flow_revisions." not in plan_of(revised)
+    assert_matches_sql(revised, MERGE_FLOW_REVISIONS, odd_release)
+    unrevised = apply_revisions(release["flows"], release["flow_revisions"].limit(0))
+    assert_same_rows(unrevised, release["flows"])
+
+
 def test_a_batch_for_one_year_rewrites_only_that_year(spark, three_sources, workspace):
     release = Release(spark, three_sources)
     before = set(merge(release, workspace, "revision_id = 3").inputFiles())

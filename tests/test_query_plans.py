@@ -103,3 +103,13 @@ def test_rare_keys_are_matched_exactly_whatever_their_filter_lets_pass(spark, mo
     others = [(n,) for n in range(3000) if n % 10]
     assert_same_rows(keep_rare_keys(rows, listed, ["id"]), named * 2)
     assert_same_rows(drop_rare_keys(rows, listed, ["id"]), others * 2)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_dropping_rare_keys_takes_two_scans_even_if_one_is_hot(spark):
+    scanned = spark.sparkContext.accumulator(0)
+    key = F.udf(lambda n: scanned.add(1) or (n if n < 80 else None), "long").asNondeterministic()
+    rows = spark.range(100).select(key("id").alias("id"))
+    kept = drop_rare_keys(rows, spark.range(10).selectExpr("nullif(id, 9) AS id"), ["id"])
+    assert_same_rows(kept, [(n,) for n in range(9, 80)])
+    assert scanned.value == 2 * 100

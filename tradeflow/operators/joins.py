@@ -82,7 +82,8 @@ def drop_rare_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     if is_small(unwanted.select(*keys)):
         return drop_keys(rows, unwanted, keys)
     suspects, others = _sift(rows, unwanted, keys)
-    return others.union(drop_keys(suspects, unwanted, keys))
+    # The exact comparison reads its rows up to three times, so they are set aside first.
+    return others.union(drop_keys(materialize(suspects, "suspects"), unwanted, keys))
 
 
 def fan_out(

@@ -44,7 +44,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def overlay_revisions(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The newest revision of each revised flow, deletes included, and the rows of all others."""
-    winners = measured(latest_revisions(revisions))
+    winners = measured(latest_revisions(revisions), LABELS)
     return drop_rare_keys(flows, winners, LABELS).unionByName(winners, allowMissingColumns=True)
 
 
