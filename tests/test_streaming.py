@@ -1,5 +1,6 @@
 """Each stream ends at its batch result, whatever the batches, their order and the restarts."""
 
+import datetime
 import random
 from pathlib import Path
 
@@ -8,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_release as odd_rows
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, session_settings
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    flow,
+    session_settings,
+    write_release,
+)
 from tradeflow.operators.deliveries import accepted_rows, rejected_lines
 from tradeflow.plans import streams, streams_sql
 from tradeflow.plans.releases_sql import LOAD_FLOW_CSV, REJECTED_CSV_LINES
@@ -64,6 +72,22 @@ def test_a_stream_survives_a_crash_between_deliveries(
         assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_first_batch_writes_one_file_for_each_small_partition(spark, tmp_path):
+    made = datetime.datetime(2025, 11, 1, tzinfo=datetime.timezone.utc)
+    sources = [None, "", *(f"S{number}" for number in range(40))]
+    flows = [flow(source, tonnes=None, year=year) for source in sources for year in (2015, None)]
+    revisions = [(number, made, made, "upsert", *row) for number, row in enumerate(flows * 2)]
+    folder = write_release(tmp_path, flow_revisions=revisions * 2)
+    latest = streams.stream_latest_revisions(spark, folder)
+    assert len(latest.inputFiles()) == 2
+    assert_matches_sql(latest, streams_sql.STREAM_LATEST_REVISIONS, folder)
+
+
+def test_a_first_batch_may_be_empty(spark, empty_release):
+    latest = streams.stream_latest_revisions(spark, empty_release)
+    assert_matches_sql(latest, streams_sql.STREAM_LATEST_REVISIONS, empty_release)
+
+
 def test_fifty_batches_leave_no_more_folders_than_two(spark, tmp_path, workspace):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

Stop stream_latest_revisions from writing its first batch as tiny files

Symptom: stream_latest_revisions spent most of its CPU on writing and reading back tiny Parquet files, one for every state partition, edition and year.
Evidence: a warm run over 200,000 revisions took 44.2 s of JVM CPU and 1.5 s of GC in 314 tasks; a stream with state runs without adaptive execution, so the table's rebalance hint was ignored.
Fix: write the first batch in the table's session, as later batches already are, so that its rows are gathered by partition; the other streams that upsert share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 409 s, shuffle 0.15 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.10 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1408 -> 719 s, shuffle 0.91 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.56 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1089 -> 432 s, shuffle 0.17 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.11 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -72,7 +72,7 @@ def upsert_into(
     """
 
     def upsert(table: PartitionedTable, changed: DataFrame, n_batches: int) -> None:
-        table.upsert(changed, key, progress=n_batches)
+        table.upsert(_in_session(out.spark, changed), key, progress=n_batches)
 
     return _for_each_update(out, name, partition, totals, finish, upsert)
 
@@ -125,5 +125,14 @@ def _for_each_update(
     return LiveTable(out.spark, writer.foreachBatch(write), read)
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The rows of a batch, to be written by ``spark``; a union runs in its left side's session.
+
+    A stream with state has a session of its own, without adaptive execution. That ignores a table's
+    request to gather its rows, so each state partition would write a file to each table partition.
+    """
+    return spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)
+
+
 def _writer(out: Workspace, name: str, rows: DataFrame) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", out.path(f"_checkpoints/{name}"))
